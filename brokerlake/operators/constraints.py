@@ -21,7 +21,7 @@ class ColumnRule(NamedTuple):
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null `key_value` that occurs more than once, with its count `n`. Text is compared folded."""
     value = fold(column) if isinstance(rows.schema[column].dataType, StringType) else F.col(column)
-    counts = rows.dropna(subset=column).groupBy(value.alias("key_value")).agg(F.count("*").alias("n"))
+    counts = rows.filter(F.isnotnull(column)).groupBy(value.alias("key_value")).agg(F.count("*").alias("n"))
     return counts.filter(F.col("n") > 1).select(F.col("key_value").cast("string"), "n")
 
 
@@ -31,7 +31,7 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     Rows are counted before the join, so a key that most rows refer to is shuffled once per task. The join is
     an outer one because Spark would move an anti-join back below the count.
     """
-    counts = child.dropna(subset=key).groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("n"))
+    counts = child.filter(F.isnotnull(key)).groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("n"))
     matched = counts.join(parent.select(key), F.col("key_value") == F.col(key), "left")
     return matched.filter(F.isnull(key)).drop(key)
 

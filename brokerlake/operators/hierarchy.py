@@ -80,7 +80,7 @@ def _subtree_totals(forest: DataFrame, weights: Sequence[str]) -> DataFrame:
     """After k passes a node holds the weights up to 2^k - 1 levels below it, and `parent` is 2^k levels above."""
     forest = materialize(forest)
     types = dict(forest.dtypes)
-    while not (climbing := forest.dropna(subset="parent")).isEmpty():
+    while not (climbing := forest.filter(F.isnotnull("parent"))).isEmpty():
         handed_up = climbing.groupBy(F.col("parent").alias("node")).agg(
             F.struct(*(F.sum(name).cast(types[name]).alias(name) for name in weights)).alias("below")
         )

@@ -29,6 +29,15 @@ def day_block(date: str) -> Column:
     return F.zeroifnull(F.unix_date(date))
 
 
+def descending_block(amount: Column) -> Column:
+    """The block for an order by an amount, greatest first and null last.
+
+    The scale is logarithmic, which suits amounts of any size and keeps even the widest decimal under 2^20 blocks.
+    """
+    magnitude = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BLOCKS_PER_LOG_STEP)
+    return F.coalesce(-magnitude, F.lit(2**62))
+
+
 def number_rows(
     rows: DataFrame,
     name: str,
@@ -67,16 +76,14 @@ def next_id(rows: DataFrame, name: str, first: int) -> Column:
 def dense_rank_desc(rows: DataFrame, value: str, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add the dense rank by a numeric `value`, greatest first and null last, per `within` group.
 
-    The distinct values are numbered and joined back, so a value shared by many rows is ranked once. Blocks are
-    logarithmic, which suits amounts of any size and bounds their number by the range of the type.
+    The distinct values are numbered and joined back, so a value shared by many rows is ranked once. Keys are
+    wrapped in structs, in which null equals null.
     """
     keyed = shared(rows).withColumn("_ranked", F.struct(*within, value))
-    values = keyed.select("_ranked").distinct()
     groups = {"_group": F.struct(*(f"_ranked.{key}" for key in within))} if within else {}
+    values = keyed.select("_ranked").distinct().withColumns(groups)
     amount = F.col(f"_ranked.{value}")
-    magnitude = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BLOCKS_PER_LOG_STEP)
-    block = F.coalesce(-magnitude, F.lit(2**62))
-    ranks = number_rows(values.withColumns(groups), name, [amount.desc()], [block], within=list(groups))
+    ranks = number_rows(values, name, [amount.desc()], [descending_block(amount)], within=list(groups))
     return lookup(keyed, ranks.select("_ranked", name), "_ranked").drop("_ranked")
 
 

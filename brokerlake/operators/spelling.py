@@ -11,6 +11,7 @@ over all tasks before they are expanded, and forms are never broadcast.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brokerlake.operators.execution import across_all_tasks
 from brokerlake.operators.joins import lookup
 
 MAX_DISTANCE = 2
@@ -38,12 +39,12 @@ def nearest_names(texts: DataFrame, names: DataFrame) -> DataFrame:
 def _sharing_a_shortened_form(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Candidate pairs for names of ordinary length.
 
-    Names that reach one form by deleting the same places differ only there, so the edits that turn one of them
-    into a text work for all, and the lowest id can stand for the rest. That bounds a text's candidates by its
-    length, however many names look alike.
+    Equally long names that reach one form by deleting the same places differ only there, so the edits that
+    turn one of them into a text work for all, and the lowest id can stand for the rest. That bounds a text's
+    candidates by its length, however many names look alike.
     """
     name_forms = _shortened_forms(names.filter(F.length("name") <= _LONG_NAME), "name")
-    lowest_ids = name_forms.groupBy("form", "first_cut", "second_cut").agg(F.min("id").alias("id"))
+    lowest_ids = name_forms.groupBy("form", "first_cut", "second_cut", F.length("name")).agg(F.min("id").alias("id"))
     text_forms = _shortened_forms(texts.filter(F.length("text") <= _LONG_NAME + MAX_DISTANCE), "text")
     return text_forms.join(lowest_ids.hint("merge"), "form").select("text", "id")
 
@@ -52,9 +53,8 @@ def _shortened_forms(strings: DataFrame, column: str) -> DataFrame:
     """One row per way of deleting up to two characters. A cut beyond the end deletes nothing."""
     beyond, first, second = F.length(column) + 1, F.col("first_cut"), F.col("second_cut")
     kept = [F.left(column, first - 1), F.substr(column, first + 1, second - first - 1), F.substr(column, second + 1)]
-    tasks = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        strings.repartition(tasks, F.xxhash64(column))
+        across_all_tasks(strings, column)
         .withColumn("first_cut", F.explode(F.sequence(F.lit(1), beyond)))
         .withColumn("second_cut", F.explode(F.sequence(first + 1, F.greatest(first + 1, beyond))))
         .withColumn("form", F.concat(*kept))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import month_keys
 from brokerlake.functions.money import money, total
+from brokerlake.functions.nulls import present
 from brokerlake.operators.execution import unclustered
 from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.rules import Tariff
@@ -22,7 +23,7 @@ def group_for_pay(calls: DataFrame, tariff: Tariff, *carried: Column) -> DataFra
     `carried` are further aggregates, which lets a job get pay and fees from one pass over the calls.
     """
     groups = unclustered(calls).groupBy(*PAY_GROUP, "blue_chip").agg(F.count("*").alias("calls"), *carried)
-    commission = money(F.col("calls").cast("decimal(12,0)") * _call_commission(tariff))
+    commission = money(F.col("calls").cast("decimal(12,0)") * call_commission(tariff))
     return groups.withColumn("commission", commission).withColumn("salary", F.col("commission") + tariff.base_pay)
 
 
@@ -48,12 +49,12 @@ def monthly_expense(warehouse: Warehouse, *, by_year: bool = False) -> DataFrame
 
 def salaries_with_daily_base(warehouse: Warehouse) -> DataFrame:
     """Payroll per calendar month under the alternative rule that the base is paid once per working day."""
-    calls = warehouse.with_stocks(warehouse.calls.dropna(subset=["broker_id", "date"]))
+    calls = warehouse.with_stocks(warehouse.calls.filter(present("broker_id", "date")))
     # A month's working days fit in the bits of one integer, which saves the shuffle of a distinct count.
     day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("date") - 1)
     months = calls.groupBy("broker_id", *month_keys()).agg(
         F.bit_count(F.bit_or(day_bit)).cast("bigint").alias("working_days"),
-        total(_call_commission(warehouse.tariff)).alias("commission"),
+        total(call_commission(warehouse.tariff)).alias("commission"),
     )
     return months.withColumn("salary", F.col("working_days") * warehouse.tariff.base_pay + F.col("commission"))
 
@@ -68,7 +69,8 @@ def highest_paid(salaries: DataFrame) -> DataFrame:
     return months.join(winners, "month", "left")
 
 
-def _call_commission(tariff: Tariff) -> Column:
+def call_commission(tariff: Tariff) -> Column:
+    """What one call that has `blue_chip` earns its broker: 0 unless it is a trade with a stock and a cost."""
     rate = F.when(F.col("blue_chip"), tariff.blue_chip_pay_rate).otherwise(tariff.other_pay_rate)
-    is_trade = F.isnotnull("stock_id") & F.isnotnull("call_status")
+    is_trade = present("stock_id", "call_status")
     return F.zeroifnull(F.when(is_trade, F.col("cost") * rate))

@@ -1,10 +1,11 @@
-"""The SQL face of the warehouse: nine mart views and the function `highest_paid`."""
+"""The SQL face of the warehouse: its tables, nine mart views and the function `highest_paid`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerlake.functions.money import MONEY, as_doubles
 from brokerlake.plans.marts import finance, payroll, sales
 from brokerlake.plans.warehouse.model import Warehouse
+from brokerlake.sources.store import Store
 
 GROSS_PROFITS_VIEW = f"""
 SELECT month, CAST(CAST(income.revenue AS {MONEY}) - CAST(expense.salaries AS {MONEY}) AS DOUBLE) AS profit
@@ -19,6 +20,12 @@ RETURN (SELECT max(broker_id) FROM highest_paid_brokers WHERE month = asked_mont
 """
 
 
+def register_tables(store: Store) -> None:
+    """Define a temporary view for every table in the store, reports and quarantines included."""
+    for table in store.tables():
+        store.read(table).createOrReplaceTempView(table.name)
+
+
 def register_marts(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Define the nine marts as temporary views and return them by name. Nothing runs until one is queried."""
     marts = {

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import month_keys
 from brokerlake.functions.money import as_doubles, money, total_or_zero
+from brokerlake.functions.nulls import present
 from brokerlake.functions.text import as_integer, fold
 from brokerlake.functions.trades import SHARES, is_no_deal
 from brokerlake.operators.joins import lookup, union_all
@@ -42,7 +43,7 @@ def repeated_trades(warehouse: Warehouse) -> DataFrame:
     excess = (F.col("cost") * (F.col("calls") - 1)).cast("double")
     return (
         warehouse[CALL_LEDGER]
-        .dropna(subset=SAME_TRADE)
+        .filter(present(*SAME_TRADE))
         .groupBy(*SAME_TRADE)
         .agg(F.min("call_id").alias("first_call_id"), F.count("*").alias("calls"))
         .filter(F.col("calls") > 1)

@@ -75,4 +75,4 @@ def investor_identity_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def _failures(checked: DataFrame, fault: str, *shown: str) -> DataFrame:
     """The failing requests. Redelivered copies are dropped after the filter, so only failures are shuffled."""
-    return checked.dropna(subset=fault).select("request_id", *shown, F.col(fault).alias("reason")).distinct()
+    return checked.filter(F.isnotnull(fault)).select("request_id", *shown, F.col(fault).alias("reason")).distinct()

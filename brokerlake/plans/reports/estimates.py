@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import month_keys
+from brokerlake.functions.nulls import present
 from brokerlake.functions.text import fold
 from brokerlake.operators.subtotals import subtotals
 from brokerlake.plans.warehouse.model import Warehouse
@@ -25,7 +26,7 @@ def active_investors(warehouse: Warehouse, precision: int = 14) -> DataFrame:
     One HyperLogLog sketch of 2^`precision` registers is built per team and month, and merged for the wider
     levels. The default has a standard error of 0.8%.
     """
-    trades = warehouse.with_teams(warehouse.calls).dropna(subset=["date", "inv_id", "call_status", "team_id"])
+    trades = warehouse.with_teams(warehouse.calls).filter(present("date", "inv_id", "call_status", "team_id"))
     sketches = trades.groupBy("team_id", *month_keys()).agg(
         F.count("*").alias("trades"), F.hll_sketch_agg("inv_id", precision).alias("sketch")
     )
@@ -35,7 +36,7 @@ def active_investors(warehouse: Warehouse, precision: int = 14) -> DataFrame:
 
 def cost_quantiles(warehouse: Warehouse, accuracy: int = 10_000) -> DataFrame:
     """The median and the large costs per stock type and month, each off by at most 1/`accuracy` of the ranks."""
-    trades = warehouse.with_stocks(warehouse.calls.dropna(subset=["date", "call_status", "cost"]))
+    trades = warehouse.with_stocks(warehouse.calls.filter(present("date", "call_status", "cost")))
     estimates = F.percentile_approx(F.col("cost").cast("double"), list(QUANTILES.values()), accuracy)
     return trades.groupBy(fold("stock_type").alias("stock_type"), *month_keys()).agg(
         F.count("*").alias("trades"), *(estimates[place].alias(name) for place, name in enumerate(QUANTILES))
@@ -51,7 +52,7 @@ def most_traded(warehouse: Warehouse, share: float = 0.005) -> DataFrame:
     counters, most_listed = math.ceil(16 / share), math.ceil(2 / share)
     sketch = F.call_function("approx_top_k", "stock_id", F.lit(most_listed), F.lit(counters))
     return (
-        warehouse.calls.dropna(subset=["date", "stock_id", "call_status"])
+        warehouse.calls.filter(present("date", "stock_id", "call_status"))
         .groupBy(*month_keys())
         .agg(sketch.alias("leaders"), F.count("*").alias("month_trades"))
         .select("year", "month", F.inline("leaders").alias("stock_id", "trades"), "month_trades")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import month_index, month_keys
 from brokerlake.functions.money import as_doubles, total, total_or_zero
+from brokerlake.functions.nulls import present
 from brokerlake.functions.text import fold
 from brokerlake.operators.execution import unclustered
 from brokerlake.operators.subtotals import subtotals
@@ -58,7 +59,7 @@ def fees_by_country_and_type(warehouse: Warehouse) -> DataFrame:
 
 def daily_flows(warehouse: Warehouse) -> DataFrame:
     """Purchases less sales per stock and day, and over that day and the six calendar days before it."""
-    trades = unclustered(warehouse.calls.dropna(subset=["stock_id", "date", "call_status", "cost"]))
+    trades = unclustered(warehouse.calls.filter(present("stock_id", "date", "call_status", "cost")))
     last_week = Window.partitionBy("stock_id").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
     return (
         trades.groupBy("stock_id", "date")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import month_keys
 from brokerlake.functions.money import as_doubles, total_or_zero
+from brokerlake.functions.nulls import present
 from brokerlake.functions.trades import PURCHASED, SOLD, on_side, traded_shares
 from brokerlake.operators.execution import unclustered
 from brokerlake.operators.joins import lookup
@@ -20,7 +21,7 @@ _SHARE_COUNT = "decimal(25,6)"
 
 def monthly_statements(warehouse: Warehouse) -> DataFrame:
     """Each known investor's purchases, sales and fees per calendar month, and the net amount invested so far."""
-    trades = with_fees(warehouse, warehouse.calls.dropna(subset=["date", "call_status", "cost"]))
+    trades = with_fees(warehouse, warehouse.calls.filter(present("date", "call_status", "cost")))
     months = (
         unclustered(trades.filter(F.isnotnull("curr_status")))
         .groupBy("inv_id", *month_keys())
@@ -65,7 +66,7 @@ def realized_gains(warehouse: Warehouse) -> DataFrame:
     net_sold = (_matched(SOLD) - _matched(PURCHASED)).cast(_SHARE_COUNT)
     return (
         days.withColumns(totals | earlier)
-        .dropna(subset=list(totals))
+        .filter(present(*totals))
         .groupBy(*HOLDING, F.least(*totals).alias("matched_shares"))
         .agg(F.sum(net_sold * F.col("price")).alias("realized_gain"))
         .withColumns(as_doubles("matched_shares", "realized_gain"))
@@ -80,7 +81,7 @@ def trade_flows() -> list[Column]:
 
 def _share_movements(warehouse: Warehouse) -> DataFrame:
     """The trades that can be expressed in `shares`."""
-    trades = warehouse.calls.dropna(subset=["inv_id", "call_status", "cost"]).filter(F.col("price") > 0)
+    trades = warehouse.calls.filter(present("inv_id", "call_status", "cost")).filter(F.col("price") > 0)
     return trades.withColumn("shares", traded_shares(F.col("cost"), F.col("price")))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import month_index, month_keys
 from brokerlake.functions.money import as_doubles, total
+from brokerlake.functions.nulls import present
 from brokerlake.functions.trades import PURCHASED, SOLD
 from brokerlake.operators.execution import shared
 from brokerlake.operators.hierarchy import descendant_totals, trace_roots
@@ -17,7 +18,7 @@ from brokerlake.plans.warehouse.tables import DIM_BROKER, DIM_SALES_TEAM
 
 def monthly_leaderboard(warehouse: Warehouse) -> DataFrame:
     """Brokers ranked within each calendar month, with their rank in the month directly before."""
-    calls = warehouse.calls.dropna(subset=["broker_id", "date"])
+    calls = warehouse.calls.filter(present("broker_id", "date"))
     revenues = calls.groupBy("broker_id", *month_keys()).agg(F.sum("cost").alias("revenue"))
     month_before = Window.partitionBy("broker_id").orderBy(month_index()).rangeBetween(-1, -1)
     return dense_rank_desc(revenues, "revenue", "d_rank_num", ["year", "month"]).withColumns(
@@ -30,7 +31,7 @@ def daily_top_teams(warehouse: Warehouse, places: int = 3) -> DataFrame:
 
     Spark cuts every task down to its own best teams before the shuffle, so a busy day stays small.
     """
-    calls = warehouse.with_teams(warehouse.calls).dropna(subset=["team_id", "date"])
+    calls = warehouse.with_teams(warehouse.calls).filter(present("team_id", "date"))
     revenues = calls.groupBy("date", "team_id").agg(F.sum("cost").alias("revenue")).filter(F.col("revenue") > 0)
     rank = F.dense_rank().over(Window.partitionBy("date").orderBy(F.desc("revenue")))
     best = revenues.withColumn("d_rank_num", rank).filter(F.col("d_rank_num") <= places)
@@ -66,7 +67,7 @@ def conversion(warehouse: Warehouse) -> DataFrame:
     """Per broker and calendar month: the calls, the deals among them, and the investors called and won."""
     deals_by_side = (F.count_if(F.col("call_status") == side).alias(side) for side in (PURCHASED, SOLD))
     by_investor = (
-        warehouse.calls.dropna(subset=["broker_id", "date"])
+        warehouse.calls.filter(present("broker_id", "date"))
         .groupBy("broker_id", *month_keys(), "inv_id")
         .agg(F.count("*").alias("calls"), *deals_by_side)
     )
@@ -84,7 +85,7 @@ def frequent_notes(warehouse: Warehouse, places: int = 5) -> DataFrame:
     noted = warehouse.calls.filter(F.isnull("call_status")).withColumn("note", F.lower(F.trim("comments")))
     counts = (
         warehouse.with_teams(noted.filter(F.col("note") != ""))
-        .dropna(subset="team_id")
+        .filter(F.isnotnull("team_id"))
         .groupBy("team_id", "note")
         .agg(F.count("*").alias("calls"))
     )

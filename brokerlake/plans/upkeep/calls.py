@@ -50,14 +50,14 @@ def load_sound_calls(store: Store, warehouse: Warehouse) -> None:
     numbered = warehouse.resolve(with_call_ids(warehouse.feeds["raw_calls"]))
     calls = materialize(with_quarantine_reason(warehouse, numbered))
     sound = calls.filter(F.isnull("reason"))
-    contents = {tables.DIM_CALL: sound, tables.FACT_CALL: sound, QUARANTINED_CALLS: calls.dropna(subset="reason")}
+    contents = {tables.DIM_CALL: sound, tables.FACT_CALL: sound, QUARANTINED_CALLS: calls.filter(F.isnotnull("reason"))}
     store.commit(replace=store.write_all(contents))
 
 
 def store_parsed_lines(store: Store, lines: DataFrame) -> None:
     """Store the readable lines of delivered call files as typed rows, and the others with their error."""
     parsed = materialize(parse_call_lines(lines))
-    contents = {PARSED_LINES: parsed.filter(F.isnull("error")), QUARANTINED_LINES: parsed.dropna(subset="error")}
+    contents = {PARSED_LINES: parsed.filter(F.isnull("error")), QUARANTINED_LINES: parsed.filter(F.isnotnull("error"))}
     store.commit(replace=store.write_all(contents))
 
 
@@ -75,7 +75,7 @@ def append_call_files(store: Store, lines: DataFrame) -> None:
     calls = parsed.filter(F.isnull("error")).withColumnRenamed("line_id", "seq_no")
     ledger = warehouse.resolve(with_call_ids(calls, next_id(warehouse[tables.CALL_LEDGER], "call_id", FIRST_CALL_ID)))
     records = {
-        QUARANTINED_LINES: parsed.dropna(subset="error"),
+        QUARANTINED_LINES: parsed.filter(F.isnotnull("error")),
         LOADED_FILES: unclustered(unseen).groupBy("file_name").agg(F.max("line_no").alias("last_line_no")),
     }
     store.commit(append=write_calls(store, ledger, tables.DIM_CALL, tables.FACT_CALL) + store.write_all(records))

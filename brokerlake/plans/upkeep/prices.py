@@ -44,7 +44,7 @@ def merge_corrections(store: Store, corrections: DataFrame) -> DataFrame:
     action = F.when(F.isnull("stockspot_id"), INSERTED).when(same_value, UNCHANGED).otherwise(UPDATED)
     logged = store.write(PRICE_CHANGES, lookup(winners, stored, PRICE_KEY).withColumn("action", action))
 
-    changes = store.read_back(PRICE_CHANGES, logged).filter(F.col("action") != UNCHANGED)
+    changes = store.read_back(logged).filter(F.col("action") != UNCHANGED)
     store.commit(append=[logged], replace_periods=[store.write(STOCK_SPOTS, _changed_months(store, changes))])
     actions = lookup(store.read(STOCK_SPOTS), changes.select(*PRICE_KEY, "action"), PRICE_KEY)
     return actions.select(*STOCK_SPOTS.types, F.coalesce("action", F.lit(UNCHANGED)).alias("action"))
@@ -53,7 +53,7 @@ def merge_corrections(store: Store, corrections: DataFrame) -> DataFrame:
 def reprice(store: Store) -> DataFrame:
     """Revalue the stored calls at the prices merged since the last run, and return the changes of cost."""
     pending = store.written_since(PRICE_CHANGES, store.notes.get(_REPRICED_NOTE, 0))
-    changes = store.read_back(PRICE_CHANGES, pending).filter(F.col("action") != UNCHANGED)
+    changes = store.read_back(pending).filter(F.col("action") != UNCHANGED)
     new_prices = _latest(changes).select(*PRICE_KEY, "value", "correction_id")
     calls = (
         lookup(store.read(CALL_LEDGER, CALL_LEDGER.periods_in(changes)), new_prices, PRICE_KEY)
@@ -65,7 +65,7 @@ def reprice(store: Store) -> DataFrame:
     logged = store.write(COST_CHANGES, restated.withColumnRenamed("cost", "new_cost"))
     rewritten = write_calls(store, calls, DIM_CALL)
     store.commit(append=[logged], replace_periods=rewritten, notes={_REPRICED_NOTE: store.version})
-    return store.read_back(COST_CHANGES, logged)
+    return store.read_back(logged)
 
 
 def _latest(corrections: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def _changed_months(store: Store, warehouse: Warehouse, changed: Written) -> Dat
     """
     months = set(map(month_number, changed.periods))
     periods = {period for period in store.written_since(CALL_LEDGER).periods if month_number(period) in months}
-    touched = store.read_back(CALL_LEDGER, changed).select("broker_id", F.month("date").alias("month")).distinct()
+    touched = store.read_back(changed).select("broker_id", F.month("date").alias("month")).distinct()
     calls = store.read(CALL_LEDGER, periods).withColumn("month", F.month("date"))
     renewed = monthly_salaries(warehouse, lookup_null_safe(calls, touched, BROKER_MONTH, "left_semi"))
     untouched = lookup_null_safe(store.read(BROKER_SALARIES, months), touched, BROKER_MONTH, "left_anti")

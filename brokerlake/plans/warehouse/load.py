@@ -50,7 +50,7 @@ class Load:
     def warehouse(self) -> Warehouse:
         """The warehouse being loaded: finished tables are read back, and the others derived from them."""
         finished = [table for table in ALL_TABLES if table.name in self._finished]
-        return Warehouse(self.feeds, {table: self.store.read_back(table, self._written(table)) for table in finished})
+        return Warehouse(self.feeds, {table: self.store.read_back(self._written(table)) for table in finished})
 
     def build(self, wanted: Collection[Table] = ALL_TABLES) -> list[Table]:
         """Write and record those of the `wanted` tables that are not finished yet, and return them."""
@@ -71,7 +71,7 @@ class Load:
         return built
 
     def _written(self, table: Table) -> Written:
-        return Written(table.name, self._finished[table.name])
+        return Written(table, self._finished[table.name])
 
     def _finish(self, warehouse: Warehouse, table: Table) -> None:
         written = _write(self.store, warehouse, table)
@@ -80,6 +80,11 @@ class Load:
             self.store.commit(notes={_PROGRESS_NOTE: self._finished})
 
 
+def is_loaded(store: Store) -> bool:
+    """Whether the store holds a whole warehouse."""
+    return all(table in store for table in ALL_TABLES)
+
+
 def publish(feeds: Mapping[str, DataFrame], store: Store) -> None:
     """Load the whole warehouse, replacing whatever the store held."""
     Load(feeds, store).complete()
@@ -87,7 +92,7 @@ def publish(feeds: Mapping[str, DataFrame], store: Store) -> None:
 
 def resume(feeds: Mapping[str, DataFrame], store: Store) -> list[Table]:
     """Finish an interrupted load and return the tables that had to be built. A complete one is left alone."""
-    if _PROGRESS_NOTE not in store.notes and all(table in store for table in ALL_TABLES):
+    if _PROGRESS_NOTE not in store.notes and is_loaded(store):
         return []
     return Load(feeds, store, resume=True).complete()
 
@@ -105,7 +110,7 @@ def store_missing(feeds: Mapping[str, DataFrame], store: Store, *wanted: Table)
 def write_calls(store: Store, ledger: DataFrame, *cut: Table) -> list[Written]:
     """Write rows of the call ledger, and from that copy the same calls for each stored one of the `cut` tables."""
     written = store.write(tables.CALL_LEDGER, ledger)
-    calls = store.read_back(tables.CALL_LEDGER, written)
+    calls = store.read_back(written)
     return [written, *store.write_all({table: calls for table in cut if table in store}, clustered=True)]
 
 

@@ -116,7 +116,8 @@ class Warehouse:
 
     def with_rates(self, rows: DataFrame) -> DataFrame:
         """Add the day's exchange rates. They hold one narrow row per calendar day, so they are broadcast."""
-        rates = self[tables.EXCHANGE_RATES] if self.is_stored(tables.EXCHANGE_RATES) else self.feeds["raw_exchange_rates"]
+        stored = self.is_stored(tables.EXCHANGE_RATES)
+        rates = self[tables.EXCHANGE_RATES] if stored else self.feeds["raw_exchange_rates"]
         return rows.join(F.broadcast(rates.drop("exrate_id")), "date", "left")
 
     def with_investors(self, rows: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ HEADER = ",".join(FIELDS)
 def read_call_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder's files, shaped like the `call_file_lines` feed and numbered by file name."""
     text = spark.read.text(folder, lineSep="\n")
+    # Spark gives the path as a URI, in which a plus sign, unlike in a web form, stands for itself.
+    file_name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
     lines = materialize(
         number_in_file_order(text, "line_no", per_file=True).select(
-            F.substring_index("file_path", "/", -1).alias("file_name"),
-            F.col("line_no").cast("int"),
-            F.col("value").alias("line_text"),
+            file_name.alias("file_name"), F.col("line_no").cast("int"), F.col("value").alias("line_text")
         )
     )
     return number_rows(lines, "line_id", ["line_no"], [F.col("file_name"), F.shiftright("line_no", 20)])

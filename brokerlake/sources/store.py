@@ -44,7 +44,7 @@ class Table:
 class Written(NamedTuple):
     """Folders that were written for a table, relative to the store's root."""
 
-    table: str
+    table: Table
     folders: list[str]
 
     @property
@@ -62,31 +62,37 @@ class Store:
         self._versions = self.root.child("_versions")
         self.version = max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
         latest = self._record(self.version)
-        self.folders: dict[str, list[str]] = latest["tables"]
+        self._tables: dict[str, dict[str, Any]] = latest["tables"]
         self.notes: dict[str, Any] = latest["notes"]
 
     def __contains__(self, table: Table) -> bool:
-        return table.name in self.folders
+        return table.name in self._tables
+
+    def tables(self) -> list[Table]:
+        """The name and columns of every table in the store, which is enough to read it."""
+        return [Table(name, entry["columns"]) for name, entry in self._tables.items()]
+
+    def folders(self, table: Table) -> list[str]:
+        """The folders that make up the table now, relative to the root."""
+        return _folders(self._tables, table)
 
     def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
         """The table's current rows, or only those of `periods`. A table never written is empty."""
-        folders = self.folders.get(table.name, [])
-        if periods is not None:
-            folders = [folder for folder in folders if _period(folder) in periods]
-        return self.read_back(table, Written(table.name, folders))
+        wanted = [folder for folder in self.folders(table) if periods is None or _period(folder) in periods]
+        return self.read_back(Written(table, wanted))
 
-    def read_back(self, table: Table, written: Written) -> DataFrame:
+    def read_back(self, written: Written) -> DataFrame:
         """The rows in the given folders, whether or not they have been committed."""
-        if not written.folders:
+        table, folders = written
+        if not folders:
             nulls = self.spark.range(1).selectExpr(*(f"NULL AS {name}" for name in table.types))
             return table.conform(nulls).limit(0)
-        paths = [f"{self.root.path}/{folder}" for folder in written.folders]
-        return self.spark.read.schema(table.columns).parquet(*paths)
+        return self.spark.read.schema(table.columns).parquet(*(f"{self.root.path}/{folder}" for folder in folders))
 
     def written_since(self, table: Table, version: int = 0) -> Written:
         """The table's folders that `version` did not have yet. They hold every row added or changed since."""
-        known = set(self._record(version)["tables"].get(table.name, []))
-        return Written(table.name, [folder for folder in self.folders.get(table.name, []) if folder not in known])
+        known = set(_folders(self._record(version)["tables"], table))
+        return Written(table, [folder for folder in self.folders(table) if folder not in known])
 
     def write(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> Written:
         """Write rows under the table's declared schema. Readers see them only after `commit`.
@@ -99,10 +105,10 @@ class Store:
         rows = table.conform(rows)
         if table.period is None:
             rows.write.parquet(target.path)
-            return Written(table.name, [folder])
+            return Written(table, [folder])
         rows = rows.withColumn("period", table.period())
         (rows if clustered else rows.hint("rebalance", "period")).write.partitionBy("period").parquet(target.path)
-        return Written(table.name, [f"{folder}/{name}" for name in target.names()])
+        return Written(table, [f"{folder}/{name}" for name in target.names()])
 
     def write_all(self, contents: Mapping[Table, DataFrame], *, clustered: bool = False) -> list[Written]:
         """`write` several tables at the same time."""
@@ -122,17 +128,18 @@ class Store:
 
         Raises `FileExistsError` if another job has committed since this store was opened.
         """
-        tables = {} if afresh else dict(self.folders)
-        tables.update(replace)
-        for name, folders in append:
-            tables[name] = tables.get(name, []) + folders
+        changed = dict(replace)
+        for table, folders in append:
+            changed[table] = self.folders(table) + folders
         for written in replace_periods:
-            kept = [old for old in tables.get(written.table, []) if _period(old) not in written.periods]
-            tables[written.table] = kept + written.folders
+            kept = [old for old in self.folders(written.table) if _period(old) not in written.periods]
+            changed[written.table] = kept + written.folders
+        tables = {} if afresh else dict(self._tables)
+        tables.update({table.name: {"columns": table.columns, "folders": changed[table]} for table in changed})
         notes = {**({} if afresh else self.notes), **(notes or {})}
         record = json.dumps({"tables": tables, "notes": notes}, indent=1)
         self._versions.create_text(_record_name(self.version + 1), record)
-        self.version, self.folders, self.notes = self.version + 1, tables, notes
+        self.version, self._tables, self.notes = self.version + 1, tables, notes
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table with `rows` and return it as stored."""
@@ -141,14 +148,18 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Writes that the latest version no longer uses, for a retention policy to expire."""
-        used = {"/".join(folder.split("/")[:2]) for folders in self.folders.values() for folder in folders}
-        writes = (f"{name}/{write}" for name in self.folders for write in self.root.child(name).names())
+        used = {"/".join(folder.split("/")[:2]) for table in self.tables() for folder in self.folders(table)}
+        writes = (f"{name}/{write}" for name in self._tables for write in self.root.child(name).names())
         return sorted(f"{self.root.path}/{write}" for write in writes if write not in used)
 
     def _record(self, version: int) -> dict[str, Any]:
         return json.loads(self._versions.read_text(_record_name(version))) if version else {"tables": {}, "notes": {}}
 
 
+def _folders(tables: Mapping[str, Any], table: Table) -> list[str]:
+    return tables[table.name]["folders"] if table.name in tables else []
+
+
 def _record_name(version: int) -> str:
     return f"{version:010d}.json"
 

@@ -76,7 +76,7 @@ def start_payroll(calls: DataFrame, warehouse: Warehouse, store: Store, every: s
         )
         written = store.write(PAY_ENTRIES, entries)
         accrued = (
-            store.read_back(PAY_ENTRIES, written)
+            store.read_back(written)
             .groupBy("broker_id", *month_keys(by_year=False))
             .agg(F.count_if("opens_group").alias("pay_groups"), F.sum("pay").alias("salary"))
         )

@@ -19,10 +19,9 @@ def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, unique_key)
 
 
-def across_all_tasks(rows: DataFrame, *unique_key: str) -> DataFrame:
+def across_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Share out rows that are about to be multiplied, which Spark would size by their present bytes."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, F.xxhash64(*unique_key))
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*unique_key))
 
 
 def unclustered(rows: DataFrame) -> DataFrame:

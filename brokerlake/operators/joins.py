@@ -10,22 +10,44 @@ from pyspark.sql import functions as F
 from brokerlake.operators.execution import unclustered
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` that has at most one row per key.
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, nulls_match: bool = False
+) -> DataFrame:
+    """Join `rows` to a `table` that has at most one row per key. With `nulls_match`, null is a key like any other.
 
     There is no broadcast hint, because lookup tables grow with the business. Spark broadcasts the table while
     its size is under `spark.sql.autoBroadcastJoinThreshold`, and beyond that shuffles and splits hot keys.
     """
-    return rows.join(unclustered(table), on if isinstance(on, str) else list(on), how)
-
-
-def lookup_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Like `lookup`, for keys in which null is a value of its own."""
-    aliases = {key: f"_match_{key}" for key in on}
+    keys = [on] if isinstance(on, str) else list(on)
+    if not nulls_match:
+        return rows.join(unclustered(table), keys, how)
+    aliases = {key: f"_match_{key}" for key in keys}
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
     return rows.join(unclustered(table.withColumnsRenamed(aliases)), same_key, how).drop(*aliases.values())
 
 
+def lookup_in_history(
+    news: DataFrame, history: DataFrame, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
+) -> DataFrame:
+    """Like `lookup`, for newly arrived rows against a stored table that is usually far larger.
+
+    An outer or anti join cannot broadcast its left side, and would shuffle all of `history`. A semi-join can
+    broadcast the new keys while they are few, so it first reduces `history` to the rows that match.
+    """
+    matching = lookup(history, news.select(*on), on, "left_semi", nulls_match=nulls_match)
+    return lookup(news, matching, on, how, nulls_match=nulls_match)
+
+
+def not_yet_stored(news: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """One row of `news` for each `key` that `history` lacks.
+
+    Keys rise over time, so limiting the search to the range of the new ones lets Parquet skip most stored files.
+    """
+    lowest, highest = news.agg(F.min(key), F.max(key)).first()
+    in_range = history.filter(F.col(key).between(lowest, highest)).select(key)
+    return lookup_in_history(news.dropDuplicates([key]), in_range, [key], "left_anti")
+
+
 def lookup_as_of(rows: DataFrame, series: DataFrame, key: str, date: str, found_date: str) -> DataFrame:
     """Give each row the latest entry of a daily `series` for its key, on or before its date.
 

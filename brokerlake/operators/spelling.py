@@ -5,13 +5,13 @@ equi-join on those forms misses no match. Their number grows with the square of
 are matched by their thirds instead: two edits leave one third intact and move it by two places at most.
 
 A string turns into a hundred forms or more, which Spark's size estimates do not foresee. So strings are spread
-over all tasks before they are expanded, and forms are never broadcast.
+over all cores before they are expanded, and forms are never broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerlake.operators.execution import across_all_tasks
+from brokerlake.operators.execution import across_all_cores
 from brokerlake.operators.joins import lookup
 
 MAX_DISTANCE = 2
@@ -54,7 +54,7 @@ def _shortened_forms(strings: DataFrame, column: str) -> DataFrame:
     beyond, first, second = F.length(column) + 1, F.col("first_cut"), F.col("second_cut")
     kept = [F.left(column, first - 1), F.substr(column, first + 1, second - first - 1), F.substr(column, second + 1)]
     return (
-        across_all_tasks(strings, column)
+        across_all_cores(strings, column)
         .withColumn("first_cut", F.explode(F.sequence(F.lit(1), beyond)))
         .withColumn("second_cut", F.explode(F.sequence(first + 1, F.greatest(first + 1, beyond))))
         .withColumn("form", F.concat(*kept))

@@ -8,10 +8,8 @@ from brokerlake.functions.text import name_parts
 from brokerlake.functions.trades import SHARES, cost_of_shares
 from brokerlake.operators.joins import lookup_as_of, union_all
 from brokerlake.operators.profiling import labelled
-from brokerlake.plans.warehouse import investors
 from brokerlake.plans.warehouse.calls import with_call_ids
 from brokerlake.plans.warehouse.model import Warehouse
-from brokerlake.plans.warehouse.tables import DIM_STATE
 from brokerlake.sources.feeds import parquet_feeds
 from brokerlake.sources.scratch import materialize
 
@@ -97,6 +95,4 @@ def _calls(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def _investors(spark: SparkSession, feed_dir: str) -> DataFrame:
-    warehouse = Warehouse.over_feeds(spark, feed_dir)
-    feeds = warehouse.feeds
-    return investors.conformed(feeds["raw_past_investors"], feeds["raw_new_investors"], warehouse[DIM_STATE])
+    return Warehouse.over_feeds(spark, feed_dir).located_investors

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerlake.functions.nulls import present
-from brokerlake.operators.execution import across_all_tasks
+from brokerlake.operators.execution import across_all_cores
 from brokerlake.operators.joins import lookup, union_all
 from brokerlake.operators.numbering import descending_block, number_rows
 from brokerlake.plans.warehouse.model import Warehouse
@@ -101,7 +101,7 @@ def _best_untraded(readers: DataFrame, rankings: DataFrame, holdings: DataFrame,
     depth, chunk = F.col("held") + places, F.lit(_POSITIONS_PER_CHUNK)
     chunks = readers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, chunk)))
     positions = F.sequence("start", F.least(F.col("start") + chunk - 1, depth))
-    wanted = across_all_tasks(chunks, "inv_id", "start").withColumn("position", F.explode(positions))
+    wanted = across_all_cores(chunks, "inv_id", "start").withColumn("position", F.explode(positions))
     place = F.row_number().over(Window.partitionBy("inv_id").orderBy(F.desc("score"), "stock_id"))
     return (
         union_all([lookup(wanted, rankings, ["group", "position"]).select(*HOLDING, "score"), holdings])

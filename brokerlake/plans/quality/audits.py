@@ -51,6 +51,22 @@ def repeated_trades(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def uncharged_trades(warehouse: Warehouse) -> DataFrame:
+    """Trades on which the firm earns no commission, per calendar month and by the first gap in their data."""
+    cause = (
+        F.when(F.isnull("amount"), "unreadable_value")
+        .when(F.isnull("cost"), "no_price")
+        .when(F.isnull("currency_fee"), "no_exchange_rate")
+        .when(F.isnull("stock_type"), "no_stock_type")
+    )
+    return (
+        finance.with_fees(warehouse, warehouse.calls.filter(F.isnotnull("call_status")))
+        .filter(cause.isNotNull())
+        .groupBy(*month_keys(), cause.alias("cause"))
+        .agg(F.count("*").alias("trades"), total_or_zero("cost").cast("double").alias("traded_value"))
+    )
+
+
 def price_gaps(warehouse: Warehouse) -> DataFrame:
     """Runs of days without a usable price between two priced days, with the share trades that fall into them.
 

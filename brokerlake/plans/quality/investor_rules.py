@@ -38,8 +38,8 @@ def with_phone_fault(requests: DataFrame, dim_state: DataFrame) -> DataFrame:
 
 
 def with_faults(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Each request once, however often it was delivered, with its `email_fault` and `phone_fault`."""
-    checked = with_email_fault(requests.dropDuplicates(["request_id"]), warehouse[APPROVED_EMAIL_PROVIDERS])
+    """Add both `email_fault` and `phone_fault`."""
+    checked = with_email_fault(requests, warehouse[APPROVED_EMAIL_PROVIDERS])
     return with_phone_fault(checked, warehouse[DIM_STATE])
 
 

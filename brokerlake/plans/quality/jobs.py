@@ -53,6 +53,11 @@ def repeated_trade_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     return audits.repeated_trades(Warehouse.over_feeds(spark, feed_dir))
 
 
+def uncharged_trade_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Trades that silently drop out of fee income, by month and cause, to show which feed to repair first."""
+    return audits.uncharged_trades(Warehouse.over_feeds(spark, feed_dir))
+
+
 def price_gap_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Holes in each stock's price series, and how many share trades each of them leaves without a worth."""
     return audits.price_gaps(Warehouse.over_feeds(spark, feed_dir))

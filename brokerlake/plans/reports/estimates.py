@@ -34,7 +34,7 @@ def active_investors(warehouse: Warehouse, precision: int = 14) -> DataFrame:
     return subtotals(sketches, ACTIVITY_LEVELS, trades=F.sum("trades"), investors=investors)
 
 
-def cost_quantiles(warehouse: Warehouse, accuracy: int = 10_000) -> DataFrame:
+def cost_quantiles(warehouse: Warehouse, accuracy: int = 4000) -> DataFrame:
     """The median and the large costs per stock type and month, each off by at most 1/`accuracy` of the ranks."""
     trades = warehouse.with_stocks(warehouse.calls.filter(present("date", "call_status", "cost")))
     estimates = F.percentile_approx(F.col("cost").cast("double"), list(QUANTILES.values()), accuracy)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brokerlake.plans.reports import estimates, firm, portfolios, sales_force
+from brokerlake.plans.reports import estimates, firm, portfolios, retention, sales_force
 from brokerlake.plans.warehouse.model import Warehouse
 
 
@@ -71,6 +71,21 @@ def investor_realized_gains(spark: SparkSession, feed_dir: str) -> DataFrame:
     return portfolios.realized_gains(Warehouse.over_feeds(spark, feed_dir))
 
 
+def assets_under_management(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The daily worth of everything that investors hold, with its change and the part of it that is new money."""
+    return portfolios.daily_assets(Warehouse.over_feeds(spark, feed_dir))
+
+
+def investor_cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Of the investors who first traded in each month, how many still trade in each later one."""
+    return retention.cohorts(Warehouse.over_feeds(spark, feed_dir))
+
+
+def dormant_investors(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """A call list for team managers: investors who have not traded for 90 days, with the broker who last won them."""
+    return retention.dormant(Warehouse.over_feeds(spark, feed_dir))
+
+
 def approx_active_investors(spark: SparkSession, feed_dir: str) -> DataFrame:
     """About how many different investors traded with each team, in each month, and overall."""
     return estimates.active_investors(Warehouse.over_feeds(spark, feed_dir))

@@ -34,11 +34,10 @@ def monthly_statements(warehouse: Warehouse) -> DataFrame:
 
 def positions(warehouse: Warehouse) -> DataFrame:
     """Each investor's shares bought less shares sold per stock, valued at the stock's latest usable price."""
-    signed = F.when(F.col("call_status") == SOLD, -F.col("shares")).otherwise(F.col("shares"))
     holdings = (
         _share_movements(warehouse)
         .groupBy(*HOLDING)
-        .agg(F.count("*").alias("trades"), F.sum(signed).cast("double").alias("net_shares"))
+        .agg(F.count("*").alias("trades"), _net_shares().cast("double").alias("net_shares"))
     )
     last_prices = warehouse.usable_prices.groupBy("stock_id").agg(F.max_by("price", "date").alias("last_price"))
     return lookup(holdings, last_prices, "stock_id").select(
@@ -46,6 +45,29 @@ def positions(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def daily_assets(warehouse: Warehouse) -> DataFrame:
+    """What all investors' holdings are worth on each day with prices, and how much of the change was traded in.
+
+    A stock without a price on some day keeps its last worth. So each stock contributes only its changes, and
+    no stock has to be carried through the days on which it is not quoted. Windows hold one row per calendar day.
+    """
+    traded = unclustered(_share_movements(warehouse)).groupBy("stock_id", "date").agg(_net_shares().alias("shares"))
+    by_date = Window.partitionBy("stock_id").orderBy("date")
+
+    def worth(shares: Column) -> Column:
+        return (F.zeroifnull(shares).cast(_SHARE_COUNT) * F.col("price")).cast("decimal(37,10)")
+
+    days = (
+        lookup(warehouse.usable_prices, traded, ["stock_id", "date"])
+        .withColumn("worth", worth(F.sum("shares").over(by_date)))
+        .withColumn("change", F.col("worth") - F.zeroifnull(F.lag("worth").over(by_date)))
+        .groupBy("date")
+        .agg(F.sum("change").alias("change"), F.sum(worth(F.col("shares"))).alias("net_inflow"))
+    )
+    assets = F.sum("change").over(Window.orderBy("date"))
+    return days.withColumn("assets", assets).withColumns(as_doubles("change", "net_inflow", "assets"))
+
+
 def realized_gains(warehouse: Warehouse) -> DataFrame:
     """The gain per investor and stock when the n-th share sold is matched with the n-th share bought.
 
@@ -85,6 +107,10 @@ def _share_movements(warehouse: Warehouse) -> DataFrame:
     return trades.withColumn("shares", traded_shares(F.col("cost"), F.col("price")))
 
 
+def _net_shares() -> Column:
+    return F.sum(F.when(F.col("call_status") == SOLD, -F.col("shares")).otherwise(F.col("shares")))
+
+
 def _matched(side: str) -> Column:
     """How many of the day's shares on one side are among that side's first `matched_shares`."""
     matched_shares = F.least(*(f"all_{name}" for name in SIDES))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerlake.operators.joins import lookup, union_all
+from brokerlake.operators.joins import lookup, not_yet_stored, union_all
 from brokerlake.operators.numbering import next_id, number_by_key
 from brokerlake.plans.quality.investor_rules import keeps_rules, with_faults
 from brokerlake.plans.warehouse.investors import NEW
@@ -29,7 +29,8 @@ def append_investors(store: Store, requests: DataFrame) -> None:
     Requests decided by an earlier run are skipped, and a late part of a batch that has failed fails with it.
     """
     warehouse = Warehouse.over_store(store)
-    judged = materialize(with_faults(requests.join(request_outcomes(store), "request_id", "left_anti"), warehouse))
+    undecided = not_yet_stored(requests, request_outcomes(store), "request_id")
+    judged = materialize(with_faults(undecided, warehouse))
     failures = union_all([judged.filter(~keeps_rules()), store.read(REJECTED_REQUESTS)])
     failed_batches = failures.select("batch_id").distinct()
     rejected = lookup(judged, failed_batches, "batch_id", "left_semi").withColumn(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlake.functions.money import as_doubles
-from brokerlake.operators.joins import lookup_null_safe, union_all
+from brokerlake.operators.joins import lookup, union_all
 from brokerlake.plans.upkeep import calls, investors, prices, salaries, staff
 from brokerlake.plans.warehouse import tables
 from brokerlake.plans.warehouse.load import store_missing
@@ -78,7 +78,7 @@ def refresh_broker_salaries(spark: SparkSession, feed_dir: str, warehouse_dir: s
     before = store.read(salaries.BROKER_SALARIES).withColumnRenamed("salary", "old_salary")
     calls.append_call_files(store, feeds["call_file_lines"])
     salaries.refresh_salaries(store)
-    both = lookup_null_safe(store.read(salaries.BROKER_SALARIES), before, salaries.BROKER_MONTH)
+    both = lookup(store.read(salaries.BROKER_SALARIES), before, salaries.BROKER_MONTH, nulls_match=True)
     return both.select(*salaries.BROKER_MONTH, "old_salary", "salary").withColumns(as_doubles("old_salary", "salary"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.functions.trades import trade_cost
-from brokerlake.operators.joins import lookup, union_all
+from brokerlake.operators.joins import lookup, lookup_in_history, union_all
 from brokerlake.operators.numbering import next_id
 from brokerlake.plans.warehouse.load import write_calls
 from brokerlake.plans.warehouse.master_data import with_stock_spot_ids
@@ -38,11 +38,12 @@ def merge_corrections(store: Store, corrections: DataFrame) -> DataFrame:
     """
     offered = corrections.withColumnsRenamed({"num": "stock_id", "time": "date"})
     merged_before = store.read(PRICE_CHANGES).drop("action")
+    merged_before = lookup(merged_before, offered.select(PRICE_KEY).distinct(), PRICE_KEY, "left_semi")
     winners = _latest(offered.unionByName(merged_before)).join(merged_before, "correction_id", "left_anti")
     stored = store.read(STOCK_SPOTS, STOCK_SPOTS.periods_in(offered)).withColumnRenamed("value", "stored_value")
     same_value = F.col("value").eqNullSafe(F.col("stored_value"))
     action = F.when(F.isnull("stockspot_id"), INSERTED).when(same_value, UNCHANGED).otherwise(UPDATED)
-    logged = store.write(PRICE_CHANGES, lookup(winners, stored, PRICE_KEY).withColumn("action", action))
+    logged = store.write(PRICE_CHANGES, lookup_in_history(winners, stored, PRICE_KEY).withColumn("action", action))
 
     changes = store.read_back(logged).filter(F.col("action") != UNCHANGED)
     store.commit(append=[logged], replace_periods=[store.write(STOCK_SPOTS, _changed_months(store, changes))])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import month_number
 from brokerlake.functions.money import MONEY
-from brokerlake.operators.joins import lookup_null_safe
+from brokerlake.operators.joins import lookup
 from brokerlake.plans.marts.payroll import monthly_salaries
 from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.plans.warehouse.tables import BY_MONTH_NUMBER, CALL_LEDGER
@@ -39,6 +39,6 @@ def _changed_months(store: Store, warehouse: Warehouse, changed: Written) -> Dat
     periods = {period for period in store.written_since(CALL_LEDGER).periods if month_number(period) in months}
     touched = store.read_back(changed).select("broker_id", F.month("date").alias("month")).distinct()
     calls = store.read(CALL_LEDGER, periods).withColumn("month", F.month("date"))
-    renewed = monthly_salaries(warehouse, lookup_null_safe(calls, touched, BROKER_MONTH, "left_semi"))
-    untouched = lookup_null_safe(store.read(BROKER_SALARIES, months), touched, BROKER_MONTH, "left_anti")
+    renewed = monthly_salaries(warehouse, lookup(calls, touched, BROKER_MONTH, "left_semi", nulls_match=True))
+    untouched = lookup(store.read(BROKER_SALARIES, months), touched, BROKER_MONTH, "left_anti", nulls_match=True)
     return untouched.unionByName(renewed)

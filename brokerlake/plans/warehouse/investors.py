@@ -34,9 +34,14 @@ def states(past_investors: DataFrame) -> DataFrame:
 
 
 def with_states(people: DataFrame, dim_state: DataFrame) -> DataFrame:
-    """Add the `dim_state` columns for the country in `state`. Of a country's several rows, the first counts."""
+    """Add the `dim_state` columns for the country in `state`. Of a country's several rows, the first counts.
+
+    That row is picked by its currency, the order in which rows are numbered, so that a job that needs no
+    `state_id` does not wait for the numbering.
+    """
+    by_currency = F.struct(F.isnull("cur"), fold("cur"))
     countries = dim_state.groupBy(fold("state_name").alias("_country")).agg(
-        *(F.min_by(name, "state_id").alias(name) for name in dim_state.columns)
+        *(F.min_by(name, by_currency).alias(name) for name in dim_state.columns)
     )
     return lookup(people.withColumn("_country", fold("state")), countries, "_country").drop("_country")
 

@@ -80,10 +80,18 @@ class Warehouse:
         calls = self[tables.CALL_LEDGER] if self.is_stored(tables.CALL_LEDGER) else self.resolved_log
         return calls.selectExpr(*(name for name in tables.CALL_LEDGER.types if name not in ("call_id", "file_name")))
 
+    @cached_property
+    def located_investors(self) -> DataFrame:
+        """The investors with the columns of their country and, unless they are stored, those of their feed."""
+        states = self[tables.DIM_STATE]
+        if self.is_stored(tables.DIM_INVESTOR):
+            return lookup(self[tables.DIM_INVESTOR], states, "state_id")
+        return investors.conformed(self.feeds["raw_past_investors"], self.feeds["raw_new_investors"], states)
+
     @cached_property
     def investor_profiles(self) -> DataFrame:
         """Each investor's status, salary, `state_name` and `cur`, the last two also folded for comparing."""
-        return lookup(self[tables.DIM_INVESTOR], self[tables.DIM_STATE], "state_id").select(
+        return self.located_investors.select(
             "inv_id",
             "curr_status",
             "annual_salary",
@@ -129,11 +137,6 @@ def _main_log_ledger(warehouse: Warehouse) -> DataFrame:
     return warehouse.resolve(with_call_ids(warehouse.feeds["raw_calls"])).withColumn("file_name", F.lit(None))
 
 
-def _investors(warehouse: Warehouse) -> DataFrame:
-    feeds = warehouse.feeds
-    return investors.conformed(feeds["raw_past_investors"], feeds["raw_new_investors"], warehouse[tables.DIM_STATE])
-
-
 def _from_feed(name: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[Warehouse], DataFrame]:
     return lambda warehouse: build(warehouse.feeds[name])
 
@@ -143,7 +146,7 @@ _RECIPES: dict[Table, Callable[[Warehouse], DataFrame]] = {
     tables.STOCK_SPOTS: _from_feed("raw_stock_spots", master_data.stock_spots),
     tables.EXCHANGE_RATES: _from_feed("raw_exchange_rates", master_data.exchange_rates),
     tables.DIM_STATE: _from_feed("raw_past_investors", investors.states),
-    tables.DIM_INVESTOR: _investors,
+    tables.DIM_INVESTOR: lambda warehouse: warehouse.located_investors,
     tables.DIM_BROKER: _from_feed("raw_brokers", master_data.brokers),
     tables.DIM_SALES_TEAM: _from_feed("raw_brokers", master_data.teams),
     tables.FACT_BROKER_IN_TEAM: _from_feed("raw_brokers", master_data.memberships),

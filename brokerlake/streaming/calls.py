@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brokerlake.functions.calendar import month_keys, month_number
 from brokerlake.functions.money import MONEY, as_doubles
-from brokerlake.operators.execution import spread
-from brokerlake.operators.joins import lookup_null_safe
+from brokerlake.operators.execution import shared, spread
+from brokerlake.operators.joins import lookup_in_history, not_yet_stored
 from brokerlake.plans.marts.payroll import PAY_GROUP, pay_groups
 from brokerlake.plans.marts.sales import exact_sales, presented_sales
 from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.plans.warehouse.tables import BY_MONTH, BY_MONTH_NUMBER
 from brokerlake.sources.store import Store, Table, Written
-from brokerlake.streaming.deliveries import Change, apply_once, not_yet_stored
+from brokerlake.streaming.deliveries import Change, apply_once
 
 CLEAN_CALLS = Table(
     "clean_calls",
@@ -41,7 +41,7 @@ def start_call_load(calls: DataFrame, warehouse: Warehouse, store: Store, every:
     """Clean, resolve and price arriving calls, and append each `seq_no` once to `clean_calls`."""
 
     def append(delivery: DataFrame) -> Change:
-        fresh = not_yet_stored(delivery, store.read(CLEAN_CALLS), "seq_no").dropDuplicates(["seq_no"])
+        fresh = not_yet_stored(delivery, store.read(CLEAN_CALLS), "seq_no")
         return Change(append=[store.write(CLEAN_CALLS, warehouse.resolve(fresh))])
 
     return apply_once(calls, store, "call_load", append, every)
@@ -71,7 +71,7 @@ def start_payroll(calls: DataFrame, warehouse: Warehouse, store: Store, every: s
         groups = pay_groups(warehouse, warehouse.resolve(spread(delivery, "seq_no")))
         opened = store.read(PAY_ENTRIES, PAY_ENTRIES.periods_in(delivery)).filter("opens_group")
         is_new = F.isnull("opens_group")
-        entries = lookup_null_safe(groups, opened.drop("pay"), PAY_GROUP).withColumns(
+        entries = lookup_in_history(shared(groups), opened.drop("pay"), PAY_GROUP, nulls_match=True).withColumns(
             {"opens_group": is_new, "pay": F.when(is_new, F.col("salary")).otherwise(F.col("commission"))}
         )
         written = store.write(PAY_ENTRIES, entries)

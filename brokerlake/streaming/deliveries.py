@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brokerlake.sources.feeds import FEED_SCHEMAS
@@ -43,12 +42,3 @@ def apply_once(
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root.path}/_streams/{job}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
-def not_yet_stored(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The delivery's rows whose `key` is not in `stored`.
-
-    Keys rise over time, so limiting the search to the delivery's range lets Parquet skip most stored files.
-    """
-    lowest, highest = delivery.agg(F.min(key), F.max(key)).first()
-    return delivery.join(stored.filter(F.col(key).between(lowest, highest)).select(key), key, "left_anti")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brokerlake.operators.joins import union_all
+from brokerlake.operators.joins import not_yet_stored, union_all
 from brokerlake.plans.quality.investor_rules import keeps_rules, with_faults
 from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.sources.feeds import CHANGE_FEEDS
 from brokerlake.sources.store import Store, Table
-from brokerlake.streaming.deliveries import Change, apply_once, not_yet_stored
+from brokerlake.streaming.deliveries import Change, apply_once
 
 ACCEPTED_REQUESTS = Table("accepted_investor_requests", CHANGE_FEEDS["investor_inserts"])
 QUARANTINED_REQUESTS = Table(

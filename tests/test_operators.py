@@ -11,7 +11,7 @@ from brokerlake.operators.components import connected_components, links_by_share
 from brokerlake.operators.constraints import orphans, repeated_values
 from brokerlake.operators.execution import concurrently
 from brokerlake.operators.hierarchy import descendant_totals, trace_roots
-from brokerlake.operators.joins import lookup_as_of, lookup_null_safe
+from brokerlake.operators.joins import lookup, lookup_as_of
 from brokerlake.operators.numbering import dense_rank_desc, next_id, number_by_key
 from tests.building import frame
 from tests.comparing import in_order, rows_of
@@ -63,7 +63,7 @@ def test_as_of_lookup_finds_the_latest_entry_however_old(spark):
 
 def test_null_safe_lookup_matches_null_with_null(spark):
     rows, table = frame(spark, "key int", [(1,), (None,)]), frame(spark, "key int, found int", [(None, 5), (0, 6)])
-    assert rows_of(lookup_null_safe(rows, table, ["key"])) == [(None, 5), (1, None)]
+    assert rows_of(lookup(rows, table, "key", nulls_match=True)) == [(None, 5), (1, None)]
 
 
 def test_constraints_report_breaches_and_allow_nulls(spark):

@@ -1,5 +1,7 @@
 """Calendar keys for grouping and partitioning."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,15 @@ def period_of(date: Column | str) -> Column:
     return F.zeroifnull(F.year(date) * 100 + F.month(date))
 
 
+def in_periods(date: str, periods: Collection[int]) -> Column:
+    """Whether a date falls into one of the periods, with a range added that Parquet can use to skip files."""
+    dated = sorted(period for period in periods if period)
+    if not dated:
+        return F.lit(False)
+    first, last = (F.make_date(*map(F.lit, (*divmod(period, 100), 1))) for period in (dated[0], dated[-1]))
+    return F.col(date).between(first, F.last_day(last)) & period_of(date).isin(dated)
+
+
 def month_number(period: int) -> int:
     """The month of a period, from 1 to 12, or 0 for the period of undated rows."""
     return period % 100

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from brokerlake.operators.execution import shared
 from brokerlake.operators.joins import lookup
 
-# A block of ranked values spans 1/4096 of a natural-log step, or 0.024% of the value.
-_BLOCKS_PER_LOG_STEP = 4096
+# A block of ranked values spans 1/512 of a natural-log step, or 0.2% of the value.
+_BLOCKS_PER_LOG_STEP = 512
 
 
 def id_blocks(key: str) -> list[Column]:
-    """Blocks for a unique bigint key. However the keys are spread, no window exceeds 2^22 rows."""
+    """Blocks for a unique bigint key. However the keys are spread, a window has at most 2^18 rows or 2^23 sizes."""
     filled = F.zeroifnull(key)
-    return [F.shiftright(filled, 42), F.shiftright(filled, 20)]
+    return [F.shiftright(filled, 41), F.shiftright(filled, 18)]
 
 
 def day_block(date: str) -> Column:
@@ -32,7 +32,7 @@ def day_block(date: str) -> Column:
 def descending_block(amount: Column) -> Column:
     """The block for an order by an amount, greatest first and null last.
 
-    The scale is logarithmic, which suits amounts of any size and keeps even the widest decimal under 2^20 blocks.
+    The scale is logarithmic, which suits amounts of any size and keeps even the widest decimal under 2^17 blocks.
     """
     magnitude = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BLOCKS_PER_LOG_STEP)
     return F.coalesce(-magnitude, F.lit(2**62))

@@ -73,7 +73,8 @@ def append_call_files(store: Store, lines: DataFrame) -> None:
         return
     parsed = materialize(parse_call_lines(unseen))
     calls = parsed.filter(F.isnull("error")).withColumnRenamed("line_id", "seq_no")
-    ledger = warehouse.resolve(with_call_ids(calls, next_id(warehouse[tables.CALL_LEDGER], "call_id", FIRST_CALL_ID)))
+    numbered = with_call_ids(calls, next_id(warehouse[tables.CALL_LEDGER], "call_id", FIRST_CALL_ID))
+    ledger = warehouse.resolve(numbered, tables.CALL_LEDGER.periods_in(calls))
     records = {
         QUARANTINED_LINES: parsed.filter(F.isnotnull("error")),
         LOADED_FILES: unclustered(unseen).groupBy("file_name").agg(F.max("line_no").alias("last_line_no")),

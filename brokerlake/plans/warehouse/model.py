@@ -1,12 +1,13 @@
 """The star schema as lazy DataFrames: what every mart, check and report is written against."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brokerlake.functions.calendar import in_periods
 from brokerlake.functions.text import fold, is_named
 from brokerlake.operators.execution import spread
 from brokerlake.operators.joins import lookup
@@ -109,9 +110,13 @@ class Warehouse:
         warehouse.calls = materialize(self.calls)
         return warehouse
 
-    def resolve(self, raw_calls: DataFrame) -> DataFrame:
-        """Clean, resolve and price raw calls against this warehouse's brokers, stocks and prices."""
-        return resolve_calls(raw_calls, self[tables.DIM_BROKER], self[tables.DIM_STOCK], self.prices)
+    def resolve(self, raw_calls: DataFrame, periods: Collection[int] | None = None) -> DataFrame:
+        """Clean, resolve and price raw calls against this warehouse's brokers, stocks and prices.
+
+        For a delivery, give the `periods` that its calls fall into, so that other months' prices are left out.
+        """
+        prices = self.prices if periods is None else self.prices.filter(in_periods("date", periods))
+        return resolve_calls(raw_calls, self[tables.DIM_BROKER], self[tables.DIM_STOCK], prices)
 
     def with_teams(self, rows: DataFrame) -> DataFrame:
         """Add the `team_id` of each row's broker."""

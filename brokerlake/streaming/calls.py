@@ -13,7 +13,7 @@ from brokerlake.operators.joins import lookup_in_history, not_yet_stored
 from brokerlake.plans.marts.payroll import PAY_GROUP, pay_groups
 from brokerlake.plans.marts.sales import exact_sales, presented_sales
 from brokerlake.plans.warehouse.model import Warehouse
-from brokerlake.plans.warehouse.tables import BY_MONTH, BY_MONTH_NUMBER
+from brokerlake.plans.warehouse.tables import BY_MONTH, BY_MONTH_NUMBER, STOCK_SPOTS
 from brokerlake.sources.store import Store, Table, Written
 from brokerlake.streaming.deliveries import Change, apply_once
 
@@ -42,7 +42,7 @@ def start_call_load(calls: DataFrame, warehouse: Warehouse, store: Store, every:
 
     def append(delivery: DataFrame) -> Change:
         fresh = not_yet_stored(delivery, store.read(CLEAN_CALLS), "seq_no")
-        return Change(append=[store.write(CLEAN_CALLS, warehouse.resolve(fresh))])
+        return Change(append=[store.write(CLEAN_CALLS, warehouse.resolve(fresh, STOCK_SPOTS.periods_in(delivery)))])
 
     return apply_once(calls, store, "call_load", append, every)
 
@@ -51,9 +51,9 @@ def start_team_sales(calls: DataFrame, warehouse: Warehouse, store: Store, every
     """Add arriving calls to each team's daily totals, which keep fractions of shares until they are read."""
 
     def add(delivery: DataFrame) -> Change:
-        resolved = warehouse.with_teams(warehouse.resolve(spread(delivery, "seq_no")))
-        sales = resolved.groupBy("team_id", "date").agg(F.count("*").alias("calls"), *exact_sales())
         periods = TEAM_DAILY_SALES.periods_in(delivery)
+        resolved = warehouse.with_teams(warehouse.resolve(spread(delivery, "seq_no"), periods))
+        sales = resolved.groupBy("team_id", "date").agg(F.count("*").alias("calls"), *exact_sales())
         return Change(replace_periods=[_add_to_totals(store, TEAM_DAILY_SALES, sales, ["team_id", "date"], periods)])
 
     return apply_once(calls, store, "team_sales", add, every)
@@ -68,8 +68,9 @@ def start_payroll(calls: DataFrame, warehouse: Warehouse, store: Store, every: s
     """Accrue pay as calls arrive: commission on every call, and the base when a pay group is first seen."""
 
     def accrue(delivery: DataFrame) -> Change:
-        groups = pay_groups(warehouse, warehouse.resolve(spread(delivery, "seq_no")))
-        opened = store.read(PAY_ENTRIES, PAY_ENTRIES.periods_in(delivery)).filter("opens_group")
+        periods = PAY_ENTRIES.periods_in(delivery)
+        groups = pay_groups(warehouse, warehouse.resolve(spread(delivery, "seq_no"), periods))
+        opened = store.read(PAY_ENTRIES, periods).filter("opens_group")
         is_new = F.isnull("opens_group")
         entries = lookup_in_history(shared(groups), opened.drop("pay"), PAY_GROUP, nulls_match=True).withColumns(
             {"opens_group": is_new, "pay": F.when(is_new, F.col("salary")).otherwise(F.col("commission"))}

@@ -1,14 +1,17 @@
-"""Comparing a job's result with that of a DuckDB statement: names, types and rows, in any order."""
+"""Comparing results regardless of row order, with doubles allowed to differ in their last digits."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from brokerlake.sources.feeds import FEED_SCHEMAS
 
-SPARK_NAMES_OF_TYPES = {"varchar": "string", "integer": "int"}
+TOLERANCE = 1e-12
 
 
 def connect(feed_dir: str) -> duckdb.DuckDBPyConnection:
@@ -16,8 +19,7 @@ def connect(feed_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in FEED_SCHEMAS:
         path = Path(feed_dir, f"{name}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
@@ -26,33 +28,45 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
-def in_order(rows) -> list[tuple]:
-    """Rows sorted with nulls first, by their exact values before their floating-point ones."""
-
-    def key(row: tuple) -> tuple:
-        exact = [(value is not None, 0 if isinstance(value, float) else value) for value in row]
-        return exact, [value for value in row if isinstance(value, float)]
-
-    return sorted(map(tuple, rows), key=key)
+def in_order(rows: Iterable[Iterable]) -> list[tuple]:
+    """Rows as sorted tuples, nulls first."""
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    """Equal row by row, with doubles allowed to differ in their last digits."""
+    """The two lists hold the same rows."""
     for got, wanted in zip(in_order(actual), in_order(expected)):
-        assert got == wanted or all(map(_same_value, got, wanted)), f"{got} differs from {wanted}"
-    assert len(actual) == len(expected)
+        assert all(map(_same_value, got, wanted)), f"{got} differs from {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, feed_dir: str) -> None:
     """The frame has the columns, types and rows that `sql` gives over the feeds."""
     with connect(feed_dir) as connection:
-        result = connection.execute(sql)
-        columns = [(name, str(kind).lower()) for name, kind, *_ in result.description]
-        assert frame.dtypes == [(name, SPARK_NAMES_OF_TYPES.get(kind, kind)) for name, kind in columns]
-        assert_same_rows(rows_of(frame), result.fetchall())
+        assert_same_table(frame.toArrow(), pa.table(connection.sql(sql)))
+
 
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The two tables have the same columns, types and rows."""
+    got, wanted = ([(field.name, field.type) for field in table.schema] for table in (actual, expected))
+    assert got == wanted, f"{got} differs from {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    doubles_last = [(name, "ascending") for name, _ in sorted(got, key=lambda column: column[1] == pa.float64())]
+    actual, expected = actual.sort_by(doubles_last), expected.sort_by(doubles_last)
+    for name, _ in got:
+        row = pc.index(_same_values(actual[name], expected[name]), False).as_py()
+        assert row < 0, f"{actual.slice(row, 1).to_pylist()} differs from {expected.slice(row, 1).to_pylist()}"
 
-def _same_value(got, wanted) -> bool:
+
+def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-12)
+        return math.isclose(got, wanted, rel_tol=TOLERANCE)
     return got == wanted
+
+
+def _same_values(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> pa.ChunkedArray:
+    if got.type == pa.float64():
+        same = pc.less_equal(pc.abs(pc.subtract(got, wanted)), pc.multiply(pc.abs(wanted), TOLERANCE))
+    else:
+        same = pc.equal(got, wanted)
+    return pc.coalesce(same, pc.and_(got.is_null(), wanted.is_null()))

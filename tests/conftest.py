@@ -13,8 +13,6 @@ from tests.building import write_feeds
 from tests.odd_feeds import odd_feeds
 from tests.small_firm import FEEDS
 
-pytest.register_assert_rewrite("tests.comparing")
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -20,7 +20,7 @@ from tests.comparing import in_order, rows_of
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_ids_follow_the_key_without_gaps_however_rows_are_partitioned(spark, partitions):
     rng = random.Random(1)
-    block_edges = [sign * 2**bits + step for sign in (1, -1) for bits in (20, 42) for step in (-1, 0, 1)]
+    block_edges = [sign * 2**bits + step for sign in (1, -1) for bits in (18, 41) for step in (-1, 0, 1)]
     keys = {-(2**63), 2**63 - 1, *block_edges, *range(-20, 20), *(rng.getrandbits(63) for _ in range(200))}
     numbered = number_by_key(frame(spark, "key bigint", zip(keys)).repartition(partitions), "id", "key", 4001)
     assert rows_of(numbered.select("id", "key")) == list(enumerate(sorted(keys), 4001))

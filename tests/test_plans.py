@@ -44,7 +44,8 @@ def skewed_dir(spark, tmp_path_factory) -> str:
 
     def call(seq_no: int) -> tuple:
         key = 1 if seq_no % 3 else seq_no % 199 + 1
-        return seq_no, str(key), date(2024, 1, 1) + timedelta(key), str(key), f"{seq_no * 7919 % 10007}$", key, 1
+        stock, value = (str(key), f"{seq_no * 7919 % 10007}$") if seq_no % 5 else (f"note {seq_no * 7919 % 10007}", None)
+        return seq_no, str(key), date(2024, 1, 1) + timedelta(key), stock, value, key, 1
 
     keys = range(1, 200)
     return write_feeds(
@@ -93,7 +94,7 @@ def test_lookups_that_a_job_does_not_use_are_pruned(spark, small_dir, name, feed
 
 
 @pytest.mark.parametrize(
-    ("name", "joins_on_calls"),
+    ("name", "joins_with_a_hot_key"),
     [
         ("mart_team_sales_per_day", 4),
         ("mart_broker_salaries", 4),
@@ -101,12 +102,13 @@ def test_lookups_that_a_job_does_not_use_are_pruned(spark, small_dir, name, feed
         ("investor_monthly_statement", 4),
         ("investor_realized_gains", 2),
         ("fee_revenue_rollup", 4),
+        ("call_comment_ranking", 2),
     ],
 )
-def test_every_join_on_the_calls_splits_its_hot_key(spark, skewed_dir, name, joins_on_calls):
+def test_every_join_on_the_calls_splits_its_hot_key(spark, skewed_dir, name, joins_with_a_hot_key):
     with settings(spark, SMALL_CLUSTER):
         plan = executed_plan(JOBS[name](spark, skewed_dir))
-    assert plan.count("(skew=true)") >= joins_on_calls
+    assert plan.count("(skew=true)") >= joins_with_a_hot_key
 
 
 def test_ids_are_assigned_in_partitioned_windows(spark, odd_dir):

@@ -55,6 +55,7 @@ def broker_ranking(warehouse: Warehouse, *, match_date: bool = False) -> DataFra
     """
     if match_date:
         return _ranked(_by_broker(warehouse))
+    # The dividend's scale gives the reciprocals 24 decimals, more than a double keeps of their sum.
     reciprocal = F.try_divide(F.lit(1).cast("decimal(12,11)"), F.col("price"))
     quotes = warehouse.prices.groupBy("stock_id").agg(
         F.count("*").alias("quotes"), F.sum(reciprocal).cast("double").alias("shares_per_dollar")

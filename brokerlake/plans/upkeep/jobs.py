@@ -11,7 +11,7 @@ from brokerlake.functions.money import as_doubles
 from brokerlake.operators.joins import lookup, union_all
 from brokerlake.plans.upkeep import calls, investors, prices, salaries, staff
 from brokerlake.plans.warehouse import tables
-from brokerlake.plans.warehouse.load import store_missing
+from brokerlake.plans.warehouse.load import standalone_store, store_missing
 from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.sources.feeds import Feeds, parquet_feeds
 from brokerlake.sources.store import Store, Table
@@ -35,7 +35,7 @@ def cascade_delete(spark: SparkSession, feed_dir: str, warehouse_dir: str | None
 
 def guarded_call_load(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store call tables that keep every foreign key, and say of each call whether it was loaded, or why not."""
-    store = Store(spark, output_dir)
+    store = standalone_store(spark, output_dir)
     calls.load_sound_calls(store, Warehouse.over_feeds(spark, feed_dir))
     loaded = store.read(tables.FACT_CALL).select("call_id", F.lit("loaded").alias("outcome"))
     quarantined = store.read(calls.QUARANTINED_CALLS).select("call_id", F.lit("quarantined").alias("outcome"), "reason")
@@ -44,7 +44,7 @@ def guarded_call_load(spark: SparkSession, feed_dir: str, output_dir: str | None
 
 def ingest_call_files(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the lines of delivered call files into typed rows, and quarantine those with an error."""
-    store = Store(spark, output_dir)
+    store = standalone_store(spark, output_dir)
     calls.store_parsed_lines(store, parquet_feeds(spark, feed_dir)["call_file_lines"])
     quarantined = store.read(calls.QUARANTINED_LINES).select("line_id", "file_name", "error")
     return union_all([store.read(calls.PARSED_LINES), quarantined])

@@ -135,7 +135,7 @@ def enrich_calls(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def _export(spark: SparkSession, feed_dir: str, output_dir: str | None, table: Table) -> DataFrame:
-    return Store(spark, output_dir).save(table, Warehouse.over_feeds(spark, feed_dir)[table])
+    return load.standalone_store(spark, output_dir).save(table, Warehouse.over_feeds(spark, feed_dir)[table])
 
 
 def _star_schema(store: Store) -> dict[str, DataFrame]:

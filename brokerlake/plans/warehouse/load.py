@@ -4,7 +4,7 @@ import threading
 from collections.abc import Collection, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from brokerlake.operators.execution import concurrently
 from brokerlake.plans.quality.integrity import breach_reports
@@ -85,6 +85,14 @@ def is_loaded(store: Store) -> bool:
     return all(table in store for table in ALL_TABLES)
 
 
+def standalone_store(spark: SparkSession, output_dir: str | None) -> Store:
+    """A store for tables that are built on their own, which would fall out of step with a warehouse's others."""
+    store = Store(spark, output_dir)
+    if tables.CALL_LEDGER in store:
+        raise ValueError(f"{store.root.path} holds a warehouse. Load it whole, or choose another folder.")
+    return store
+
+
 def publish(feeds: Mapping[str, DataFrame], store: Store) -> None:
     """Load the whole warehouse, replacing whatever the store held."""
     Load(feeds, store).complete()

@@ -1,4 +1,7 @@
-"""Streams over the call log: the cleaned calls, team sales and payroll."""
+"""Streams over the call log: the cleaned calls, team sales and payroll.
+
+The two running totals count every row that arrives, so their feed must deliver each `seq_no` once.
+"""
 
 from collections.abc import Collection
 

@@ -75,6 +75,11 @@ def test_resuming_a_complete_load_changes_nothing(spark, loaded, small_dir):
     assert Store(spark, loaded.root.path).version == loaded.version
 
 
+def test_a_single_table_is_not_written_into_a_warehouse(spark, published_dir, odd_dir):
+    with pytest.raises(ValueError, match="holds a warehouse"):
+        jobs.dim_call(spark, odd_dir, published_dir)
+
+
 def test_extracts_under_other_names_and_without_positions_give_the_same_warehouse(spark, loaded, small_dir, tmp_path):
     feeds, file_names = parquet_feeds(spark, small_dir), {feed: f"export of {feed}.csv" for feed in LOAD_FEEDS}
     for feed, name in file_names.items():

@@ -19,6 +19,7 @@ SMALL_CLUSTER = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -44,7 +45,8 @@ def skewed_dir(spark, tmp_path_factory) -> str:
 
     def call(seq_no: int) -> tuple:
         key = 1 if seq_no % 3 else seq_no % 199 + 1
-        stock, value = (str(key), f"{seq_no * 7919 % 10007}$") if seq_no % 5 else (f"note {seq_no * 7919 % 10007}", None)
+        scattered = seq_no * 7919 % 10007
+        stock, value = (str(key), f"{scattered}$") if seq_no % 5 else (f"note {scattered}", None)
         return seq_no, str(key), date(2024, 1, 1) + timedelta(key), stock, value, key, 1
 
     keys = range(1, 200)

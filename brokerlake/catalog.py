@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,19 +15,33 @@ from brokerlake.plans.upkeep import jobs as upkeep
 from brokerlake.plans.warehouse import jobs as warehouse
 
 
-def _needs_only_feeds(member: object) -> bool:
-    parameters = inspect.signature(member).parameters.values() if inspect.isfunction(member) else ()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "feed_dir"]
+def _jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The module's own public functions that need nothing but a session and an input folder."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if _required_arguments(member) in (["spark", "feed_dir"], ["spark", "source_dir"])
+    }
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+def _required_arguments(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
+JOBS = {
     name: job
     for module in (warehouse, cleansing, marts, quality, upkeep, reports, models)
-    for name, job in vars(module).items()
-    if not name.startswith("_") and _needs_only_feeds(job)
+    for name, job in _jobs_of(module).items()
 }
 
 
+def reads_warehouse(name: str) -> bool:
+    """Whether the job can run on a stored warehouse as well as on feeds."""
+    return "source_dir" in _required_arguments(JOBS[name])
+
+
 def stores_output(name: str) -> bool:
     """Whether the job writes tables, in which case its third argument is the folder for them."""
     return not {"warehouse_dir", "output_dir"}.isdisjoint(inspect.signature(JOBS[name]).parameters)

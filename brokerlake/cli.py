@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brokerlake.catalog import JOBS, stores_output
+from brokerlake.catalog import JOBS, reads_warehouse, stores_output
 from brokerlake.plans.marts.views import register_highest_paid, register_marts, register_tables
 from brokerlake.plans.upkeep.calls import append_call_files
 from brokerlake.plans.warehouse.jobs import publish_from_csv, resume_load, warehouse_publish
@@ -45,13 +45,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
-        print(f"{name:28} {job.__doc__.splitlines()[0]}")
+        reads = "feeds or warehouse" if reads_warehouse(name) else "feeds"
+        print(f"{name:28} {reads:20} {job.__doc__.splitlines()[0]}")
 
 
 def _run(args: argparse.Namespace) -> DataFrame:
     if args.store and not stores_output(args.job):
         raise SystemExit(f"{args.job} stores no tables; use --parquet or --csv to keep its result.")
-    return JOBS[args.job](build_session(args.master), args.feed_dir, *([args.store] if args.store else []))
+    return JOBS[args.job](build_session(args.master), args.source_dir, *([args.store] if args.store else []))
 
 
 def _load(args: argparse.Namespace) -> DataFrame:
@@ -132,10 +133,10 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(folder)
         return added
 
-    add("jobs", _list_jobs, "list the batch jobs")
-    run = add("run", _run, "run a batch job over a folder of Parquet feeds", result=True)
+    add("jobs", _list_jobs, "list the batch jobs, what they read and what they are for")
+    run = add("run", _run, "run a batch job", result=True)
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("feed_dir")
+    run.add_argument("source_dir", help="a folder of Parquet feeds or, where the job allows, a stored warehouse")
     run.add_argument("--store", metavar="DIR", help="where the job keeps its tables")
 
     load = add("load", _load, "load the warehouse from Parquet feeds", "feed_dir", "warehouse_dir", result=True)

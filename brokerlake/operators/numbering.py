@@ -88,15 +88,16 @@ def dense_rank_desc(rows: DataFrame, value: str, name: str, within: Sequence[str
 
 
 def _rows_before(sizes: DataFrame, within: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """For each block, the rows in earlier blocks: those of its earlier siblings and those before its parent."""
+    """For each block, the rows in earlier blocks: those of its earlier siblings and those before its parent.
+
+    Whatever these offsets are joined to has just been partitioned and sorted by block, so a merge join is free.
+    """
     *outer, own = keys
     parent = [*within, *outer]
     so_far = Window.partitionBy(*parent).orderBy(own).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select(*parent, own, (F.sum("_size").over(so_far) - F.col("_size")).alias("_before"))
-    if not outer:
-        return offsets
-    parent_sizes = sizes.groupBy(*parent).agg(F.sum("_size").alias("_size"))
-    parent_offsets = _rows_before(parent_sizes, within, outer).withColumnRenamed("_before", "_before_parent")
-    return offsets.join(parent_offsets, parent, "left").select(
-        *parent, own, (F.col("_before_parent") + F.col("_before")).alias("_before")
-    )
+    if outer:
+        parent_sizes = sizes.groupBy(*parent).agg(F.sum("_size").alias("_size"))
+        parents = _rows_before(parent_sizes, within, outer).withColumnRenamed("_before", "_inherited")
+        offsets = offsets.join(parents, parent, "left").withColumn("_before", F.col("_inherited") + F.col("_before"))
+    return offsets.drop("_inherited").hint("merge")

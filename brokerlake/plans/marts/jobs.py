@@ -1,4 +1,4 @@
-"""Entry points that compute a mart straight from a folder of feeds.
+"""Entry points that compute a mart from a `source_dir`: a stored warehouse, or a folder of feeds.
 
 Unless a job says otherwise, `month` is the month's number with all years merged, and calls without a broker,
 team or date form a group of their own under null.
@@ -13,104 +13,104 @@ from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.plans.warehouse.tables import CALL_LEDGER
 
 
-def mart_new_investors(spark: SparkSession, feed_dir: str) -> DataFrame:
+def mart_new_investors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned sign-ups, for team managers to hand out to their brokers."""
-    return sales.new_investors(Warehouse.over_feeds(spark, feed_dir))
+    return sales.new_investors(Warehouse.open(spark, source_dir))
 
 
-def mart_broker_sales_per_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+def mart_broker_sales_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shares and value traded per broker and month, ranked over all broker-months, for team managers."""
-    return sales.broker_sales_per_month(Warehouse.over_feeds(spark, feed_dir))
+    return sales.broker_sales_per_month(Warehouse.open(spark, source_dir))
 
 
-def mart_broker_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:
+def mart_broker_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """The established all-time broker ranking, in which a call counts once for every price of its stock."""
-    return sales.broker_ranking(Warehouse.over_feeds(spark, feed_dir))
+    return sales.broker_ranking(Warehouse.open(spark, source_dir))
 
 
-def broker_ranking_dated(spark: SparkSession, feed_dir: str) -> DataFrame:
+def broker_ranking_dated(spark: SparkSession, source_dir: str) -> DataFrame:
     """The all-time broker ranking by what was really traded: each call once, at its own day's price."""
-    return sales.broker_ranking(Warehouse.over_feeds(spark, feed_dir), match_date=True)
+    return sales.broker_ranking(Warehouse.open(spark, source_dir), match_date=True)
 
 
-def mart_team_sales_per_day(spark: SparkSession, feed_dir: str) -> DataFrame:
+def mart_team_sales_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shares and value traded per team and day, ranked over all team-days, for the chief executive."""
-    return sales.team_sales_per_day(Warehouse.over_feeds(spark, feed_dir))
+    return sales.team_sales_per_day(Warehouse.open(spark, source_dir))
 
 
-def mart_team_sales_per_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+def mart_team_sales_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shares and value traded per team and month, ranked over all team-months, for the chief executive."""
-    return sales.team_sales_per_month(Warehouse.over_feeds(spark, feed_dir))
+    return sales.team_sales_per_month(Warehouse.open(spark, source_dir))
 
 
-def mart_team_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:
+def mart_team_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Teams ranked by the value that they have traded over all time, for the chief executive."""
-    return sales.team_ranking(Warehouse.over_feeds(spark, feed_dir))
+    return sales.team_ranking(Warehouse.open(spark, source_dir))
 
 
-def salary_per_call_group(spark: SparkSession, feed_dir: str) -> DataFrame:
+def salary_per_call_group(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payslip's lines: calls, commission and salary for each group of a broker's like calls in a day."""
-    groups = payroll.pay_groups(Warehouse.over_feeds(spark, feed_dir))
+    groups = payroll.pay_groups(Warehouse.open(spark, source_dir))
     return groups.drop("blue_chip").withColumns(as_doubles("commission", "salary"))
 
 
-def salary_per_day(spark: SparkSession, feed_dir: str) -> DataFrame:
+def salary_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each broker's earnings per day with calls."""
-    return payroll.daily_salaries(Warehouse.over_feeds(spark, feed_dir)).withColumns(as_doubles("salary"))
+    return payroll.daily_salaries(Warehouse.open(spark, source_dir)).withColumns(as_doubles("salary"))
 
 
-def mart_broker_salaries(spark: SparkSession, feed_dir: str) -> DataFrame:
+def mart_broker_salaries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each broker's base pay plus commission per month, for bookkeeping."""
-    return payroll.monthly_salaries(Warehouse.over_feeds(spark, feed_dir)).withColumns(as_doubles("salary"))
+    return payroll.monthly_salaries(Warehouse.open(spark, source_dir)).withColumns(as_doubles("salary"))
 
 
-def monthly_salary_expense(spark: SparkSession, feed_dir: str) -> DataFrame:
+def monthly_salary_expense(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole payroll per month, including pay for calls whose broker is unknown."""
-    return payroll.monthly_expense(Warehouse.over_feeds(spark, feed_dir)).withColumns(as_doubles("total_salaries"))
+    return payroll.monthly_expense(Warehouse.open(spark, source_dir)).withColumns(as_doubles("total_salaries"))
 
 
-def payroll_daily_base(spark: SparkSession, feed_dir: str) -> DataFrame:
+def payroll_daily_base(spark: SparkSession, source_dir: str) -> DataFrame:
     """What payroll would be per broker and calendar month if the base were paid once per working day."""
-    salaries = payroll.salaries_with_daily_base(Warehouse.over_feeds(spark, feed_dir))
+    salaries = payroll.salaries_with_daily_base(Warehouse.open(spark, source_dir))
     return salaries.withColumns(as_doubles("commission", "salary"))
 
 
-def highest_paid_broker(spark: SparkSession, feed_dir: str) -> DataFrame:
+def highest_paid_broker(spark: SparkSession, source_dir: str) -> DataFrame:
     """The top earner of each of the twelve months. Afterwards SQL users can ask `SELECT highest_paid(3)`."""
-    return views.register_highest_paid(spark, Warehouse.over_feeds(spark, feed_dir))
+    return views.register_highest_paid(spark, Warehouse.open(spark, source_dir))
 
 
-def call_fees(spark: SparkSession, feed_dir: str) -> DataFrame:
+def call_fees(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the firm charges for each call: commission by stock type, plus a fee for foreign currency."""
-    warehouse = Warehouse.over_feeds(spark, feed_dir)
+    warehouse = Warehouse.open(spark, source_dir)
     fees = finance.with_fees(warehouse, warehouse[CALL_LEDGER]).withColumns(as_doubles("commission", "fee"))
     return fees.select("call_id", "date", "commission", "currency_fee", "fee")
 
 
-def daily_revenues(spark: SparkSession, feed_dir: str) -> DataFrame:
+def daily_revenues(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fee income per day; null on a day whose calls earned no fee."""
-    return finance.daily_fee_income(Warehouse.over_feeds(spark, feed_dir)).withColumns(as_doubles("revenues"))
+    return finance.daily_fee_income(Warehouse.open(spark, source_dir)).withColumns(as_doubles("revenues"))
 
 
-def mart_monthly_revenues(spark: SparkSession, feed_dir: str) -> DataFrame:
+def mart_monthly_revenues(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fee income per month, for the finance chief."""
-    return finance.monthly_fee_income(Warehouse.over_feeds(spark, feed_dir)).withColumns(as_doubles("revenue"))
+    return finance.monthly_fee_income(Warehouse.open(spark, source_dir)).withColumns(as_doubles("revenue"))
 
 
-def mart_monthly_gross_profits(spark: SparkSession, feed_dir: str) -> DataFrame:
+def mart_monthly_gross_profits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fee income less payroll per month, for the finance chief. Pay can exceed fees, so it may be negative."""
-    return finance.monthly_profits(Warehouse.over_feeds(spark, feed_dir)).withColumns(as_doubles("profit"))
+    return finance.monthly_profits(Warehouse.open(spark, source_dir)).withColumns(as_doubles("profit"))
 
 
-def total_gross_profit(spark: SparkSession, feed_dir: str) -> DataFrame:
+def total_gross_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The firm's gross profit over all months, as one figure."""
-    return finance.total_profit(Warehouse.over_feeds(spark, feed_dir)).withColumns(as_doubles("total_profit"))
+    return finance.total_profit(Warehouse.open(spark, source_dir)).withColumns(as_doubles("total_profit"))
 
 
-def register_mart_views(spark: SparkSession, feed_dir: str) -> DataFrame:
+def register_mart_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Make the nine marts available to SQL by name, and count the rows of each.
 
-    The call log is resolved once, up front, so that no query on a view has to clean it again.
+    Over feeds, the call log is resolved once, up front, so that no query on a view has to clean it again.
     """
-    warehouse = Warehouse.over_feeds(spark, feed_dir).with_calls_materialized()
+    warehouse = Warehouse.open(spark, source_dir).with_calls_materialized()
     return row_counts(views.register_marts(spark, warehouse), "view_name")

@@ -1,4 +1,4 @@
-"""Entry points that learn from a folder of feeds.
+"""Entry points that learn from a `source_dir`: a stored warehouse, or a folder of feeds.
 
 Results and reports are stored in `output_dir`, or without one in a new folder under `spark.checkpoint.dir`.
 """
@@ -22,36 +22,36 @@ FORECAST_FROM = date(2025, 3, 4)
 
 
 def predict_call_conversion(
-    spark: SparkSession, feed_dir: str, output_dir: str | None = None, *, cutoff: date = HOLD_OUT_FROM
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, cutoff: date = HOLD_OUT_FROM
 ) -> DataFrame:
     """The chance of a deal for each call from `cutoff` on, learned from earlier calls, to prioritize call lists."""
-    return predict_conversion(Warehouse.over_feeds(spark, feed_dir), Store(spark, output_dir), cutoff)
+    return predict_conversion(Warehouse.open(spark, source_dir), Store(spark, output_dir), cutoff)
 
 
-def impute_annual_salary(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
+def impute_annual_salary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """An estimated salary for every investor, to stand in where none was given. Stated salaries are kept."""
-    return impute_salaries(Warehouse.over_feeds(spark, feed_dir), Store(spark, output_dir))
+    return impute_salaries(Warehouse.open(spark, source_dir), Store(spark, output_dir))
 
 
-def segment_investors(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_investors(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each trading investor's style and one of five segments, so that campaigns can address like investors."""
-    return find_segments(Warehouse.over_feeds(spark, feed_dir), Store(spark, output_dir))
+    return find_segments(Warehouse.open(spark, source_dir), Store(spark, output_dir))
 
 
 def recommend_stocks(
-    spark: SparkSession, feed_dir: str, output_dir: str | None = None, *, cutoff: date = HOLD_OUT_FROM
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, cutoff: date = HOLD_OUT_FROM
 ) -> DataFrame:
     """Five stocks that each investor had not traded before `cutoff` but investors like them had."""
-    return recommend(Warehouse.over_feeds(spark, feed_dir), Store(spark, output_dir), cutoff)
+    return recommend(Warehouse.open(spark, source_dir), Store(spark, output_dir), cutoff)
 
 
 def forecast_daily_revenues(
-    spark: SparkSession, feed_dir: str, output_dir: str | None = None, *, cutoff: date = FORECAST_FROM
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, cutoff: date = FORECAST_FROM
 ) -> DataFrame:
     """Expected fee income for each day of the eight weeks from `cutoff`, beside the actual where it is known."""
-    return forecast_fee_income(Warehouse.over_feeds(spark, feed_dir), Store(spark, output_dir), cutoff)
+    return forecast_fee_income(Warehouse.open(spark, source_dir), Store(spark, output_dir), cutoff)
 
 
-def flag_unusual_trades(spark: SparkSession, feed_dir: str) -> DataFrame:
+def flag_unusual_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every trade scored for its size, pace and choice of stock, flagging those to check before payroll runs."""
-    return score_trades(Warehouse.over_feeds(spark, feed_dir))
+    return score_trades(Warehouse.open(spark, source_dir))

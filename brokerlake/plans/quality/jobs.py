@@ -1,4 +1,7 @@
-"""Entry points that check a folder of feeds, and the warehouse that it gives."""
+"""Entry points that check the feeds and the warehouse.
+
+A job that looks at raw entries takes a `feed_dir`. A `source_dir` may hold feeds or a stored warehouse.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +31,9 @@ def check_unique_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
     return integrity.unique_key_breaches(Warehouse.over_feeds(spark, feed_dir))
 
 
-def check_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids that calls or team memberships refer to but no dimension has, with the rows affected."""
-    return integrity.foreign_key_breaches(Warehouse.over_feeds(spark, feed_dir))
+    return integrity.foreign_key_breaches(Warehouse.open(spark, source_dir))
 
 
 def check_column_domains(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -43,24 +46,24 @@ def call_log_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     return audits.entry_kinds(Warehouse.over_feeds(spark, feed_dir))
 
 
-def mart_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
+def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each money mart adds up to its calls. Only the broker ranking, by its definition, should not."""
-    return audits.reconciliation(Warehouse.over_feeds(spark, feed_dir))
+    return audits.reconciliation(Warehouse.open(spark, source_dir))
 
 
-def repeated_trade_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
+def repeated_trade_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trades logged more than once, in any notation, since each repeat inflates sales and commission."""
-    return audits.repeated_trades(Warehouse.over_feeds(spark, feed_dir))
+    return audits.repeated_trades(Warehouse.open(spark, source_dir))
 
 
-def uncharged_trade_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+def uncharged_trade_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trades that silently drop out of fee income, by month and cause, to show which feed to repair first."""
-    return audits.uncharged_trades(Warehouse.over_feeds(spark, feed_dir))
+    return audits.uncharged_trades(Warehouse.open(spark, source_dir))
 
 
-def price_gap_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+def price_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Holes in each stock's price series, and how many share trades each of them leaves without a worth."""
-    return audits.price_gaps(Warehouse.over_feeds(spark, feed_dir))
+    return audits.price_gaps(Warehouse.open(spark, source_dir))
 
 
 def suggest_broker_matches(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -68,14 +71,14 @@ def suggest_broker_matches(spark: SparkSession, feed_dir: str) -> DataFrame:
     return audits.broker_suggestions(Warehouse.over_feeds(spark, feed_dir))
 
 
-def returning_investors(spark: SparkSession, feed_dir: str) -> DataFrame:
+def returning_investors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sign-ups who are not new at all, because a past investor has their address or phone."""
-    return identities.returning(Warehouse.over_feeds(spark, feed_dir)[DIM_INVESTOR])
+    return identities.returning(Warehouse.open(spark, source_dir)[DIM_INVESTOR])
 
 
-def investor_identity_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
+def investor_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Investor records grouped by chains of shared addresses and phones, as candidates for merging."""
-    return identities.clusters(Warehouse.over_feeds(spark, feed_dir)[DIM_INVESTOR])
+    return identities.clusters(Warehouse.open(spark, source_dir)[DIM_INVESTOR])
 
 
 def _failures(checked: DataFrame, fault: str, *shown: str) -> DataFrame:

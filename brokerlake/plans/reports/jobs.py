@@ -1,4 +1,7 @@
-"""Entry points that compute a report straight from a folder of feeds. Unlike the marts, they keep years apart."""
+"""Entry points that compute a report from a `source_dir`: a stored warehouse, or a folder of feeds.
+
+Unlike the marts, reports keep years apart.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,96 +9,96 @@ from brokerlake.plans.reports import estimates, firm, portfolios, retention, sal
 from brokerlake.plans.warehouse.model import Warehouse
 
 
-def profit_statement(spark: SparkSession, feed_dir: str) -> DataFrame:
+def profit_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Traded value, fees, payroll and profit per month, with a running total and the figure of a year before."""
-    return firm.monthly_statement(Warehouse.over_feeds(spark, feed_dir))
+    return firm.monthly_statement(Warehouse.open(spark, source_dir))
 
 
-def fee_revenue_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
+def fee_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which countries and stock types the fees come from, with subtotals for each and a grand total."""
-    return firm.fees_by_country_and_type(Warehouse.over_feeds(spark, feed_dir))
+    return firm.fees_by_country_and_type(Warehouse.open(spark, source_dir))
 
 
-def stock_daily_flow(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stock_daily_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """The money that investors move into and out of each stock, per day and over the trailing week."""
-    return firm.daily_flows(Warehouse.over_feeds(spark, feed_dir))
+    return firm.daily_flows(Warehouse.open(spark, source_dir))
 
 
-def broker_monthly_leaderboard(spark: SparkSession, feed_dir: str) -> DataFrame:
+def broker_monthly_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's ranking of brokers beside the month before, which shows who is rising and who is falling."""
-    return sales_force.monthly_leaderboard(Warehouse.over_feeds(spark, feed_dir))
+    return sales_force.monthly_leaderboard(Warehouse.open(spark, source_dir))
 
 
-def team_daily_leaderboard(spark: SparkSession, feed_dir: str) -> DataFrame:
+def team_daily_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three best teams of each day, ties included, with their share of the day's traded value."""
-    return sales_force.daily_top_teams(Warehouse.over_feeds(spark, feed_dir))
+    return sales_force.daily_top_teams(Warehouse.open(spark, source_dir))
 
 
-def broker_profitability(spark: SparkSession, feed_dir: str) -> DataFrame:
+def broker_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each broker, and each team, brings in more in fees than they are paid."""
-    return sales_force.profitability(Warehouse.over_feeds(spark, feed_dir))
+    return sales_force.profitability(Warehouse.open(spark, source_dir))
 
 
-def broker_call_conversion(spark: SparkSession, feed_dir: str) -> DataFrame:
+def broker_call_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     """The share of each broker's calls that end in a deal, and the investors reached and won, per month."""
-    return sales_force.conversion(Warehouse.over_feeds(spark, feed_dir))
+    return sales_force.conversion(Warehouse.open(spark, source_dir))
 
 
-def call_comment_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:
+def call_comment_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five reasons that each team notes most often when a call ends without a deal."""
-    return sales_force.frequent_notes(Warehouse.over_feeds(spark, feed_dir))
+    return sales_force.frequent_notes(Warehouse.open(spark, source_dir))
 
 
-def broker_reporting_chain(spark: SparkSession, feed_dir: str) -> DataFrame:
+def broker_reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Who stands at the top of each broker's line of managers, and which lines go in a circle."""
-    return sales_force.reporting_chains(Warehouse.over_feeds(spark, feed_dir))
+    return sales_force.reporting_chains(Warehouse.open(spark, source_dir))
 
 
-def manager_sales_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
+def manager_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headcount and traded value of each manager's whole organization, at any depth."""
-    return sales_force.organization_totals(Warehouse.over_feeds(spark, feed_dir))
+    return sales_force.organization_totals(Warehouse.open(spark, source_dir))
 
 
-def investor_monthly_statement(spark: SparkSession, feed_dir: str) -> DataFrame:
+def investor_monthly_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each investor's monthly statement: purchases, sales, fees and the net amount invested to date."""
-    return portfolios.monthly_statements(Warehouse.over_feeds(spark, feed_dir))
+    return portfolios.monthly_statements(Warehouse.open(spark, source_dir))
 
 
-def investor_positions(spark: SparkSession, feed_dir: str) -> DataFrame:
+def investor_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many shares of each stock every investor holds, and what they are worth now."""
-    return portfolios.positions(Warehouse.over_feeds(spark, feed_dir))
+    return portfolios.positions(Warehouse.open(spark, source_dir))
 
 
-def investor_realized_gains(spark: SparkSession, feed_dir: str) -> DataFrame:
+def investor_realized_gains(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each investor has gained or lost by selling a stock, first in, first out, before fees."""
-    return portfolios.realized_gains(Warehouse.over_feeds(spark, feed_dir))
+    return portfolios.realized_gains(Warehouse.open(spark, source_dir))
 
 
-def assets_under_management(spark: SparkSession, feed_dir: str) -> DataFrame:
+def assets_under_management(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily worth of everything that investors hold, with its change and the part of it that is new money."""
-    return portfolios.daily_assets(Warehouse.over_feeds(spark, feed_dir))
+    return portfolios.daily_assets(Warehouse.open(spark, source_dir))
 
 
-def investor_cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
+def investor_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Of the investors who first traded in each month, how many still trade in each later one."""
-    return retention.cohorts(Warehouse.over_feeds(spark, feed_dir))
+    return retention.cohorts(Warehouse.open(spark, source_dir))
 
 
-def dormant_investors(spark: SparkSession, feed_dir: str) -> DataFrame:
+def dormant_investors(spark: SparkSession, source_dir: str) -> DataFrame:
     """A call list for team managers: investors who have not traded for 90 days, with the broker who last won them."""
-    return retention.dormant(Warehouse.over_feeds(spark, feed_dir))
+    return retention.dormant(Warehouse.open(spark, source_dir))
 
 
-def approx_active_investors(spark: SparkSession, feed_dir: str) -> DataFrame:
+def approx_active_investors(spark: SparkSession, source_dir: str) -> DataFrame:
     """About how many different investors traded with each team, in each month, and overall."""
-    return estimates.active_investors(Warehouse.over_feeds(spark, feed_dir))
+    return estimates.active_investors(Warehouse.open(spark, source_dir))
 
 
-def approx_trade_cost_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+def approx_trade_cost_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """About how large the typical and the largest trades are, per stock type and month."""
-    return estimates.cost_quantiles(Warehouse.over_feeds(spark, feed_dir))
+    return estimates.cost_quantiles(Warehouse.open(spark, source_dir))
 
 
-def approx_most_traded_stocks(spark: SparkSession, feed_dir: str) -> DataFrame:
+def approx_most_traded_stocks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stocks that draw half a percent or more of a month's trades, with estimated counts."""
-    return estimates.most_traded(Warehouse.over_feeds(spark, feed_dir))
+    return estimates.most_traded(Warehouse.open(spark, source_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import period_of
 from brokerlake.functions.text import name_parts
+from brokerlake.operators.execution import shared
 from brokerlake.operators.numbering import day_block, id_blocks, number_rows
 from brokerlake.rules import FIRST_EXCHANGE_RATE_ID, FIRST_STOCK_SPOT_ID
 
@@ -46,7 +47,7 @@ def with_stock_spot_ids(quotes: DataFrame, first: Column | int = FIRST_STOCK_SPO
 
 def stock_spots(raw_stock_spots: DataFrame) -> DataFrame:
     """The daily quotes, numbered."""
-    return with_stock_spot_ids(daily_quotes(raw_stock_spots))
+    return with_stock_spot_ids(shared(daily_quotes(raw_stock_spots)))
 
 
 def exchange_rates(raw_exchange_rates: DataFrame) -> DataFrame:

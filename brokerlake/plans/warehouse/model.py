@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import in_periods
+from brokerlake.functions.nulls import present
 from brokerlake.functions.text import fold, is_named
 from brokerlake.operators.execution import spread
 from brokerlake.operators.joins import lookup
 from brokerlake.plans.warehouse import investors, master_data, tables
 from brokerlake.plans.warehouse.calls import resolve_calls, with_call_ids
 from brokerlake.rules import BLUE_CHIP, STANDARD_TARIFF, Tariff
-from brokerlake.sources.feeds import parquet_feeds
+from brokerlake.sources.feeds import Feeds, parquet_feeds
 from brokerlake.sources.scratch import materialize
 from brokerlake.sources.store import Store, Table
 
@@ -32,7 +33,7 @@ class Warehouse:
         stored: Mapping[Table, DataFrame] | None = None,
         tariff: Tariff = STANDARD_TARIFF,
     ) -> None:
-        self.feeds = {} if feeds is None else feeds
+        self.feeds = Feeds(_no_feed) if feeds is None else feeds
         self.tariff = tariff
         self._stored = frozenset(stored or ())
         self._tables = dict(stored or {})
@@ -49,6 +50,12 @@ class Warehouse:
         """The warehouse as it is stored now; `feeds` supply any table that the store lacks."""
         return cls(feeds, {table: store.read(table) for table in _RECIPES if table in store}, tariff)
 
+    @classmethod
+    def open(cls, spark: SparkSession, source_dir: str, tariff: Tariff = STANDARD_TARIFF) -> "Warehouse":
+        """The warehouse stored in a folder or, if the folder is no store, the one that its feeds would give."""
+        store = Store(spark, source_dir)
+        return cls.over_store(store, tariff=tariff) if store.version else cls.over_feeds(spark, source_dir, tariff)
+
     def __getitem__(self, table: Table) -> DataFrame:
         if table not in self._tables:
             self._tables[table] = table.conform(_RECIPES[table](self))
@@ -63,7 +70,7 @@ class Warehouse:
         """One `price` per `stock_id` and `date`, without the cost of numbering them."""
         stored = self.is_stored(tables.STOCK_SPOTS)
         quotes = self[tables.STOCK_SPOTS] if stored else master_data.daily_quotes(self.feeds["raw_stock_spots"])
-        return quotes.select("stock_id", "date", F.col("value").alias("price"))
+        return quotes.filter(present("stock_id", "date")).select("stock_id", "date", F.col("value").alias("price"))
 
     @property
     def usable_prices(self) -> DataFrame:
@@ -138,6 +145,10 @@ class Warehouse:
         return lookup(rows, self.investor_profiles, "inv_id")
 
 
+def _no_feed(name: str) -> DataFrame:
+    raise LookupError(f"This needs the feed {name}, but the warehouse was opened with its stored tables alone.")
+
+
 def _main_log_ledger(warehouse: Warehouse) -> DataFrame:
     return warehouse.resolve(with_call_ids(warehouse.feeds["raw_calls"])).withColumn("file_name", F.lit(None))
 

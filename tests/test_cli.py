@@ -1,6 +1,7 @@
 """The command line. Delivered lines are made up for the tests."""
 
 import pytest
+from pyspark.sql import DataFrame
 
 from brokerlake.catalog import JOBS
 from brokerlake.cli import main
@@ -25,6 +26,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == JOBS.keys()
+    assert {job.__annotations__["return"] for job in JOBS.values()} == {DataFrame}
 
 
 def test_a_result_can_be_written_as_csv(small_dir, tmp_path):

@@ -96,6 +96,14 @@ def _stream(args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _compact(args: argparse.Namespace) -> None:
+    store = Store(build_session(args.master), args.store_dir)
+    tables = {table.name: table for table in store.tables()}
+    if args.table not in tables:
+        raise SystemExit(f"{args.store_dir} has no table {args.table}.")
+    store.compact(tables[args.table])
+
+
 def _unused(args: argparse.Namespace) -> None:
     for folder in Store(build_session(args.master), args.store_dir).unused_folders():
         print(folder)
@@ -126,11 +134,11 @@ def _parser() -> argparse.ArgumentParser:
     destination.add_argument("--csv", metavar="DIR", help="write the result to this new folder as CSV")
     destination.add_argument("--rows", type=int, default=40, help="rows to show otherwise (default: %(default)s)")
 
-    def add(name: str, command: Callable, summary: str, *folders: str, result: bool = False) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, summary: str, *needs: str, result: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary, parents=[output] if result else [])
         added.set_defaults(command=command)
-        for folder in folders:
-            added.add_argument(folder)
+        for argument in needs:
+            added.add_argument(argument)
         return added
 
     add("jobs", _list_jobs, "list the batch jobs, what they read and what they are for")
@@ -154,5 +162,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--warehouse", metavar="DIR", help="the loaded warehouse to look things up in")
     stream.add_argument("--every", help="keep polling at this interval, such as '1 minute'; else stop when caught up")
     stream.add_argument("--files-per-delivery", type=int, help="the most files to take in one micro-batch")
+    add("compact", _compact, "merge the small files that appends have left in a table", "store_dir", "table")
     add("unused", _unused, "list folders that the latest version of a store no longer uses", "store_dir")
     return parser

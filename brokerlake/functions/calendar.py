@@ -5,6 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The periods by which large tables are stored: the `date` column's month as yyyymm, or the `month` column.
+# Undated rows have period 0.
+BY_MONTH = "coalesce(year(date) * 100 + month(date), 0)"
+BY_MONTH_NUMBER = "coalesce(month, 0)"
+
 
 def month_keys(by_year: bool = True) -> list[Column]:
     """`year` and `month` of the `date` column; without `by_year`, the month number alone, merging years."""
@@ -17,18 +22,13 @@ def month_index() -> Column:
     return F.col("year") * 12 + F.col("month")
 
 
-def period_of(date: Column | str) -> Column:
-    """A date's month as `yyyymm`, or 0 without a date. Large tables are stored by period."""
-    return F.zeroifnull(F.year(date) * 100 + F.month(date))
-
-
-def in_periods(date: str, periods: Collection[int]) -> Column:
-    """Whether a date falls into one of the periods, with a range added that Parquet can use to skip files."""
+def in_periods(periods: Collection[int]) -> Column:
+    """Whether `date` falls into one of the periods, with a range added that Parquet can use to skip files."""
     dated = sorted(period for period in periods if period)
     if not dated:
         return F.lit(False)
     first, last = (F.make_date(*map(F.lit, (*divmod(period, 100), 1))) for period in (dated[0], dated[-1]))
-    return F.col(date).between(first, F.last_day(last)) & period_of(date).isin(dated)
+    return F.col("date").between(first, F.last_day(last)) & F.expr(BY_MONTH).isin(dated)
 
 
 def month_number(period: int) -> int:

@@ -3,6 +3,8 @@
 The log's `value` column holds dollars (`512.4$`) or a number of shares (`27`); a leading minus marks a sale.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,9 +54,15 @@ def trade_cost(unit: Column, amount: Column, price: Column) -> Column:
 def traded_shares(cost: Column, price: Column) -> Column:
     """Cost over price, rounded half up to six decimals; null at a zero price.
 
-    The wider divisor gives the quotient 18 decimals, enough for the second rounding to be exact.
+    Decimal division is slow. Below a million shares, a double is off by under a thousandth of the last decimal,
+    so it decides unless it lies close to a half. For the rest, the wider divisor gives the decimal quotient
+    18 decimals, enough for the second rounding to be exact.
     """
-    return F.round(F.try_divide(cost, price.cast("decimal(13,4)")), 6)
+    millionths = F.try_divide(cost.cast("double"), price.cast("double")) * 1e6
+    nearest = F.rint(millionths)
+    is_clear = (F.abs(millionths - nearest) < 0.49) & (F.abs(nearest) < 1e12)
+    quick = nearest.try_cast("bigint").try_cast("decimal(12,0)") * Decimal("0.000001")
+    return F.when(is_clear, quick).otherwise(F.round(F.try_divide(cost, price.cast("decimal(13,4)")), 6))
 
 
 def on_side(side: str, amount: Column | str) -> Column:

@@ -22,8 +22,8 @@ def with_fees(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
     blue_chip = F.col("blue_chip")
     rate = F.when(blue_chip, tariff.blue_chip_fee_rate).when(~blue_chip, tariff.other_fee_rate).otherwise(Decimal(0))
     return (
-        warehouse.with_investors(warehouse.with_rates(warehouse.with_stocks(calls)))
-        .withColumns({"commission": F.col("cost") * rate, "currency_fee": _currency_fee(tariff)})
+        _with_currency_fee(warehouse.with_investors(warehouse.with_stocks(calls)), warehouse.rates, tariff)
+        .withColumn("commission", F.col("cost") * rate)
         .withColumn("fee", F.col("commission") + F.col("currency_fee"))
     )
 
@@ -68,12 +68,16 @@ def total_profit(warehouse: Warehouse) -> DataFrame:
     return monthly_profits(warehouse).agg(total("profit").alias("total_profit"))
 
 
-def _currency_fee(tariff: Tariff) -> Column:
-    """A flat fee in whole dollars that depends on the day's exchange rate, not on the size of the trade."""
-    currency = F.col("currency")
-    charge = (
-        F.when(currency == "shekel", F.col("s_to_d") * tariff.shekel_fee_rate)
-        .when(currency == "euro", F.col("e_to_d") * tariff.euro_fee_rate)
-        .otherwise(0)
-    )
-    return F.when(F.col("call_status") == PURCHASED, F.ceil(charge)).otherwise(F.floor(charge)).cast("bigint")
+def _with_currency_fee(calls: DataFrame, rates: DataFrame, tariff: Tariff) -> DataFrame:
+    """Add a flat fee in whole dollars, rounded up for a purchase and down otherwise.
+
+    It depends on the day's exchange rate and not on the size of the trade, so it is worked out once per day.
+    """
+    charges = {"shekel": F.col("s_to_d") * tariff.shekel_fee_rate, "euro": F.col("e_to_d") * tariff.euro_fee_rate}
+    daily_fees, fee = {}, F.lit(0)
+    for currency, charge in charges.items():
+        up, down = f"_{currency}_up", f"_{currency}_down"
+        daily_fees |= {up: F.ceil(charge).cast("bigint"), down: F.floor(charge).cast("bigint")}
+        by_side = F.when(F.col("call_status") == PURCHASED, F.col(up)).otherwise(F.col(down))
+        fee = F.when(F.col("currency") == currency, by_side).otherwise(fee)
+    return calls.join(rates.withColumns(daily_fees), "date", "left").withColumn("currency_fee", fee).drop(*daily_fees)

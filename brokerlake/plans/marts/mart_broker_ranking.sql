@@ -5,6 +5,6 @@ WITH totals AS (
     LEFT JOIN load_stock_spots AS spots USING (stock_id)
     GROUP BY 1
 )
-SELECT broker_id, shares, trunc(shares)::BIGINT AS num_of_shares, exact_revenue::DOUBLE AS revenue,
+SELECT broker_id, shares, try_cast(trunc(shares) AS BIGINT) AS num_of_shares, exact_revenue::DOUBLE AS revenue,
        dense_rank() OVER (ORDER BY exact_revenue DESC NULLS LAST) AS d_rank_num
 FROM totals

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from brokerlake.operators.execution import unclustered
 from brokerlake.operators.joins import lookup
-from brokerlake.operators.numbering import next_id
 from brokerlake.plans.warehouse import tables
 from brokerlake.plans.warehouse.calls import with_call_ids
 from brokerlake.plans.warehouse.load import write_calls
@@ -31,6 +30,8 @@ CALL_KEYS = (
     ("stock_id", tables.DIM_STOCK, "unknown_stock"),
 )
 
+_NEXT_ID_NOTE = "next_call_id"
+
 
 def with_quarantine_reason(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
     """Add the first `reason` to keep a resolved call out, or null. A null key breaks no foreign key."""
@@ -66,17 +67,24 @@ def append_call_files(store: Store, lines: DataFrame) -> None:
 
     The store records how far each file has been loaded, so a file may be offered again, also after it has grown.
     """
-    warehouse = Warehouse.over_store(store)
     progress = store.read(LOADED_FILES).groupBy("file_name").agg(F.max("last_line_no").alias("loaded"))
     unseen = lookup(lines, progress, "file_name").filter(F.isnull("loaded") | (F.col("line_no") > F.col("loaded")))
     if unseen.isEmpty():
         return
     parsed = materialize(parse_call_lines(unseen))
     calls = parsed.filter(F.isnull("error")).withColumnRenamed("line_id", "seq_no")
-    numbered = with_call_ids(calls, next_id(warehouse[tables.CALL_LEDGER], "call_id", FIRST_CALL_ID))
-    ledger = warehouse.resolve(numbered, tables.CALL_LEDGER.periods_in(calls))
+    first_id = _next_call_id(store)
+    ledger = Warehouse.over_store(store).resolve(with_call_ids(calls, first_id), tables.CALL_LEDGER.periods_in(calls))
     records = {
         QUARANTINED_LINES: parsed.filter(F.isnotnull("error")),
         LOADED_FILES: unclustered(unseen).groupBy("file_name").agg(F.max("line_no").alias("last_line_no")),
     }
-    store.commit(append=write_calls(store, ledger, tables.DIM_CALL, tables.FACT_CALL) + store.write_all(records))
+    written = write_calls(store, ledger, tables.DIM_CALL, tables.FACT_CALL) + store.write_all(records)
+    store.commit(append=written, notes={_NEXT_ID_NOTE: first_id + calls.count()})
+
+
+def _next_call_id(store: Store) -> int:
+    """Only the first append after a load has to scan the stored ids; each one notes where the next goes on."""
+    if _NEXT_ID_NOTE in store.notes:
+        return store.notes[_NEXT_ID_NOTE]
+    return store.read(tables.CALL_LEDGER).agg(F.max("call_id") + 1).first()[0] or FIRST_CALL_ID

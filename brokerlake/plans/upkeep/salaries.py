@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerlake.functions.calendar import month_number
+from brokerlake.functions.calendar import BY_MONTH_NUMBER, month_number
 from brokerlake.functions.money import MONEY
 from brokerlake.operators.joins import lookup
 from brokerlake.plans.marts.payroll import monthly_salaries
 from brokerlake.plans.warehouse.model import Warehouse
-from brokerlake.plans.warehouse.tables import BY_MONTH_NUMBER, CALL_LEDGER
+from brokerlake.plans.warehouse.tables import CALL_LEDGER
 from brokerlake.rules import STANDARD_TARIFF, Tariff
 from brokerlake.sources.store import Store, Table, Written
 
@@ -36,7 +36,7 @@ def _changed_months(store: Store, warehouse: Warehouse, changed: Written) -> Dat
     group earns no second base.
     """
     months = set(map(month_number, changed.periods))
-    periods = {period for period in store.written_since(CALL_LEDGER).periods if month_number(period) in months}
+    periods = {period for period in store.current(CALL_LEDGER).periods if month_number(period) in months}
     touched = store.read_back(changed).select("broker_id", F.month("date").alias("month")).distinct()
     calls = store.read(CALL_LEDGER, periods).withColumn("month", F.month("date"))
     renewed = monthly_salaries(warehouse, lookup(calls, touched, BROKER_MONTH, "left_semi", nulls_match=True))

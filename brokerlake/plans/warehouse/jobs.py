@@ -127,7 +127,7 @@ def enrich_calls(spark: SparkSession, feed_dir: str) -> DataFrame:
         {"first_name": "broker_first_name", "last_name": "broker_last_name"}
     )
     calls = lookup(warehouse[tables.CALL_LEDGER], brokers, "broker_id")
-    return warehouse.with_rates(warehouse.with_stocks(warehouse.with_investors(calls))).select(
+    return warehouse.with_stocks(warehouse.with_investors(calls)).join(warehouse.rates, "date", "left").select(
         *("call_id", "date", "call_status", "cost", "inv_id", "broker_id", "stock_id"),
         *("broker_first_name", "broker_last_name", "team_id", "stock_name", "stock_type", "price"),
         *("s_to_d", "e_to_d", "curr_status", "annual_salary", "state_name", "cur"),

@@ -49,8 +49,8 @@ class Load:
 
     def warehouse(self) -> Warehouse:
         """The warehouse being loaded: finished tables are read back, and the others derived from them."""
-        finished = [table for table in ALL_TABLES if table.name in self._finished]
-        return Warehouse(self.feeds, {table: self.store.read_back(self._written(table)) for table in finished})
+        finished = [self._written(table) for table in ALL_TABLES if table.name in self._finished]
+        return Warehouse(self.feeds, {written.table: partial(self.store.read_back, written) for written in finished})
 
     def build(self, wanted: Collection[Table] = ALL_TABLES) -> list[Table]:
         """Write and record those of the `wanted` tables that are not finished yet, and return them."""

@@ -6,7 +6,7 @@ Brokers and stocks keep the ids of their feeds, because calls, teams and prices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerlake.functions.calendar import period_of
+from brokerlake.functions.calendar import BY_MONTH
 from brokerlake.functions.text import name_parts
 from brokerlake.operators.execution import shared
 from brokerlake.operators.numbering import day_block, id_blocks, number_rows
@@ -52,4 +52,4 @@ def stock_spots(raw_stock_spots: DataFrame) -> DataFrame:
 
 def exchange_rates(raw_exchange_rates: DataFrame) -> DataFrame:
     """The daily rates, numbered by date."""
-    return number_rows(raw_exchange_rates, "exrate_id", ["date"], [period_of("date")], FIRST_EXCHANGE_RATE_ID)
+    return number_rows(raw_exchange_rates, "exrate_id", ["date"], [F.expr(BY_MONTH)], FIRST_EXCHANGE_RATE_ID)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping
 from copy import copy
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from brokerlake.sources.store import Store, Table
 
 
 class Warehouse:
-    """Warehouse tables, each taken from `stored` if it is there and otherwise derived from `feeds`.
+    """Warehouse tables, each opened by its function in `stored` if it has one, and otherwise derived from `feeds`.
 
     So the same mart runs over a published warehouse or straight over raw feeds. In the second case Spark
     prunes every cleaning step and lookup whose columns the mart does not use.
@@ -30,13 +30,13 @@ class Warehouse:
     def __init__(
         self,
         feeds: Mapping[str, DataFrame] | None = None,
-        stored: Mapping[Table, DataFrame] | None = None,
+        stored: Mapping[Table, Callable[[], DataFrame]] | None = None,
         tariff: Tariff = STANDARD_TARIFF,
     ) -> None:
         self.feeds = Feeds(_no_feed) if feeds is None else feeds
         self.tariff = tariff
-        self._stored = frozenset(stored or ())
-        self._tables = dict(stored or {})
+        self._stored = stored or {}
+        self._tables: dict[Table, DataFrame] = {}
 
     @classmethod
     def over_feeds(cls, spark: SparkSession, feed_dir: str, tariff: Tariff = STANDARD_TARIFF) -> "Warehouse":
@@ -48,7 +48,8 @@ class Warehouse:
         cls, store: Store, feeds: Mapping[str, DataFrame] | None = None, tariff: Tariff = STANDARD_TARIFF
     ) -> "Warehouse":
         """The warehouse as it is stored now; `feeds` supply any table that the store lacks."""
-        return cls(feeds, {table: store.read(table) for table in _RECIPES if table in store}, tariff)
+        stored = {table: partial(store.read_back, store.current(table)) for table in _RECIPES if table in store}
+        return cls(feeds, stored, tariff)
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, tariff: Tariff = STANDARD_TARIFF) -> "Warehouse":
@@ -58,7 +59,8 @@ class Warehouse:
 
     def __getitem__(self, table: Table) -> DataFrame:
         if table not in self._tables:
-            self._tables[table] = table.conform(_RECIPES[table](self))
+            open_stored = self._stored.get(table)
+            self._tables[table] = open_stored() if open_stored else table.conform(_RECIPES[table](self))
         return self._tables[table]
 
     def is_stored(self, table: Table) -> bool:
@@ -77,6 +79,13 @@ class Warehouse:
         """The prices at which shares can be valued: those above zero."""
         return self.prices.filter(F.col("price") > 0)
 
+    @property
+    def rates(self) -> DataFrame:
+        """The exchange rates by `date`. They hold one narrow row per calendar day, so they are always broadcast."""
+        stored = self.is_stored(tables.EXCHANGE_RATES)
+        rates = self[tables.EXCHANGE_RATES] if stored else self.feeds["raw_exchange_rates"]
+        return F.broadcast(rates.drop("exrate_id"))
+
     @cached_property
     def resolved_log(self) -> DataFrame:
         """The raw call log with the resolved columns beside its own."""
@@ -122,7 +131,7 @@ class Warehouse:
 
         For a delivery, give the `periods` that its calls fall into, so that other months' prices are left out.
         """
-        prices = self.prices if periods is None else self.prices.filter(in_periods("date", periods))
+        prices = self.prices if periods is None else self.prices.filter(in_periods(periods))
         return resolve_calls(raw_calls, self[tables.DIM_BROKER], self[tables.DIM_STOCK], prices)
 
     def with_teams(self, rows: DataFrame) -> DataFrame:
@@ -134,12 +143,6 @@ class Warehouse:
         stocks = self[tables.DIM_STOCK].withColumn("blue_chip", is_named("stock_type", BLUE_CHIP))
         return lookup(rows, stocks, "stock_id")
 
-    def with_rates(self, rows: DataFrame) -> DataFrame:
-        """Add the day's exchange rates. They hold one narrow row per calendar day, so they are broadcast."""
-        stored = self.is_stored(tables.EXCHANGE_RATES)
-        rates = self[tables.EXCHANGE_RATES] if stored else self.feeds["raw_exchange_rates"]
-        return rows.join(F.broadcast(rates.drop("exrate_id")), "date", "left")
-
     def with_investors(self, rows: DataFrame) -> DataFrame:
         """Add the columns of `investor_profiles`."""
         return lookup(rows, self.investor_profiles, "inv_id")

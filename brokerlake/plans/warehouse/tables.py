@@ -1,15 +1,8 @@
 """The declared schemas of the warehouse tables."""
 
-from functools import partial
-
-from pyspark.sql import functions as F
-
-from brokerlake.functions.calendar import period_of
+from brokerlake.functions.calendar import BY_MONTH
 from brokerlake.sources.store import Table
 
-BY_MONTH = partial(period_of, "date")
-BY_MONTH_NUMBER = partial(F.zeroifnull, "month")
-
 APPROVED_EMAIL_PROVIDERS = Table("approved_email_providers", "provider string")
 STOCK_SPOTS = Table("stock_spots", "stockspot_id bigint, stock_id bigint, date date, value decimal(12,4)", BY_MONTH)
 EXCHANGE_RATES = Table("exchange_rates", "exrate_id bigint, date date, s_to_d decimal(12,4), e_to_d decimal(12,4)")

@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Before a stage has run, a table's size is judged by its files, which are far smaller than its rows.
+    "spark.sql.sources.fileCompressionFactor": "8",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # A lookup too large to broadcast is hashed per partition, if measured to fit, so the calls need no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Jobs share most of their stages, so compiled stages are worth keeping and recognizing again.

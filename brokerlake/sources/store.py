@@ -7,12 +7,13 @@ number of tables at once, and a job that stops earlier leaves no trace for reade
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from brokerlake.operators.execution import concurrently
 from brokerlake.sources.folders import Folder
@@ -21,11 +22,11 @@ from brokerlake.sources.scratch import output_folder
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its name, its declared columns and, if it is split by month, each row's period."""
+    """A stored table: its name, its declared columns and, if it is split by month, the SQL for a row's period."""
 
     name: str
     columns: str
-    period: Callable[[], Column] | None = None
+    period: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -38,7 +39,7 @@ class Table:
 
     def periods_in(self, rows: DataFrame) -> list[int]:
         """The periods that `rows` fall into: at most one number per calendar month."""
-        return sorted(row[0] for row in rows.select(self.period()).distinct().collect())
+        return sorted(row[0] for row in rows.selectExpr(self.period).distinct().collect())
 
 
 class Written(NamedTuple):
@@ -69,16 +70,16 @@ class Store:
         return table.name in self._tables
 
     def tables(self) -> list[Table]:
-        """The name and columns of every table in the store, which is enough to read it."""
-        return [Table(name, entry["columns"]) for name, entry in self._tables.items()]
+        """Every table in the store."""
+        return [Table(name, entry["columns"], entry["period"]) for name, entry in self._tables.items()]
 
-    def folders(self, table: Table) -> list[str]:
-        """The folders that make up the table now, relative to the root."""
-        return _folders(self._tables, table)
+    def current(self, table: Table) -> Written:
+        """The folders that make up the table now."""
+        return Written(table, _folders(self._tables, table))
 
     def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
         """The table's current rows, or only those of `periods`. A table never written is empty."""
-        wanted = [folder for folder in self.folders(table) if periods is None or _period(folder) in periods]
+        wanted = [folder for folder in self.current(table).folders if periods is None or _period(folder) in periods]
         return self.read_back(Written(table, wanted))
 
     def read_back(self, written: Written) -> DataFrame:
@@ -89,10 +90,10 @@ class Store:
             return table.conform(nulls).limit(0)
         return self.spark.read.schema(table.columns).parquet(*(f"{self.root.path}/{folder}" for folder in folders))
 
-    def written_since(self, table: Table, version: int = 0) -> Written:
+    def written_since(self, table: Table, version: int) -> Written:
         """The table's folders that `version` did not have yet. They hold every row added or changed since."""
         known = set(_folders(self._record(version)["tables"], table))
-        return Written(table, [folder for folder in self.folders(table) if folder not in known])
+        return Written(table, [folder for folder in self.current(table).folders if folder not in known])
 
     def write(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> Written:
         """Write rows under the table's declared schema. Readers see them only after `commit`.
@@ -106,7 +107,7 @@ class Store:
         if table.period is None:
             rows.write.parquet(target.path)
             return Written(table, [folder])
-        rows = rows.withColumn("period", table.period())
+        rows = rows.selectExpr("*", f"{table.period} AS period")
         (rows if clustered else rows.hint("rebalance", "period")).write.partitionBy("period").parquet(target.path)
         return Written(table, [f"{folder}/{name}" for name in target.names()])
 
@@ -130,12 +131,13 @@ class Store:
         """
         changed = dict(replace)
         for table, folders in append:
-            changed[table] = self.folders(table) + folders
+            changed[table] = self.current(table).folders + folders
         for written in replace_periods:
-            kept = [old for old in self.folders(written.table) if _period(old) not in written.periods]
+            kept = [old for old in self.current(written.table).folders if _period(old) not in written.periods]
             changed[written.table] = kept + written.folders
         tables = {} if afresh else dict(self._tables)
-        tables.update({table.name: {"columns": table.columns, "folders": changed[table]} for table in changed})
+        for table, folders in changed.items():
+            tables[table.name] = {"columns": table.columns, "period": table.period, "folders": folders}
         notes = {**({} if afresh else self.notes), **(notes or {})}
         record = json.dumps({"tables": tables, "notes": notes}, indent=1)
         self._versions.create_text(_record_name(self.version + 1), record)
@@ -146,9 +148,18 @@ class Store:
         self.commit(replace=[self.write(table, rows)])
         return self.read(table)
 
+    def compact(self, table: Table) -> None:
+        """Merge the small files that appends leave behind. A month that lies in one folder is left alone."""
+        folders = self.current(table).folders
+        if table.period is None:
+            if len(folders) > 1:
+                self.save(table, self.read(table))
+        elif scattered := [period for period, count in Counter(map(_period, folders)).items() if count > 1]:
+            self.commit(replace_periods=[self.write(table, self.read(table, scattered))])
+
     def unused_folders(self) -> list[str]:
         """Writes that the latest version no longer uses, for a retention policy to expire."""
-        used = {"/".join(folder.split("/")[:2]) for table in self.tables() for folder in self.folders(table)}
+        used = {"/".join(folder.split("/")[:2]) for entry in self._tables.values() for folder in entry["folders"]}
         writes = (f"{name}/{write}" for name in self._tables for write in self.root.child(name).names())
         return sorted(f"{self.root.path}/{write}" for write in writes if write not in used)
 

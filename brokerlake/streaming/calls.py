@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brokerlake.functions.calendar import month_keys, month_number
+from brokerlake.functions.calendar import BY_MONTH, BY_MONTH_NUMBER, month_keys, month_number
 from brokerlake.functions.money import MONEY, as_doubles
 from brokerlake.operators.execution import shared, spread
 from brokerlake.operators.joins import lookup_in_history, not_yet_stored
 from brokerlake.plans.marts.payroll import PAY_GROUP, pay_groups
 from brokerlake.plans.marts.sales import exact_sales, presented_sales
 from brokerlake.plans.warehouse.model import Warehouse
-from brokerlake.plans.warehouse.tables import BY_MONTH, BY_MONTH_NUMBER, STOCK_SPOTS
+from brokerlake.plans.warehouse.tables import STOCK_SPOTS
 from brokerlake.sources.store import Store, Table, Written
 from brokerlake.streaming.deliveries import Change, apply_once
 

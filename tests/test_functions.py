@@ -1,6 +1,7 @@
 """The column expressions, on literal cases. Addresses, phones and damaged values are made up for the tests."""
 
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,3 +88,18 @@ def test_cost_goes_half_up_and_is_null_when_too_large(check):
 def test_shares_go_half_up_and_are_null_at_a_zero_price(check):
     shares = trades.traded_shares(F.lit(1).cast("decimal(20,4)"), F.col("x").cast("decimal(12,4)"))
     check(shares, {"3": Decimal("0.333333"), "2000000": Decimal("0.000001"), "2000000.0001": 0, "0": None})
+
+
+def test_shares_are_exact_at_every_size_and_next_to_a_half(spark):
+    rng, pairs = random.Random(0), []
+    for _ in range(5000):
+        price, millionths = rng.randrange(1, 10 ** rng.randint(1, 12)), rng.randrange(10 ** rng.randint(1, 20))
+        cost_at_a_half = min((2 * millionths + 1) * price // 2_000_000, 10**19)
+        cost = rng.choice([1, 1, -1]) * (cost_at_a_half + rng.choice([-1, 0, 1, rng.randrange(10**6)]))
+        pairs.append((Decimal(cost).scaleb(-4), Decimal(price).scaleb(-4)))
+    trades_made = frame(spark, "cost decimal(20,4), price decimal(12,4)", pairs)
+    quotient = trades.traded_shares(F.col("cost"), F.col("price"))
+    with localcontext() as exact:
+        exact.prec = 60
+        for cost, price, shares in trades_made.select("*", quotient).collect():
+            assert shares == (cost / price).quantize(Decimal("0.000001"), ROUND_HALF_UP)

@@ -60,13 +60,13 @@ def test_a_failed_load_stays_invisible_and_resumes_where_it_stopped(spark, loade
         patch.setattr(Store, "write", fail_after_writing_calls)
         jobs.warehouse_publish(spark, feed_dir, loaded.root.path)
     interrupted = Store(spark, loaded.root.path)
-    assert all(interrupted.folders(table) == loaded.folders(table) for table in tables.STAR_SCHEMA)
+    assert all(interrupted.current(table) == loaded.current(table) for table in tables.STAR_SCHEMA)
 
     actions = dict(rows_of(jobs.resume_load(spark, feed_dir, loaded.root.path).select("table_name", "action")))
     resumed, uninterrupted = Store(spark, loaded.root.path), Warehouse.over_feeds(spark, feed_dir)
     for table in tables.STAR_SCHEMA:
         assert actions[table.name] == ("built" if table in call_tables else "kept")
-        assert (resumed.folders(table) == written[table].folders) == (table not in call_tables)
+        assert (resumed.current(table) == written[table]) == (table not in call_tables)
         assert rows_of(resumed.read(table)) == rows_of(uninterrupted[table])
 
 

@@ -11,7 +11,7 @@ from brokerlake.operators.components import connected_components, links_by_share
 from brokerlake.operators.constraints import orphans, repeated_values
 from brokerlake.operators.execution import concurrently
 from brokerlake.operators.hierarchy import descendant_totals, trace_roots
-from brokerlake.operators.joins import lookup, lookup_as_of
+from brokerlake.operators.joins import lookup, lookup_as_of, lookup_in_history, not_yet_stored
 from brokerlake.operators.numbering import dense_rank_desc, next_id, number_by_key
 from tests.building import frame
 from tests.comparing import in_order, rows_of
@@ -66,6 +66,13 @@ def test_null_safe_lookup_matches_null_with_null(spark):
     assert rows_of(lookup(rows, table, "key", nulls_match=True)) == [(None, 5), (1, None)]
 
 
+def test_new_rows_meet_only_their_own_history(spark):
+    news = frame(spark, "key bigint", [(2,), (3,), (3,), (9,)])
+    history = frame(spark, "key bigint, stored int", [(1, 10), (2, 20), (5, 50), (9, 90)])
+    assert rows_of(lookup_in_history(news, history, ["key"])) == [(2, 20), (3, None), (3, None), (9, 90)]
+    assert rows_of(not_yet_stored(news, history, "key")) == [(3,)]
+
+
 def test_constraints_report_breaches_and_allow_nulls(spark):
     child = frame(spark, "key bigint, name string", [(1, "a"), (2, "A "), (2, " a"), (None, None), (None, None)])
     assert rows_of(repeated_values(child, "key")) == [("2", 2)]

@@ -76,10 +76,11 @@ def skewed_dir(spark, tmp_path_factory) -> str:
         "price_gap_report",
     ],
 )
-def test_the_call_log_is_scanned_once_and_handled_by_equi_joins_in_the_jvm(spark, odd_dir, name):
+def test_the_log_is_scanned_once_with_equi_joins_and_no_forced_broadcast_but_the_rates(spark, odd_dir, name):
     with settings(spark, NO_BROADCASTS):
         plan = executed_plan(JOBS[name](spark, odd_dir))
     assert feeds_scanned(plan)["raw_calls"] == 1
+    assert plan.count("- BroadcastExchange") == feeds_scanned(plan)["raw_exchange_rates"]
     assert not re.search("CartesianProduct|NestedLoop|Python|Pandas", plan)
 
 

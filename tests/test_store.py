@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from brokerlake.plans.warehouse.tables import BY_MONTH
+from brokerlake.functions.calendar import BY_MONTH
 from brokerlake.sources.scratch import materialize, shared_folder
 from brokerlake.sources.store import Store, Table
 from tests.building import frame
@@ -59,6 +59,19 @@ def test_replacing_periods_leaves_the_other_months_untouched(spark, store):
     assert store.written_since(MONTHLY, 1).periods == {202402}
 
 
+def test_compaction_merges_only_what_is_scattered(spark, store):
+    store.save(MONTHLY, dated(spark, (1, "2024-01-05"), (2, "2024-02-05")))
+    for n in (3, 4):
+        added = {MONTHLY: dated(spark, (n, "2024-02-09")), PLAIN: frame(spark, PLAIN.columns, [(n, "1")])}
+        store.commit(append=store.write_all(added))
+    version = store.version
+    for table in Store(spark, store.root.path).tables():
+        store.compact(table)
+    assert (numbers(store.read(MONTHLY)), numbers(store.read(PLAIN))) == ([1, 2, 3, 4], [3, 4])
+    assert [len(store.current(table).folders) for table in (MONTHLY, PLAIN)] == [2, 1]
+    assert store.written_since(MONTHLY, version).periods == {202402}
+
+
 def test_a_writer_that_missed_a_commit_is_refused(spark, store):
     stale = Store(spark, store.root.path)
     store.commit(notes={"writer": "first"})

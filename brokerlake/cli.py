@@ -52,26 +52,26 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> DataFrame:
     if args.store and not stores_output(args.job):
         raise SystemExit(f"{args.job} stores no tables; use --parquet or --csv to keep its result.")
-    return JOBS[args.job](build_session(args.master), args.source_dir, *([args.store] if args.store else []))
+    return JOBS[args.job](_session(args), args.source_dir, *([args.store] if args.store else []))
 
 
 def _load(args: argparse.Namespace) -> DataFrame:
     job = resume_load if args.resume else warehouse_publish
-    return job(build_session(args.master), args.feed_dir, args.warehouse_dir)
+    return job(_session(args), args.feed_dir, args.warehouse_dir)
 
 
 def _load_csv(args: argparse.Namespace) -> DataFrame:
     options = {"file_names": dict(args.file), "multiline": not args.split_files}
-    return publish_from_csv(build_session(args.master), args.csv_dir, args.warehouse_dir, **options)
+    return publish_from_csv(_session(args), args.csv_dir, args.warehouse_dir, **options)
 
 
 def _append_calls(args: argparse.Namespace) -> None:
-    spark = build_session(args.master)
+    spark = _session(args)
     append_call_files(_loaded_store(spark, args.warehouse_dir), read_call_files(spark, args.files_dir))
 
 
 def _sql(args: argparse.Namespace) -> DataFrame:
-    spark = build_session(args.master)
+    spark = _session(args)
     store = Store(spark, args.store_dir)
     register_tables(store)
     if is_loaded(store):
@@ -84,7 +84,7 @@ def _sql(args: argparse.Namespace) -> DataFrame:
 def _stream(args: argparse.Namespace) -> None:
     if args.stream != PRICE_STREAM and not args.warehouse:
         raise SystemExit(f"{args.stream} needs --warehouse for its lookups.")
-    spark = build_session(args.master)
+    spark = _session(args)
     store = Store(spark, args.output_dir)
     if args.stream == PRICE_STREAM:
         quotes = read_arrivals(spark, args.inbox_dir, "raw_stock_spots", args.files_per_delivery)
@@ -97,7 +97,7 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    store = Store(build_session(args.master), args.store_dir)
+    store = Store(_session(args), args.store_dir)
     tables = {table.name: table for table in store.tables()}
     if args.table not in tables:
         raise SystemExit(f"{args.store_dir} has no table {args.table}.")
@@ -105,10 +105,14 @@ def _compact(args: argparse.Namespace) -> None:
 
 
 def _unused(args: argparse.Namespace) -> None:
-    for folder in Store(build_session(args.master), args.store_dir).unused_folders():
+    for folder in Store(_session(args), args.store_dir).unused_folders():
         print(folder)
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    return build_session(args.master, dict(args.conf))
+
+
 def _loaded_store(spark: SparkSession, warehouse_dir: str) -> Store:
     store = Store(spark, warehouse_dir)
     if not is_loaded(store):
@@ -116,9 +120,16 @@ def _loaded_store(spark: SparkSession, warehouse_dir: str) -> Store:
     return store
 
 
+def _key_and_value(setting: str) -> tuple[str, str]:
+    key, _, value = setting.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError(f"{setting} has no value after an equals sign")
+    return key, value
+
+
 def _feed_file(setting: str) -> tuple[str, str]:
-    feed, _, file_name = setting.partition("=")
-    if feed not in LOAD_FEEDS or not file_name:
+    feed, file_name = _key_and_value(setting)
+    if feed not in LOAD_FEEDS:
         raise argparse.ArgumentTypeError(f"expected FEED=NAME, where FEED is one of {', '.join(LOAD_FEEDS)}")
     return feed, file_name
 
@@ -126,6 +137,7 @@ def _feed_file(setting: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="brokerlake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not give it")
+    parser.add_argument("--conf", type=_key_and_value, action="append", default=[], help="a Spark setting, KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     output = argparse.ArgumentParser(add_help=False)

@@ -16,7 +16,7 @@ from brokerlake.plans.marts.views import register_marts
 from brokerlake.plans.warehouse import load, tables
 from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.sources.extracts import ingest_extracts
-from brokerlake.sources.feeds import parquet_feeds
+from brokerlake.sources.feeds import load_feeds_fingerprint, parquet_feeds
 from brokerlake.sources.store import Store, Table
 
 MONEY_COLUMNS = ("cost", "revenue", "salary", "profit", "total_profit")
@@ -25,15 +25,18 @@ MONEY_COLUMNS = ("cost", "revenue", "salary", "profit", "total_profit")
 def warehouse_publish(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build and store the star schema with its breach reports, and count each table's rows as stored."""
     store = Store(spark, warehouse_dir)
-    load.publish(parquet_feeds(spark, feed_dir), store)
+    load.publish(parquet_feeds(spark, feed_dir), store, load_feeds_fingerprint(spark, feed_dir))
     return row_counts(_star_schema(store), "table_name")
 
 
 def resume_load(spark: SparkSession, feed_dir: str, warehouse_dir: str) -> DataFrame:
-    """Finish a load that was interrupted, and say of each table whether it was `kept` or had to be `built`."""
+    """Finish a load that was interrupted, and say of each table whether it was `kept` or had to be `built`.
+
+    If the feeds have changed in the meantime, nothing is kept.
+    """
     store = Store(spark, warehouse_dir)
-    built = [table.name for table in load.resume(parquet_feeds(spark, feed_dir), store)]
-    action = F.when(F.col("table_name").isin(built), "built").otherwise("kept")
+    built = load.resume(parquet_feeds(spark, feed_dir), store, load_feeds_fingerprint(spark, feed_dir))
+    action = F.when(F.col("table_name").isin([table.name for table in built]), "built").otherwise("kept")
     return row_counts(_star_schema(store), "table_name").select("table_name", action.alias("action"), "row_count")
 
 

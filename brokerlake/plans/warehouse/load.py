@@ -31,21 +31,25 @@ STAGES = (
 ALL_TABLES = tuple(table for stage in STAGES for table in stage)
 
 _PROGRESS_NOTE = "unfinished_load"
+_FINGERPRINT_NOTE = "unfinished_load_feeds"
 
 
 class Load:
     """A full load. Each table is recorded as it is finished, and all become visible together at the end.
 
     Until then readers see the previous warehouse. With `resume`, the tables that an interrupted load recorded
-    are kept; the feeds must be the same as they were.
+    are kept, provided that it gave the same `fingerprint` for its feeds.
     """
 
-    def __init__(self, feeds: Mapping[str, DataFrame], store: Store, *, resume: bool = False) -> None:
+    def __init__(
+        self, feeds: Mapping[str, DataFrame], store: Store, fingerprint: int | None = None, *, resume: bool = False
+    ) -> None:
         self.feeds = feeds
         self.store = store
-        self._finished: dict[str, list[str]] = dict(store.notes.get(_PROGRESS_NOTE, {})) if resume else {}
+        goes_on = resume and store.notes.get(_FINGERPRINT_NOTE) == fingerprint
+        self._finished: dict[str, list[str]] = store.notes.get(_PROGRESS_NOTE, {}) if goes_on else {}
         self._record_lock = threading.Lock()
-        store.commit(notes={_PROGRESS_NOTE: self._finished})
+        store.commit(notes={_PROGRESS_NOTE: self._finished, _FINGERPRINT_NOTE: fingerprint})
 
     def warehouse(self) -> Warehouse:
         """The warehouse being loaded: finished tables are read back, and the others derived from them."""
@@ -93,16 +97,16 @@ def standalone_store(spark: SparkSession, output_dir: str | None) -> Store:
     return store
 
 
-def publish(feeds: Mapping[str, DataFrame], store: Store) -> None:
+def publish(feeds: Mapping[str, DataFrame], store: Store, fingerprint: int | None = None) -> None:
     """Load the whole warehouse, replacing whatever the store held."""
-    Load(feeds, store).complete()
+    Load(feeds, store, fingerprint).complete()
 
 
-def resume(feeds: Mapping[str, DataFrame], store: Store) -> list[Table]:
+def resume(feeds: Mapping[str, DataFrame], store: Store, fingerprint: int | None = None) -> list[Table]:
     """Finish an interrupted load and return the tables that had to be built. A complete one is left alone."""
     if _PROGRESS_NOTE not in store.notes and is_loaded(store):
         return []
-    return Load(feeds, store, resume=True).complete()
+    return Load(feeds, store, fingerprint, resume=True).complete()
 
 
 def store_missing(feeds: Mapping[str, DataFrame], store: Store, *wanted: Table) -> None:

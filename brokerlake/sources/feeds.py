@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The seven feeds from which the warehouse is built.
 LOAD_FEEDS = {
@@ -53,3 +54,10 @@ class Feeds(Mapping[str, DataFrame]):
 def parquet_feeds(spark: SparkSession, feed_dir: str) -> Feeds:
     """The feeds in a folder that holds one `<feed>.parquet` file or folder for each."""
     return Feeds(lambda name: spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{feed_dir}/{name}.parquet"))
+
+
+def load_feeds_fingerprint(spark: SparkSession, feed_dir: str) -> int:
+    """A hash of the names, sizes and times of the files that a load reads. Their content is not read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([f"{feed_dir}/{name}.parquet" for name in LOAD_FEEDS])
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

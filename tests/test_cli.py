@@ -62,6 +62,7 @@ def test_a_stream_catches_up_and_stops(published_dir, tmp_path, query):
         (["run", "call_fees", "feeds", "--store", "somewhere"], "stores no tables"),
         (["stream", "payroll", "inbox", "out"], "needs --warehouse"),
         (["append-calls", "files", "nowhere"], "no loaded warehouse"),
+        (["--conf", "spark.sql.adaptive.enabled=true", "compact", "nowhere", "calls"], "has no table calls"),
     ],
 )
 def test_misuse_is_explained(spark, arguments, message):

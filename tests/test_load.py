@@ -7,8 +7,9 @@ import pytest
 from brokerlake import Store, Warehouse
 from brokerlake.plans.quality.integrity import COLUMN_RULE_BREACHES, FOREIGN_KEY_BREACHES, UNIQUE_KEY_BREACHES
 from brokerlake.plans.warehouse import jobs, tables
+from brokerlake.plans.warehouse.load import Load
 from brokerlake.sources.extracts import write_extract
-from brokerlake.sources.feeds import LOAD_FEEDS, parquet_feeds
+from brokerlake.sources.feeds import LOAD_FEEDS, load_feeds_fingerprint, parquet_feeds
 from brokerlake.statements import plain_sql
 from tests.building import write_feeds
 from tests.comparing import assert_matches_sql, rows_of
@@ -70,6 +71,13 @@ def test_a_failed_load_stays_invisible_and_resumes_where_it_stopped(spark, loade
         assert rows_of(resumed.read(table)) == rows_of(uninterrupted[table])
 
 
+def test_nothing_is_kept_if_the_feeds_changed_after_the_interruption(spark, tmp_path):
+    feed_dir, store = write_feeds(tmp_path / "feeds", **FEEDS), Store(spark, str(tmp_path / "warehouse"))
+    Load(parquet_feeds(spark, feed_dir), store, load_feeds_fingerprint(spark, feed_dir)).build([tables.DIM_STOCK])
+    write_feeds(tmp_path / "feeds", **{**FEEDS, "raw_stocks": FEEDS["raw_stocks"][:1]})
+    assert ("dim_stock", "built", 1) in rows_of(jobs.resume_load(spark, feed_dir, store.root.path))
+
+
 def test_resuming_a_complete_load_changes_nothing(spark, loaded, small_dir):
     assert rows_of(jobs.resume_load(spark, small_dir, loaded.root.path).select("action").distinct()) == [("kept",)]
     assert Store(spark, loaded.root.path).version == loaded.version

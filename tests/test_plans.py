@@ -10,6 +10,7 @@ from brokerlake import Store, Warehouse
 from brokerlake.catalog import JOBS
 from brokerlake.plans.marts.views import register_marts
 from tests.building import settings, write_feeds
+from tests.comparing import rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Thresholds scaled down to the test's data. Splitting is not forced, so the plans themselves must allow it.
@@ -114,6 +115,19 @@ def test_every_join_on_the_calls_splits_its_hot_key(spark, skewed_dir, name, joi
     assert plan.count("(skew=true)") >= joins_with_a_hot_key
 
 
+@pytest.mark.parametrize("name", ["enrich_calls", "mart_team_sales_per_day", "investor_identity_clusters"])
+def test_results_are_rebuilt_alike_after_all_shuffle_output_is_lost(spark, odd_dir, name):
+    environment, tracker = spark._jvm.org.apache.spark.SparkEnv.get(), spark.sparkContext.statusTracker()
+    with settings(spark, NO_BROADCASTS):
+        result = JOBS[name](spark, odd_dir)
+        before = rows_of(result)
+        # This is what the scheduler does when it learns that an executor is gone.
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert rows_of(result) == before
+    stages = map(tracker.getStageInfo, tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds)
+    assert sum(stage.numCompletedTasks > 0 for stage in stages if stage) > 1
+
+
 def test_ids_are_assigned_in_partitioned_windows(spark, odd_dir):
     windows = re.findall(r"Window \[row_number.*", executed_plan(JOBS["surrogate_keys"](spark, odd_dir)))
     assert windows and all("_block_1" in window for window in windows)

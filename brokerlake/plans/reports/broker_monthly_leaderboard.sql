@@ -9,4 +9,5 @@ WITH ranked AS (
 SELECT ranked.broker_id, year(ranked.first_day)::INTEGER AS year, month(ranked.first_day)::INTEGER AS month,
        ranked.revenue, ranked.d_rank_num, prior.d_rank_num AS previous_rank
 FROM ranked
-LEFT JOIN ranked AS prior ON prior.broker_id = ranked.broker_id AND prior.first_day = ranked.first_day - INTERVAL 1 MONTH
+LEFT JOIN ranked AS prior
+    ON prior.broker_id = ranked.broker_id AND prior.first_day = ranked.first_day - INTERVAL 1 MONTH

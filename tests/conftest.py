@@ -13,11 +13,10 @@ from tests.building import write_feeds
 from tests.odd_feeds import odd_feeds
 from tests.small_firm import FEEDS
 
-# Thousands of tiny queries need far less CPU with the JVM's quick compiler, small memory pages and little history.
+# One session runs thousands of tiny queries, so it gets small memory pages and keeps little history.
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.buffer.pageSize": "1m",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.showConsoleProgress": "false",

@@ -18,6 +18,14 @@ class Folder:
         """The folder `name` inside this one. It need not exist."""
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def make(self) -> None:
+        """Create this folder unless it exists."""
+        self._files.mkdirs(self._hadoop_path(self.path))
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if the folder does not exist."""
         here = self._hadoop_path(self.path)
@@ -33,13 +41,13 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small text file that appears whole or not at all. An existing file is never replaced."""
+    def create(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. An existing file is never replaced."""
         draft = self._hadoop_path(self.path, f".{uuid.uuid4().hex}")
         target = self._hadoop_path(self.path, name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):

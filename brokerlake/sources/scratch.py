@@ -20,6 +20,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared folder, which is removed when the application ends."""
+    return Folder(spark, shared_folder(spark)).make_temporary(label)
+
+
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """Where a job stores its output: the folder chosen by the caller, else a new one in the shared folder."""
     return chosen or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -31,6 +36,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the Parquet copy can be read column by column and tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).make_temporary("scratch")
+    path = temporary_folder(spark, "scratch")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

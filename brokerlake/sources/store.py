@@ -140,7 +140,7 @@ class Store:
             tables[table.name] = {"columns": table.columns, "period": table.period, "folders": folders}
         notes = {**({} if afresh else self.notes), **(notes or {})}
         record = json.dumps({"tables": tables, "notes": notes}, indent=1)
-        self._versions.create_text(_record_name(self.version + 1), record)
+        self._versions.create(_record_name(self.version + 1), record.encode())
         self.version, self._tables, self.notes = self.version + 1, tables, notes
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import takewhile
 from typing import NamedTuple
 
 # Elements that end a line.
@@ -40,6 +41,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # The words of a name such as `site-footer` or `adSlot`, but not of `has-sidebar`.
 _NAME_WORD = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 UNDECLARED, MAIN, ARTICLE = range(3)
 
@@ -96,6 +99,8 @@ class _Reader:
         self._wrappers = {0}
 
     def read_text(self, text: str) -> None:
+        if "&" in text:
+            text = html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
         self._parts.append((text, self._stack[-1]))
 
     def open(self, tag: str, attributes: str) -> None:
@@ -140,19 +145,17 @@ class _Reader:
             self._parts = []
 
     def _spare_wrappers(self) -> None:
-        for element in reversed(self._stack):
-            if not element.furniture:
-                return
-            self._wrappers.add(element.furniture)
+        around = (element.furniture for element in reversed(self._stack))
+        self._wrappers |= set(takewhile(lambda furniture: furniture not in self._wrappers, around))
 
     def _line_of(self, parts: list[tuple[str, _Element]]) -> Line | None:
         """A block's line without any furniture inside it, or else its furniture."""
         plain = [(text, element) for text, element in parts if element.furniture in self._wrappers]
         for chosen in (plain, parts):
-            if text := " ".join("".join([html.unescape(text) for text, _ in chosen]).split()):
+            if text := " ".join("".join([text for text, _ in chosen]).split()):
                 outside_links = "".join([text for text, element in chosen if not element.in_link])
                 has_link = any(element.in_link for _, element in chosen)
-                is_link = has_link and not any(map(str.isalnum, html.unescape(outside_links)))
+                is_link = has_link and not any(map(str.isalnum, outside_links))
                 return Line(text, chosen[0][1].style, chosen[0][1].region, chosen is parts, is_link)
         return None
 

@@ -16,7 +16,7 @@ nodes that differ.
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -101,11 +101,11 @@ def audit_replicas(primary: MerkleTree, replica: MerkleTree) -> DataFrame:
     """
 
     def both(level: str) -> DataFrame:
-        sides = (tree.level(level).withColumn("in_primary", F.lit(own)) for tree, own in [(primary, True), (replica, False)])
-        return DataFrame.unionByName(*sides)
+        ours = primary.level(level).withColumn("in_primary", F.lit(True))
+        return ours.unionByName(replica.level(level).withColumn("in_primary", F.lit(False)))
 
     nodes = both(LEVELS[0])
-    for _, level in pairwise(LEVELS):
+    for level in LEVELS[1:]:
         differing = materialize(_unmatched(nodes, "node").select(F.col("node").alias("parent")).distinct())
         if differing.isEmpty():
             return _findings(both(LEVELS[-1]).limit(0))
@@ -153,8 +153,8 @@ def _findings(records: DataFrame) -> DataFrame:
 def _parents(children: DataFrame, grandparent: str) -> DataFrame:
     """The level above `children`, for the two levels that span files."""
     entries = F.sort_array(F.collect_list(F.concat_ws(" ", F.hex("node"), F.hex("digest"))))
-    digests = children.groupBy(F.col("parent").alias("name")).agg(F.sha2(F.array_join(entries, " "), 256).alias("hex"))
-    return digests.select(F.lit(grandparent).alias("parent"), F.col("name").alias("node"), F.unhex("hex").alias("digest"))
+    digests = children.groupBy("parent").agg(F.unhex(F.sha2(F.array_join(entries, " "), 256)))
+    return digests.toDF("node", "digest").withColumn("parent", F.lit(grandparent))
 
 
 def _file_nodes(address: str, file: str, shelf: str) -> Iterator[tuple]:

@@ -24,7 +24,9 @@ from brokerlake.llm.batches import binary_array, offsets_of, spans
 from brokerlake.llm.tokens import ID_TYPE, TextEncoder
 
 _PIECE = pa.struct({name: pa.int64() for name in ("doc_id", "start", "length", "doc_tokens", "offset")})
-_SEQUENCES = pa.schema({"sequence_id": pa.int64(), "cost": pa.float64(), "pieces": pa.list_(_PIECE), "ids": pa.binary()})
+_SEQUENCES = pa.schema(
+    {"sequence_id": pa.int64(), "cost": pa.float64(), "pieces": pa.list_(_PIECE), "ids": pa.binary()}
+)
 
 # What a document weighs in its group beyond its text, so that groups of empty texts are bounded too.
 _ROW_BYTES = 64

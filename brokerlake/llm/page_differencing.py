@@ -87,7 +87,7 @@ def extract_main_text(
 
     @F.arrow_udf("string")
     def remaining_text(htmls: pa.Array, deletions: pa.Array) -> pa.Array:
-        texts = (_text_without(html.as_py(), set(gone.as_py() or ()), use_markup) for html, gone in zip(htmls, deletions))
+        texts = (_text_without(html.as_py(), gone.as_py(), use_markup) for html, gone in zip(htmls, deletions))
         return pa.array(texts, pa.string(), size=len(htmls))
 
     located = pages.select(identity.alias("page"), url_host("url").alias("host"), url_path("url").alias("path"), "html")
@@ -170,6 +170,6 @@ def _template_lines(page: _Outline, nearby: Sequence[_Outline], partners: int) -
     return np.flatnonzero(shared).tolist()
 
 
-def _text_without(html: str | None, shared: set[int], use_markup: bool) -> str:
-    lines = _candidate_lines(html, use_markup)
+def _text_without(html: str | None, deletions: Sequence[int] | None, use_markup: bool) -> str:
+    lines, shared = _candidate_lines(html, use_markup), set(deletions or ())
     return "\n".join([line.text for number, line in enumerate(lines) if number not in shared])

@@ -147,7 +147,7 @@ def _fits(rule: UrlRule) -> Column:
 
 
 def _with_lineage(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
-    """Add a column per level: the host's bare name, its registered domain, its public suffix and a constant."""
+    """Add a column per level: the host's bare name, its registered domain, its public suffix and the empty root."""
     bare = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?\z", "")
     lengths = sorted({suffix.count(".") + 1 for suffix in suffixes}, reverse=True)
 
@@ -161,8 +161,8 @@ def _with_lineage(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
         )
         return F.coalesce(*listed, F.substring_index("site", ".", -1 - beyond_suffix))
 
-    sites = hosts.withColumn("site", bare)
-    return sites.withColumns({"domain": last_labels(1), "suffix": last_labels(0), "everything": F.left("site", F.lit(0))})
+    above = {"domain": last_labels(1), "suffix": last_labels(0), "everything": F.substring_index("site", ".", 0)}
+    return hosts.withColumn("site", bare).withColumns(above)
 
 
 def _sibling_correlation(nodes: DataFrame, parent: str) -> float:

@@ -27,6 +27,7 @@ _CATALOG = pa.schema({"page_id": pa.int64(), "file": pa.string(), "offset": pa.i
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_START, _RECORD_START = b"\x1f\x8b\x08", b"WARC/1."
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _GZIP_LEVEL = 3
 _CHUNK_BYTES = 1 << 14
 _LONGEST_HEADER = 1 << 22
@@ -101,7 +102,7 @@ def scan_spans(stream: BinaryIO, is_gzipped: bool) -> Iterator[Span]:
 
 def _response_record(page_id: int | None, url: str | None, html: str | None, date: str) -> bytes:
     body = (html or "").encode()
-    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(body) + body
+    block = _HTTP_HEADER % len(body) + body
     target = quote(url or "about:blank", safe="!#$%&'()*+,/:;=?@[]")
     digest = hashlib.sha256(block).hexdigest()
     header = (

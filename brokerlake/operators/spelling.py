@@ -1,8 +1,7 @@
 """An exact edit-distance join that never compares all texts with all names.
 
 Two strings within two edits have a common form that each reaches by deleting at most two characters, so an
-equi-join on those forms misses no match. Their number grows with the square of the length, so very long names
-are matched by their thirds instead: two edits leave one third intact and move it by two places at most.
+equi-join on those forms misses no match, whatever their length. Only a hash of each form is made, in constant time.
 
 A string turns into a hundred forms or more, which Spark's size estimates do not foresee. So strings are spread
 over all cores before they are expanded, and forms are never broadcast.
@@ -16,18 +15,14 @@ from brokerlake.operators.joins import lookup
 
 MAX_DISTANCE = 2
 
-_LONG_NAME = 96
-
 
 def nearest_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Each distinct `text` that lies within two edits of a `name`, with that name's `id` and the `distance`.
 
     `names` has one row per id. The nearest name wins, and then the lowest id.
     """
-    texts, names = texts.select("text"), names.select("name", "id")
-    candidates = _sharing_a_shortened_form(texts, names).union(_sharing_a_third(texts, names)).distinct()
     return (
-        lookup(candidates, names, "id", "inner")
+        lookup(candidate_pairs(texts, names), names.select("name", "id"), "id", "inner")
         .withColumn("distance", F.levenshtein("text", "name"))
         .groupBy("text")
         .agg(F.min(F.struct("distance", "id")).alias("nearest"))
@@ -36,46 +31,52 @@ def nearest_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_a_shortened_form(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """Candidate pairs for names of ordinary length.
+def candidate_pairs(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Pairs of a `text` and the `id` of a name, among which is each text's nearest name within two edits.
 
     Equally long names that reach one form by deleting the same places differ only there, so the edits that
     turn one of them into a text work for all, and the lowest id can stand for the rest. That bounds a text's
     candidates by its length, however many names look alike.
     """
-    name_forms = _shortened_forms(names.filter(F.length("name") <= _LONG_NAME), "name")
-    lowest_ids = name_forms.groupBy("form", "first_cut", "second_cut", F.length("name")).agg(F.min("id").alias("id"))
-    text_forms = _shortened_forms(texts.filter(F.length("text") <= _LONG_NAME + MAX_DISTANCE), "text")
-    return text_forms.join(lowest_ids.hint("merge"), "form").select("text", "id")
+    name_forms = _shortened_forms(_of_like_length(names.select("name", "id"), "name", texts, "text"), "name")
+    lowest_ids = name_forms.groupBy("form", "first_cut", "second_cut", "length").agg(F.min("id").alias("id"))
+    keyed = texts.select("text", F.xxhash64("text").alias("text_key"))
+    text_forms = _shortened_forms(_of_like_length(keyed, "text", names, "name"), "text")
+    pairs = text_forms.join(lowest_ids.hint("merge"), "form").select("text_key", "id").distinct()
+    return pairs.join(keyed, "text_key").select("text", "id")
+
+
+def _of_like_length(strings: DataFrame, column: str, others: DataFrame, other_column: str) -> DataFrame:
+    """The strings, with their `length`, that some other one is about as long as. This spares pasted paragraphs."""
+    lengths = others.select(F.length(other_column).alias("length")).distinct()
+    near = lengths.select(F.explode(F.sequence(lengths.length - MAX_DISTANCE, lengths.length + MAX_DISTANCE)))
+    return lookup(strings.withColumn("length", F.length(column)), near.toDF("length"), "length", "left_semi")
 
 
 def _shortened_forms(strings: DataFrame, column: str) -> DataFrame:
-    """One row per way of deleting up to two characters. A cut beyond the end deletes nothing."""
-    beyond, first, second = F.length(column) + 1, F.col("first_cut"), F.col("second_cut")
-    kept = [F.left(column, first - 1), F.substr(column, first + 1, second - first - 1), F.substr(column, second + 1)]
-    return (
-        across_all_cores(strings, column)
-        .withColumn("first_cut", F.explode(F.sequence(F.lit(1), beyond)))
-        .withColumn("second_cut", F.explode(F.sequence(first + 1, F.greatest(first + 1, beyond))))
-        .withColumn("form", F.concat(*kept))
-    )
+    """One row per way of deleting up to two characters, with the hash `form`. A cut at the end deletes nothing.
 
+    A form's hash is the XOR of a hash of each character with its place in the form. Characters before, between and
+    after the cuts move by 0, 1 and 2 places, so three tables of running XORs give every form's hash.
+    """
+    end, first, second = F.col("length"), F.col("first_cut"), F.col("second_cut")
 
-def _sharing_a_third(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """Candidate pairs for very long names."""
-    slack = F.sequence(F.lit(-MAX_DISTANCE), F.lit(MAX_DISTANCE))
-    long_names = names.filter(F.length("name") > _LONG_NAME).withColumn("name_length", F.length("name"))
-    probes = (
-        texts.filter(F.length("text") > _LONG_NAME - MAX_DISTANCE)
-        .withColumn("growth", F.explode(slack))
-        .withColumn("shift", F.explode(slack))
-        .withColumn("name_length", F.length("text") + F.col("growth"))
-    )
-    text_thirds, name_thirds = _thirds(probes, "text", F.col("shift")), _thirds(long_names, "name", F.lit(0))
-    return text_thirds.join(name_thirds.hint("merge"), ["name_length", "part", "third"]).select("text", "id")
+    def running(moved: int) -> Column:
+        hashes = F.transform(F.slice(F.split(column, ""), 1, end), lambda char, place: F.xxhash64(char, place - moved))
+        return F.aggregate(
+            hashes,
+            F.array(F.lit(0).cast("long")),
+            lambda so_far, own: F.array_append(so_far, F.element_at(so_far, -1).bitwiseXOR(own)),
+        )
 
+    def stretch(moved: int, start: Column, stop: Column) -> Column:
+        return F.get(f"moved_{moved}", F.least(start, end)).bitwiseXOR(F.get(f"moved_{moved}", stop))
 
-def _thirds(strings: DataFrame, column: str, shift: Column) -> DataFrame:
-    size = F.floor(F.col("name_length") / 3).cast("int")
-    parts = strings.withColumn("part", F.explode(F.lit([0, 1, 2])))
-    return parts.withColumn("third", F.xxhash64(F.substr(column, F.col("part") * size + shift + 1, size)))
+    form = stretch(0, F.lit(0), first).bitwiseXOR(stretch(1, first + 1, second)).bitwiseXOR(stretch(2, second + 1, end))
+    return (
+        across_all_cores(strings, column)
+        .withColumns({f"moved_{moved}": running(moved) for moved in range(MAX_DISTANCE + 1)})
+        .withColumn("first_cut", F.explode(F.sequence(F.lit(0), end)))
+        .withColumn("second_cut", F.explode(F.sequence(F.least(first + 1, end), end)))
+        .withColumn("form", form)
+    )

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from brokerlake.operators.spelling import nearest_names
+from brokerlake.operators.spelling import candidate_pairs, nearest_names
 from brokerlake.plans.quality.jobs import suggest_broker_matches
 from brokerlake.statements import plain_sql
 from tests.building import frame
@@ -49,6 +49,15 @@ def test_no_name_within_two_edits_is_missed(spark, lengths, count):
     assert rows_of(found) == in_order(expected)
 
 
+def test_long_names_with_a_common_start_give_one_candidate_each(spark):
+    # The names and their misspellings are made up for the test.
+    rng = random.Random(7)
+    names = [("the very same start " * 4 + "".join(rng.choices("abcdefgh", k=20)), key) for key in range(1000)]
+    texts = [(f"{name[:90]}?{name[91:]}", key) for name, key in names]
+    candidates = candidate_pairs(frame(spark, "text string", texts), frame(spark, "name string, id bigint", names))
+    assert rows_of(candidates) == in_order(texts)
+
+
 @pytest.mark.parametrize("feeds", ["odd_dir", "sample_dir", "empty_dir"])
 def test_every_unmatched_broker_entry_gets_its_nearest_name(request, spark, feeds):
     feed_dir = request.getfixturevalue(feeds)

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
@@ -43,6 +43,16 @@ def shared(rows: DataFrame) -> DataFrame:
     return rows.filter(F.hash(*rows.columns) >= _INT_MIN)
 
 
+def branches(joined: DataFrame, condition: Column, after: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows by a condition that is never null, but only after the join that gave them the column `after`.
+
+    Spark would push each filter down to a scan of its own. Tied to that column they stay put, and both branches read
+    the same shuffle.
+    """
+    held = F.when(F.hash(after) >= _INT_MIN, condition)
+    return joined.filter(held), joined.filter(~held)
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -30,12 +30,12 @@ def with_fees(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
 
 def daily_fee_income(warehouse: Warehouse) -> DataFrame:
     """Fee income, as `revenues`, per day with calls."""
-    return with_fees(warehouse, warehouse.calls).groupBy("date").agg(total("fee").alias("revenues"))
+    return with_fees(warehouse, warehouse.costed_calls).groupBy("date").agg(total("fee").alias("revenues"))
 
 
 def monthly_fee_income(warehouse: Warehouse, *, by_year: bool = False) -> DataFrame:
     """Fee income, as `revenue`, per month with calls."""
-    return with_fees(warehouse, warehouse.calls).groupBy(*month_keys(by_year)).agg(total("fee").alias("revenue"))
+    return with_fees(warehouse, warehouse.costed_calls).groupBy(*month_keys(by_year)).agg(total("fee").alias("revenue"))
 
 
 def fees_and_pay(warehouse: Warehouse, calls: DataFrame, *keys: Column | str) -> DataFrame:
@@ -58,7 +58,7 @@ def fees_and_pay(warehouse: Warehouse, calls: DataFrame, *keys: Column | str) ->
 
 def monthly_profits(warehouse: Warehouse, *, by_year: bool = False) -> DataFrame:
     """Fee income less payroll per month; null for a month without any fee. Undated calls belong to no month."""
-    months = fees_and_pay(warehouse, warehouse.calls.filter(F.isnotnull("date")), *month_keys(by_year))
+    months = fees_and_pay(warehouse, warehouse.costed_calls.filter(F.isnotnull("date")), *month_keys(by_year))
     with_profit = months.withColumn("profit", F.col("fee_revenue") - F.col("payroll"))
     return with_profit.drop("calls", "traded_value", "fee_revenue", "payroll")
 

@@ -29,7 +29,7 @@ def group_for_pay(calls: DataFrame, tariff: Tariff, *carried: Column) -> DataFra
 
 def pay_groups(warehouse: Warehouse, calls: DataFrame | None = None) -> DataFrame:
     """The pay groups of all calls, or of the given resolved ones."""
-    return group_for_pay(warehouse.with_stocks(warehouse.calls if calls is None else calls), warehouse.tariff)
+    return group_for_pay(warehouse.costed_calls if calls is None else warehouse.with_stocks(calls), warehouse.tariff)
 
 
 def daily_salaries(warehouse: Warehouse) -> DataFrame:

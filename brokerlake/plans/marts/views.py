@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brokerlake.functions.money import MONEY, as_doubles
 from brokerlake.plans.marts import finance, payroll, sales
 from brokerlake.plans.warehouse.model import Warehouse
+from brokerlake.sources.scratch import materialize
 from brokerlake.sources.store import Store
 
 GROSS_PROFITS_VIEW = f"""
@@ -21,9 +22,12 @@ RETURN (SELECT max(broker_id) FROM highest_paid_brokers WHERE month = asked_mont
 
 
 def register_tables(store: Store) -> None:
-    """Define a temporary view for every table in the store, reports and quarantines included."""
+    """Define a temporary view for every table in the store, reports and quarantines included.
+
+    A table that is stored by month also has `period`, such as 202403, and a filter on it reads only those months.
+    """
     for table in store.tables():
-        store.read(table).createOrReplaceTempView(table.name)
+        store.read_with_period(table).createOrReplaceTempView(table.name)
 
 
 def register_marts(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -45,8 +49,11 @@ def register_marts(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataF
 
 
 def register_highest_paid(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Define `highest_paid(month)` for SQL users, and return the twelve answers that it picks from."""
-    winners = payroll.highest_paid(payroll.monthly_salaries(warehouse)).withColumns(as_doubles("salary"))
+    """Define `highest_paid(month)` for SQL users, and return the twelve answers that it picks from.
+
+    They are worked out and stored here, once, so a call of the function reads twelve rows.
+    """
+    winners = materialize(payroll.highest_paid(payroll.monthly_salaries(warehouse)).withColumns(as_doubles("salary")))
     winners.createOrReplaceTempView("highest_paid_brokers")
     spark.sql(HIGHEST_PAID_FUNCTION)
     return winners

@@ -24,7 +24,7 @@ def monthly_statement(warehouse: Warehouse) -> DataFrame:
     sums = ("traded_value", "fee_revenue", "payroll")
     in_order = Window.orderBy(month_index())
     return (
-        fees_and_pay(warehouse, warehouse.calls.filter(F.isnotnull("date")), *month_keys())
+        fees_and_pay(warehouse, warehouse.costed_calls.filter(F.isnotnull("date")), *month_keys())
         .select("year", "month", *(F.zeroifnull(name).alias(name) for name in sums))
         .withColumn("profit", F.col("fee_revenue") - F.col("payroll"))
         .withColumns(

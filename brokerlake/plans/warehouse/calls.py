@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.functions.text import as_integer, fold, full_name
 from brokerlake.functions.trades import is_no_deal, trade_amount, trade_cost, trade_side, trade_unit
+from brokerlake.operators.execution import branches
 from brokerlake.operators.joins import lookup
 from brokerlake.operators.numbering import number_by_key
 from brokerlake.rules import FIRST_CALL_ID
@@ -63,6 +64,28 @@ def resolve_calls(calls: DataFrame, dim_broker: DataFrame, dim_stock: DataFrame,
     return with_costs(with_stock_ids(with_broker_ids(calls, dim_broker), dim_stock), prices)
 
 
+def cost_calls(calls: DataFrame, dim_broker: DataFrame, stocks: DataFrame, prices: DataFrame) -> DataFrame:
+    """Resolve raw calls as far as pay and fees need: ids, status, `cost` and the columns of `stocks`, but no price.
+
+    That takes fewer shuffles than `resolve_calls`. One lookup finds a stock by id or by name, and a call that gives its
+    broker's id and is not written in shares skips the other two.
+    """
+    by_name = stocks.groupBy(fold("stock_name").alias("name")).agg(F.min(F.struct(*stocks.columns)).alias("lowest"))
+    by_id = stocks.filter(F.col("stock_id") != 0).select(F.concat(F.lit("#"), "stock_id").alias("_entry"), "*")
+    directory = by_id.union(by_name.select(F.concat(F.lit("="), "name"), "lowest.*"))
+    number = as_integer("stock")
+    entry = F.coalesce(F.concat(F.lit("#"), number), F.concat(F.lit("="), fold("stock")))
+    found = lookup(calls.withColumn("_entry", entry), directory, "_entry")
+    may_be_shares = F.isnotnull("value") & ~F.contains("value", F.lit("$"))
+    plain, others = (
+        with_amounts(with_call_status(rows)).withColumn("stock_id", F.coalesce("stock_id", F.nullifzero(number)))
+        for rows in branches(found, as_integer("broker").isNotNull() & ~may_be_shares, after="stock_id")
+    )
+    plain = plain.withColumns({"broker_id": as_integer("broker"), "cost": F.col("amount")})
+    others = with_costs(with_broker_ids(others, dim_broker), prices).drop("price")
+    return others.unionByName(plain).withColumnRenamed("iid", "inv_id").drop("_entry", "month")
+
+
 def _ids_by_name(dimension: DataFrame, name: Column, key: str) -> DataFrame:
     """One id per folded name: the lowest, so that namesakes cannot multiply a call."""
     return dimension.groupBy(fold(name).alias("name")).agg(F.min(key).alias("id"))

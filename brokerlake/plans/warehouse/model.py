@@ -13,7 +13,7 @@ from brokerlake.functions.text import fold, is_named
 from brokerlake.operators.execution import spread
 from brokerlake.operators.joins import lookup
 from brokerlake.plans.warehouse import investors, master_data, tables
-from brokerlake.plans.warehouse.calls import resolve_calls, with_call_ids
+from brokerlake.plans.warehouse.calls import cost_calls, resolve_calls, with_call_ids
 from brokerlake.rules import BLUE_CHIP, STANDARD_TARIFF, Tariff
 from brokerlake.sources.feeds import Feeds, parquet_feeds
 from brokerlake.sources.scratch import materialize
@@ -97,6 +97,19 @@ class Warehouse:
         calls = self[tables.CALL_LEDGER] if self.is_stored(tables.CALL_LEDGER) else self.resolved_log
         return calls.selectExpr(*(name for name in tables.CALL_LEDGER.types if name not in ("call_id", "file_name")))
 
+    @cached_property
+    def costed_calls(self) -> DataFrame:
+        """The calls with the columns of `with_stocks`, for work that needs their cost but not the price behind it."""
+        if self.is_stored(tables.CALL_LEDGER):
+            return self.with_stocks(self.calls)
+        log = spread(self.feeds["raw_calls"], "seq_no")
+        return cost_calls(log, self[tables.DIM_BROKER], self._typed_stocks, self.prices)
+
+    @cached_property
+    def _typed_stocks(self) -> DataFrame:
+        marks = {"blue_chip": is_named("stock_type", BLUE_CHIP), "listed": F.lit(True)}
+        return self[tables.DIM_STOCK].withColumns(marks)
+
     @cached_property
     def located_investors(self) -> DataFrame:
         """The investors with the columns of their country and, unless they are stored, those of their feed."""
@@ -124,6 +137,7 @@ class Warehouse:
             return self
         warehouse = copy(self)
         warehouse.calls = materialize(self.calls)
+        warehouse.costed_calls = self.with_stocks(warehouse.calls)
         return warehouse
 
     def resolve(self, raw_calls: DataFrame, periods: Collection[int] | None = None) -> DataFrame:
@@ -139,9 +153,11 @@ class Warehouse:
         return lookup(rows, self[tables.FACT_BROKER_IN_TEAM], "broker_id")
 
     def with_stocks(self, rows: DataFrame) -> DataFrame:
-        """Add `stock_name`, `stock_type` and `blue_chip`, which is null for a stock without a type."""
-        stocks = self[tables.DIM_STOCK].withColumn("blue_chip", is_named("stock_type", BLUE_CHIP))
-        return lookup(rows, stocks, "stock_id")
+        """Add `stock_name`, `stock_type`, `blue_chip`, which is null without a type, and `listed`, true or null.
+
+        Rows that have them already are left as they are.
+        """
+        return rows if "listed" in rows.columns else lookup(rows, self._typed_stocks, "stock_id")
 
     def with_investors(self, rows: DataFrame) -> DataFrame:
         """Add the columns of `investor_profiles`."""

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, for the bookkeeping that DataFrames do not cover."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,26 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def highest_number(self) -> int:
+        """The highest ten-digit number that a name in this folder starts with, or 0.
+
+        The listing is fetched from the JVM as one string, since a call per entry would add up.
+        """
+        here, java = self._hadoop_path(self.path), self.spark._jvm
+        if not self._files.exists(here):
+            return 0
+        paths = java.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(here))
+        listing = java.scala.runtime.ScalaRunTime.stringOf(paths)
+        return max(map(int, re.findall(r"/([0-9]{10})[.a-z]*[,)]", listing)), default=0)
+
+    def size(self) -> int:
+        """The bytes of all files in and below this folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def remove(self, name: str) -> None:
+        """Remove a file or folder in this one. It is only for what the caller itself has made in this run."""
+        self._files.delete(self._hadoop_path(self.path, name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._hadoop_path(self.path, name))

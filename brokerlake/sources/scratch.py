@@ -1,7 +1,6 @@
 """Working space in the cluster's shared folder, where intermediate results outlive any executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +25,8 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
-    """Where a job stores its output: the folder chosen by the caller, else a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """Where a job stores its output: the folder chosen by the caller, else a temporary one."""
+    return chosen or temporary_folder(spark, label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ number of tables at once, and a job that stops earlier leaves no trace for reade
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brokerlake.operators.execution import concurrently
 from brokerlake.sources.folders import Folder
@@ -22,11 +23,15 @@ from brokerlake.sources.scratch import output_folder
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its name, its declared columns and, if it is split by month, the SQL for a row's period."""
+    """A stored table: its name, its declared columns and, if it is split by month, the SQL for a row's period.
+
+    Its files are sorted by `order`, if given, so that a filter on that column skips most of each file.
+    """
 
     name: str
     columns: str
     period: str | None = None
+    order: str | None = field(default=None, compare=False)
 
     @property
     def types(self) -> dict[str, str]:
@@ -61,10 +66,13 @@ class Store:
         self.spark = spark
         self.root = Folder(spark, output_folder(spark, root, "warehouse"))
         self._versions = self.root.child("_versions")
-        self.version = max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
-        latest = self._record(self.version)
-        self._tables: dict[str, dict[str, Any]] = latest["tables"]
-        self.notes: dict[str, Any] = latest["notes"]
+        self.version = self._versions.highest_number()
+        latest = json.loads(self._versions.read_text(_record_name(self.version))) if self.version else {}
+        self._tables: dict[str, dict[str, Any]] = latest.get("tables", {})
+        self.notes: dict[str, Any] = latest.get("notes", {})
+        # What this very object has made: its live folders, and its versions with the folders that each superseded.
+        self._own_folders: set[str] = set()
+        self._own_versions: deque[tuple[int, set[str]]] = deque()
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
@@ -75,13 +83,21 @@ class Store:
 
     def current(self, table: Table) -> Written:
         """The folders that make up the table now."""
-        return Written(table, _folders(self._tables, table))
+        return self.written_since(table, 0)
 
     def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
         """The table's current rows, or only those of `periods`. A table never written is empty."""
         wanted = [folder for folder in self.current(table).folders if periods is None or _period(folder) in periods]
         return self.read_back(Written(table, wanted))
 
+    def read_with_period(self, table: Table) -> DataFrame:
+        """The table with its `period`, if it has one. A filter on that column opens only the files of its months."""
+        rows = self.read(table)
+        if table.period is None:
+            return rows
+        folder = F.regexp_extract("_metadata.file_path", "period=(-?[0-9]+)/[^/]*$", 1)
+        return rows.withColumn("period", (folder if self.current(table).folders else F.lit(None)).cast("int"))
+
     def read_back(self, written: Written) -> DataFrame:
         """The rows in the given folders, whether or not they have been committed."""
         table, folders = written
@@ -92,8 +108,7 @@ class Store:
 
     def written_since(self, table: Table, version: int) -> Written:
         """The table's folders that `version` did not have yet. They hold every row added or changed since."""
-        known = set(_folders(self._record(version)["tables"], table))
-        return Written(table, [folder for folder in self.current(table).folders if folder not in known])
+        return Written(table, [folder for folder, added in self._added_in(table).items() if added > version])
 
     def write(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> Written:
         """Write rows under the table's declared schema. Readers see them only after `commit`.
@@ -105,11 +120,16 @@ class Store:
         target = self.root.child(folder)
         rows = table.conform(rows)
         if table.period is None:
-            rows.write.parquet(target.path)
-            return Written(table, [folder])
-        rows = rows.selectExpr("*", f"{table.period} AS period")
-        (rows if clustered else rows.hint("rebalance", "period")).write.partitionBy("period").parquet(target.path)
-        return Written(table, [f"{folder}/{name}" for name in target.names()])
+            (rows.sortWithinPartitions(table.order) if table.order else rows).write.parquet(target.path)
+            folders = [folder]
+        else:
+            rows = rows.selectExpr("*", f"{table.period} AS period")
+            rows = rows if clustered else rows.hint("rebalance", "period")
+            rows = rows.sortWithinPartitions("period", table.order) if table.order else rows
+            rows.write.partitionBy("period").parquet(target.path)
+            folders = [f"{folder}/{name}" for name in target.names()]
+        self._own_folders.update(folders)
+        return Written(table, folders)
 
     def write_all(self, contents: Mapping[Table, DataFrame], *, clustered: bool = False) -> list[Written]:
         """`write` several tables at the same time."""
@@ -129,6 +149,8 @@ class Store:
 
         Raises `FileExistsError` if another job has committed since this store was opened.
         """
+        if self._versions.highest_number() != self.version:
+            raise FileExistsError(f"Another job has changed {self.root.path}.")
         changed = dict(replace)
         for table, folders in append:
             changed[table] = self.current(table).folders + folders
@@ -136,12 +158,18 @@ class Store:
             kept = [old for old in self.current(written.table).folders if _period(old) not in written.periods]
             changed[written.table] = kept + written.folders
         tables = {} if afresh else dict(self._tables)
+        superseded = set()
         for table, folders in changed.items():
-            tables[table.name] = {"columns": table.columns, "period": table.period, "folders": folders}
+            before = self._added_in(table)
+            after = {folder: before.get(folder, self.version + 1) for folder in folders}
+            tables[table.name] = {"columns": table.columns, "period": table.period, "folders": after}
+            superseded |= (before.keys() - after.keys()) & self._own_folders
         notes = {**({} if afresh else self.notes), **(notes or {})}
         record = json.dumps({"tables": tables, "notes": notes}, indent=1)
         self._versions.create(_record_name(self.version + 1), record.encode())
         self.version, self._tables, self.notes = self.version + 1, tables, notes
+        self._own_folders -= superseded
+        self._own_versions.append((self.version, superseded))
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table with `rows` and return it as stored."""
@@ -157,18 +185,51 @@ class Store:
         elif scattered := [period for period, count in Counter(map(_period, folders)).items() if count > 1]:
             self.commit(replace_periods=[self.write(table, self.read(table, scattered))])
 
+    def merge_smallest(self, table: Table, most: int, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Keep the table, or each of its months, within `most` folders by merging the smallest ones.
+
+        The largest folders are rewritten only once the others have grown to their size, so an append seldom pays
+        for old rows. `fold` may combine rows on the way, as by adding them up.
+        """
+        months = defaultdict(list)
+        for folder in self.current(table).folders:
+            months[table.period and _period(folder)].append(folder)
+        small = [folder for own in months.values() if len(own) > most for folder in self._smallest(own, most)]
+        if small:
+            rows = self.read_back(Written(table, small))
+            merged = self.write(table, fold(rows) if fold else rows if table.period else rows.hint("rebalance"))
+            kept = [folder for folder in self.current(table).folders if folder not in small]
+            self.commit(replace=[Written(table, kept + merged.folders)])
+
+    def expire_own_versions(self, kept: int) -> None:
+        """Remove all but the last `kept` versions that this object committed, and its folders that only they used.
+
+        Nothing that an earlier run wrote is touched.
+        """
+        while len(self._own_versions) > max(kept, 1):
+            version, superseded = self._own_versions.popleft()
+            self._versions.remove(_record_name(version))
+            for folder in superseded:
+                self.root.remove(folder)
+
     def unused_folders(self) -> list[str]:
         """Writes that the latest version no longer uses, for a retention policy to expire."""
         used = {"/".join(folder.split("/")[:2]) for entry in self._tables.values() for folder in entry["folders"]}
         writes = (f"{name}/{write}" for name in self._tables for write in self.root.child(name).names())
         return sorted(f"{self.root.path}/{write}" for write in writes if write not in used)
 
-    def _record(self, version: int) -> dict[str, Any]:
-        return json.loads(self._versions.read_text(_record_name(version))) if version else {"tables": {}, "notes": {}}
-
-
-def _folders(tables: Mapping[str, Any], table: Table) -> list[str]:
-    return tables[table.name]["folders"] if table.name in tables else []
+    def _added_in(self, table: Table) -> dict[str, int]:
+        """Each current folder of the table with the version that added it."""
+        return self._tables[table.name]["folders"] if table in self else {}
+
+    def _smallest(self, folders: list[str], most: int) -> list[str]:
+        """Enough of the smallest folders to leave half of `most`, and any more that those before them outweigh."""
+        sizes = {folder: self.root.child(folder).size() for folder in folders}
+        rest = deque(sorted(folders, key=sizes.get))
+        chosen = []
+        while rest and (len(rest) >= most / 2 or sizes[rest[0]] <= sum(map(sizes.get, chosen))):
+            chosen.append(rest.popleft())
+        return chosen
 
 
 def _record_name(version: int) -> str:

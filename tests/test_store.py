@@ -72,6 +72,26 @@ def test_compaction_merges_only_what_is_scattered(spark, store):
     assert store.written_since(MONTHLY, version).periods == {202402}
 
 
+def test_a_filter_on_the_period_opens_no_other_month(spark, store):
+    store.save(MONTHLY, dated(spark, (1, "2024-01-05"), (2, "2024-02-05")))
+    february = store.read_with_period(MONTHLY).filter("period = 202402")
+    # The damage to January is made up for the test.
+    next(Path(store.root.path).glob("monthly/*/period=202401/*.parquet")).write_bytes(b"unreadable")
+    assert numbers(february) == [2]
+
+
+def test_a_store_expires_only_what_it_has_made_itself(spark, store):
+    earlier = store.save(PLAIN, frame(spark, PLAIN.columns, [(1, "1")]))
+    later = Store(spark, store.root.path)
+    for n in (2, 3, 4, 5):
+        later.save(PLAIN, frame(spark, PLAIN.columns, [(n, "1")]))
+    later.expire_own_versions(1)
+    assert later.root.child("_versions").names() == ["0000000001.json", "0000000005.json"]
+    assert numbers(spark.read.parquet(f"{store.root.path}/plain/*")) == [1, 4, 5] and numbers(earlier) == [1]
+    with pytest.raises(FileExistsError):
+        store.commit()
+
+
 def test_a_writer_that_missed_a_commit_is_refused(spark, store):
     stale = Store(spark, store.root.path)
     store.commit(notes={"writer": "first"})

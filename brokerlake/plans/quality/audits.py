@@ -52,17 +52,27 @@ def repeated_trades(warehouse: Warehouse) -> DataFrame:
 
 
 def uncharged_trades(warehouse: Warehouse) -> DataFrame:
-    """Trades on which the firm earns no commission, per calendar month and by the first gap in their data."""
+    """Trades that a gap in the data keeps out of fee income, per calendar month, `loss` and `cause`.
+
+    The loss is the whole `fee` for a trade without a cost or a needed exchange rate. It is only the `commission` for
+    one whose stock has no known type or a price of zero, since that still pays its currency fee. The cause names the
+    gap to repair first, so a gap in the call log is never blamed on the stock list or the price feed.
+    """
+    stock_gap = F.when(F.isnull("stock_id"), "no_stock").when(F.isnull("listed"), "unknown_stock")
+    date_gap = F.when(F.isnull("date"), "no_date")
     cause = (
         F.when(F.isnull("amount"), "unreadable_value")
-        .when(F.isnull("cost"), "no_price")
-        .when(F.isnull("currency_fee"), "no_exchange_rate")
-        .when(F.isnull("stock_type"), "no_stock_type")
+        .when(F.isnull("cost") & F.isnotnull("price"), "excessive_value")
+        .when(F.isnull("cost"), F.coalesce(stock_gap, date_gap, F.lit("no_price")))
+        .when(F.isnull("currency_fee"), F.coalesce(date_gap, F.lit("no_exchange_rate")))
+        .when(F.isnull("stock_type"), F.coalesce(stock_gap, F.lit("no_stock_type")))
+        .when((F.col("unit") == SHARES) & (F.col("price") == 0), "zero_price")
     )
+    loss = F.when(F.isnull("fee"), "fee").otherwise("commission")
     return (
         finance.with_fees(warehouse, warehouse.calls.filter(F.isnotnull("call_status")))
         .filter(cause.isNotNull())
-        .groupBy(*month_keys(), cause.alias("cause"))
+        .groupBy(*month_keys(), loss.alias("loss"), cause.alias("cause"))
         .agg(F.count("*").alias("trades"), total_or_zero("cost").cast("double").alias("traded_value"))
     )
 

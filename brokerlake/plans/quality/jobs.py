@@ -57,7 +57,7 @@ def repeated_trade_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def uncharged_trade_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Trades that silently drop out of fee income, by month and cause, to show which feed to repair first."""
+    """Trades that silently lose their fee or commission, by month and cause, to show which feed to repair first."""
     return audits.uncharged_trades(Warehouse.open(spark, source_dir))
 
 

@@ -3,6 +3,8 @@
 Unlike the marts, reports keep years apart.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerlake.plans.reports import estimates, firm, portfolios, retention, sales_force
@@ -84,9 +86,11 @@ def investor_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return retention.cohorts(Warehouse.open(spark, source_dir))
 
 
-def dormant_investors(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A call list for team managers: investors who have not traded for 90 days, with the broker who last won them."""
-    return retention.dormant(Warehouse.open(spark, source_dir))
+def dormant_investors(
+    spark: SparkSession, source_dir: str, *, as_of: date | None = None, idle_days: int = 90
+) -> DataFrame:
+    """A call list for team managers: investors who have long not traded, with the broker who last won them."""
+    return retention.dormant(Warehouse.open(spark, source_dir), as_of, idle_days)
 
 
 def approx_active_investors(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,9 +15,6 @@ from brokerlake.plans.warehouse.model import Warehouse
 HOLDING = ("inv_id", "stock_id")
 SIDES = (PURCHASED, SOLD)
 
-# The widest number of shares whose product with a price Spark still computes exactly.
-_SHARE_COUNT = "decimal(25,6)"
-
 
 def monthly_statements(warehouse: Warehouse) -> DataFrame:
     """Each known investor's purchases, sales and fees per calendar month, and the net amount invested so far."""
@@ -53,16 +50,13 @@ def daily_assets(warehouse: Warehouse) -> DataFrame:
     """
     traded = unclustered(_share_movements(warehouse)).groupBy("stock_id", "date").agg(_net_shares().alias("shares"))
     by_date = Window.partitionBy("stock_id").orderBy("date")
-
-    def worth(shares: Column) -> Column:
-        return (F.zeroifnull(shares).cast(_SHARE_COUNT) * F.col("price")).cast("decimal(37,10)")
-
     days = (
         lookup(warehouse.usable_prices, traded, ["stock_id", "date"])
-        .withColumn("worth", worth(F.sum("shares").over(by_date)))
+        .withColumn("held", F.sum("shares").over(by_date))
+        .withColumn("worth", _worth(F.zeroifnull("held")))
         .withColumn("change", F.col("worth") - F.zeroifnull(F.lag("worth").over(by_date)))
         .groupBy("date")
-        .agg(F.sum("change").alias("change"), F.sum(worth(F.col("shares"))).alias("net_inflow"))
+        .agg(F.sum("change").alias("change"), F.sum(_worth(F.zeroifnull("shares"))).alias("net_inflow"))
     )
     assets = F.sum("change").over(Window.orderBy("date"))
     return days.withColumn("assets", assets).withColumns(as_doubles("change", "net_inflow", "assets"))
@@ -78,19 +72,19 @@ def realized_gains(warehouse: Warehouse) -> DataFrame:
     days = (
         unclustered(_share_movements(warehouse))
         .groupBy(*HOLDING, "date", "price")
-        .agg(*(F.sum(on_side(side, "shares")).cast(_SHARE_COUNT).alias(side) for side in SIDES))
+        .agg(*(F.sum(on_side(side, "shares")).alias(side) for side in SIDES))
     )
     by_date = Window.partitionBy(*HOLDING).orderBy("date")
     all_days = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier_days = by_date.rowsBetween(Window.unboundedPreceding, -1)
     totals = {f"all_{side}": F.sum(side).over(all_days) for side in SIDES}
     earlier = {f"earlier_{side}": F.zeroifnull(F.sum(side).over(earlier_days)) for side in SIDES}
-    net_sold = (_matched(SOLD) - _matched(PURCHASED)).cast(_SHARE_COUNT)
     return (
         days.withColumns(totals | earlier)
         .filter(present(*totals))
+        .withColumn("net_sold", _matched(SOLD) - _matched(PURCHASED))
         .groupBy(*HOLDING, F.least(*totals).alias("matched_shares"))
-        .agg(F.sum(net_sold * F.col("price")).alias("realized_gain"))
+        .agg(F.sum(_worth(F.col("net_sold"))).alias("realized_gain"))
         .withColumns(as_doubles("matched_shares", "realized_gain"))
     )
 
@@ -107,6 +101,13 @@ def _share_movements(warehouse: Warehouse) -> DataFrame:
     return trades.withColumn("shares", traded_shares(F.col("cost"), F.col("price")))
 
 
+def _worth(shares: Column) -> Column:
+    """Any number of shares times `price`, exactly. Spark would round so wide a product, so it is taken in two parts."""
+    whole = shares.cast("decimal(32,0)")
+    fraction = (shares - whole).cast("decimal(7,6)")
+    return ((whole * F.col("price")).cast("decimal(31,4)") + fraction * F.col("price")).cast("decimal(37,10)")
+
+
 def _net_shares() -> Column:
     return F.sum(F.when(F.col("call_status") == SOLD, -F.col("shares")).otherwise(F.col("shares")))
 

@@ -1,5 +1,8 @@
 """Which investors keep trading, and which have stopped."""
 
+from datetime import date
+from statistics import median
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,18 +28,33 @@ def cohorts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def dormant(warehouse: Warehouse, idle_days: int = 90) -> DataFrame:
-    """Known investors whose last trade lies at least `idle_days` before the log's last day, and who made it."""
-    calls = warehouse.calls
+def last_business_day(calls: DataFrame) -> date | None:
+    """The last day with three calls and a tenth of the median day's, which a mistyped date does not reach.
+
+    In a log too thin to have such a day, it is the last of the busiest days.
+    """
+    per_day = dict(calls.filter(F.isnotnull("date")).groupBy("date").count().collect())
+    if not per_day:
+        return None
+    enough = min(max(3, median(per_day.values()) / 10), max(per_day.values()))
+    return max(day for day, count in per_day.items() if count >= enough)
+
+
+def dormant(warehouse: Warehouse, as_of: date | None = None, idle_days: int = 90) -> DataFrame:
+    """Known investors whose last trade lies at least `idle_days` before `as_of`, and who made it.
+
+    `as_of` is by default the log's last business day. Trades dated after it do not count.
+    """
+    as_of = F.lit(as_of or last_business_day(warehouse.calls)).cast("date")
     histories = (
-        calls.filter(present("date", "call_status"))
+        warehouse.calls.filter(F.isnotnull("call_status") & (F.col("date") <= as_of))
         .groupBy("inv_id")
         .agg(
             F.max(F.struct("date", "seq_no", "broker_id")).alias("last"),
             total_or_zero("cost").cast("double").alias("traded_value"),
         )
         .select("inv_id", "last.broker_id", F.col("last.date").alias("last_trade"), "traded_value")
-        .withColumn("idle_days", F.datediff(calls.agg(F.max("date")).scalar(), "last_trade"))
+        .withColumn("idle_days", F.datediff(as_of, "last_trade"))
     )
     idle = warehouse.with_teams(histories.filter(F.col("idle_days") >= idle_days))
     contacts = warehouse[DIM_INVESTOR].select("inv_id", "first_name", "last_name", "phone")

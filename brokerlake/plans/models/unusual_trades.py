@@ -1,99 +1,156 @@
 """Scoring each trade against the habits of its broker and of its investor.
 
-Every signal is expressed as a number of standard deviations, so that they can be compared and combined:
+Every signal is put on one scale, the surprise: 3 means that one ordinary trade in a thousand is as unusual, and 4 one
+in ten thousand.
 
 - size: how far the cost lies from that of the party's other trades, which catches keying errors;
-- pace: how far the party's trades that day exceed their usual share of the firm's, which catches padding;
-- mix: how rarely the party strays into a stock that they otherwise never trade.
+- pace: how far the party's trades that day exceed their usual share of the firm's, or how often the very same trade
+  was logged, which catches padding;
+- mix: how seldom the party tries a stock just once, and how seldom anyone tries such a rare one.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerlake.functions.nulls import present
 from brokerlake.operators.execution import shared
-from brokerlake.operators.joins import lookup
+from brokerlake.operators.joins import lookup, union_all
 from brokerlake.plans.marts.payroll import call_commission
+from brokerlake.plans.quality.audits import SAME_TRADE
 from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.plans.warehouse.tables import CALL_LEDGER
 from brokerlake.sources.scratch import materialize
 
 PARTIES = {"broker": "broker_id", "investor": "inv_id"}
-SIGNALS = ("size", "pace", "mix")
-TRADE_COLUMNS = ("call_id", "date", "broker_id", "inv_id", "stock_id", "call_status", "cost")
-
-# A party's habits start from this many imaginary trades like the firm's, so a short history raises few alarms.
-PRIOR_TRADES = 2
+REASONS = {
+    "size": ("broker_size", "investor_size"),
+    "pace": ("broker_pace", "investor_pace", "repeated"),
+    "mix": ("broker_mix", "investor_mix"),
+}
+
+# A party's usual size and its spread start from so many imaginary trades, so a short history raises few alarms.
+PRIOR_TRADES, PRIOR_SPREAD_TRADES = 2, 20
 # The variance of log cost is never taken as smaller than this, so that a tenth more is no sensation.
 MIN_VARIANCE = 0.01
 
 
-def score_trades(warehouse: Warehouse, threshold: float = 4.5) -> DataFrame:
+def score_trades(warehouse: Warehouse, threshold: float = 2.7) -> DataFrame:
     """Every trade with a cost above zero, with the commission at stake, its scores, and whether it is `flagged`.
 
-    Each signal counts for the party to whom it is more unusual, and `score` is the Euclidean length of the
-    three. A flagged trade names its strongest signal as `reason`, such as `investor_size`.
+    `score` is the greatest surprise of any signal, so each can raise the flag alone, by default for about one
+    ordinary trade in 500. A flagged trade names that signal as `reason`, such as `investor_size`.
+    The trades are joined three times: to each party's habits, and to the few that are strays or repeats.
     """
     trades = materialize(
         warehouse.with_stocks(warehouse[CALL_LEDGER])
         .filter(F.isnotnull("call_status") & (F.col("cost") > 0))
-        .select(*TRADE_COLUMNS, call_commission(warehouse.tariff).cast("double").alias("commission"))
+        .select("call_id", *SAME_TRADE, call_commission(warehouse.tariff).cast("double").alias("commission"))
     )
-    mean, variance = trades.agg(F.avg(F.log("cost")), F.var_pop(F.log("cost"))).first()
-    sized = trades.withColumn("size", F.log("cost") - (mean or 0.0))
-    scored = sized
+    sized = trades.withColumns({"size": F.log("cost"), "trade": F.xxhash64(*SAME_TRADE)})
+    incomes = {"investor": warehouse.investor_profiles.select("inv_id", F.log("annual_salary").alias("income"))}
+    singled_out = union_all([_repeats(sized), *(_strays(sized, key, f"{party}_mix") for party, key in PARTIES.items())])
+    found = (F.max(name).alias(name) for name in singled_out.drop("trade").columns)
+    scored = lookup(sized, singled_out.groupBy("trade").agg(*found), "trade")
     for party, key in PARTIES.items():
-        scored = _with_size_score(scored, sized, key, variance or 0.0, f"{party}_size")
-        scored = lookup(scored, _busy_days(trades, key, f"{party}_pace"), [key, "date"])
-        scored = lookup(scored, _strays(trades, key, f"{party}_mix"), [key, "stock_id"])
-
-    signals = {f"{party}_{name}": F.zeroifnull(f"{party}_{name}") for party in PARTIES for name in SIGNALS}
-    scores = {name: F.greatest(*(signals[f"{party}_{name}"] for party in PARTIES)) for name in SIGNALS}
-    score = F.sqrt(sum(part * part for part in scores.values()))
-    strongest = F.greatest(*(F.struct(value, F.lit(name).alias("name")) for name, value in signals.items()))
+        scores = {f"{party}_size": _size_surprise(), f"{party}_pace": F.col("busy_days")[F.col("date")]}
+        habits = _habits(sized, key, incomes.get(party))
+        scored = lookup(scored, habits, key).withColumns(scores).drop(*habits.drop(key).columns)
+
+    signals = {name: F.greatest(*map(F.zeroifnull, reasons)) for name, reasons in REASONS.items()}
+    named = (F.struct(F.zeroifnull(name), F.lit(name).alias("name")) for names in REASONS.values() for name in names)
+    score = F.greatest(*signals.values())
     return scored.select(
         *trades.columns,
-        *(part.alias(f"{name}_score") for name, part in scores.items()),
+        *(signal.alias(f"{name}_score") for name, signal in signals.items()),
         score.alias("score"),
         (score >= threshold).alias("flagged"),
-        F.when(score >= threshold, strongest["name"]).alias("reason"),
+        F.when(score >= threshold, F.greatest(*named)["name"]).alias("reason"),
     )
 
 
-def _with_size_score(scored: DataFrame, sized: DataFrame, key: str, firm_variance: float, name: str) -> DataFrame:
-    """Compare each trade with the party's other ones, so that an outlier cannot hide behind its own weight."""
+def _habits(sized: DataFrame, key: str, incomes: DataFrame | None) -> DataFrame:
+    """One row per party: sums over their sizes, the size and variance expected of such a party, and their busy days.
+
+    Where `incomes` are known, the expected size follows them as it does across the firm.
+    """
+    sums = [F.count("*").alias("n"), F.sum("size").alias("sum"), F.sum(F.col("size") ** 2).alias("squares")]
+    days = materialize(sized.filter(F.isnotnull(key)).groupBy(key, "date").agg(*sums))
+    parties = days.groupBy(key).agg(*(F.sum(name).alias(name) for name in ("n", "sum", "squares")))
+    parties = parties.withColumn("income", F.lit(0.0)) if incomes is None else lookup(parties, incomes, key)
+    mean = F.col("sum") / F.col("n")
+    firm = parties.agg(
+        F.avg(mean),
+        F.avg("income"),
+        F.regr_slope(mean, "income"),
+        F.try_divide(F.sum(F.col("squares") - mean * F.col("sum")), F.sum(F.col("n") - 1)),
+    )
+    size, income, slope, variance = (figure or 0.0 for figure in firm.first())
+    expected = {"prior_size": size + slope * F.zeroifnull(F.col("income") - income), "prior_variance": F.lit(variance)}
+    return lookup(parties.withColumns(expected), _busy_days(days.filter(F.isnotnull("date")), key), key)
+
+
+def _size_surprise() -> Column:
+    """Compare a trade with its party's other ones, so that an outlier cannot hide behind its own weight."""
     size = F.col("size")
-    habits = sized.groupBy(key).agg(F.count("*").alias("n"), F.sum(size).alias("sum"), F.sum(size**2).alias("squares"))
     others, total, squares = F.col("n") - 1, F.col("sum") - size, F.col("squares") - size**2
-    usual = F.zeroifnull(F.try_divide(total, others))
-    variance = (squares - usual * total + PRIOR_TRADES * firm_variance) / (others + PRIOR_TRADES)
+    usual = (total + PRIOR_TRADES * F.col("prior_size")) / (others + PRIOR_TRADES)
+    scatter = squares - F.zeroifnull(F.try_divide(total**2, others))
+    variance = (scatter + PRIOR_SPREAD_TRADES * F.col("prior_variance")) / (others - 1 + PRIOR_SPREAD_TRADES)
     # The usual size is itself only an estimate, which widens the spread that is expected around it.
-    spread = F.sqrt(F.greatest(variance * (1 + F.zeroifnull(F.try_divide(F.lit(1), others))), F.lit(MIN_VARIANCE)))
-    deviation = F.when(F.isnotnull("n"), F.abs(size - usual) / spread)
-    return lookup(scored, habits, key).withColumn(name, deviation).drop("n", "sum", "squares")
+    spread = F.sqrt(F.greatest(variance * (1 + 1 / (others + PRIOR_TRADES)), F.lit(MIN_VARIANCE)))
+    return _normal_surprise(F.abs(size - usual) / spread)
+
 
+def _busy_days(days: DataFrame, key: str) -> DataFrame:
+    """Per party, a map of the days on which they traded more than their share of the firm's trades would suggest.
 
-def _busy_days(trades: DataFrame, key: str, name: str) -> DataFrame:
-    """The days on which a party traded more than their share of the firm's trades that day would suggest."""
-    days = shared(trades.filter(present(key, "date")).groupBy(key, "date").count())
-    by_party = days.groupBy(key).agg(F.sum("count").alias("party_trades"))
-    by_day = days.groupBy("date").agg(F.sum("count").alias("day_trades"))
-    day_shares = by_day.select("date", (F.col("day_trades") / by_day.agg(F.sum("day_trades")).scalar()).alias("share"))
+    It has at most one entry per calendar day.
+    """
+    by_day = days.groupBy("date").agg(F.sum("n").alias("day_trades"))
+    day_shares = by_day.select("date", (F.col("day_trades") / days.agg(F.sum("n")).scalar()).alias("share"))
     # The trade being scored is a given, so only the party's other trades are counted.
-    others, expected = F.col("count") - 1, (F.col("party_trades") - 1) * F.col("share")
-    compared = lookup(lookup(days, by_party, key), day_shares, "date").filter(others > expected)
-    return compared.select(key, "date", _poisson_deviations(others, expected).alias(name))
+    others, expected = F.col("n") - 1, (F.col("party_trades") - 1) * F.col("share")
+    # The root of the Poisson deviance is close to normal even for small counts.
+    deviations = F.sqrt(F.abs(2 * (others * F.log(others / expected) - (others - expected))))
+    busy = (
+        lookup(days, day_shares, "date")
+        .withColumn("party_trades", F.sum("n").over(Window.partitionBy(key)))
+        .filter((others > expected) & (others > 1))
+    )
+    entries = F.collect_list(F.struct("date", _normal_surprise(deviations)))
+    return busy.groupBy(key).agg(F.map_from_entries(entries).alias("busy_days"))
+
 
+def _repeats(sized: DataFrame) -> DataFrame:
+    """The trades logged more than once. Each further copy is as unlikely as repeats are across the firm."""
+    counts = shared(sized.filter(present(*SAME_TRADE)).groupBy("trade").count())
+    copies = F.col("count") - 1
+    repeat_rate = counts.agg(F.sum(copies) / F.sum("count")).scalar()
+    return counts.filter(copies > 0).select("trade", (-copies * F.log10(repeat_rate)).alias("repeated"))
 
-def _strays(trades: DataFrame, key: str, name: str) -> DataFrame:
-    """The stocks that a party traded just once, scored by how seldom that party does so."""
-    stocks = trades.filter(present(key, "stock_id")).groupBy(key, "stock_id").count()
-    once = F.col("count") == 1
-    stray_rate = (F.count_if(once) + PRIOR_TRADES) / (F.sum("count") + PRIOR_TRADES)
-    rates = stocks.groupBy(key).agg(F.sqrt(F.abs(2 * F.log(stray_rate))).alias(name))
-    return lookup(stocks.filter(once), rates, key).drop("count")
 
+def _strays(sized: DataFrame, key: str, name: str) -> DataFrame:
+    """The trades that are their party's only one in a stock.
 
-def _poisson_deviations(observed: Column, expected: Column) -> Column:
-    """The root of the Poisson deviance, which is close to normal even for small counts."""
-    return F.sqrt(F.abs(2 * (observed * F.log(observed / expected) - (observed - expected))))
+    The chance of one is the party's rate of such trades, times the share of all of them that go to as rare a stock.
+    """
+    holdings = sized.filter(present(key, "stock_id")).groupBy(key, "stock_id")
+    holdings = materialize(holdings.agg(F.count("*").alias("n"), F.min("trade").alias("trade")))
+    once = F.col("n") == 1
+    firm_rate = holdings.agg(F.count_if(once) / F.sum("n")).first()[0] or 0.0
+    rate = (F.count_if(once) + PRIOR_TRADES * firm_rate) / (F.sum("n") + PRIOR_TRADES)
+    stocks = holdings.filter(once).groupBy("stock_id").agg(F.count("*").alias("tries"))
+    # The window has a row per distinct number of tries, of which n trades can give no more than the root of 2 n.
+    levels = stocks.groupBy("tries").agg(F.sum("tries").alias("all_tries"))
+    rarity = F.sum("all_tries").over(Window.orderBy("tries")) / F.sum("all_tries").over(Window.partitionBy())
+    rarities = lookup(stocks, levels.select("tries", rarity.alias("rarity")), "tries")
+    rates = holdings.groupBy(key).agg(rate.alias("rate"))
+    strays = lookup(lookup(holdings.filter(once), rates, key), rarities, "stock_id")
+    return strays.select("trade", F.abs(F.log10(F.col("rate") * F.col("rarity"))).alias(name))
+
+
+def _normal_surprise(deviations: Column) -> Column:
+    """The surprise of so many standard deviations to either side, by Lin's approximation of the normal tail."""
+    return (0.717 * deviations + 0.416 * deviations**2) / math.log(10)

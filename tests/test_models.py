@@ -8,13 +8,15 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from brokerlake import Store
+from brokerlake import Store, Warehouse
 from brokerlake.plans.models import jobs
 from brokerlake.plans.models.conversion import CONVERSION_QUALITY
 from brokerlake.plans.models.forecast import FORECAST_ERRORS, extend_series
 from brokerlake.plans.models.recommendations import OFFER_HITS, PRIOR_PEERS
 from brokerlake.plans.models.salaries import SALARY_ERRORS
 from brokerlake.plans.models.segments import SEGMENT_CENTRES
+from brokerlake.plans.models.unusual_trades import score_trades
+from brokerlake.sources.feeds import LOAD_FEEDS, parquet_feeds
 from brokerlake.statements import plain_sql
 from tests.building import frame, write_feeds
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
@@ -193,10 +195,35 @@ def test_planted_errors_are_flagged_and_little_else(spark, tmp_path):
     too_large, too_small, stray, *burst = scored[: len(planted)]
     assert (too_large.reason, too_small.reason) == ("investor_size", "investor_size")
     assert {row.reason for row in burst} == {"investor_pace"}
-    assert [row for row in scored if row.mix_score > 2] == [stray]
+    assert [row for row in scored if row.mix_score > 2] == [stray] and stray.reason == "broker_mix"
     assert sum(row.flagged for row in scored[len(planted) :]) < 0.01 * len(ordinary)
 
 
+def test_errors_planted_in_the_sample_feed_are_found_kind_by_kind(spark, sample_dir):
+    feeds, rng = parquet_feeds(spark, sample_dir), random.Random(10)
+    is_plain = "value RLIKE '^[1-9][0-9.]*[$]$' AND stock LIKE '30__' AND broker LIKE '1___'"
+    originals = rng.sample(sorted(feeds["raw_calls"].dropna().filter(is_plain).collect()), 115)
+
+    # The errors are made up for the test: a cost off by a thousand, a burst, a triple and a mistyped stock.
+    def scaled(call, factor: float) -> tuple:
+        return *call[1:4], f"{float(call.value[:-1]) * factor:.4f}$", *call[5:]
+
+    errors = {
+        "size": [scaled(call, rng.choice([1e3, 1e-3])) for call in originals[:60]],
+        "pace": [scaled(call, rng.uniform(0.5, 2)) for call in originals[60:75] for _ in range(8)],
+        "repeated": [scaled(call, 1.01) for call in originals[75:90] for _ in range(3)],
+        "mix": [(*call[1:3], str(7000 + place), *call[4:]) for place, call in enumerate(originals[90:])],
+    }
+    kinds, calls = zip(*((kind, call) for kind, planted in errors.items() for call in planted))
+    added = frame(spark, LOAD_FEEDS["raw_calls"], [(place, *call) for place, call in enumerate(calls, -len(calls))])
+    warehouse = Warehouse({**{name: feeds[name] for name in LOAD_FEEDS}, "raw_calls": added.union(feeds["raw_calls"])})
+    flagged = dict(rows_of(score_trades(warehouse).select("call_id", "flagged")))
+    found = Counter(kind for call_id, kind in enumerate(kinds, 4001) if flagged.pop(call_id))
+    recall = {kind: found[kind] / len(planted) for kind, planted in errors.items()}
+    assert min(recall.values()) >= 0.8, recall
+    assert sum(flagged.values()) < 0.02 * len(flagged)
+
+
 def test_every_odd_trade_gets_a_finite_score(spark, odd_dir):
     scored = jobs.flag_unusual_trades(spark, odd_dir).filter("score BETWEEN 0 AND 1e3 AND flagged = isnotnull(reason)")
     trades = f"SELECT call_id FROM {CALLS} WHERE call_status IS NOT NULL AND cost > 0"

@@ -1,6 +1,6 @@
 """Table constraints as queries for their breaches, since Parquet enforces none."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from brokerlake.functions.text import fold
+from brokerlake.operators.joins import union_all
+from brokerlake.sources.scratch import materialize
 
 
 class ColumnRule(NamedTuple):
@@ -25,15 +27,42 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return counts.filter(F.col("n") > 1).select(F.col("key_value").cast("string"), "n")
 
 
+def references(child: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each `column_name` of `keys` and non-null `key_value` in it, with its number `n` of rows, from a single scan.
+
+    Rows are counted before any join, so a key that most rows refer to is shuffled once per task.
+    """
+    values = child.unpivot([], list(keys), "column_name", "key_value").filter(F.isnotnull("key_value"))
+    return values.groupBy("column_name", "key_value").agg(F.count("*").alias("n"))
+
+
+def unmatched(referred: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Those `references` that the parent table of their column lacks, or for whose column none is given.
+
+    The join is an outer one because Spark would move an anti-join back below the count.
+    """
+    known = union_all([parent.unpivot([], [key], "column_name", "key_value") for key, parent in parents.items()])
+    matched = referred.join(known.withColumn("_known", F.lit(True)), ["column_name", "key_value"], "left")
+    return matched.filter(F.isnull("_known")).select(referred.columns)
+
+
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Each non-null `key_value` of `child` that `parent` lacks, with the number `n` of rows that refer to it.
+    """Each non-null `key_value` of `child` that `parent` lacks, with the number `n` of rows that refer to it."""
+    return unmatched(references(child, [key]), {key: parent}).drop("column_name")
+
+
+def doubtful_ids(child: DataFrame, parent: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Reduce two large tables that share a dense id to the ids that lie near a repeat in `parent` or an orphan.
 
-    Rows are counted before the join, so a key that most rows refer to is shuffled once per task. The join is
-    an outer one because Spark would move an anti-join back below the count.
+    Sixty-four neighbouring ids are summed up as the bits of one integer, so sound tables shuffle that much less.
     """
-    counts = child.filter(F.isnotnull(key)).groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("n"))
-    matched = counts.join(parent.select(key), F.col("key_value") == F.col(key), "left")
-    return matched.filter(F.isnull(key)).drop(key)
+    block = F.shiftright(key, 6).alias("_block")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(key) % 64)
+    marks = union_all([parent.select(block, bit.alias("has")), child.select(block, bit.alias("needs"))])
+    has, needs = (F.zeroifnull(F.bit_or(side)) for side in ("has", "needs"))
+    is_doubtful = (F.count("has") > F.bit_count(has)) | (has.bitwiseOR(needs) != has)
+    blocks = materialize(marks.groupBy("_block").agg(is_doubtful.alias("is_doubtful")).filter("is_doubtful"))
+    return tuple(rows.select(key, block).join(blocks, "_block", "left_semi").select(key) for rows in (child, parent))
 
 
 def rule_breaches(rows: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:

@@ -1,17 +1,27 @@
 """The warehouse's declared constraints. Breaches are reported; they remove no rows and stop no load."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.functions.trades import is_malformed
-from brokerlake.operators.constraints import ColumnRule, orphans, repeated_values, rule_breaches
+from brokerlake.operators.constraints import (
+    ColumnRule,
+    doubtful_ids,
+    references,
+    repeated_values,
+    rule_breaches,
+    unmatched,
+)
 from brokerlake.operators.joins import union_all
 from brokerlake.operators.profiling import labelled
 from brokerlake.plans.warehouse import tables
 from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.rules import MAX_TEXT_LENGTH
-from brokerlake.sources.store import Table
+from brokerlake.sources.store import Store, Table, Written
 
+# `call_id` is unique in `dim_call`, to which `fact_call` refers by it. Those two constraints are checked together.
 UNIQUE_KEYS = (
     (tables.APPROVED_EMAIL_PROVIDERS, "provider"),
     (tables.DIM_STATE, "state_id"),
@@ -19,21 +29,16 @@ UNIQUE_KEYS = (
     (tables.DIM_BROKER, "broker_id"),
     (tables.DIM_SALES_TEAM, "team_id"),
     (tables.DIM_STOCK, "stock_id"),
-    (tables.DIM_CALL, "call_id"),
 )
 
 # Names by which the load looks rows up. Where one repeats, the lowest id gets everything written under it.
 LOOKUP_NAMES = ((tables.DIM_STOCK, "stock_name"), (tables.DIM_STATE, "state_name"))
 
-# Referring table, key, parent table.
-FOREIGN_KEYS = (
-    (tables.FACT_BROKER_IN_TEAM, "team_id", tables.DIM_SALES_TEAM),
-    (tables.FACT_BROKER_IN_TEAM, "broker_id", tables.DIM_BROKER),
-    (tables.FACT_CALL, "call_id", tables.DIM_CALL),
-    (tables.FACT_CALL, "inv_id", tables.DIM_INVESTOR),
-    (tables.FACT_CALL, "broker_id", tables.DIM_BROKER),
-    (tables.FACT_CALL, "stock_id", tables.DIM_STOCK),
-)
+# For each referring table, its keys and their parent tables.
+FOREIGN_KEYS = {
+    tables.FACT_BROKER_IN_TEAM: {"team_id": tables.DIM_SALES_TEAM, "broker_id": tables.DIM_BROKER},
+    tables.FACT_CALL: {"inv_id": tables.DIM_INVESTOR, "broker_id": tables.DIM_BROKER, "stock_id": tables.DIM_STOCK},
+}
 
 LIMITED_TEXT = {
     tables.DIM_INVESTOR: ("first_name", "last_name", "email", "phone"),
@@ -51,39 +56,105 @@ COLUMN_RULE_BREACHES = Table("column_rule_breaches", f"{_WHERE}, rule string, n
 
 def unique_key_breaches(warehouse: Warehouse) -> DataFrame:
     """Values that repeat in a declared key or in a lookup name."""
-    checked = [(table.name, warehouse[table], column) for table, column in UNIQUE_KEYS + LOOKUP_NAMES]
-    checked.append(("raw_brokers", warehouse.feeds["raw_brokers"], "name"))
-    return union_all(
-        [labelled(repeated_values(rows, column), table_name=name, column_name=column) for name, rows, column in checked]
-    )
+    return _repeats(warehouse, _doubtful_call_ids(warehouse)[1])
 
 
 def foreign_key_breaches(warehouse: Warehouse) -> DataFrame:
     """Keys that rows refer to although the parent table lacks them."""
-    return union_all(
-        [
-            labelled(orphans(warehouse[child], warehouse[parent], key), table_name=child.name, column_name=key)
-            for child, key, parent in FOREIGN_KEYS
-        ]
-    )
+    return _all_orphans(warehouse, *_doubtful_call_ids(warehouse))
 
 
 def column_rule_breaches(warehouse: Warehouse) -> DataFrame:
     """How many rows break each column rule: a required value, a readable amount, or the length limit."""
-    checked = [
-        ("raw_brokers", warehouse.feeds["raw_brokers"], [ColumnRule("managerid", "required", F.isnull("managerid"))]),
-        ("raw_calls", warehouse.feeds["raw_calls"], [ColumnRule("value", "malformed", is_malformed("value"))]),
-    ]
-    for table, columns in LIMITED_TEXT.items():
-        rules = [ColumnRule(column, "too_long", F.length(F.rtrim(column)) > MAX_TEXT_LENGTH) for column in columns]
-        checked.append((table.name, warehouse[table], rules))
-    return union_all([labelled(rule_breaches(rows, rules), table_name=name) for name, rows, rules in checked])
+    raw = {name: warehouse.feeds[name] for name in ("raw_brokers", "raw_calls")}
+    return _broken_rules(raw | {table.name: warehouse[table] for table in LIMITED_TEXT})
 
 
 def breach_reports(warehouse: Warehouse) -> dict[Table, DataFrame]:
     """All three reports, under the tables in which a load stores them."""
+    fact_ids, dimension_ids = _doubtful_call_ids(warehouse)
     return {
-        UNIQUE_KEY_BREACHES: unique_key_breaches(warehouse),
-        FOREIGN_KEY_BREACHES: foreign_key_breaches(warehouse),
+        UNIQUE_KEY_BREACHES: _repeats(warehouse, dimension_ids),
+        FOREIGN_KEY_BREACHES: _all_orphans(warehouse, fact_ids, dimension_ids),
         COLUMN_RULE_BREACHES: column_rule_breaches(warehouse),
     }
+
+
+def reports_with_calls(store: Store, raw_calls: DataFrame, ledger: DataFrame) -> list[Written]:
+    """Write the stored reports as they will be once these calls, raw and resolved, are appended.
+
+    Like the two functions below, it reads only the changed rows and the reports, and writes nothing for a store
+    without reports. Appended rows get new ids, so none of these changes affects the unique keys.
+    """
+    if COLUMN_RULE_BREACHES not in store:
+        return []
+    orphans = _orphans(Warehouse.over_store(store), tables.FACT_CALL, ledger)
+    broken = _broken_rules({"raw_calls": raw_calls, tables.DIM_CALL.name: ledger})
+    changes = {FOREIGN_KEY_BREACHES: orphans, COLUMN_RULE_BREACHES: broken}
+    return store.write_all({report: _counted_in(store, report, change) for report, change in changes.items()})
+
+
+def reports_with_investors(store: Store, investors: DataFrame) -> list[Written]:
+    """Write the stored reports as they will be once these investors are appended, who may clear orphans."""
+    if COLUMN_RULE_BREACHES not in store:
+        return []
+    orphans = unmatched(store.read(FOREIGN_KEY_BREACHES), {"inv_id": investors})
+    broken = _counted_in(store, COLUMN_RULE_BREACHES, _broken_rules({tables.DIM_INVESTOR.name: investors}))
+    return store.write_all({FOREIGN_KEY_BREACHES: orphans, COLUMN_RULE_BREACHES: broken})
+
+
+def reports_without_brokers(store: Store, brokers: DataFrame) -> list[Written]:
+    """Write the stored reports as they will be once these brokers, to whom nothing refers any more, are deleted."""
+    if COLUMN_RULE_BREACHES not in store:
+        return []
+    mended = _broken_rules({tables.DIM_BROKER.name: brokers}).withColumn("n", -F.col("n"))
+    return [store.write(COLUMN_RULE_BREACHES, _counted_in(store, COLUMN_RULE_BREACHES, mended))]
+
+
+def _counted_in(store: Store, report: Table, change: DataFrame) -> DataFrame:
+    breach = [name for name in report.types if name != "n"]
+    return store.read(report).unionByName(change).groupBy(breach).agg(F.sum("n").alias("n"))
+
+
+def _doubtful_call_ids(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The ids of `fact_call` and `dim_call` that need a closer look. Tables numbered on the fly can have none."""
+    ids = [warehouse[table].select("call_id") for table in (tables.FACT_CALL, tables.DIM_CALL)]
+    if any(map(warehouse.is_stored, (tables.FACT_CALL, tables.DIM_CALL, tables.CALL_LEDGER))):
+        return doubtful_ids(*ids, "call_id")
+    return ids[0].limit(0), ids[1].limit(0)
+
+
+def _repeats(warehouse: Warehouse, call_ids: DataFrame) -> DataFrame:
+    checked = [(table.name, warehouse[table], column) for table, column in UNIQUE_KEYS + LOOKUP_NAMES]
+    checked += [("raw_brokers", warehouse.feeds["raw_brokers"], "name"), (tables.DIM_CALL.name, call_ids, "call_id")]
+    return union_all(
+        [labelled(repeated_values(rows, column), table_name=name, column_name=column) for name, rows, column in checked]
+    )
+
+
+def _all_orphans(warehouse: Warehouse, fact_ids: DataFrame, dimension_ids: DataFrame) -> DataFrame:
+    facts = warehouse[tables.FACT_CALL] if warehouse.is_stored(tables.FACT_CALL) else warehouse.calls
+    without_details = unmatched(references(fact_ids, ["call_id"]), {"call_id": dimension_ids})
+    return union_all(
+        [
+            _orphans(warehouse, tables.FACT_BROKER_IN_TEAM, warehouse[tables.FACT_BROKER_IN_TEAM]),
+            _orphans(warehouse, tables.FACT_CALL, facts),
+            labelled(without_details, table_name=tables.FACT_CALL.name),
+        ]
+    )
+
+
+def _orphans(warehouse: Warehouse, child: Table, rows: DataFrame) -> DataFrame:
+    parents = {key: warehouse[parent] for key, parent in FOREIGN_KEYS[child].items()}
+    return labelled(unmatched(references(rows, list(parents)), parents), table_name=child.name)
+
+
+def _broken_rules(rows_by_table: Mapping[str, DataFrame]) -> DataFrame:
+    rules = {
+        "raw_brokers": [ColumnRule("managerid", "required", F.isnull("managerid"))],
+        "raw_calls": [ColumnRule("value", "malformed", is_malformed("value"))],
+    }
+    for table, names in LIMITED_TEXT.items():
+        rules[table.name] = [ColumnRule(name, "too_long", F.length(F.rtrim(name)) > MAX_TEXT_LENGTH) for name in names]
+    counts = (labelled(rule_breaches(rows, rules[name]), table_name=name) for name, rows in rows_by_table.items())
+    return union_all(list(counts))

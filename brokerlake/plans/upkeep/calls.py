@@ -1,60 +1,33 @@
-"""Loading calls selectively: only the sound ones, or only the newly delivered ones."""
+"""Appending calls to a stored warehouse, each exactly once."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerlake.operators.execution import unclustered
-from brokerlake.operators.joins import lookup
+from brokerlake.operators.joins import lookup, not_yet_stored, union_all
+from brokerlake.plans.quality.call_rules import sort_out_calls
+from brokerlake.plans.quality.integrity import reports_with_calls
 from brokerlake.plans.warehouse import tables
 from brokerlake.plans.warehouse.calls import with_call_ids
 from brokerlake.plans.warehouse.load import write_calls
 from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.rules import FIRST_CALL_ID
-from brokerlake.sources.call_files import parse_call_lines
-from brokerlake.sources.feeds import CHANGE_FEEDS, LOAD_FEEDS
+from brokerlake.sources.call_files import line_content, parse_call_lines
+from brokerlake.sources.feeds import CHANGE_FEEDS
 from brokerlake.sources.scratch import materialize
-from brokerlake.sources.store import Store, Table
+from brokerlake.sources.store import Store, Table, Written
 
-QUARANTINED_CALLS = Table("quarantined_calls", f"call_id bigint, {LOAD_FEEDS['raw_calls']}, reason string")
 QUARANTINED_LINES = Table("quarantined_call_lines", f"{CHANGE_FEEDS['call_file_lines']}, error string")
 PARSED_LINES = Table(
     "parsed_call_lines",
     "line_id bigint, file_name string, broker string, date date, stock string, value string, iid bigint, month int",
 )
-LOADED_FILES = Table("loaded_call_files", "file_name string, last_line_no int")
-
-# A call's keys in the order in which they are checked, each with its dimension and the fault of missing from it.
-CALL_KEYS = (
-    ("inv_id", tables.DIM_INVESTOR, "unknown_investor"),
-    ("broker_id", tables.DIM_BROKER, "unknown_broker"),
-    ("stock_id", tables.DIM_STOCK, "unknown_stock"),
-)
+LOADED_LINES = Table("loaded_call_lines", "file_name string, line_no int, line_hash bigint", order="file_name")
 
 _NEXT_ID_NOTE = "next_call_id"
 
 
-def with_quarantine_reason(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
-    """Add the first `reason` to keep a resolved call out, or null. A null key breaks no foreign key."""
-    checked, faults = calls, []
-    for key, dimension, fault in CALL_KEYS:
-        checked = lookup(checked, warehouse[dimension].select(key, F.lit(True).alias(f"known_{key}")), key)
-        faults.append(F.when(F.isnotnull(key) & F.isnull(f"known_{key}"), fault))
-    unreadable = F.when(F.isnotnull("value") & F.isnull("amount"), "bad_value")
-    return checked.select(*calls.columns, F.coalesce(*faults, unreadable).alias("reason"))
-
-
-def load_sound_calls(store: Store, warehouse: Warehouse) -> None:
-    """Store the call tables without orphans or unreadable amounts, and quarantine the other calls.
-
-    Calls are numbered before they are judged, so a repaired call can later take the id that was left for it.
-    """
-    numbered = warehouse.resolve(with_call_ids(warehouse.feeds["raw_calls"]))
-    calls = materialize(with_quarantine_reason(warehouse, numbered))
-    sound = calls.filter(F.isnull("reason"))
-    contents = {tables.DIM_CALL: sound, tables.FACT_CALL: sound, QUARANTINED_CALLS: calls.filter(F.isnotnull("reason"))}
-    store.commit(replace=store.write_all(contents))
-
-
 def store_parsed_lines(store: Store, lines: DataFrame) -> None:
     """Store the readable lines of delivered call files as typed rows, and the others with their error."""
     parsed = materialize(parse_call_lines(lines))
@@ -65,26 +38,45 @@ def store_parsed_lines(store: Store, lines: DataFrame) -> None:
 def append_call_files(store: Store, lines: DataFrame) -> None:
     """Append the calls in delivered files under the next free ids, and quarantine unreadable lines.
 
-    The store records how far each file has been loaded, so a file may be offered again, also after it has grown.
+    A line is skipped only if the same text was loaded from the same place in a file of the same name. So lines may
+    come in any order, a file may be offered again or after it has grown, and a name may be reused for other content.
     """
-    progress = store.read(LOADED_FILES).groupBy("file_name").agg(F.max("last_line_no").alias("loaded"))
-    unseen = lookup(lines, progress, "file_name").filter(F.isnull("loaded") | (F.col("line_no") > F.col("loaded")))
-    if unseen.isEmpty():
-        return
-    parsed = materialize(parse_call_lines(unseen))
-    calls = parsed.filter(F.isnull("error")).withColumnRenamed("line_id", "seq_no")
-    first_id = _next_call_id(store)
-    ledger = Warehouse.over_store(store).resolve(with_call_ids(calls, first_id), tables.CALL_LEDGER.periods_in(calls))
-    records = {
-        QUARANTINED_LINES: parsed.filter(F.isnotnull("error")),
-        LOADED_FILES: unclustered(unseen).groupBy("file_name").agg(F.max("line_no").alias("last_line_no")),
-    }
-    written = write_calls(store, ledger, tables.DIM_CALL, tables.FACT_CALL) + store.write_all(records)
-    store.commit(append=written, notes={_NEXT_ID_NOTE: first_id + calls.count()})
+    offered = parse_call_lines(lines).withColumn("line_hash", F.xxhash64(line_content()))
+    loaded = lookup(store.read(LOADED_LINES), lines.select("file_name").distinct(), "file_name", "left_semi")
+    unseen = materialize(offered.join(loaded, list(LOADED_LINES.types), "left_anti"))
+    if not unseen.isEmpty():
+        records = store.write_all({QUARANTINED_LINES: unseen.filter(F.isnotnull("error")), LOADED_LINES: unseen})
+        _append(store, unseen.filter(F.isnull("error")).withColumnRenamed("line_id", "seq_no"), records)
+
+
+def append_logged_calls(store: Store, raw_calls: DataFrame) -> None:
+    """Append those rows of the main call log whose `seq_no` is not stored yet, under the next free ids."""
+    from_log = _numbered_calls(store).filter(F.isnull("file_name"))
+    unseen = materialize(not_yet_stored(raw_calls, from_log, "seq_no"))
+    if not unseen.isEmpty():
+        _append(store, unseen.withColumn("file_name", F.lit(None).cast("string")))
+
+
+def _append(store: Store, calls: DataFrame, records: Sequence[Written] = ()) -> None:
+    """Commit new calls in `seq_no` order, along with `records` and the breach reports. A guarded store stays so."""
+    warehouse, first_id, written = Warehouse.over_store(store), _next_call_id(store), list(records)
+    ledger = warehouse.resolve(with_call_ids(calls, first_id), tables.CALL_LEDGER.periods_in(calls))
+    if tables.QUARANTINED_CALLS in store:
+        ledger, quarantined = sort_out_calls(warehouse, ledger)
+        written.append(store.write(tables.QUARANTINED_CALLS, quarantined))
+    call_tables = write_calls(store, ledger, tables.DIM_CALL, tables.FACT_CALL)
+    reports = reports_with_calls(store, calls, store.read_back(call_tables[0]))
+    store.commit(append=written + call_tables, replace=reports, notes={_NEXT_ID_NOTE: first_id + calls.count()})
+
+
+def _numbered_calls(store: Store) -> DataFrame:
+    """Every call that has been given an id, loaded or not."""
+    places = (tables.CALL_LEDGER, tables.QUARANTINED_CALLS)
+    return union_all([store.read(table).select("call_id", "file_name", "seq_no") for table in places])
 
 
 def _next_call_id(store: Store) -> int:
     """Only the first append after a load has to scan the stored ids; each one notes where the next goes on."""
     if _NEXT_ID_NOTE in store.notes:
         return store.notes[_NEXT_ID_NOTE]
-    return store.read(tables.CALL_LEDGER).agg(F.max("call_id") + 1).first()[0] or FIRST_CALL_ID
+    return _numbered_calls(store).agg(F.max("call_id") + 1).first()[0] or FIRST_CALL_ID

@@ -1,10 +1,11 @@
-"""Adding investors in batches that succeed or fail as a whole."""
+"""Adding investors, in batches that succeed or fail as a whole or one by one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.operators.joins import lookup, not_yet_stored, union_all
 from brokerlake.operators.numbering import next_id, number_by_key
+from brokerlake.plans.quality.integrity import reports_with_investors
 from brokerlake.plans.quality.investor_rules import keeps_rules, with_faults
 from brokerlake.plans.warehouse.investors import NEW
 from brokerlake.plans.warehouse.model import Warehouse
@@ -23,26 +24,27 @@ REJECTED_REQUESTS = Table(
 )
 
 
-def append_investors(store: Store, requests: DataFrame) -> None:
+def append_investors(store: Store, requests: DataFrame, *, whole_batches: bool = True) -> None:
     """Append the batches in which every request keeps the rules, and record the others with their faults.
 
     Requests decided by an earlier run are skipped, and a late part of a batch that has failed fails with it.
+    Without `whole_batches`, each request stands or falls alone.
     """
     warehouse = Warehouse.over_store(store)
     undecided = not_yet_stored(requests, request_outcomes(store), "request_id")
     judged = materialize(with_faults(undecided, warehouse))
-    failures = union_all([judged.filter(~keeps_rules()), store.read(REJECTED_REQUESTS)])
-    failed_batches = failures.select("batch_id").distinct()
-    rejected = lookup(judged, failed_batches, "batch_id", "left_semi").withColumn(
-        "outcome", F.when(keeps_rules(), "rolled_back").otherwise("invalid")
-    )
-    sound = lookup(judged, failed_batches, "batch_id", "left_anti").withColumns(
-        {"curr_status": F.lit(NEW), "outcome": F.lit("inserted")}
-    )
+    if judged.isEmpty():
+        return
+    sound, rejected = judged.filter(keeps_rules()), judged.filter(~keeps_rules())
+    if whole_batches:
+        failed_batches = union_all([rejected, store.read(REJECTED_REQUESTS)]).select("batch_id").distinct()
+        sound, rejected = (lookup(judged, failed_batches, "batch_id", how) for how in ("left_anti", "left_semi"))
+    rejected = rejected.withColumn("outcome", F.when(keeps_rules(), "rolled_back").otherwise("invalid"))
+    sound = sound.withColumns({"curr_status": F.lit(NEW), "outcome": F.lit("inserted")})
     first_id = next_id(warehouse[DIM_INVESTOR], "inv_id", FIRST_INVESTOR_ID)
     inserted = number_by_key(sound, "inv_id", "request_id", first_id)
-    contents = {DIM_INVESTOR: inserted, INSERTED_REQUESTS: inserted, REJECTED_REQUESTS: rejected}
-    store.commit(append=store.write_all(contents))
+    written = store.write_all({DIM_INVESTOR: inserted, INSERTED_REQUESTS: inserted, REJECTED_REQUESTS: rejected})
+    store.commit(append=written, replace=reports_with_investors(store, store.read_back(written[0])))
 
 
 def request_outcomes(store: Store) -> DataFrame:

@@ -4,19 +4,32 @@ Tables that a job needs and the warehouse lacks are first loaded from the same f
 works in a new one under `spark.checkpoint.dir`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlake.functions.money import as_doubles
 from brokerlake.operators.joins import lookup, union_all
+from brokerlake.operators.profiling import labelled
+from brokerlake.plans.quality import integrity
 from brokerlake.plans.upkeep import calls, investors, prices, salaries, staff
+from brokerlake.plans.upkeep.daily import apply_changes
 from brokerlake.plans.warehouse import tables
-from brokerlake.plans.warehouse.load import standalone_store, store_missing
+from brokerlake.plans.warehouse.export import export_totals, export_warehouse
+from brokerlake.plans.warehouse.load import is_loaded, publish, publish_guarded, standalone_store, store_missing
 from brokerlake.plans.warehouse.model import Warehouse
+from brokerlake.plans.warehouse.summaries import object_totals
 from brokerlake.sources.feeds import Feeds, parquet_feeds
+from brokerlake.sources.scratch import output_folder
 from brokerlake.sources.store import Store, Table
 
 _CALLS_AND_LOOKUPS = (tables.CALL_LEDGER, tables.DIM_BROKER, tables.DIM_STOCK, tables.STOCK_SPOTS)
+_CHECKS = {
+    "check_unique_keys": integrity.UNIQUE_KEY_BREACHES,
+    "check_foreign_keys": integrity.FOREIGN_KEY_BREACHES,
+    "check_column_domains": integrity.COLUMN_RULE_BREACHES,
+}
 
 
 def guarded_investor_append(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -33,13 +46,13 @@ def cascade_delete(spark: SparkSession, feed_dir: str, warehouse_dir: str | None
     return staff.delete_staff(store, feeds["delete_requests"], Warehouse.over_store(store, feeds).calls)
 
 
-def guarded_call_load(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store call tables that keep every foreign key, and say of each call whether it was loaded, or why not."""
-    store = standalone_store(spark, output_dir)
-    calls.load_sound_calls(store, Warehouse.over_feeds(spark, feed_dir))
+def guarded_call_load(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the warehouse with only the calls that keep every foreign key, and say of each other call why it is not."""
+    store = Store(spark, warehouse_dir)
+    publish_guarded(parquet_feeds(spark, feed_dir), store)
     loaded = store.read(tables.FACT_CALL).select("call_id", F.lit("loaded").alias("outcome"))
-    quarantined = store.read(calls.QUARANTINED_CALLS).select("call_id", F.lit("quarantined").alias("outcome"), "reason")
-    return union_all([loaded, quarantined])
+    kept_out = store.read(tables.QUARANTINED_CALLS).select("call_id", F.lit("quarantined").alias("outcome"), "reason")
+    return union_all([loaded, kept_out])
 
 
 def ingest_call_files(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,6 +95,55 @@ def refresh_broker_salaries(spark: SparkSession, feed_dir: str, warehouse_dir: s
     return both.select(*salaries.BROKER_MONTH, "old_salary", "salary").withColumns(as_doubles("old_salary", "salary"))
 
 
+def warehouse_daily_update(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Apply all change feeds in one run, and sum up every table and mart. A missing warehouse is loaded guarded."""
+    feeds, store = _open_whole(spark, feed_dir, warehouse_dir, publish_guarded)
+    apply_changes(store, feeds)
+    return object_totals(store)
+
+
+def refresh_breach_reports(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Append requested investors and delivered calls, and show each stored breach count before and after."""
+    feeds, store = _open_whole(spark, feed_dir, warehouse_dir, publish)
+    before = _stored_breaches(store).withColumnRenamed("n", "old_n")
+    investors.append_investors(store, feeds["investor_inserts"])
+    calls.append_call_files(store, feeds["call_file_lines"])
+    both = union_all([before, _stored_breaches(store)])
+    breaches = both.groupBy("check_name", "table_name", "column_name", "key_value")
+    return breaches.agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in ("old_n", "n")))
+
+
+def warehouse_export(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, export_dir: str | None = None
+) -> DataFrame:
+    """Take in call files and price corrections, export the warehouse as plain Parquet, and count it by month."""
+    feeds, store = _open_whole(spark, feed_dir, warehouse_dir, publish)
+    calls.append_call_files(store, feeds["call_file_lines"])
+    prices.merge_corrections(store, feeds["price_corrections"])
+    prices.reprice(store)
+    return export_totals(spark, export_warehouse(store, output_folder(spark, export_dir, "export")))
+
+
+def _stored_breaches(store: Store) -> DataFrame:
+    def with_text_key(report: Table) -> DataFrame:
+        key = F.col("key_value") if "key_value" in report.types else F.lit(None)
+        return store.read(report).withColumn("key_value", key.cast("string"))
+
+    return union_all([labelled(with_text_key(report), check_name=name) for name, report in _CHECKS.items()])
+
+
+def _open_whole(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str | None, load: Callable[[Feeds, Store], None]
+) -> tuple[Feeds, Store]:
+    """A whole warehouse. A folder with only some tables is refused, since a load would discard their changes."""
+    feeds, store = parquet_feeds(spark, feed_dir), Store(spark, warehouse_dir)
+    if not store.tables():
+        load(feeds, store)
+    elif not is_loaded(store):
+        raise ValueError(f"{store.root.path} holds only part of a warehouse. Load it whole, or choose another folder.")
+    return feeds, store
+
+
 def _open(spark: SparkSession, feed_dir: str, warehouse_dir: str | None, *needed: Table) -> tuple[Feeds, Store]:
     feeds, store = parquet_feeds(spark, feed_dir), Store(spark, warehouse_dir)
     store_missing(feeds, store, *needed)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.operators.joins import lookup, union_all
 from brokerlake.operators.profiling import labelled
+from brokerlake.plans.quality.integrity import reports_without_brokers
 from brokerlake.plans.warehouse.tables import DIM_BROKER, DIM_SALES_TEAM, FACT_BROKER_IN_TEAM
 from brokerlake.sources.scratch import materialize
 from brokerlake.sources.store import Store, Table
@@ -38,7 +39,9 @@ def delete_staff(store: Store, requests: DataFrame, calls: DataFrame) -> DataFra
     }
     remaining = {table: rows.filter(F.col("outcome") != DELETED) for table, rows in judged.items()}
     refused = lookup(requests, brokers.filter(F.col("broker_outcome") == BLOCKED), "broker_id", "inner")
-    store.commit(replace=store.write_all({**remaining, REFUSED_DELETIONS: refused}))
+    refused = union_all([refused, store.read(REFUSED_DELETIONS).join(requests, "request_id", "left_anti")])
+    reports = reports_without_brokers(store, judged[DIM_BROKER].filter(F.col("outcome") == DELETED))
+    store.commit(replace=store.write_all({**remaining, REFUSED_DELETIONS: refused}) + reports)
     outcomes = union_all([labelled(rows, table_name=table.name) for table, rows in judged.items()])
     return outcomes.select("table_name", "team_id", "broker_id", "outcome")
 

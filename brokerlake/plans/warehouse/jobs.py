@@ -9,18 +9,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlake.functions.money import money
 from brokerlake.operators.joins import lookup, union_all
 from brokerlake.operators.profiling import column_profile, labelled, row_counts
-from brokerlake.plans.marts.views import register_marts
 from brokerlake.plans.warehouse import load, tables
 from brokerlake.plans.warehouse.model import Warehouse
+from brokerlake.plans.warehouse.summaries import mart_rows, object_totals
 from brokerlake.sources.extracts import ingest_extracts
 from brokerlake.sources.feeds import load_feeds_fingerprint, parquet_feeds
 from brokerlake.sources.store import Store, Table
 
-MONEY_COLUMNS = ("cost", "revenue", "salary", "profit", "total_profit")
-
 
 def warehouse_publish(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build and store the star schema with its breach reports, and count each table's rows as stored."""
@@ -47,25 +44,23 @@ def ingest_csv(spark: SparkSession, csv_dir: str, output_dir: str | None = None)
 
 
 def publish_from_csv(
-    spark: SparkSession,
-    csv_dir: str,
-    warehouse_dir: str | None = None,
-    *,
-    file_names: Mapping[str, str] | None = None,
-    multiline: bool = True,
+    spark: SparkSession, csv_dir: str, warehouse_dir: str | None = None, *, file_names: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Go from CSV extracts to the stored warehouse, its mart views and the total gross profit.
 
-    Returns the row count of every table and view, and the sum of its money column if it has one. The keyword
-    arguments are those of `ingest_extracts`.
+    Returns the row count of every table and view, and the sum of its money column if it has one. `file_names` are
+    those of `ingest_extracts`.
     """
     store = Store(spark, warehouse_dir)
-    raw_store = Store(spark, store.root.child("raw").path)
-    load.publish(ingest_extracts(csv_dir, raw_store, file_names=file_names, multiline=multiline), store)
-    marts = register_marts(spark, Warehouse.over_store(store))
-    profit = marts["mart_monthly_gross_profits"].agg(F.sum(money(F.col("profit"))).alias("total_profit"))
-    objects = {**_star_schema(store), **marts, "total_gross_profit": profit}
-    return union_all([labelled(_size_and_total(rows), object_name=name) for name, rows in objects.items()])
+    load.publish(ingest_extracts(csv_dir, Store(spark, store.root.child("raw").path), file_names), store)
+    return object_totals(store).drop("id_sum")
+
+
+def guarded_warehouse_marts(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store a whole warehouse of the sound calls alone, serve the nine marts over it, and list all their rows."""
+    store = Store(spark, warehouse_dir)
+    load.publish_guarded(parquet_feeds(spark, feed_dir), store)
+    return mart_rows(store)
 
 
 def load_stock_spots(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -143,8 +138,3 @@ def _export(spark: SparkSession, feed_dir: str, output_dir: str | None, table: T
 
 def _star_schema(store: Store) -> dict[str, DataFrame]:
     return {table.name: store.read(table) for table in tables.STAR_SCHEMA}
-
-
-def _size_and_total(rows: DataFrame) -> DataFrame:
-    amount = next((F.col(name) for name in MONEY_COLUMNS if name in rows.columns), F.lit(None))
-    return rows.agg(F.count("*").alias("row_count"), F.sum(money(amount)).cast("double").alias("total"))

@@ -5,10 +5,13 @@ from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brokerlake.operators.execution import concurrently
+from brokerlake.plans.quality.call_rules import sort_out_calls
 from brokerlake.plans.quality.integrity import breach_reports
 from brokerlake.plans.warehouse import tables
+from brokerlake.plans.warehouse.calls import with_call_ids
 from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.sources.store import Store, Table, Written
 
@@ -67,20 +70,34 @@ class Load:
             built += missing
         return built
 
+    def guard(self) -> None:
+        """Build the ledger from the sound calls alone, and quarantine the others. It must not be built yet.
+
+        Calls are numbered before they are judged, so a repaired call can later take the id that was left for it.
+        """
+        self.build([*STAGES[0], tables.DIM_INVESTOR])
+        warehouse = self.warehouse()
+        log = with_call_ids(self.feeds["raw_calls"]).withColumn("file_name", F.lit(None).cast("string"))
+        sound, quarantined = sort_out_calls(warehouse, warehouse.resolve(log))
+        self._record(*self.store.write_all({tables.CALL_LEDGER: sound, tables.QUARANTINED_CALLS: quarantined}))
+
     def complete(self) -> list[Table]:
         """Build what is missing, then replace the store's content with the tables and their breach reports."""
         built = self.build()
         reports = self.store.write_all(breach_reports(self.warehouse()))
-        self.store.commit(replace=[*map(self._written, ALL_TABLES), *reports], afresh=True)
+        finished = [table for table in (*ALL_TABLES, tables.QUARANTINED_CALLS) if table.name in self._finished]
+        self.store.commit(replace=[*map(self._written, finished), *reports], afresh=True)
         return built
 
     def _written(self, table: Table) -> Written:
         return Written(table, self._finished[table.name])
 
     def _finish(self, warehouse: Warehouse, table: Table) -> None:
-        written = _write(self.store, warehouse, table)
+        self._record(_write(self.store, warehouse, table))
+
+    def _record(self, *written: Written) -> None:
         with self._record_lock:
-            self._finished = {**self._finished, table.name: written.folders}
+            self._finished = self._finished | {table.name: folders for table, folders in written}
             self.store.commit(notes={_PROGRESS_NOTE: self._finished})
 
 
@@ -102,6 +119,13 @@ def publish(feeds: Mapping[str, DataFrame], store: Store, fingerprint: int | Non
     Load(feeds, store, fingerprint).complete()
 
 
+def publish_guarded(feeds: Mapping[str, DataFrame], store: Store) -> None:
+    """Like `publish`, but calls with an unknown id or an unreadable amount are quarantined, now and in every append."""
+    load = Load(feeds, store)
+    load.guard()
+    load.complete()
+
+
 def resume(feeds: Mapping[str, DataFrame], store: Store, fingerprint: int | None = None) -> list[Table]:
     """Finish an interrupted load and return the tables that had to be built. A complete one is left alone."""
     if _PROGRESS_NOTE not in store.notes and is_loaded(store):
@@ -110,7 +134,13 @@ def resume(feeds: Mapping[str, DataFrame], store: Store, fingerprint: int | None
 
 
 def store_missing(feeds: Mapping[str, DataFrame], store: Store, *wanted: Table) -> None:
-    """Store those of the `wanted` tables that the store lacks, so that a job can start on an empty folder."""
+    """Store those of the `wanted` tables that the store lacks, so that a job can start on an empty folder.
+
+    Calls that are stored without a ledger need not be those of the feeds, so no ledger is made up for them.
+    """
+    if tables.CALL_LEDGER in wanted and tables.CALL_LEDGER not in store:
+        if tables.DIM_CALL in store or tables.FACT_CALL in store:
+            raise ValueError(f"{store.root.path} holds calls but no warehouse. Load one, or choose another folder.")
     for stage in STAGES:
         missing = [table for table in stage if table in wanted and table not in store]
         if missing:

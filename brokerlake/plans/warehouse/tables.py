@@ -1,6 +1,7 @@
 """The declared schemas of the warehouse tables."""
 
 from brokerlake.functions.calendar import BY_MONTH
+from brokerlake.sources.feeds import LOAD_FEEDS
 from brokerlake.sources.store import Table
 
 APPROVED_EMAIL_PROVIDERS = Table("approved_email_providers", "provider string")
@@ -45,3 +46,8 @@ CALL_LEDGER = Table(
     "price decimal(12,4)",
     BY_MONTH,
 )
+
+# The calls that a guarded warehouse keeps out, as they were logged. A warehouse is guarded if it has this table.
+QUARANTINED_CALLS = Table(
+    "quarantined_calls", f"call_id bigint, file_name string, {LOAD_FEEDS['raw_calls']}, reason string"
+)

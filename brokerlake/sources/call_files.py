@@ -12,24 +12,33 @@ HEADER = ",".join(FIELDS)
 
 
 def read_call_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's files, shaped like the `call_file_lines` feed and numbered by file name."""
-    text = spark.read.text(folder, lineSep="\n")
+    """The lines of the files in or below a folder, shaped like the `call_file_lines` feed and numbered by path.
+
+    A file's name is its whole path, since desks give the same name to each day's file.
+    """
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     # Spark gives the path as a URI, in which a plus sign, unlike in a web form, stands for itself.
-    file_name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace("file_path", "^file:/+", "/")
+    file_name = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     lines = materialize(
-        number_in_file_order(text, "line_no", per_file=True).select(
+        number_in_file_order([text], "line_no", per_file=True).select(
             file_name.alias("file_name"), F.col("line_no").cast("int"), F.col("value").alias("line_text")
         )
     )
     return number_rows(lines, "line_id", ["line_no"], [F.col("file_name"), F.shiftright("line_no", 20)])
 
 
+def line_content() -> Column:
+    """The `line_text` without the carriage return that some desks end their lines with."""
+    return F.regexp_replace("line_text", r"\r\z", "")
+
+
 def parse_call_lines(lines: DataFrame) -> DataFrame:
     """Add the six typed fields of each line, or an `error` that names the first thing wrong with it.
 
     Blank lines and headers are skipped wherever they stand. The files have no quoting, so every comma splits.
     """
-    text = F.regexp_replace("line_text", r"\r\z", "")
+    text = line_content()
     split = lines.filter(~text.isin("", HEADER)).withColumn("_fields", F.split(text, ","))
     raw = {name: F.nullif(F.get("_fields", place), F.lit("")) for place, name in enumerate(FIELDS)}
     typed = split.withColumns(

@@ -1,13 +1,16 @@
 """CSV extracts of the feeds: comma-separated UTF-8 with a header, day-first dates and null as an empty field."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brokerlake.operators.execution import concurrently
+from brokerlake.operators.joins import union_all
 from brokerlake.sources.feeds import LOAD_FEEDS
 from brokerlake.sources.file_order import number_in_file_order
-from brokerlake.sources.store import Store, Table
+from brokerlake.sources.store import Store, Table, Written
 
 RAW_TABLES = {name: Table(name, columns) for name, columns in LOAD_FEEDS.items()}
 
@@ -23,20 +26,24 @@ _DIALECT = {
 _HEADERS = {"s_to_d": "s to d", "e_to_d": "e to d"}
 
 
-def read_extract(spark: SparkSession, path: str, feed: str, *, multiline: bool = True) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Read a feed's CSV file, or folder of files, under its declared schema.
 
     A wrong header or an unreadable field fails the read, so no value is lost in silence. An extract without
-    the feed's `seq_no` column gets one from the order of its files and lines. With `multiline`, quoted text
-    may span lines and each file is one task; turn it off to split very large files that have no such text.
+    the feed's `seq_no` column gets one from the order of its files and lines. A large file is read by many
+    tasks, unless a first parallel pass finds that quoted text in it spans lines.
     """
     table = RAW_TABLES[feed]
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
-    unnumbered = "seq_no" in table.types and "seq_no" not in reader.csv(path).columns
+    strict = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False}
+    unnumbered = "seq_no" in table.types and "seq_no" not in spark.read.csv(path, **strict).columns
     types = {name: kind for name, kind in table.types.items() if not (unnumbered and name == "seq_no")}
-    rows = reader.schema(", ".join(f"`{_HEADERS.get(name, name)}` {kind}" for name, kind in types.items())).csv(path)
-    if unnumbered:
-        rows = number_in_file_order(rows, "seq_no")
+    schema = ", ".join(f"`{_HEADERS.get(name, name)}` {kind}" for name, kind in types.items())
+    scans = [spark.read.csv(path, schema, **strict)]
+    if unsplittable := _files_with_open_quotes(spark, path):
+        is_unsplittable = F.col("_metadata.file_path").isin(unsplittable)
+        whole_files = spark.read.csv(path, schema, multiLine=True, **strict)
+        scans = [scans[0].filter(~is_unsplittable), whole_files.filter(is_unsplittable)]
+    rows = number_in_file_order(scans, "seq_no") if unnumbered else union_all(scans)
     empty_as_null = {name: F.nullif(name, F.lit("")) for name, kind in types.items() if kind == "string"}
     renamed = rows.withColumnsRenamed({header: name for name, header in _HEADERS.items()})
     return table.conform(renamed.withColumns(empty_as_null))
@@ -47,17 +54,22 @@ def write_extract(rows: DataFrame, path: str, *, line_end: str = "\n") -> None:
     rows.withColumnsRenamed(_HEADERS).write.options(**_DIALECT, lineSep=line_end, emptyValue="").csv(path)
 
 
-def ingest_extracts(
-    csv_dir: str, store: Store, *, file_names: Mapping[str, str] | None = None, multiline: bool = True
-) -> dict[str, DataFrame]:
+def ingest_extracts(csv_dir: str, store: Store, file_names: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
     """Parse the seven extracts once, store them as typed raw tables, and return those as feeds.
 
     An extract is expected as `<feed>.csv` unless `file_names` gives the feed another name.
     """
     names = {feed: f"{feed}.csv" for feed in RAW_TABLES} | dict(file_names or {})
-    parsed = {
-        table: read_extract(store.spark, f"{csv_dir}/{names[feed]}", feed, multiline=multiline)
-        for feed, table in RAW_TABLES.items()
-    }
-    store.commit(replace=store.write_all(parsed))
+
+    def ingest(feed: str) -> Written:
+        return store.write(RAW_TABLES[feed], read_extract(store.spark, f"{csv_dir}/{names[feed]}", feed))
+
+    store.commit(replace=concurrently(store.spark, [partial(ingest, feed) for feed in RAW_TABLES]))
     return {feed: store.read(table) for feed, table in RAW_TABLES.items()}
+
+
+def _files_with_open_quotes(spark: SparkSession, path: str) -> list[str]:
+    """The files in which some line has an odd number of quotes. They are among those that Spark has listed anyway."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    open_lines = spark.read.text(path).filter(quotes % 2 == 1)
+    return [row.file_path for row in open_lines.select("_metadata.file_path").distinct().collect()]

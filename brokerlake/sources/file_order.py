@@ -1,19 +1,21 @@
 """Recovering the order of lines in text files, which Spark reads in splits and in no particular order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brokerlake.operators.joins import union_all
 from brokerlake.operators.numbering import number_rows
 
 
-def number_in_file_order(scan: DataFrame, name: str, *, per_file: bool = False) -> DataFrame:
-    """Add `file_path` and number the rows of a file scan from 1, by path and then by place in the file.
+def number_in_file_order(scans: Sequence[DataFrame], name: str, *, per_file: bool = False) -> DataFrame:
+    """Add `file_path` and number the rows of scans over different files from 1, by path and then by place in the file.
 
     With `per_file`, every file starts at 1. A window never holds more than one split.
     """
-    placed = scan.select(
-        "*", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("_place")
-    )
+    place = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("_place")]
+    placed = union_all([scan.select("*", *place) for scan in scans])
     within, files = (["file_path"], []) if per_file else ([], [F.col("file_path")])
     numbered = number_rows(placed, name, ["_place"], [*files, F.col("file_block_start")], within=within)
     return numbered.drop("file_block_start", "_place")

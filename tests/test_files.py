@@ -4,8 +4,11 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from brokerlake.plans.warehouse.jobs import ingest_csv
+from brokerlake.plans.warehouse.jobs import ingest_csv, publish_from_csv
+from brokerlake.plans.warehouse.tables import FACT_CALL
+from brokerlake.sources import extracts
 from brokerlake.sources.call_files import HEADER, parse_call_lines, read_call_files
 from brokerlake.sources.extracts import RAW_TABLES, read_extract, write_extract
 from brokerlake.sources.feeds import LOAD_FEEDS, parquet_feeds
@@ -58,20 +61,48 @@ def test_a_damaged_extract_fails_instead_of_losing_values(spark, tmp_path, conte
         read_extract(spark, str(tmp_path / "stocks.csv"), "raw_stocks").collect()
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_calls_without_positions_are_numbered_in_file_order(spark, tmp_path, multiline):
-    for name, investors in (("a.csv", range(1, 41)), ("b.csv", range(41, 201))):
-        (tmp_path / name).write_text("\n".join([HEADER, *(f"Bo,02/01/2024,3001,5,{iid},1" for iid in investors)]))
+def test_calls_without_positions_are_numbered_in_file_order_with_or_without_quoted_line_breaks(spark, tmp_path):
+    files = {
+        "a.csv": ("3001", range(1, 41)),
+        "b 1.csv": ('"two\nlines"', range(41, 81)),
+        "c.csv": ('"a,b"', range(81, 201)),
+    }
+    for name, (stock, investors) in files.items():
+        (tmp_path / name).write_text("\n".join([HEADER, *(f"Bo,02/01/2024,{stock},5,{iid},1" for iid in investors)]))
+    expected = [(place, place, stock.strip('"')) for stock, places in files.values() for place in places]
     with settings(spark, SMALL_SPLITS):
-        calls = read_extract(spark, str(tmp_path), "raw_calls", multiline=multiline)
-        assert rows_of(calls.select("seq_no", "iid")) == [(place, place) for place in range(1, 201)]
+        assert rows_of(read_extract(spark, str(tmp_path), "raw_calls").select("seq_no", "iid", "stock")) == expected
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "columns"),
+    [
+        (ingest_csv, RAW_TABLES["raw_calls"], ["seq_no + 4000", "iid"]),
+        (publish_from_csv, FACT_CALL, ["call_id", "inv_id"]),
+    ],
+)
+def test_one_large_file_without_positions_is_read_by_many_tasks(spark, tmp_path, monkeypatch, job, table, columns):
+    for name, raw in RAW_TABLES.items():
+        (tmp_path / f"{name}.csv").write_text(",".join(raw.types).replace("_to_", " to "))
+    (tmp_path / "raw_calls.csv").write_text("\n".join([HEADER, *(f'Bo,,"a ""b""",,{iid},1' for iid in range(1, 301))]))
+    tasks, number = [], extracts.number_in_file_order
+
+    def count_tasks(scans, name):
+        tasks.extend(scan.select(F.spark_partition_id()).distinct().count() for scan in scans)
+        return number(scans, name)
+
+    monkeypatch.setattr(extracts, "number_in_file_order", count_tasks)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        job(spark, str(tmp_path), str(tmp_path / "out"))
+    stored = Store(spark, str(tmp_path / "out")).read(table).selectExpr(*columns)
+    assert tasks == [5] and rows_of(stored) == [(4000 + iid, iid) for iid in range(1, 301)]
 
 
 def test_delivered_lines_keep_their_file_and_line_number(spark, tmp_path):
     files = {"desk 1.csv": ["first\r", "", "third"], "desk+2.csv": [f"line {number}" for number in range(300)]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
-    expected = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)]
+    expected = [(str(tmp_path / name), *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     with settings(spark, SMALL_SPLITS):
         lines = read_call_files(spark, str(tmp_path)).select("line_id", "file_name", "line_no", "line_text")
         assert rows_of(lines) == [(line_id, *line) for line_id, line in enumerate(expected, 1)]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brokerlake.operators.components import connected_components, links_by_shared_key
-from brokerlake.operators.constraints import orphans, repeated_values
+from brokerlake.operators.constraints import doubtful_ids, orphans, repeated_values
 from brokerlake.operators.execution import concurrently
 from brokerlake.operators.hierarchy import descendant_totals, trace_roots
 from brokerlake.operators.joins import lookup, lookup_as_of, lookup_in_history, not_yet_stored
@@ -139,3 +139,12 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+def test_only_ids_near_a_repeat_or_an_orphan_are_doubtful(spark):
+    parent = [*range(-200, 300), *range(301, 1000), -1, None]
+    tables = (frame(spark, "id bigint", zip(ids)) for ids in ([*range(-200, 900), 5, None], parent))
+    children, parents = doubtful_ids(*tables, "id")
+    assert rows_of(children) == list(zip([*range(-64, 0), *range(256, 320)]))
+    assert rows_of(orphans(children, parents, "id")) == [(300, 1)]
+    assert rows_of(repeated_values(parents, "id")) == [("-1", 2)]

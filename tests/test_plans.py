@@ -8,7 +8,7 @@ import pytest
 
 from brokerlake import Store, Warehouse
 from brokerlake.catalog import JOBS
-from brokerlake.plans.marts.views import register_marts
+from brokerlake.plans.marts.views import register_highest_paid, register_marts
 from tests.building import settings, write_feeds
 from tests.comparing import rows_of
 
@@ -48,7 +48,8 @@ def skewed_dir(spark, tmp_path_factory) -> str:
         key = 1 if seq_no % 3 else seq_no % 199 + 1
         scattered = seq_no * 7919 % 10007
         stock, value = (str(key), f"{scattered}$") if seq_no % 5 else (f"note {scattered}", None)
-        return seq_no, str(key), date(2024, 1, 1) + timedelta(key), stock, value, key, 1
+        broker = str(key) if seq_no % 2 else f"broker {key}"
+        return seq_no, broker, date(2024, 1, 1) + timedelta(key), stock, value, key, 1
 
     keys = range(1, 200)
     return write_feeds(
@@ -128,6 +129,35 @@ def test_results_are_rebuilt_alike_after_all_shuffle_output_is_lost(spark, odd_d
     assert sum(stage.numCompletedTasks > 0 for stage in stages if stage) > 1
 
 
+def shuffled_rows(node) -> list[int]:
+    """The rows that each shuffle of an executed plan wrote, apart from the one that spreads a small input."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        return shuffled_rows(node.plan() if kind.endswith("QueryStageExec") else node.executedPlan())
+    below = [rows for child in range(node.children().size()) for rows in shuffled_rows(node.children().apply(child))]
+    is_shuffle = kind == "ShuffleExchangeExec" and node.shuffleOrigin().toString() == "ENSURE_REQUIREMENTS"
+    return [*below, node.metrics().apply("shuffleRecordsWritten").value()] if is_shuffle else below
+
+
+def test_total_profit_shuffles_the_whole_log_three_times_at_most(spark, sample_dir):
+    log = spark.read.parquet(f"{sample_dir}/raw_calls.parquet").count()
+    with settings(spark, NO_BROADCASTS):
+        profit = JOBS["total_gross_profit"](spark, sample_dir)
+        profit.collect()
+    assert 1 <= sum(rows > 0.6 * log for rows in shuffled_rows(profit._jdf.queryExecution().executedPlan())) <= 3
+
+
+def test_all_foreign_keys_are_checked_in_one_scan_of_the_log(spark, odd_dir):
+    with settings(spark, NO_BROADCASTS):
+        assert feeds_scanned(executed_plan(JOBS["check_foreign_keys"](spark, odd_dir)))["raw_calls"] == 1
+
+
+def test_asking_for_the_highest_paid_broker_reads_no_calls(spark, published_dir):
+    register_highest_paid(spark, Warehouse.over_store(Store(spark, published_dir)))
+    answer = spark.sql("SELECT highest_paid(1)")
+    assert "call_ledger" not in executed_plan(answer) and rows_of(answer) == [(1003,)]
+
+
 def test_ids_are_assigned_in_partitioned_windows(spark, odd_dir):
     windows = re.findall(r"Window \[row_number.*", executed_plan(JOBS["surrogate_keys"](spark, odd_dir)))
     assert windows and all("_block_1" in window for window in windows)

@@ -11,9 +11,10 @@ import pytest
 from brokerlake import Store, Warehouse
 from brokerlake.operators.constraints import orphans
 from brokerlake.plans.marts.payroll import monthly_salaries
+from brokerlake.plans.quality.call_rules import CALL_KEYS
 from brokerlake.plans.upkeep import calls, investors, jobs, prices, salaries, staff
 from brokerlake.plans.warehouse import tables
-from brokerlake.sources.call_files import HEADER
+from brokerlake.sources.call_files import HEADER, read_call_files
 from brokerlake.sources.feeds import FEED_SCHEMAS
 from tests.building import frame
 from tests.comparing import rows_of
@@ -63,11 +64,11 @@ def test_a_guarded_load_stores_each_call_in_one_place_and_no_orphan(spark, odd_d
     store, warehouse = Store(spark, str(tmp_path)), Warehouse.over_feeds(spark, odd_dir)
     facts, details, quarantined = (
         rows_of(store.read(table).select("call_id"))
-        for table in (tables.FACT_CALL, tables.DIM_CALL, calls.QUARANTINED_CALLS)
+        for table in (tables.FACT_CALL, tables.DIM_CALL, tables.QUARANTINED_CALLS)
     )
     assert facts == details and facts and quarantined
     assert sorted(facts + quarantined) == rows_of(warehouse[tables.FACT_CALL].select("call_id"))
-    for key, dimension, _ in calls.CALL_KEYS:
+    for key, dimension, _ in CALL_KEYS:
         assert orphans(store.read(tables.FACT_CALL), warehouse[dimension], key).isEmpty()
 
 
@@ -82,6 +83,30 @@ def test_a_file_offered_again_adds_only_its_new_lines(loaded):
     assert rows_of(loaded.read(calls.QUARANTINED_LINES)) == [(3, "desk.csv", 3, "torn,line", "field_count")]
 
 
+def test_lines_out_of_order_and_a_reused_name_are_each_stored_once_and_paid(loaded):
+    def offer(*numbered: tuple[int, str]) -> None:
+        calls.append_call_files(loaded, feed(loaded, "call_file_lines", *((n, "desk.csv", n, t) for n, t in numbered)))
+        salaries.refresh_salaries(loaded)
+
+    lines = {number: (number, f"Bo,05/03/2024,3002,{number}$,2001,3") for number in range(11)}
+    offer(lines[2], lines[9])
+    offer(lines[3], lines[4], lines[9], lines[10], (5, "torn"))
+    offer((2, "Bo,05/03/2024,3002,77$,2001,3"), (3, lines[3][1] + "\r"), (4, "torn"), (5, "torn"))
+    appended = rows_of(loaded.read(tables.DIM_CALL).select("call_id", "cost"))[6:]
+    assert appended == list(enumerate([2, 9, 3, 4, 10, 77], 4007))
+    assert rows_of(loaded.read(calls.QUARANTINED_LINES).select("line_no")) == [(4,), (5,)]
+    assert rows_of(loaded.read(salaries.BROKER_SALARIES)) == rows_of(monthly_salaries(Warehouse.over_store(loaded)))
+
+
+def test_files_of_one_name_in_different_folders_are_different_files(spark, loaded, tmp_path):
+    for day in ("day1", "day2"):
+        (tmp_path / "files" / day).mkdir(parents=True)
+        (tmp_path / "files" / day / "desk.csv").write_text(f"{HEADER}\n{MARCH_TRADE}\n")
+    for offered in ("files/day1", "files/day2", "files"):
+        calls.append_call_files(loaded, read_call_files(spark, str(tmp_path / offered)))
+    assert loaded.read(tables.FACT_CALL).count() == 8
+
+
 def test_an_append_that_stops_before_its_commit_loses_and_doubles_nothing(spark, loaded, monkeypatch):
     def stop(**_):
         raise OSError("the append was stopped")

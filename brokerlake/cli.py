@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brokerlake.catalog import JOBS, reads_warehouse, stores_output
 from brokerlake.plans.marts.views import register_highest_paid, register_marts, register_tables
 from brokerlake.plans.upkeep.calls import append_call_files
+from brokerlake.plans.warehouse.export import export_warehouse
 from brokerlake.plans.warehouse.jobs import publish_from_csv, resume_load, warehouse_publish
 from brokerlake.plans.warehouse.load import is_loaded
 from brokerlake.plans.warehouse.model import Warehouse
@@ -18,6 +19,7 @@ from brokerlake.sources.feeds import LOAD_FEEDS
 from brokerlake.sources.store import Store
 from brokerlake.streaming import calls, intake, prices
 from brokerlake.streaming.deliveries import read_arrivals
+from brokerlake.streaming.warehouse import start_warehouse_feed
 
 # The streams that look things up in a warehouse, each with the feed that it reads.
 WAREHOUSE_STREAMS = {
@@ -61,8 +63,7 @@ def _load(args: argparse.Namespace) -> DataFrame:
 
 
 def _load_csv(args: argparse.Namespace) -> DataFrame:
-    options = {"file_names": dict(args.file), "multiline": not args.split_files}
-    return publish_from_csv(_session(args), args.csv_dir, args.warehouse_dir, **options)
+    return publish_from_csv(_session(args), args.csv_dir, args.warehouse_dir, file_names=dict(args.file))
 
 
 def _append_calls(args: argparse.Namespace) -> None:
@@ -74,10 +75,12 @@ def _sql(args: argparse.Namespace) -> DataFrame:
     spark = _session(args)
     store = Store(spark, args.store_dir)
     register_tables(store)
+    calls.register_totals(store)
     if is_loaded(store):
         warehouse = Warehouse.over_store(store)
         register_marts(spark, warehouse)
-        register_highest_paid(spark, warehouse)
+        if "highest_paid" in args.query.lower():
+            register_highest_paid(spark, warehouse)
     return spark.sql(args.query)
 
 
@@ -96,6 +99,17 @@ def _stream(args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _feed(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    inboxes = {"raw_calls": args.calls_dir, "investor_inserts": args.requests_dir}
+    arrivals = (read_arrivals(spark, inbox, feed, args.files_per_delivery) for feed, inbox in inboxes.items())
+    start_warehouse_feed(*arrivals, _loaded_store(spark, args.warehouse_dir), args.every).awaitTermination()
+
+
+def _export(args: argparse.Namespace) -> None:
+    print(export_warehouse(_loaded_store(_session(args), args.warehouse_dir), args.export_dir))
+
+
 def _compact(args: argparse.Namespace) -> None:
     store = Store(_session(args), args.store_dir)
     tables = {table.name: table for table in store.tables()}
@@ -163,7 +177,6 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--resume", action="store_true", help="finish an interrupted load")
     csv = add("load-csv", _load_csv, "load the warehouse from CSV extracts", "csv_dir", "warehouse_dir", result=True)
     csv.add_argument("--file", type=_feed_file, action="append", default=[], metavar="FEED=NAME", help="a file's name")
-    csv.add_argument("--split-files", action="store_true", help="read files in parallel; no field may span lines")
     add("append-calls", _append_calls, "append delivered call files to the warehouse", "files_dir", "warehouse_dir")
     add("sql", _sql, "query stored tables, the marts and highest_paid()", "store_dir", "query", result=True)
 
@@ -172,8 +185,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox_dir")
     stream.add_argument("output_dir")
     stream.add_argument("--warehouse", metavar="DIR", help="the loaded warehouse to look things up in")
-    stream.add_argument("--every", help="keep polling at this interval, such as '1 minute'; else stop when caught up")
-    stream.add_argument("--files-per-delivery", type=int, help="the most files to take in one micro-batch")
+    inboxes = ("calls_dir", "requests_dir")
+    feed = add("feed", _feed, "stream calls and investors into the warehouse", *inboxes, "warehouse_dir")
+    for streaming in (stream, feed):
+        streaming.add_argument("--every", help="poll at this interval, such as '1 minute'; else stop when caught up")
+        streaming.add_argument("--files-per-delivery", type=int, help="the most files to take in one micro-batch")
+    add("export", _export, "copy the star schema as plain Parquet, and print where", "warehouse_dir", "export_dir")
     add("compact", _compact, "merge the small files that appends have left in a table", "store_dir", "table")
     add("unused", _unused, "list folders that the latest version of a store no longer uses", "store_dir")
     return parser

@@ -1,32 +1,31 @@
-"""Streams over the call log: the cleaned calls, team sales and payroll.
+"""Streams over the call log: the cleaned calls, team sales and payroll. Each takes a `seq_no` once.
 
-The two running totals count every row that arrives, so their feed must deliver each `seq_no` once.
+The running totals are stored as what each delivery added, and are summed when read. So a late call rewrites nothing.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brokerlake.functions.calendar import BY_MONTH, BY_MONTH_NUMBER, month_keys, month_number
+from brokerlake.functions.calendar import BY_MONTH, month_keys
 from brokerlake.functions.money import MONEY, as_doubles
-from brokerlake.operators.execution import shared, spread
+from brokerlake.operators.execution import shared
 from brokerlake.operators.joins import lookup_in_history, not_yet_stored
 from brokerlake.plans.marts.payroll import PAY_GROUP, pay_groups
 from brokerlake.plans.marts.sales import exact_sales, presented_sales
 from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.plans.warehouse.tables import STOCK_SPOTS
-from brokerlake.sources.store import Store, Table, Written
+from brokerlake.sources.store import Store, Table
 from brokerlake.streaming.deliveries import Change, apply_once
 
 CLEAN_CALLS = Table(
     "clean_calls",
     "seq_no bigint, date date, call_status string, cost decimal(20,4), comments string, inv_id bigint, "
     "broker_id bigint, stock_id bigint",
+    order="seq_no",
 )
-TEAM_DAILY_SALES = Table(
-    "team_daily_sales", "team_id bigint, date date, calls bigint, shares decimal(38,6), revenue decimal(38,4)", BY_MONTH
+TEAM_SALES_ADDED = Table(
+    "team_sales_added", "team_id bigint, date date, calls bigint, shares decimal(38,6), revenue decimal(38,4)", BY_MONTH
 )
 # What each delivery added to a pay group. The entry that `opens_group` carries the base pay.
 PAY_ENTRIES = Table(
@@ -34,10 +33,9 @@ PAY_ENTRIES = Table(
     "broker_id bigint, stock_id bigint, date date, call_status string, cost decimal(20,4), opens_group boolean, "
     f"pay {MONEY}",
     BY_MONTH,
+    order="date",
 )
-ACCRUED_PAYROLL = Table(
-    "accrued_payroll", f"broker_id bigint, month int, pay_groups bigint, salary {MONEY}", BY_MONTH_NUMBER
-)
+PAYROLL_ADDED = Table("payroll_added", f"broker_id bigint, month int, pay_groups bigint, salary {MONEY}")
 
 
 def start_call_load(calls: DataFrame, warehouse: Warehouse, store: Store, every: str | None = None) -> StreamingQuery:
@@ -47,56 +45,87 @@ def start_call_load(calls: DataFrame, warehouse: Warehouse, store: Store, every:
         fresh = not_yet_stored(delivery, store.read(CLEAN_CALLS), "seq_no")
         return Change(append=[store.write(CLEAN_CALLS, warehouse.resolve(fresh, STOCK_SPOTS.periods_in(delivery)))])
 
-    return apply_once(calls, store, "call_load", append, every)
+    return apply_once(calls, store, "call_load", append, every, {CLEAN_CALLS: None})
 
 
 def start_team_sales(calls: DataFrame, warehouse: Warehouse, store: Store, every: str | None = None) -> StreamingQuery:
     """Add arriving calls to each team's daily totals, which keep fractions of shares until they are read."""
+    counted = _counted_calls("team_sales")
 
     def add(delivery: DataFrame) -> Change:
-        periods = TEAM_DAILY_SALES.periods_in(delivery)
-        resolved = warehouse.with_teams(warehouse.resolve(spread(delivery, "seq_no"), periods))
+        fresh = not_yet_stored(delivery, store.read(counted), "seq_no")
+        resolved = warehouse.with_teams(warehouse.resolve(fresh, STOCK_SPOTS.periods_in(delivery)))
         sales = resolved.groupBy("team_id", "date").agg(F.count("*").alias("calls"), *exact_sales())
-        return Change(replace_periods=[_add_to_totals(store, TEAM_DAILY_SALES, sales, ["team_id", "date"], periods)])
+        return Change(append=store.write_all({TEAM_SALES_ADDED: sales, counted: fresh}))
 
-    return apply_once(calls, store, "team_sales", add, every)
+    return apply_once(calls, store, "team_sales", add, every, {TEAM_SALES_ADDED: _per_team_day, counted: None})
 
 
 def current_team_sales(store: Store) -> DataFrame:
     """Each team's calls, whole shares and traded value per day, as of the last delivery."""
-    return store.read(TEAM_DAILY_SALES).select("team_id", "date", "calls", *presented_sales())
+    return _per_team_day(store.read(TEAM_SALES_ADDED)).select("team_id", "date", "calls", *presented_sales())
 
 
 def start_payroll(calls: DataFrame, warehouse: Warehouse, store: Store, every: str | None = None) -> StreamingQuery:
     """Accrue pay as calls arrive: commission on every call, and the base when a pay group is first seen."""
+    counted = _counted_calls("payroll")
 
     def accrue(delivery: DataFrame) -> Change:
-        periods = PAY_ENTRIES.periods_in(delivery)
-        groups = pay_groups(warehouse, warehouse.resolve(spread(delivery, "seq_no"), periods))
-        opened = store.read(PAY_ENTRIES, periods).filter("opens_group")
+        fresh, periods = not_yet_stored(delivery, store.read(counted), "seq_no"), PAY_ENTRIES.periods_in(delivery)
+        groups = pay_groups(warehouse, warehouse.resolve(fresh, periods))
+        opened = on_days_of(store.read(PAY_ENTRIES, periods), delivery).filter("opens_group")
         is_new = F.isnull("opens_group")
         entries = lookup_in_history(shared(groups), opened.drop("pay"), PAY_GROUP, nulls_match=True).withColumns(
             {"opens_group": is_new, "pay": F.when(is_new, F.col("salary")).otherwise(F.col("commission"))}
         )
-        written = store.write(PAY_ENTRIES, entries)
+        written = store.write_all({PAY_ENTRIES: entries, counted: fresh})
         accrued = (
-            store.read_back(written)
+            store.read_back(written[0])
             .groupBy("broker_id", *month_keys(by_year=False))
             .agg(F.count_if("opens_group").alias("pay_groups"), F.sum("pay").alias("salary"))
         )
-        months = set(map(month_number, written.periods))
-        payroll = _add_to_totals(store, ACCRUED_PAYROLL, accrued, ["broker_id", "month"], months)
-        return Change(append=[written], replace_periods=[payroll])
+        return Change(append=[*written, store.write(PAYROLL_ADDED, accrued)])
 
-    return apply_once(calls, store, "payroll", accrue, every)
+    growing = {PAY_ENTRIES: None, PAYROLL_ADDED: _per_broker_month, counted: None}
+    return apply_once(calls, store, "payroll", accrue, every, growing)
 
 
 def current_payroll(store: Store) -> DataFrame:
     """Each broker's pay groups and salary per month number, as of the last delivery."""
-    return store.read(ACCRUED_PAYROLL).withColumns(as_doubles("salary"))
+    return _per_broker_month(store.read(PAYROLL_ADDED)).withColumns(as_doubles("salary"))
+
+
+def register_totals(store: Store) -> None:
+    """Define the views `team_daily_sales` and `accrued_payroll` over what the streams have stored."""
+    current_team_sales(store).createOrReplaceTempView("team_daily_sales")
+    current_payroll(store).createOrReplaceTempView("accrued_payroll")
+
+
+def on_days_of(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The stored rows of the days that a delivery touches, as runs of days, by which Parquet skips all others."""
+    days = {row.date for row in delivery.select("date").distinct().collect()}
+    ordinals = {day.toordinal(): day for day in days - {None}}
+    firsts, lasts = (sorted(day for at, day in ordinals.items() if at + step not in ordinals) for step in (-1, 1))
+    runs = [F.col("date").between(first, last) for first, last in zip(firsts, lasts)]
+    conditions = [*runs, F.isnull("date") & F.lit(None in days)]
+    # Joined in pairs, so that very many runs do not make an expression too deep to analyse.
+    while len(conditions) > 1:
+        conditions = [*conditions[2:], conditions[0] | conditions[1]]
+    return stored.filter(conditions[0])
+
+
+def _counted_calls(job: str) -> Table:
+    """The calls that a running total already includes."""
+    return Table(f"{job}_counted_calls", "seq_no bigint", order="seq_no")
+
+
+def _per_team_day(added: DataFrame) -> DataFrame:
+    return _summed(added, "team_id", "date")
+
+
+def _per_broker_month(added: DataFrame) -> DataFrame:
+    return _summed(added, "broker_id", "month")
 
 
-def _add_to_totals(store: Store, table: Table, added: DataFrame, keys: list[str], periods: Collection[int]) -> Written:
-    """Write the given periods of a table of sums anew, with `added` counted in."""
-    sums = [F.sum(name).alias(name) for name in table.types if name not in keys]
-    return store.write(table, table.conform(added).union(store.read(table, periods)).groupBy(keys).agg(*sums))
+def _summed(added: DataFrame, *keys: str) -> DataFrame:
+    return added.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in added.columns if name not in keys))

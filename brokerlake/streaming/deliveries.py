@@ -1,13 +1,18 @@
 """Reading arriving files as a stream, and applying each delivery to a store exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from brokerlake.sources.feeds import FEED_SCHEMAS
-from brokerlake.sources.store import Store, Written
+from brokerlake.sources.store import Store, Table, Written
+
+# The most folders that a stream leaves in a table or in one month of it.
+MOST_FOLDERS = 12
+# How many of its own versions a running stream keeps for readers who opened the store a while ago.
+KEPT_VERSIONS = 200
 
 
 class Change(NamedTuple):
@@ -15,7 +20,6 @@ class Change(NamedTuple):
 
     replace: Sequence[Written] = ()
     append: Sequence[Written] = ()
-    replace_periods: Sequence[Written] = ()
 
 
 def read_arrivals(spark: SparkSession, folder: str, feed: str, files_per_delivery: int | None = None) -> DataFrame:
@@ -27,18 +31,29 @@ def read_arrivals(spark: SparkSession, folder: str, feed: str, files_per_deliver
 
 
 def apply_once(
-    stream: DataFrame, store: Store, job: str, apply: Callable[[DataFrame], Change], every: str | None
+    stream: DataFrame,
+    store: Store,
+    job: str,
+    apply: Callable[[DataFrame], Change],
+    every: str | None,
+    growing: Mapping[Table, Callable[[DataFrame], DataFrame] | None] | None = None,
 ) -> StreamingQuery:
     """Start committing `apply(delivery)` for each micro-batch.
 
     The batch's number is committed with its writes, so a batch that Spark replays after a failure is skipped.
     With `every`, such as "1 minute", the query keeps polling; without, it stops when no file is left.
+
+    A delivery costs no more after many others: the stream merges the small folders of its `growing` tables, each with
+    the function that folds its rows if there is one, and removes its own old versions.
     """
     note = f"{job}_through_batch"
 
     def commit(delivery: DataFrame, batch_id: int) -> None:
         if batch_id > store.notes.get(note, -1):
             store.commit(**apply(delivery)._asdict(), notes={note: batch_id})
+        for table, fold in (growing or {}).items():
+            store.merge_smallest(table, MOST_FOLDERS, fold)
+        store.expire_own_versions(KEPT_VERSIONS)
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root.path}/_streams/{job}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -11,9 +11,11 @@ from brokerlake.sources.feeds import CHANGE_FEEDS
 from brokerlake.sources.store import Store, Table
 from brokerlake.streaming.deliveries import Change, apply_once
 
-ACCEPTED_REQUESTS = Table("accepted_investor_requests", CHANGE_FEEDS["investor_inserts"])
+ACCEPTED_REQUESTS = Table("accepted_investor_requests", CHANGE_FEEDS["investor_inserts"], order="request_id")
 QUARANTINED_REQUESTS = Table(
-    "quarantined_investor_requests", f"{CHANGE_FEEDS['investor_inserts']}, email_fault string, phone_fault string"
+    "quarantined_investor_requests",
+    f"{CHANGE_FEEDS['investor_inserts']}, email_fault string, phone_fault string",
+    order="request_id",
 )
 
 
@@ -30,7 +32,8 @@ def start_investor_intake(
         accepted, quarantined = judged.filter(keeps_rules()), judged.filter(~keeps_rules())
         return Change(append=store.write_all({ACCEPTED_REQUESTS: accepted, QUARANTINED_REQUESTS: quarantined}))
 
-    return apply_once(requests, store, "investor_intake", sort_out, every)
+    growing = dict.fromkeys([ACCEPTED_REQUESTS, QUARANTINED_REQUESTS])
+    return apply_once(requests, store, "investor_intake", sort_out, every, growing)
 
 
 def intake_outcomes(store: Store) -> DataFrame:

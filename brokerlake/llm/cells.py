@@ -1,41 +1,109 @@
-"""Comparing the members of groups with each other, in tasks of bounded size.
+"""Finding the links within groups of any size, in tasks of bounded size.
 
 A large group is hashed into tiles, and each two tiles meet in a cell of their own, so its comparisons are shared by
-the whole cluster. Every two members meet in exactly one cell. Pairs exist only inside a task, a portion at a time.
+the whole cluster. Pairs exist only inside a task, a portion at a time.
+
+A large group mostly consists of near copies of one item. So each member is first held against a few hubs, the same for
+the whole group, to find a core whose members are sure to be linked with each other. The core is never compared with
+itself, only with the fringe, and a group that is all core costs linear time.
 """
 
 from collections.abc import Iterator
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brokerlake.llm.batches import group_starts, spans
-
-CELL = ["group", "low_tile", "high_tile"]
+from brokerlake.llm.batches import group_starts, in_slices, spans, whole_groups
+from brokerlake.llm.links import TALLY_SCHEMA, LinkTally
+from brokerlake.operators.joins import lookup, union_all
+from brokerlake.sources.scratch import materialize
 
+_CELL = ["group", "low_tile", "high_tile"]
+_HUBS = 5
+_LOAD_STEPS = 1 << 20
 _PAIRS_AT_ONCE = 1 << 18
 
 
-def deal_into_cells(members: DataFrame) -> DataFrame:
-    """Send each `node` to its cells, given the number of `tiles` of its `group`. Partitions are sorted by cell."""
-    return (
-        members.withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+class Comparison(Protocol):
+    """What it means for two members to be linked."""
+
+    def core(self, hubs: pa.Array, items: pa.Array) -> np.ndarray:
+        """Which items are sure to be linked with every other one that passes with the same `hubs`."""
+
+    def link(self, items: pa.Array, pairs: Iterator[tuple[np.ndarray, np.ndarray]], tally: LinkTally) -> None:
+        """Add the links among some pairs of items to the tally."""
+
+
+def links_within_groups(members: DataFrame, items: DataFrame, comparison: Comparison) -> DataFrame:
+    """Tallies of the links between nodes that share a group. Every two members of a group count once.
+
+    `members` has a `group`, a `node`, its `copies` and its `load`: the share of a tile that it fills. `items` has one
+    row per `node`, with the `item` to compare. Both are read more than once.
+    """
+    tiled, tallies = _tiled(members.withColumn("in_core", F.lit(False))), []
+    if not (crowded := tiled.filter(F.col("fringe_tiles") > 1)).isEmpty():
+        core = _core_of(crowded, items, comparison)
+        totals = core.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("all_copies"))
+        tallies.append(lookup(core, totals, "group").selectExpr("node", "root", "all_copies - copies AS links"))
+        marks = core.select("group", "node", F.lit(True).alias("in_core"))
+        tiled = _tiled(lookup(tiled.select(members.columns), marks, ["group", "node"]).fillna({"in_core": False}))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in whole_groups(in_slices(batches, "item"), _CELL):
+            tally = LinkTally(cells["node"].to_numpy(), cells["copies"].to_numpy())
+            comparison.link(cells["item"].combine_chunks(), _pairs_in(cells), tally)
+            yield tally.report()
+
+    partners = F.col("fringe_tiles") + F.when(F.col("in_core"), 0).otherwise(F.col("core_tiles"))
+    compared = (
+        tiled.filter(partners > 0)
+        .join(items, "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")})
-        .drop("tiles", "other")
-        .repartition(*CELL)
-        .sortWithinPartitions(*CELL, "tile")
+        .select(*_CELL, "tile", "node", "copies", "item")
+        .repartition(*_CELL)
+        .sortWithinPartitions(*_CELL, "tile")
+        .mapInArrow(compare, TALLY_SCHEMA)
     )
+    return union_all([compared, *tallies])
+
+
+def _tiled(members: DataFrame) -> DataFrame:
+    """Add each group's numbers of `fringe_tiles` and `core_tiles`, and each member's `tile`, the fringe's first."""
+    sides = {"fringe_tiles": ~F.col("in_core"), "core_tiles": F.col("in_core")}
+    # Loads are added as integers, since a sum that depended on the order of rows could change in a retried task.
+    load = F.ceil(F.col("load") * _LOAD_STEPS)
+    counts = (F.ceil(F.sum(F.when(side, load).otherwise(0)) / _LOAD_STEPS).alias(name) for name, side in sides.items())
+    in_fringe, in_core = (F.pmod(F.xxhash64("node"), F.greatest(F.col(name), F.lit(1))) for name in sides)
+    tile = F.when(F.col("in_core"), F.col("fringe_tiles") + in_core).otherwise(in_fringe)
+    return materialize(lookup(members, members.groupBy("group").agg(*counts), "group").withColumn("tile", tile))
+
+
+def _core_of(crowded: DataFrame, items: DataFrame, comparison: Comparison) -> DataFrame:
+    """The `group`, `node` and `copies` of the core members. A group's hubs, drawn by hash, visit each of its tiles."""
+    draw = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("group", "node"), "node"))
+    hubs = crowded.withColumn("hub", draw).filter(F.col("hub") <= _HUBS)
+    visits = hubs.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("fringe_tiles") - 1)))
+
+    def sift(tile: pa.Table) -> pa.Table:
+        visitors, own = tile.filter(tile["hub"].is_valid()).sort_by("hub"), tile.filter(tile["hub"].is_null())
+        in_core = comparison.core(visitors["item"].combine_chunks(), own["item"].combine_chunks())
+        return own.select(["group", "node", "copies"]).filter(in_core)
+
+    met = crowded.unionByName(visits, allowMissingColumns=True).select("group", "tile", "hub", "node", "copies")
+    tiles = met.join(items, "node").groupBy("group", "tile")
+    return materialize(tiles.applyInArrow(sift, "group long, node long, copies long"))
 
 
-def pairs_in_cells(cells: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pairs_in(cells: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of rows that meet in some whole cells. Each portion gives every row its next few partners."""
     within_tile = cells["low_tile"].to_numpy() == cells["high_tile"].to_numpy()
     rows = np.arange(len(cells))
-    partner = np.where(within_tile, rows + 1, _group_ends(cells, [*CELL, "tile"]))
-    end = _group_ends(cells, CELL)
+    partner = np.where(within_tile, rows + 1, _group_ends(cells, [*_CELL, "tile"]))
+    end = _group_ends(cells, _CELL)
     while (unfinished := partner < end).any():
         rows, partner, end = rows[unfinished], partner[unfinished], end[unfinished]
         taken = np.minimum(end - partner, max(_PAIRS_AT_ONCE // len(rows), 1))

@@ -9,7 +9,7 @@ Similarity Search" (2012).
 2. Nodes that share a band are compared by signature alone. Surviving pairs join their nodes into clusters.
 3. Only texts in a cluster are fetched. Its pairs are pruned in the same way, and the survivors are verified.
 
-Buckets and clusters of any size are compared in full, tile by tile, and no step writes pairs.
+Buckets and clusters of any size are covered in full, as `cells` describes, and no step writes pairs.
 """
 
 import math
@@ -23,10 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerlake.llm.batches import byte_matrix, in_slices, whole_groups
-from brokerlake.llm.cells import CELL, deal_into_cells, pairs_in_cells
+from brokerlake.llm.batches import byte_matrix, in_slices
+from brokerlake.llm.cells import links_within_groups
 from brokerlake.llm.frames import broadcast_if_few
-from brokerlake.llm.links import TALLY_SCHEMA, LinkTally, classes_of
+from brokerlake.llm.links import LinkTally, classes_of
 from brokerlake.llm.shingles import Shingles, ShingleSets, shingle
 from brokerlake.llm.workers import ship_package
 from brokerlake.operators.components import connected_components
@@ -37,6 +37,7 @@ from brokerlake.sources.scratch import materialize
 _CHANCE_MATCH = 1 / 256
 _VALUES_PER_LOOK = 32
 _POSTERIOR_GRID = 4000
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -161,40 +162,60 @@ def _candidate_clusters(nodes: DataFrame, settings: JaccardSettings) -> DataFram
         .filter(F.col("size") > 1)
         .groupBy("size", "members")
         .agg(F.min("group").alias("group"))
-        .select("group", F.ceil(F.col("size") / settings.tile_texts).alias("tiles"))
+        .select("group")
     )
-    sharing = entries.join(broadcast_if_few(buckets), "group")
-    cells = deal_into_cells(lookup(sharing, nodes.select("node", "signature"), "node", "inner"))
-
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, CELL):
-            signatures, tally = byte_matrix(rows["signature"]), LinkTally(rows["node"].to_numpy())
-            for left, right in pairs_in_cells(rows):
-                apart = tally.apart(left, right)
-                tally.add(*settings.prune(signatures, left[apart], right[apart]))
-            yield tally.report()
-
-    return connected_components(cells.mapInArrow(connect, TALLY_SCHEMA).select("node", "root"))
+    alike = {"copies": F.lit(1).cast("long"), "load": F.lit(1 / settings.tile_texts)}
+    sharing = materialize(entries.join(broadcast_if_few(buckets), "group")).withColumns(alike)
+    signatures = nodes.select("node", F.col("signature").alias("item"))
+    return connected_components(links_within_groups(sharing, signatures, _Survival(settings)).select("node", "root"))
 
 
 def _verified_links(texts: DataFrame, nodes: DataFrame, clusters: DataFrame, settings: JaccardSettings) -> DataFrame:
     """The tallies of all links within the clusters."""
-    clustered = lookup(clusters.toDF("node", "group"), nodes.select("node", "version", "bytes", "copies"), "node")
-    fill = F.greatest(F.count("*") / settings.tile_texts, F.sum("bytes") / settings.tile_bytes)
-    tiled = materialize(lookup(clustered, clustered.groupBy("group").agg(F.ceil(fill).alias("tiles")), "group"))
-    fetched = texts.withColumnRenamed("id", "node").join(broadcast_if_few(tiled), ["node", "version"])
-    # Its own shuffle also spreads the texts evenly before they are multiplied by their tiles.
-    cells = deal_into_cells(fetched.drop("version", "bytes").dropDuplicates(["node"]))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(in_slices(batches, "text"), CELL):
-            shingles = shingle(rows["text"].combine_chunks(), settings.shingle_words)
-            signatures, sets = shingles.signatures(settings.signature_values), ShingleSets(shingles)
-            tally = LinkTally(rows["node"].to_numpy(), rows["copies"].to_numpy())
-            for pairs in pairs_in_cells(rows):
-                left, right = settings.prune(signatures, *pairs)
-                linked = sets.jaccard(left, right) >= settings.threshold
-                tally.add(left[linked], right[linked])
-            yield tally.report()
-
-    return cells.mapInArrow(verify, TALLY_SCHEMA)
+    load = F.greatest(F.lit(1 / settings.tile_texts), F.col("bytes") / settings.tile_bytes).alias("load")
+    details = nodes.select("node", "version", "copies", load)
+    members = materialize(lookup(clusters.toDF("node", "group"), details, "node", "inner"))
+    wanted = broadcast_if_few(members.select(F.col("node").alias("id"), "version"))
+    fetched = texts.join(wanted, ["id", "version"]).select("id", "text").toDF("node", "item").distinct()
+    return links_within_groups(members.drop("version"), materialize(fetched), _Verification(settings))
+
+
+@dataclass(frozen=True)
+class _Survival:
+    """Links signatures that survive pruning. Only what they connect matters, so connected pairs are skipped."""
+
+    settings: JaccardSettings
+
+    def core(self, hubs: pa.Array, items: pa.Array) -> np.ndarray:
+        rows = np.arange(len(items))
+        signatures = byte_matrix(pa.concat_arrays([items, hubs]))
+        return np.isin(rows, self.settings.prune(signatures, rows, np.full_like(rows, len(items)))[0])
+
+    def link(self, items: pa.Array, pairs: Iterator[tuple[np.ndarray, np.ndarray]], tally: LinkTally) -> None:
+        signatures = byte_matrix(items)
+        for left, right in pairs:
+            apart = tally.apart(left, right)
+            tally.add(*self.settings.prune(signatures, left[apart], right[apart]))
+
+
+@dataclass(frozen=True)
+class _Verification:
+    """Links texts that survive pruning and whose exact similarity reaches the threshold."""
+
+    settings: JaccardSettings
+
+    def core(self, hubs: pa.Array, items: pa.Array) -> np.ndarray:
+        """The texts within half of the allowed distance from the shingles that most hubs have.
+
+        Jaccard distance obeys the triangle inequality, so any two of them are within the whole distance.
+        """
+        sets = ShingleSets(shingle(pa.concat_arrays([hubs, items]), self.settings.shingle_words))
+        return sets.jaccard_with_majority(len(hubs))[len(hubs) :] > (1 + self.settings.threshold) / 2 + _ROUNDING
+
+    def link(self, items: pa.Array, pairs: Iterator[tuple[np.ndarray, np.ndarray]], tally: LinkTally) -> None:
+        shingles = shingle(items, self.settings.shingle_words)
+        signatures, sets = shingles.signatures(self.settings.signature_values), ShingleSets(shingles)
+        for candidates in pairs:
+            left, right = self.settings.prune(signatures, *candidates)
+            linked = sets.jaccard(left, right) >= self.settings.threshold
+            tally.add(left[linked], right[linked])

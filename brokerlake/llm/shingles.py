@@ -44,7 +44,8 @@ def shingle(texts: pa.Array, width: int) -> Shingles:
 
     A text of fewer words has one shingle, made of them all. A text that is null or has no word has none.
     """
-    parts = pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null("")))
+    # Arrow's split looks beyond a text that ends in white space, and can then return that space as a word.
+    parts = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts.fill_null(""))))
     is_word = pc.not_equal(parts.flatten(), "")
     words = parts.flatten().filter(is_word).dictionary_encode()
     owners = parts.value_parent_indices().filter(is_word).to_numpy()
@@ -85,3 +86,9 @@ class ShingleSets:
             common[first:end] = [np.count_nonzero(self._marked[self._sets[other]]) for other in others]
             self._marked[own] = False
         return common / (self._sizes[left] + self._sizes[right] - common)
+
+    def jaccard_with_majority(self, voters: int) -> np.ndarray:
+        """The exact similarity of each text with the shingles that most of the first `voters` texts have."""
+        is_common = 2 * np.bincount(np.concatenate(self._sets[:voters]), minlength=len(self._marked)) > voters
+        common = np.array([np.count_nonzero(is_common[own]) for own in self._sets])
+        return common / (self._sizes + np.count_nonzero(is_common) - common)

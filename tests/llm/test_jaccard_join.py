@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from brokerlake.llm import jobs
@@ -29,6 +29,7 @@ def fresh_words(rng: random.Random, count: int) -> list[str]:
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("abÉé \n\u00a0\u3000", min_size=1).filter(str.strip), min_size=2, max_size=4))
+@example(["É", "é ", " é"])
 def test_similarities_are_those_of_the_sets_of_word_runs(texts):
     others = np.arange(1, len(texts))
     found = ShingleSets(shingle(pa.array(texts), 5)).jaccard(others * 0, others)
@@ -76,6 +77,15 @@ def test_large_groups_chains_and_shared_passages_give_the_links_of_all_pairs(spa
     assert rows_of(found) == classes_by_all_pairs(sets, lambda one, other: 5 * len(one & other) >= 4 * len(one | other))
 
 
+def test_a_huge_group_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    rng, count = random.Random(5), 30_000
+    words = fresh_words(rng, 120)
+    edits = ((key, rng.randrange(len(words))) for key in range(count))
+    docs = [(key, " ".join([*words[:place], f"edit{key}", *words[place + 1 :]])) for key, place in edits]
+    found = jaccard_join(frame(spark, DOCS, [*docs, (-1, " ".join(words[:88]))]))
+    assert rows_of(found.groupBy("n_links", "class_id").count()) == [(0, -1, 1), (count - 1, 0, count)]
+
+
 def test_odd_rows_have_their_stated_classes_and_one_of_each_stays(spark):
     book = fresh_words(random.Random(4), 200_000)
     rows = [

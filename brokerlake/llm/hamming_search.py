@@ -5,8 +5,9 @@ bits. A code that steps 0 to t have all missed differs by one more bit for each
 t has been seen. A query is finished once its k-th best verified distance is at most t. See Norouzi, Punjani and Fleet,
 "Fast Search in Hamming Space with Multi-Index Hashing" (2012).
 
-The corpus is hashed into shards and the queries into blocks. A task indexes one shard and searches it for one block,
-and the best k of each shard are merged. Nothing is broadcast or collected.
+The corpus is hashed into shards and the queries into blocks. A task indexes one shard and searches it for one block.
+Shards are taken in passes of growing size, and a query searches a later one only as far as its k-th best distance so
+far. Most shards are therefore probed at nearly the final radius and return nothing. Nothing is broadcast or collected.
 """
 
 import math
@@ -20,13 +21,16 @@ from pyspark.sql import functions as F
 
 from brokerlake.llm.batches import byte_matrix, offsets_of, slice_bounds, spans
 from brokerlake.llm.workers import ship_package
+from brokerlake.operators.joins import lookup, union_all
 from brokerlake.sources.scratch import materialize
 
 _PROBES_AT_ONCE = 1 << 18
+_PASS_GROWTH = 4
 _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "neighbor_id": pa.int64(), "distance": pa.int64()})
 # A result is held as its distance and row in one integer, so that one comparison also settles ties.
 _ROW_BITS = 32
 _NOTHING = np.iinfo(np.int64).max
+_ANY_DISTANCE = 1 << 30
 
 
 def sign_code(vector: Column | str) -> Column:
@@ -46,7 +50,7 @@ def sign_code(vector: Column | str) -> Column:
 
 
 def hamming_top_k(
-    queries: DataFrame, corpus: DataFrame, k: int = 10, shard_rows: int = 1 << 20, block_rows: int = 1 << 16
+    queries: DataFrame, corpus: DataFrame, k: int = 10, shard_rows: int = 1 << 20, block_rows: int = 1 << 19
 ) -> DataFrame:
     """The `k` nearest corpus rows of each query: `query_id`, `rank` from 1, `neighbor_id` and `distance`.
 
@@ -62,34 +66,53 @@ def hamming_top_k(
     among_equals = F.row_number().over(Window.partitionBy("code").orderBy("id"))
     corpus = materialize(_usable(corpus).withColumn("place", among_equals).filter(F.col("place") <= k).drop("place"))
     queries = materialize(_usable(queries))
-    shards = max(math.ceil(corpus.count() / shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / block_rows), math.ceil(spark.sparkContext.defaultParallelism / shards))
+    shards, least_blocks = max(math.ceil(corpus.count() / shard_rows), 1), math.ceil(queries.count() / block_rows)
+    corpus = corpus.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+
+    def best_after(asking: DataFrame, searched: range, *earlier: DataFrame) -> DataFrame:
+        blocks = max(least_blocks, math.ceil(spark.sparkContext.defaultParallelism / len(searched)))
+        found = union_all([_search(asking, corpus, searched, blocks, k), *earlier])
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
+        return found.withColumn("rank", rank).filter(F.col("rank") <= k)
+
+    searched = range(1)
+    best = best_after(queries.withColumn("reach", F.lit(None).cast("long")), searched)
+    while searched := range(searched.stop, min(searched.stop * _PASS_GROWTH, shards)):
+        best = materialize(best)
+        reaches = best.filter(F.col("rank") == k).select("query_id", "distance").toDF("id", "reach")
+        best = best_after(lookup(queries, reaches, "id"), searched, best)
+    return best.select("query_id", F.col("rank").cast("long"), "neighbor_id", "distance")
+
 
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
-        rows = rows.withColumns({"is_query": F.lit(rows is queries), own: F.pmod(F.xxhash64("id"), F.lit(parts))})
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
+def _search(queries: DataFrame, corpus: DataFrame, shards: range, blocks: int, k: int) -> DataFrame:
+    """For each query and each of the `shards`, the `k` nearest rows among those within the query's `reach`."""
 
     def search(cell: pa.Table) -> pa.Table:
         is_query = cell["is_query"].to_numpy()
         asking, indexed = cell.filter(is_query), cell.filter(~is_query).sort_by("id")
         if not (len(asking) and len(indexed)):
             return _NEIGHBOURS.empty_table()
-        rows, distances = MultiIndex(byte_matrix(indexed["code"])).nearest(byte_matrix(asking["code"]), k)
-        query_ids, neighbor_ids = np.repeat(asking["id"].to_numpy(), rows.shape[1]), indexed["id"].take(rows.ravel())
-        return pa.table([query_ids, neighbor_ids, distances.ravel()], schema=_NEIGHBOURS)
+        index, reach = MultiIndex(byte_matrix(indexed["code"])), asking["reach"].fill_null(_ANY_DISTANCE).to_numpy()
+        rows, distances = index.nearest(byte_matrix(asking["code"]), k, reach)
+        is_found = distances <= reach[:, None]
+        columns = [asking["id"].take(is_found.nonzero()[0]), indexed["id"].take(rows[is_found]), distances[is_found]]
+        return pa.table(columns, schema=_NEIGHBOURS)
+
+    def sent_to_each(rows: DataFrame, name: str, numbers: range) -> DataFrame:
+        return rows.withColumn(name, F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))))
 
+    indexed = corpus.filter(F.col("shard").between(shards[0], shards[-1])).withColumn("is_query", F.lit(False))
+    asking = queries.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(blocks)), "is_query": F.lit(True)})
     cell = ["shard", "block", "code_bytes"]
-    found = (
-        dealt(corpus, "shard", shards, "block", blocks)
-        .unionByName(dealt(queries, "block", blocks, "shard", shards))
+    # Spark would merge partitions by their bytes, which belie their work.
+    partitions = min(4 * len(shards) * blocks, int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return (
+        union_all([sent_to_each(indexed, "block", range(blocks)), sent_to_each(asking, "shard", shards)])
         .withColumn("code_bytes", F.length("code"))
-        .repartition(min(shards * blocks * 4, int(spark.conf.get("spark.sql.shuffle.partitions"))), *cell)
+        .repartition(partitions, *cell)
         .groupBy(*cell)
         .applyInArrow(search, "query_id long, neighbor_id long, distance long")
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
-    best = found.withColumn("rank", rank).filter(F.col("rank") <= k)
-    return best.select("query_id", F.col("rank").cast("long"), "neighbor_id", "distance")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -111,8 +134,14 @@ class MultiIndex:
         self._flipped_bits = np.bitwise_count(np.arange(1 << len(self._segments[0])))
         self.verified = 0
 
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of each query's `k` nearest codes, or of all if they are fewer, and their distances."""
+    def nearest(
+        self, queries: np.ndarray, k: int, reach: np.ndarray | int = _ANY_DISTANCE
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of each query's `k` nearest codes, or of all if they are fewer, and their distances.
+
+        A query is not followed beyond its `reach`, so entries at a greater distance mean nothing.
+        """
+        reach = np.broadcast_to(reach, len(queries))
         best = np.full((len(queries), min(k, len(self._words))), _NOTHING)
         words, searching = _words(queries), np.arange(len(queries))
         for covered in count():
@@ -122,7 +151,7 @@ class MultiIndex:
                 distance = np.bitwise_count(words[query] ^ self._words[row]).sum(axis=1, dtype=np.int64)
                 _keep_best(best, query, distance << _ROW_BITS | row)
                 self.verified += len(row)
-            searching = searching[best[searching, -1] >> _ROW_BITS > covered]
+            searching = searching[np.minimum(best[searching, -1] >> _ROW_BITS, reach[searching]) > covered]
             if not len(searching):
                 return best & (1 << _ROW_BITS) - 1, best >> _ROW_BITS
 

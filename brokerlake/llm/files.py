@@ -39,6 +39,13 @@ def open_file(address: str, buffer_bytes: int = _BUFFER_BYTES) -> BinaryIO:
     return io.BufferedReader(system.open_input_file(path), buffer_bytes)
 
 
+def read_file(address: str) -> bytes:
+    """The content of a file of bounded size."""
+    system, path = _locate(address)
+    with system.open_input_file(path) as file:
+        return file.read()
+
+
 @contextmanager
 def new_file(address: str) -> Iterator[BinaryIO]:
     """Write a file under a hidden name, and give it its own name once it is whole.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from brokerlake.llm.batches import as_batches, as_rows, in_portions, in_slices
-from brokerlake.llm.files import new_file, one_task_each, open_file, unused_folder
+from brokerlake.llm.files import new_file, one_task_each, open_file, read_file, unused_folder
 from brokerlake.llm.tokens import ID_TYPE, TextEncoder
 from brokerlake.llm.workers import ship_package
 from brokerlake.sources.folders import Folder
@@ -55,7 +55,7 @@ def write_token_records(docs: DataFrame, folder: str, encoder: TextEncoder, shar
 
     Texts are shuffled once, into ranges of `doc_id`, and each task streams its range into shards of about
     `shard_bytes`. A null text is empty, so its record holds the end id alone. Null ids come first, and rows that
-    share an id are all stored, in the order of their texts. An empty table gives a manifest without shards.
+    share an id are all stored, in the order of their texts' hashes. No rows give a manifest without shards.
     """
     address = unused_folder(docs.sparkSession, folder)
 
@@ -66,7 +66,8 @@ def write_token_records(docs: DataFrame, folder: str, encoder: TextEncoder, shar
         return as_batches(shards, _SHARDS)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     earlier_shards = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = ordered.mapInArrow(write_shards, from_arrow_schema(_SHARDS))
     shards.withColumn("start", F.zeroifnull(F.sum("tokens").over(earlier_shards))).write.parquet(f"{address}/manifest")
@@ -147,8 +148,7 @@ def _write_shard(address: str, shard: str, documents: Iterable[tuple[bytes, int]
 
 
 def _index_entries(address: str, shard: str, records: int, first: int) -> Iterator[tuple[str, int, int]]:
-    with open_file(f"{address}/{shard}.index") as stream:
-        index = stream.read()
+    index = read_file(f"{address}/{shard}.index")
     if len(index) != records * _INDEX_ENTRY.size:
         raise CorruptRecordError(f"{shard}: the index does not have the manifest's {records} entries.")
     return ((shard, offset, first + before) for offset, before in _INDEX_ENTRY.iter_unpack(index))

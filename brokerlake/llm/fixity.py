@@ -34,6 +34,7 @@ from brokerlake.sources.scratch import materialize
 LEVELS = ["root", "shelf", "file", "region", "range", "record"]
 
 _SHELVES = 1024
+_NAMES_IN_A_FILTER = 500
 _READ_BYTES = 1 << 20
 _NODES = pa.schema(
     {
@@ -107,9 +108,14 @@ def audit_replicas(primary: MerkleTree, replica: MerkleTree) -> DataFrame:
     nodes = both(LEVELS[0])
     for level in LEVELS[1:]:
         differing = materialize(_unmatched(nodes, "node").select(F.col("node").alias("parent")).distinct())
-        if differing.isEmpty():
+        names = [row.parent for row in differing.head(_NAMES_IN_A_FILTER + 1)]
+        if not names:
             return _findings(both(LEVELS[-1]).limit(0))
-        nodes = both(level).join(differing, "parent", "left_semi")
+        # A few names go into the scan, which then skips the stored nodes of all other branches.
+        if len(names) <= _NAMES_IN_A_FILTER:
+            nodes = both(level).filter(F.col("parent").isin(names))
+        else:
+            nodes = both(level).join(differing, "parent", "left_semi")
     return _findings(materialize(nodes.join(_unmatched(nodes, "node"), ["node", "digest"], "left_semi")))
 
 

@@ -59,7 +59,8 @@ def test_equal_replicas_are_cleared_at_their_roots(spark, archive, tmp_path, mon
     assert opened.isdisjoint({"shelf", "file", "region", "range"})
 
 
-def test_each_kind_of_damage_is_located_and_nothing_else(spark, archive, tmp_path):
+def test_each_kind_of_damage_is_located_and_nothing_else(spark, archive, tmp_path, monkeypatch):
+    monkeypatch.setattr("brokerlake.llm.fixity._NAMES_IN_A_FILTER", 5)
     folder, _, places, tree = archive
     records = {file: sorted(place[1:] for place in places.values() if place[0] == file) for file, *_ in places.values()}
     flipped, cut, spliced, lost, *intact = sorted(records)

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,6 +30,7 @@ _SEQUENCES = pa.schema(
 
 # What a document weighs in its group beyond its text, so that groups of empty texts are bounded too.
 _ROW_BYTES = 64
+_LOTS_PER_GROUP = 8
 _SEQUENCE_BITS = 24
 
 
@@ -98,14 +99,22 @@ def pack_documents(
     A row is a sequence: `sequence_id` (unique, with gaps), its `cost`, its `ids` without padding, and its `pieces`
     in order, each with `doc_id`, `start` in the document, `length`, `doc_tokens` and `offset` in the sequence.
     A null text is empty and gives the end id alone. Rows with a null or repeated `doc_id` are packed like any
-    other. Equal lengths go by `doc_id`, so the result does not depend on partitioning. No rows give no sequences.
+    other, and a row whose repeats would overfill a group is shared out over many. Equal lengths go by `doc_id`, so
+    the result does not depend on partitioning. No rows give no sequences.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    total_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES)).first()[0] or 1
-    group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(total_bytes / group_bytes)))
+    key, size = F.xxhash64("doc_id", "text"), F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES
+    equal_rows = texts.groupBy(key).agg(F.sum(size).alias("all"), (F.sum(size) - F.max(size)).alias("repeated"))
+    total_bytes, most_repeated = equal_rows.agg(F.sum("all"), F.zeroifnull(F.max("repeated"))).first()
+    if most_repeated > group_bytes:
+        lots = _in_lots(texts, F.ceil(group_bytes / _LOTS_PER_GROUP / size))
+    else:
+        lots = texts.withColumns({"lot": F.lit(0), "repeats": F.lit(1)})
+    group = F.pmod(F.xxhash64(key, "lot"), F.lit(math.ceil((total_bytes or 1) / group_bytes)))
 
     def pack_group(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        rows = rows.take(np.repeat(np.arange(len(rows)), rows["repeats"].to_numpy()))
         ids, offsets = encoder.encode(rows["text"])
         doc_tokens = np.diff(offsets)
         sequences = packer.pack(doc_tokens.tolist())
@@ -121,7 +130,7 @@ def pack_documents(
         ]
         return pa.table(columns, schema=_SEQUENCES)
 
-    return texts.withColumn("group", group).groupBy("group").applyInArrow(pack_group, from_arrow_schema(_SEQUENCES))
+    return lots.withColumn("group", group).groupBy("group").applyInArrow(pack_group, from_arrow_schema(_SEQUENCES))
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -132,3 +141,10 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
         return piece.withField("ids", F.substring("ids", piece["offset"] * width + 1, piece["length"] * width))
 
     return sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+
+
+def _in_lots(texts: DataFrame, most: Column) -> DataFrame:
+    """Equal rows as numbered lots, each standing for at `most` so many `repeats`."""
+    counted = texts.groupBy("doc_id", "text").count()
+    lots = counted.withColumn("lot", F.explode(F.sequence(F.lit(0), F.ceil(F.col("count") / most) - 1)))
+    return lots.withColumn("repeats", F.least(most, F.col("count") - F.col("lot") * most)).drop("count")

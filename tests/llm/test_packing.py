@@ -73,6 +73,14 @@ def test_odd_rows_are_packed_whole_whatever_the_partitioning(spark, encoder, pla
     assert rows_of(pack_documents(docs.limit(0), encoder)) == []
 
 
+def test_a_row_that_is_repeated_very_often_is_shared_out_whole(spark, encoder, plain_ids):
+    docs = frame(spark, DOCS, [(1, "the same again")] * 5003 + [(2, "once")])
+    pieces = pieces_of(pack_documents(docs, encoder, Packer(capacity=64), group_bytes=20_000))
+    tokens = dict(rows_of(pieces.groupBy("doc_id").sum("length")))
+    assert tokens == {1: 5003 * len(plain_ids("the same again")), 2: len(plain_ids("once"))}
+    assert max(Counter(row.sequence_id >> 24 for row in pieces.collect()).values()) < 700
+
+
 def test_the_job_covers_every_sample_document_with_little_padding(spark, sample_dir, sample_documents, plain_ids):
     ids = {doc["doc_id"]: np.array(plain_ids(doc["text"]), "<u4") for doc in sample_documents}
     covered, sequences = Counter(), defaultdict(list)

@@ -25,3 +25,8 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     The texts that it is joined to then stay where they are. A larger table is left to a shuffle join.
     """
     return F.broadcast(ids) if ids.count() <= _BROADCAST_ROWS else ids
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging partitions by their bytes."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerlake.llm.batches import byte_matrix, offsets_of, slice_bounds, spans
+from brokerlake.llm.frames import shuffle_partitions
 from brokerlake.llm.workers import ship_package
 from brokerlake.operators.joins import lookup, union_all
 from brokerlake.sources.scratch import materialize
@@ -104,8 +105,7 @@ def _search(queries: DataFrame, corpus: DataFrame, shards: range, blocks: int, k
     indexed = corpus.filter(F.col("shard").between(shards[0], shards[-1])).withColumn("is_query", F.lit(False))
     asking = queries.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(blocks)), "is_query": F.lit(True)})
     cell = ["shard", "block", "code_bytes"]
-    # Spark would merge partitions by their bytes, which belie their work.
-    partitions = min(4 * len(shards) * blocks, int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = min(4 * len(shards) * blocks, shuffle_partitions(corpus))
     return (
         union_all([sent_to_each(indexed, "block", range(blocks)), sent_to_each(asking, "shard", shards)])
         .withColumn("code_bytes", F.length("code"))

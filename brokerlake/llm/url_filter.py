@@ -100,7 +100,7 @@ def host_reputation(
         nodes = below.groupBy(*_LEVELS[depth:]).agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
         nodes = materialize(nodes)
         correlation[level] = _sibling_correlation(nodes, _LEVELS[depth + 1]) if level != _LEVELS[-1] else 0.0
-        worth = 1 / (1 + (F.col("pages") - 1) * correlation[level])
+        worth = _page_worth(correlation[level])
         evidence[level] = nodes.select(level, F.struct("pages", "bad", worth.alias("worth")).alias(f"{level}_seen"))
         below = nodes.withColumns({"pages": F.col("pages") * worth, "bad": F.col("bad") * worth})
 
@@ -165,13 +165,26 @@ def _with_lineage(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
     return hosts.withColumn("site", bare).withColumns(above)
 
 
+def _page_worth(correlation: float) -> Column:
+    """How many independent pages each of a node's correlated `pages` is worth."""
+    return 1 / (1 + (F.col("pages") - 1) * correlation)
+
+
 def _sibling_correlation(nodes: DataFrame, parent: str) -> float:
-    """The beta-binomial correlation of a level, by the method of moments over all families of siblings."""
-    pages, bad = F.col("pages").cast("double"), F.col("bad").cast("double")
-    share, siblings = F.sum(bad) / F.sum(pages), F.count("*") - 1
+    """The beta-binomial correlation of a level, by Kleinman's method of moments over all families of siblings.
+
+    A node weighs what it would be worth at the default correlation, so that a huge one cannot settle the estimate.
+    """
+    pages = F.col("pages")
+    weight, share = pages * _page_worth(_DEFAULT_CORRELATION), F.col("bad") / pages
+    mean = F.sum(weight * share) / F.sum(weight)
+
+    def expected_scatter(variance: Column) -> Column:
+        return mean * (1 - mean) * (F.sum(weight * variance) - F.sum(weight * weight * variance) / F.sum(weight))
+
+    scatter = F.sum(weight * share * share) - F.sum(weight) * mean * mean
     families = nodes.groupBy(parent).agg(
-        (F.sum(bad * bad / pages) - F.sum(bad) * share - share * (1 - share) * siblings).alias("excess"),
-        (share * (1 - share) * (F.sum(pages) - F.sum(pages * pages) / F.sum(pages) - siblings)).alias("possible"),
+        (scatter - expected_scatter(1 / pages)).alias("excess"), expected_scatter(1 - 1 / pages).alias("possible")
     )
     excess, possible = families.agg(F.sum("excess"), F.sum("possible")).first()
     if possible is None or possible < 1e-6:

@@ -39,7 +39,7 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_evidence_blocks_a_host_and_reaches_its_unlabelled_siblings(spark):
-    outcomes = [row for number in range(30) for row in labelled(f"h{number % 3}.good{number // 3}.co.uk", 1, 19)]
+    outcomes = [row for number in range(300) for row in labelled(f"h{number % 3}.good{number // 3}.co.uk", 1, 19)]
     outcomes += [row for number in range(6) for row in labelled(f"h{number}.farm.co.uk", 18, 2)]
     outcomes += labelled("unlucky.good1.co.uk", 1, 0) + labelled("rogue.good2.co.uk", 3000, 0)
     outcomes += [("https://h0.good0.co.uk/", None)] * 500 + [(None, True)]

@@ -5,6 +5,8 @@ last return the columns that they were given. Null texts, ids and sources, repea
 results that each stage's operator states.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerlake.llm.jaccard_join import drop_near_duplicates
@@ -12,6 +14,7 @@ from brokerlake.llm.jobs import mixture_of, read_table, text_encoder
 from brokerlake.llm.language import drop_unidentified, fit_language_model
 from brokerlake.llm.mixing import apply_mixture
 from brokerlake.llm.packing import pack_documents, pieces_of
+from brokerlake.session import build_session
 from brokerlake.sources.scratch import materialize
 
 
@@ -49,3 +52,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables, and write the pieces to a new folder as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("table_dir")
+    parser.add_argument("output_dir")
+    args = parser.parse_args()
+    run(build_session(), args.table_dir).write.parquet(args.output_dir)
+
+
+if __name__ == "__main__":
+    main()

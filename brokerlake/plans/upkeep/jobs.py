@@ -1,7 +1,7 @@
 """Entry points that apply the change feeds of a feed folder to the warehouse in `warehouse_dir`.
 
 Tables that a job needs and the warehouse lacks are first loaded from the same feeds. Without a folder, a job
-works in a new one under `spark.checkpoint.dir`.
+works in a temporary one under `spark.checkpoint.dir`.
 """
 
 from collections.abc import Callable

@@ -1,7 +1,7 @@
 """Entry points that load the warehouse, or one of its tables, from a folder of feeds.
 
 A job that stores its output takes a folder for it. Without one it makes a new folder under
-`spark.checkpoint.dir`.
+`spark.checkpoint.dir`, which lasts until the application ends.
 """
 
 from collections.abc import Mapping

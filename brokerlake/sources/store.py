@@ -60,7 +60,7 @@ class Written(NamedTuple):
 
 
 class Store:
-    """A folder of tables, as of its latest version. Without `root`, a new folder in the shared folder."""
+    """A folder of tables, as of its latest version. Without `root`, a temporary one in the shared folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark

@@ -27,29 +27,25 @@ from brokerlake.llm.workers import ship_package
 from brokerlake.operators.joins import lookup
 from brokerlake.sources.scratch import materialize
 
+# What is kept of each line that may be main text.
+_LINE = np.dtype([("hash", "<u8"), ("style", "<u4"), ("chars", "<u4")])
 _OUTLINES = pa.schema(
-    {
-        "page": pa.string(),
-        "host": pa.string(),
-        "path": pa.string(),
-        "is_declared": pa.bool_(),
-        "lines": pa.binary(),
-        "styles": pa.binary(),
-    }
+    {"page": pa.string(), "host": pa.string(), "path": pa.string(), "is_declared": pa.bool_(), "lines": pa.binary()}
 )
-_DELETIONS = pa.schema({"page": pa.string(), "shared": pa.list_(pa.int32())})
+_DELETIONS = pa.schema({"content": pa.string(), "shared": pa.list_(pa.int32())})
+# A neighbour that shares more of a page's characters than this probably shows the same article.
+_NEAR_COPY_SHARE = 0.8
 
 
 class _Outline(NamedTuple):
-    """A page at its `position` in URL order, with a hash and a style for each line that may be main text."""
+    """The `content` that one or more pages of a host have, at its `position` in URL order."""
 
     position: int
-    page: str
+    content: str
     host: str
     path: str
     is_declared: bool
     lines: np.ndarray
-    styles: np.ndarray
 
 
 def extract_main_text(
@@ -58,12 +54,14 @@ def extract_main_text(
     """Add to each row the main `text` of its `html`, replacing any column of that name. Lines are joined by line feeds.
 
     Among the `reach` pages of its host on either side in path order, a page is paired with the `partners` whose `url`
-    paths share the longest start with its own. A page that has all of its lines is a copy and no partner. A line goes
-    if every partner shares it. Within a declared article, a line that is laid out like the page's own lines stays,
-    since two articles may quote the same passage. Without `use_markup`, differencing alone decides.
+    paths share the longest start with its own. A line goes if every partner shares it. A near copy of the page is a
+    partner only as a last resort, and never for a declared article. Within such an article, a line that is laid out
+    like the page's own lines stays, since two articles may quote the same passage. Without `use_markup`, differencing
+    alone decides.
 
     A page with no partner, as is one whose URL is null or has no host, loses only what its markup declares. Null or
-    empty html gives empty text. Rows with the same URL and html count as one page and get the same text.
+    empty html gives empty text. A host's pages with the same lines, repeated rows included, count as one page at the
+    first of their paths, and get the same text. Of two equally near pages, the earlier one is taken.
     """
     ship_package(pages.sparkSession)
     identity = F.md5(F.concat_ws(" ", F.xxhash64(pages["url"]), pages["html"]))
@@ -74,15 +72,15 @@ def extract_main_text(
 
     def difference(block: pa.Table) -> pa.Table:
         outlines = [
-            _Outline(*head, np.frombuffer(lines, np.uint64), np.frombuffer(styles, np.uint32))
-            for *head, lines, styles in as_rows(block.select(_Outline._fields).sort_by("position").to_batches())
+            _Outline(*head, np.frombuffer(lines, _LINE))
+            for *head, lines in as_rows(block.select(_Outline._fields).sort_by("position").to_batches())
         ]
         number, deletions = block["block"][0].as_py(), []
         for place, page in enumerate(outlines):
             if page.position // block_pages == number:
                 nearby = outlines[max(place - reach, 0) : place] + outlines[place + 1 : place + reach + 1]
                 if shared := _template_lines(page, nearby, partners):
-                    deletions.append({"page": page.page, "shared": shared})
+                    deletions.append({"content": page.content, "shared": shared})
         return pa.Table.from_pylist(deletions, _DELETIONS)
 
     @F.arrow_udf("string")
@@ -92,11 +90,14 @@ def extract_main_text(
 
     located = pages.select(identity.alias("page"), url_host("url").alias("host"), url_path("url").alias("path"), "html")
     outlines = located.filter(F.col("host") != "").mapInArrow(outline, from_arrow_schema(_OUTLINES))
-    distinct = materialize(outlines.filter(F.length("lines") > 0).distinct())
-    ordered = with_positions(distinct, "position", ["host", "path", "page"])
+    content = F.md5(F.concat(F.concat_ws(" ", "host", "is_declared").cast("binary"), "lines"))
+    outlines = materialize(outlines.filter(F.length("lines") > 0).withColumn("content", content))
+    distinct = outlines.groupBy("content", "host", "is_declared", "lines").agg(F.min("path").alias("path"))
+    ordered = with_positions(distinct, "position", ["host", "path", "content"])
     first, last = (F.floor((F.col("position") + step) / block_pages) for step in (-reach, reach))
     blocks = ordered.withColumn("block", F.explode(F.sequence(first, last))).groupBy("block")
-    deletions = materialize(blocks.applyInArrow(difference, from_arrow_schema(_DELETIONS)))
+    by_content = blocks.applyInArrow(difference, from_arrow_schema(_DELETIONS))
+    deletions = materialize(outlines.select("page", "content").distinct().join(by_content, "content").drop("content"))
 
     marked = lookup(pages.select(F.struct("*").alias("row"), identity.alias("page")), deletions, "page")
     kept = [F.col("row")[name].alias(name) for name in pages.columns if name.lower() != "text"]
@@ -146,11 +147,10 @@ def _candidate_lines(html: str | None, use_markup: bool) -> list[Line]:
     return [line for line in lines if line.region == region and (region != UNDECLARED or not line.is_link)]
 
 
-def _outline_of(html: str | None, use_markup: bool) -> tuple[bool, bytes, bytes]:
+def _outline_of(html: str | None, use_markup: bool) -> tuple[bool, bytes]:
     lines = _candidate_lines(html, use_markup)
-    hashes = b"".join([xxhash.xxh3_64_digest(line.text.encode()) for line in lines])
-    styles = np.array([line.style for line in lines], np.uint32).tobytes()
-    return any(line.region != UNDECLARED for line in lines), hashes, styles
+    records = [(xxhash.xxh3_64_intdigest(line.text.encode()), line.style, len(line.text)) for line in lines]
+    return any(line.region != UNDECLARED for line in lines), np.array(records, _LINE).tobytes()
 
 
 def _template_lines(page: _Outline, nearby: Sequence[_Outline], partners: int) -> list[int]:
@@ -159,14 +159,20 @@ def _template_lines(page: _Outline, nearby: Sequence[_Outline], partners: int) -
     def distance(other: _Outline) -> tuple[int, int]:
         return -len(commonprefix([page.path, other.path])), abs(page.position - other.position)
 
-    alignments = []
+    alignments, with_near_copies, chars, styles = [], [], page.lines["chars"], page.lines["style"]
     for other in sorted((other for other in nearby if other.host == page.host), key=distance):
-        if len(alignments) < partners and not (shared := common_subsequence(page.lines, other.lines)).all():
+        shared = common_subsequence(page.lines["hash"], other.lines["hash"])
+        if chars[shared].sum() <= _NEAR_COPY_SHARE * chars.sum():
             alignments.append(shared)
+        elif not (page.is_declared or shared.all()):
+            with_near_copies.append(shared)
+        if len(alignments) == partners:
+            break
+    alignments = alignments or with_near_copies[:partners]
     if not alignments or not (shared := np.logical_and.reduce(alignments)).any():
         return []
     if page.is_declared:
-        shared &= ~np.isin(page.styles, page.styles[~shared])
+        shared &= ~np.isin(styles, styles[~shared])
     return np.flatnonzero(shared).tolist()
 
 

@@ -98,6 +98,14 @@ def test_copies_quotes_and_odd_rows_keep_their_text(spark):
     assert texts(spark, [case[:2] for case in cases]) == [text for *_, text in cases]
 
 
+def test_runs_of_copies_and_near_copies_keep_their_article_and_lose_their_template(spark):
+    story = "a story that is told again and again on many pages of this host"
+    cases = [(f"http://a.example/1?{visit}", f"<!-- {visit} -->{unmarked('menu', 'x')}", "x") for visit in range(20)]
+    cases += [(f"http://a.example/2{day}", unmarked("menu", story, day), f"{story}\n{day}") for day in "123"]
+    cases += [(f"http://b.example/{day}", f"<main>{story}{unmarked(day)}", f"{story}\n{day}") for day in "123"]
+    assert texts(spark, [case[:2] for case in cases]) == [text for *_, text in cases]
+
+
 def test_other_columns_pass_through_and_no_rows_give_no_rows(spark):
     pages = frame(spark, f"{PAGES}, text int, page int, shared int, row int, host int", [("a://b", "x", 1, 2, 3, 4, 5)])
     assert rows_of(extract_main_text(pages)) == [("a://b", "x", 2, 3, 4, 5, "x")]

@@ -75,7 +75,7 @@ def _tiled(members: DataFrame) -> DataFrame:
     """Add each group's numbers of `fringe_tiles` and `core_tiles`, and each member's `tile`, the fringe's first."""
     sides = {"fringe_tiles": ~F.col("in_core"), "core_tiles": F.col("in_core")}
     # Loads are added as integers, since a sum that depended on the order of rows could change in a retried task.
-    load = F.ceil(F.col("load") * _LOAD_STEPS)
+    load = F.ceil(F.least("load", F.lit(1.0)) * _LOAD_STEPS)
     counts = (F.ceil(F.sum(F.when(side, load).otherwise(0)) / _LOAD_STEPS).alias(name) for name, side in sides.items())
     in_fringe, in_core = (F.pmod(F.xxhash64("node"), F.greatest(F.col(name), F.lit(1))) for name in sides)
     tile = F.when(F.col("in_core"), F.col("fringe_tiles") + in_core).otherwise(in_fringe)

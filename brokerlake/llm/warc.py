@@ -83,6 +83,7 @@ def scan_spans(stream: BinaryIO, is_gzipped: bool) -> Iterator[Span]:
     """Cut a whole file into spans. After damage, reading resumes at the next sound record.
 
     A record is sound if it is framed as its header says, and passes its gzip checksum and block digest, if it has them.
+    A gzipped file must have one member per record, as the WARC standard recommends.
     """
     size, offset, damaged_from = stream.seek(0, 2), 0, 0
     while offset < size:

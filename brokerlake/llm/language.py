@@ -25,6 +25,8 @@ _LETTER = regex.compile(r"\p{L}")
 _WORD = regex.compile(r"[\p{L}\p{M}]+")
 # A long text would soon be its own best dictionary, so all of it is encoded in frames of this size.
 _FRAME_BYTES = 1024
+# Zstandard finds no match in a frame's last bytes, and gives up on a frame that gains little. Short texts would tie.
+_FRAME_FILLER = bytes(32)
 # A target length switches off the entropy coding of unmatched bytes. With it, a small alphabet makes those so cheap
 # that the right dictionary can give the larger size.
 _COMPRESSION = {
@@ -41,7 +43,7 @@ _VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rej
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A dictionary per language, and the least margin at which a prediction is accepted."""
+    """A dictionary per language, the commonest first, and the least margin at which a prediction is accepted."""
 
     dictionaries: Mapping[str, bytes]
     min_margin: float = 0.02
@@ -50,7 +52,7 @@ class LanguageModel:
         """A struct of `lang_pred`, `score` and `rejected`, which depends on nothing but the whole `text`.
 
         `score` is the margin: the share of the runner-up's bytes that the winner saves, from 0 to 1. A tie goes
-        to the first language by name, with score 0. A lone language is measured against no dictionary at all.
+        to the commoner language, with score 0. A lone language is measured against no dictionary at all.
         A text that is null or has no letter is `und` with score 0 and is rejected, as is every text if no
         language is known.
         """
@@ -84,24 +86,25 @@ def fit_language_model(
     """
     usable = labelled.select("lang", "text").filter(F.col("lang").isNotNull() & (F.col("text") != ""))
     drawn = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(max_languages + 1).collect()
+    counts = dict(drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).head(max_languages + 1))
     if len(counts) > max_languages:
         raise ValueError(f"The labels name more than {max_languages} languages.")
     if not counts:
         return LanguageModel({}, min_margin)
 
     # Thinning to about twice the sample keeps the window over even the commonest language small.
-    shares = F.create_map(*(F.lit(value) for lang, texts in counts for value in (lang, 2 * sample_documents / texts)))
+    share = 2 * sample_documents / F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
     start = F.col("draw") % F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
     sample = (
-        drawn.filter(F.col("draw") / 2.0**63 <= shares[F.col("lang")])
+        drawn.filter(F.col("draw") / 2.0**63 <= share)
         .select("lang", "draw", F.substring("text", start.cast("int") + 1, excerpt_chars).alias("excerpt"))
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt")))
         .filter(F.col("place") <= sample_documents)
     )
-    excerpts = sample.groupBy("lang").agg(F.collect_list("excerpt")).collect()
-    return LanguageModel({lang: _dictionary(own, dictionary_bytes) for lang, own in excerpts}, min_margin)
+    excerpts = dict(sample.groupBy("lang").agg(F.collect_list("excerpt")).collect())
+    commonest_first = sorted(excerpts, key=lambda lang: (-counts[lang], lang))
+    return LanguageModel({lang: _dictionary(excerpts[lang], dictionary_bytes) for lang in commonest_first}, min_margin)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -126,19 +129,20 @@ class _Classifier:
 
     def __init__(self, model: LanguageModel) -> None:
         self._min_margin = model.min_margin
-        self._languages = sorted(model.dictionaries)
+        self._languages = list(model.dictionaries)
         self._encoders = [_encoder(model.dictionaries[lang]) for lang in self._languages]
         self._plain = _encoder(b"")
 
     def verdict(self, text: str | None) -> tuple[str, float, bool]:
         if not (self._languages and text and _LETTER.search(text)):
             return UNDETERMINED, 0.0, True
-        content = " ".join(dict.fromkeys(text.lower().split())).encode()
-        ranking = sorted(zip((_encoded_size(encoder, content) for encoder in self._encoders), self._languages))
-        smallest, language = ranking[0]
-        runner_up = ranking[1][0] if len(ranking) > 1 else _encoded_size(self._plain, content)
+        content = " ".join(["", *dict.fromkeys(text.lower().split()), ""]).encode()
+        frames = [content[at : at + _FRAME_BYTES] + _FRAME_FILLER for at in range(0, len(content), _FRAME_BYTES)]
+        sizes = [_encoded_size(encoder, frames) for encoder in self._encoders]
+        smallest, *others = sorted(sizes)
+        runner_up = others[0] if others else _encoded_size(self._plain, frames)
         margin = max(1 - smallest / runner_up, 0.0)
-        return language, margin, margin < self._min_margin
+        return self._languages[sizes.index(smallest)], margin, margin < self._min_margin
 
 
 def _encoder(content: bytes) -> zstandard.ZstdCompressor:
@@ -148,5 +152,5 @@ def _encoder(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _encoded_size(encoder: zstandard.ZstdCompressor, content: bytes) -> int:
-    return sum(len(encoder.compress(content[at : at + _FRAME_BYTES])) for at in range(0, len(content), _FRAME_BYTES))
+def _encoded_size(encoder: zstandard.ZstdCompressor, frames: Sequence[bytes]) -> int:
+    return sum(len(encoder.compress(frame)) for frame in frames)

@@ -47,6 +47,12 @@ def test_texts_without_a_letter_are_undetermined_and_ties_are_rejected(spark, mo
     assert found[6][2]
 
 
+def test_a_single_word_is_enough_and_a_tie_goes_to_the_commoner_language(spark):
+    model = fit_language_model(frame(spark, "text string, lang string", [*LESSONS, ("more english", "en")]))
+    found = verdicts(spark, model, "Morgens.", "weather", "后来")
+    assert [(lang, rejected) for lang, _, rejected in found] == [("de", False), ("en", False), ("en", True)]
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     ((language, _, rejected),) = verdicts(spark, model, "people " * 500_000 + GERMAN)
     assert (language, rejected) == ("de", False)

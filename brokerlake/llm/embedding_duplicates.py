@@ -7,24 +7,28 @@ By Cauchy-Schwarz, the cosine of two vectors is at most
 
 so a pair whose bound is under the threshold is certainly no link. No link is lost and none is false.
 
-Vectors are hashed into tiles, and every two tiles are multiplied in a task of their own. That work is quadratic by
-nature, which is why it is done on bytes. It reports only which vectors have a possible partner in the other tile.
-Just those are fetched in full, and just their possible pairs are recomputed. No step writes pairs.
+Vectors are hashed into tiles, and every two tiles are multiplied. That work is quadratic by nature, which is why it is
+done on bytes. The shuffle and the disk stay linear: each tile is stored once in the shared folder, tasks are dealt only
+pairs of tile numbers, and a tile's full vectors are read only where some pair needs them. No step writes pairs.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brokerlake.llm.batches import as_rows
+from brokerlake.llm.files import new_file, read_file, unused_folder
+from brokerlake.llm.frames import shuffle_partitions
 from brokerlake.llm.links import TALLY_SCHEMA, LinkTally, classes_of
 from brokerlake.llm.workers import ship_package
 from brokerlake.operators.joins import lookup
-from brokerlake.sources.scratch import materialize
+from brokerlake.sources.scratch import materialize, temporary_folder
 
-_CELL = ["dimensions", "low_tile", "high_tile"]
 _BLOCK_ROWS = 512
 _COMPONENTS_AT_ONCE = 1 << 20
 # Far more than the rounding of the few single-precision steps that turn an integer product into a bound.
@@ -36,35 +40,42 @@ def find_near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, til
 
     `n_links` counts the other vectors whose `embedding` has a cosine of at least `threshold` with the row's, and
     `component_id` is the lowest id that links lead to, its own included. Equal vectors are compared once, however
-    many they are. A tile holds about `tile_bytes` components; the shuffle shrinks in proportion as that grows.
+    many they are. A tile holds about `tile_bytes` components.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths do not link. A row without an id links with nothing and has no component. Rows that share an
-    id are one item, for which the least of their usable vectors stands.
+    id are one item, for which one of their usable vectors, chosen by its hash, stands.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold lies between -1 and 1.")
-    ship_package(vectors.sparkSession)
+    spark = vectors.sparkSession
+    ship_package(spark)
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
-    usable = F.forall("vector", lambda x: F.abs(x) < float("inf")) & F.exists("vector", lambda x: x != 0)
-    items = materialize(rows.filter(F.col("id").isNotNull() & usable).groupBy("id").agg(F.min("vector").alias("vector")))
-    nodes = materialize(items.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
-
-    def confirm(cell: pa.Table) -> pa.Table:
-        full, tile = _matrix(cell["vector"]), cell["tile"].to_numpy()
-        coded, squares = quantize(np.arange(len(cell)), full), np.einsum("ij,ij->i", full, full)
-        tally = LinkTally(cell["node"].to_numpy(), cell["copies"].to_numpy())
-        at_once = max(_COMPONENTS_AT_ONCE // full.shape[1], 1)
-        for lefts, rights in possible_pairs(*(coded[tile == own] for own in np.unique(tile)), threshold=threshold):
-            for first in range(0, len(lefts), at_once):
-                left, right = lefts[first : first + at_once], rights[first : first + at_once]
-                cosine = np.einsum("ij,ij->i", full[left], full[right]) / np.sqrt(squares[left] * squares[right])
-                tally.add(left[cosine >= threshold], right[cosine >= threshold])
-        return pa.table(tally.report())
-
-    suspects = lookup(_suspects(_tiles(nodes, tile_bytes), threshold), nodes, "node", "inner")
-    tallies = _by_cell(suspects).applyInArrow(confirm, TALLY_SCHEMA)
-    return classes_of(rows.select("id"), lookup(items, nodes, "vector"), tallies).toDF("vec_id", "n_links", "component_id")
+    is_usable = F.forall("vector", lambda x: F.abs(x) < float("inf")) & F.exists("vector", lambda x: x != 0)
+    hashes = (F.xxhash64(F.lit(seed), "vector") for seed in range(2))
+    digest = F.struct(F.size("vector").alias("dimensions"), *hashes)
+    usable = rows.filter(F.col("id").isNotNull() & is_usable).withColumn("digest", digest)
+    items = materialize(usable.groupBy("id").agg(F.min("digest").alias("digest")))
+    nodes = materialize(items.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
+
+    sized = nodes.withColumn("dimensions", F.col("digest.dimensions"))
+    counts = sized.groupBy("dimensions").agg(F.ceil(F.sum("dimensions") / tile_bytes).alias("tiles"))
+    placed = lookup(sized, counts, "dimensions").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
+    store = _TileStore(unused_folder(spark, temporary_folder(spark, "tiles")), threshold)
+    tiles = materialize(
+        placed.join(usable.select("digest", "vector").dropDuplicates(["digest"]), "digest")
+        .select("dimensions", "tile", "node", "copies", "vector")
+        .groupBy("dimensions", "tile")
+        .applyInArrow(lambda tile: store.write(tile), "dimensions int, tile long")
+    )
+    tallies = (
+        tiles.withColumn("other", F.explode(F.sequence(F.lit(0), "tile")))
+        .join(tiles.toDF("dimensions", "other"), ["dimensions", "other"], "left_semi")
+        .repartition(shuffle_partitions(tiles))
+        .mapInArrow(lambda cells: (tally for cell in as_rows(cells) for tally in store.links(*cell)), TALLY_SCHEMA)
+    )
+    classes = classes_of(rows.select("id"), lookup(items, nodes, "digest"), tallies)
+    return classes.toDF("vec_id", "n_links", "component_id")
 
 
 def quantize(names: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -96,7 +107,8 @@ def possible_pairs(
             best = estimates.max(axis=1) * rows["scale"] + _slack(rows["error"], columns["error"].max())
             hopeful = np.flatnonzero(best >= threshold)
             own = rows[hopeful, None]
-            row, column = np.nonzero(estimates[hopeful] * own["scale"] + _slack(own["error"], columns["error"]) >= threshold)
+            bounds = estimates[hopeful] * own["scale"] + _slack(own["error"], columns["error"])
+            row, column = np.nonzero(bounds >= threshold)
             once = (top + hopeful[row] < side + column) | (other is not None)
             yield rows["name"][hopeful[row[once]]], columns["name"][column[once]]
 
@@ -115,40 +127,43 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
-def _tiles(nodes: DataFrame, tile_bytes: int) -> DataFrame:
-    """One row per `tile`, with its quantized `records` and the number of `tiles` that have its `dimensions`."""
-    sized = nodes.select("node", "vector", F.size("vector").alias("dimensions"))
-    counts = sized.groupBy("dimensions").agg(F.ceil(F.sum("dimensions") / tile_bytes).alias("tiles"))
-    dealt = lookup(sized, counts, "dimensions").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
-
-    def pack(rows: pa.Table) -> pa.Table:
-        records = quantize(rows["node"].to_numpy(), _matrix(rows["vector"])).tobytes()
-        return rows.select(["dimensions", "tile", "tiles"]).slice(0, 1).append_column("records", [[records]])
-
-    return dealt.groupBy("dimensions", "tile").applyInArrow(pack, "dimensions int, tile long, tiles long, records binary")
-
-
-def _suspects(tiles: DataFrame, threshold: float) -> DataFrame:
-    """For each cell, in which two tiles meet, each `node` that may have a link there, with its `tile`."""
-
-    def screen(cell: pa.Table) -> pa.Table:
-        head = cell.select(_CELL).to_pylist()[0]
-        coded = [np.frombuffer(records, _record_type(head["dimensions"])) for records in cell["records"].to_pylist()]
-        found = set()
-        # A tile to which no vector was hashed leaves its partner alone in their cell.
-        if len(coded) == len({head["low_tile"], head["high_tile"]}):
-            for pairs in possible_pairs(*coded, threshold=threshold):
-                found.update(np.unique(pairs).tolist())
-        nodes = [tile["name"][np.isin(tile["name"], np.array(list(found), np.int64))] for tile in coded]
-        places = cell.select([*_CELL, "tile"]).take(np.repeat(np.arange(len(nodes)), list(map(len, nodes))))
-        return places.append_column("node", [np.concatenate(nodes)])
-
-    paired = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    cells = paired.withColumns({"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")})
-    return _by_cell(cells).applyInArrow(screen, "dimensions int, low_tile long, high_tile long, tile long, node long")
-
+@dataclass(frozen=True)
+class _TileStore:
+    """Tiles in a shared folder, each as a file of quantized records and a file of full vectors."""
+
+    address: str
+    threshold: float
+
+    def write(self, tile: pa.Table) -> pa.Table:
+        """Store a tile and return its key. Its rows are sorted, so that every attempt writes the same two files."""
+        tile, key = tile.sort_by("node"), tile.select(["dimensions", "tile"]).slice(0, 1)
+        name = self._name(*key.to_pylist()[0].values())
+        with new_file(f"{name}.codes") as file:
+            file.write(quantize(np.arange(len(tile)), _matrix(tile["vector"])).tobytes())
+        with new_file(f"{name}.vectors") as file, pa.ipc.new_stream(file, tile.schema) as writer:
+            writer.write_table(tile)
+        return key
+
+    def links(self, dimensions: int, *tiles: int) -> Iterator[pa.RecordBatch]:
+        """The tally of the links between two tiles, or within a tile that is named twice, if any are possible."""
+        names = [self._name(dimensions, tile) for tile in sorted(set(tiles))]
+        coded = [np.frombuffer(read_file(f"{name}.codes"), _record_type(dimensions)).copy() for name in names]
+        for second in coded[1:]:
+            second["name"] += len(coded[0])
+        candidates = (pairs for pairs in possible_pairs(*coded, threshold=self.threshold) if len(pairs[0]))
+        if first := next(candidates, None):
+            rows = pa.concat_tables(pa.ipc.open_stream(read_file(f"{name}.vectors")).read_all() for name in names)
+            yield self._confirm(rows, chain([first], candidates))
+
+    def _confirm(self, rows: pa.Table, candidates: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        full, tally = _matrix(rows["vector"]), LinkTally(rows["node"].to_numpy(), rows["copies"].to_numpy())
+        squares, at_once = np.einsum("ij,ij->i", full, full), max(_COMPONENTS_AT_ONCE // full.shape[1], 1)
+        for lefts, rights in candidates:
+            for first in range(0, len(lefts), at_once):
+                left, right = lefts[first : first + at_once], rights[first : first + at_once]
+                cosine = np.einsum("ij,ij->i", full[left], full[right]) / np.sqrt(squares[left] * squares[right])
+                tally.add(left[cosine >= self.threshold], right[cosine >= self.threshold])
+        return tally.report()
 
-def _by_cell(rows: DataFrame):
-    """Group by cell over all shuffle partitions. Spark would merge them by their bytes, which belie their work."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *_CELL).groupBy(*_CELL)
+    def _name(self, dimensions: int, tile: int) -> str:
+        return f"{self.address}/{dimensions}-{tile}"

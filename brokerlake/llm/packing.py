@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from brokerlake.llm.batches import binary_array, offsets_of, spans
+from brokerlake.llm.frames import shuffle_partitions
 from brokerlake.llm.tokens import ID_TYPE, TextEncoder
 
 _PIECE = pa.struct({name: pa.int64() for name in ("doc_id", "start", "length", "doc_tokens", "offset")})
@@ -130,7 +131,9 @@ def pack_documents(
         ]
         return pa.table(columns, schema=_SEQUENCES)
 
-    return lots.withColumn("group", group).groupBy("group").applyInArrow(pack_group, from_arrow_schema(_SEQUENCES))
+    # Groups are equally large, so dealing them out in turn gives more even tasks than hashing them again.
+    dealt = lots.withColumn("group", group.cast("int")).repartitionById(shuffle_partitions(docs), "group")
+    return dealt.groupBy("group").applyInArrow(pack_group, from_arrow_schema(_SEQUENCES))
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

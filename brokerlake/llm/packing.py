@@ -80,11 +80,11 @@ class Packer:
         roomiest = [(-self.capacity, 0.0, number) for number in range(len(sequences))]
         while waiting:
             _, piece = heapq.heappop(waiting)
-            length = piece.length if fitting else min(piece.length, -roomiest[0][0])
-            while roomiest and -roomiest[0][0] >= length and (length == piece.length or not fitting):
+            while not fitting or (roomiest and -roomiest[0][0] >= piece.length):
                 minus_room, cost, number = heapq.heappop(roomiest)
                 heapq.heappush(fitting, (cost, number, -minus_room))
             cost, number, room = heapq.heappop(fitting)
+            length = min(piece.length, room)
             sequences[number].append(piece._replace(length=length))
             heapq.heappush(roomiest, (length - room, cost + self.cost(length), number))
             if rest := piece.length - length:
@@ -140,14 +140,14 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed sequences, with its `sequence_id` and its own `ids`."""
     width = ID_TYPE.itemsize
 
-    def with_ids(piece):
+    def with_ids(piece: Column) -> Column:
         return piece.withField("ids", F.substring("ids", piece["offset"] * width + 1, piece["length"] * width))
 
     return sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
 
 
 def _in_lots(texts: DataFrame, most: Column) -> DataFrame:
-    """Equal rows as numbered lots, each standing for at `most` so many `repeats`."""
+    """Equal rows as numbered lots, each standing for up to `most` `repeats`."""
     counted = texts.groupBy("doc_id", "text").count()
     lots = counted.withColumn("lot", F.explode(F.sequence(F.lit(0), F.ceil(F.col("count") / most) - 1)))
     return lots.withColumn("repeats", F.least(most, F.col("count") - F.col("lot") * most)).drop("count")

@@ -2,10 +2,10 @@
 
 from collections.abc import Callable, Mapping
 from itertools import combinations
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from brokerlake.statements import plain_sql
@@ -27,6 +27,7 @@ def classes_by_all_pairs(items: Mapping[int, object], are_linked: Callable[[obje
 
 def assert_matches_statement(result: DataFrame, statement: str, table_dir: str, table: str) -> None:
     """The result equals what the named SQL statement gives over one table of the folder."""
+    path = Path(table_dir, f"{table}.parquet")
     with duckdb.connect() as connection:
-        connection.register(table, pq.read_table(f"{table_dir}/{table}.parquet"))
+        connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         assert_same_table(result.toArrow(), pa.table(connection.sql(plain_sql(statement))))

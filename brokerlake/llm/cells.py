@@ -6,6 +6,10 @@ the whole cluster. Pairs exist only inside a task, a portion at a time.
 A large group mostly consists of near copies of one item. So each member is first held against a few hubs, the same for
 the whole group, to find a core whose members are sure to be linked with each other. The core is never compared with
 itself, only with the fringe, and a group that is all core costs linear time.
+
+Another kind of large group is a chain, such as the revisions of one page, in which each member resembles only a few
+others. Where the buckets that gave the candidates are known, a member visits only the cells in which it has one, so a
+chain costs linear time too.
 """
 
 from collections.abc import Iterator
@@ -37,11 +41,14 @@ class Comparison(Protocol):
         """Add the links among some pairs of items to the tally."""
 
 
-def links_within_groups(members: DataFrame, items: DataFrame, comparison: Comparison) -> DataFrame:
+def links_within_groups(
+    members: DataFrame, items: DataFrame, comparison: Comparison, buckets: DataFrame | None = None
+) -> DataFrame:
     """Tallies of the links between nodes that share a group. Every two members of a group count once.
 
     `members` has a `group`, a `node`, its `copies` and its `load`: the share of a tile that it fills. `items` has one
-    row per `node`, with the `item` to compare. Both are read more than once.
+    row per `node`, with the `item` to compare. If `buckets` lists each `node` with every `bucket` that it lies in,
+    members that share none need not meet. All three are read more than once.
     """
     tiled, tallies = _tiled(members.withColumn("in_core", F.lit(False))), []
     if not (crowded := tiled.filter(F.col("fringe_tiles") > 1)).isEmpty():
@@ -57,11 +64,10 @@ def links_within_groups(members: DataFrame, items: DataFrame, comparison: Compar
             comparison.link(cells["item"].combine_chunks(), _pairs_in(cells), tally)
             yield tally.report()
 
-    partners = F.col("fringe_tiles") + F.when(F.col("in_core"), 0).otherwise(F.col("core_tiles"))
     compared = (
-        tiled.filter(partners > 0)
+        _with_partner_tiles(tiled, buckets)
         .join(items, "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("other", F.explode("partner_tiles"))
         .withColumns({"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")})
         .select(*_CELL, "tile", "node", "copies", "item")
         .repartition(*_CELL)
@@ -82,6 +88,25 @@ def _tiled(members: DataFrame) -> DataFrame:
     return materialize(lookup(members, members.groupBy("group").agg(*counts), "group").withColumn("tile", tile))
 
 
+def _with_partner_tiles(tiled: DataFrame, buckets: DataFrame | None) -> DataFrame:
+    """The members that have someone to meet, with the numbers of the `partner_tiles` in which those lie."""
+    tiles = F.col("fringe_tiles") + F.when(F.col("in_core"), 0).otherwise(F.col("core_tiles"))
+    meeting_all = tiled.filter(tiles > 0).withColumn("partner_tiles", F.sequence(F.lit(0), tiles - 1))
+    is_crowded = F.col("fringe_tiles") > 1
+    if buckets is None or tiled.filter(is_crowded).isEmpty():
+        return meeting_all
+
+    placed = buckets.join(tiled.filter(is_crowded), "node")
+    # A fringe member is met by everyone in its bucket, and a core member only by the fringe.
+    met_by = F.when(F.col("in_core"), F.lit([False])).otherwise(F.lit([False, True]))
+    side = ["group", "bucket", "in_core"]
+    # A set holds tile numbers, not members, and no more of them than each member that is given it has to visit.
+    offered = placed.withColumn("in_core", F.explode(met_by)).groupBy(*side).agg(F.collect_set("tile").alias("tiles"))
+    reached = F.array_distinct(F.flatten(F.collect_list("tiles"))).alias("partner_tiles")
+    meeting_some = lookup(placed, offered, side, "inner").groupBy(*tiled.columns).agg(reached)
+    return meeting_all.filter(~is_crowded).unionByName(materialize(meeting_some))
+
+
 def _core_of(crowded: DataFrame, items: DataFrame, comparison: Comparison) -> DataFrame:
     """The `group`, `node` and `copies` of the core members. A group's hubs, drawn by hash, visit each of its tiles."""
     draw = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("group", "node"), "node"))

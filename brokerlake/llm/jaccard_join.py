@@ -7,7 +7,7 @@ Similarity Search" (2012).
 
 1. Each text is reduced to a signature, and exact copies to one node.
 2. Nodes that share a band are compared by signature alone. Surviving pairs join their nodes into clusters.
-3. Only texts in a cluster are fetched. Its pairs are pruned in the same way, and the survivors are verified.
+3. Only texts in a cluster are fetched. Its candidates are pruned in the same way, and the survivors are verified.
 
 Buckets and clusters of any size are covered in full, as `cells` describes, and no step writes pairs.
 """
@@ -117,7 +117,7 @@ def jaccard_join(docs: DataFrame, settings: JaccardSettings = JaccardSettings())
         .withColumnRenamed("id", "node")
     )
     members = lookup(sketches.select("id", "digest"), nodes.select("digest", "node", "copies"), "digest")
-    tallies = _verified_links(texts, nodes, _candidate_clusters(nodes, settings), settings)
+    tallies = _verified_links(texts, nodes, _shared_buckets(nodes, settings), settings)
     return classes_of(rows.select("id"), members, tallies).withColumnRenamed("id", "doc_id")
 
 
@@ -149,35 +149,41 @@ def _sketches(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     return sketched.groupBy("id").agg(standing.alias("sketch")).select("id", "sketch.*")
 
 
-def _candidate_clusters(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Each `node` that has a surviving candidate, with the `component` that surviving pairs put it in."""
+def _shared_buckets(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Each `node` with every `bucket` in which it agrees with another node on a band."""
     width = settings.band_values
     banded = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(settings.bands - 1))).alias("band"))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
-    entries = banded.select("node", bucket.alias("group"))
+    entries = banded.select("node", bucket.alias("bucket"))
     # Near copies share most of their bands. Of the buckets with the very same members, one is enough.
     buckets = materialize(
-        entries.groupBy("group")
+        entries.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
         .filter(F.col("size") > 1)
         .groupBy("size", "members")
-        .agg(F.min("group").alias("group"))
-        .select("group")
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket")
     )
+    return materialize(entries.join(broadcast_if_few(buckets), "bucket"))
+
+
+def _candidate_clusters(nodes: DataFrame, buckets: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Each `node` that has a surviving candidate, with the `component` that surviving pairs put it in."""
     alike = {"copies": F.lit(1).cast("long"), "load": F.lit(1 / settings.tile_texts)}
-    sharing = materialize(entries.join(broadcast_if_few(buckets), "group")).withColumns(alike)
+    sharing = buckets.withColumnRenamed("bucket", "group").withColumns(alike)
     signatures = nodes.select("node", F.col("signature").alias("item"))
     return connected_components(links_within_groups(sharing, signatures, _Survival(settings)).select("node", "root"))
 
 
-def _verified_links(texts: DataFrame, nodes: DataFrame, clusters: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The tallies of all links within the clusters."""
+def _verified_links(texts: DataFrame, nodes: DataFrame, buckets: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The tallies of all links. They are sought by cluster, so a pair counts once however many buckets it shares."""
+    clusters = _candidate_clusters(nodes, buckets, settings)
     load = F.greatest(F.lit(1 / settings.tile_texts), F.col("bytes") / settings.tile_bytes).alias("load")
     details = nodes.select("node", "version", "copies", load)
     members = materialize(lookup(clusters.toDF("node", "group"), details, "node", "inner"))
     wanted = broadcast_if_few(members.select(F.col("node").alias("id"), "version"))
     fetched = texts.join(wanted, ["id", "version"]).select("id", "text").toDF("node", "item").distinct()
-    return links_within_groups(members.drop("version"), materialize(fetched), _Verification(settings))
+    return links_within_groups(members.drop("version"), materialize(fetched), _Verification(settings), buckets)
 
 
 @dataclass(frozen=True)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from brokerlake.operators.execution import shared
 from brokerlake.operators.joins import lookup
 
-# A block of ranked values spans 1/512 of a natural-log step, or 0.2% of the value.
-_BLOCKS_PER_LOG_STEP = 512
+# A block of ranked values spans 1/16384 of a natural-log step, or 0.006% of the value.
+_BLOCKS_PER_LOG_STEP = 1 << 14
 
 
 def id_blocks(key: str) -> list[Column]:
@@ -32,9 +32,9 @@ def day_block(date: str) -> Column:
 def descending_block(amount: Column) -> Column:
     """The block for an order by an amount, greatest first and null last.
 
-    The scale is logarithmic, which suits amounts of any size and keeps even the widest decimal under 2^17 blocks.
+    The scale is logarithmic, which suits amounts of any size and keeps even the widest decimal under 2^22 blocks.
     """
-    magnitude = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BLOCKS_PER_LOG_STEP)
+    magnitude = F.floor(F.signum(amount) * F.log1p(F.abs(amount.cast("double"))) * _BLOCKS_PER_LOG_STEP)
     return F.coalesce(-magnitude, F.lit(2**62))
 
 

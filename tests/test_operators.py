@@ -12,7 +12,7 @@ from brokerlake.operators.constraints import doubtful_ids, orphans, repeated_val
 from brokerlake.operators.execution import concurrently
 from brokerlake.operators.hierarchy import descendant_totals, trace_roots
 from brokerlake.operators.joins import lookup, lookup_as_of, lookup_in_history, not_yet_stored
-from brokerlake.operators.numbering import dense_rank_desc, next_id, number_by_key
+from brokerlake.operators.numbering import dense_rank_desc, descending_block, next_id, number_by_key
 from tests.building import frame
 from tests.comparing import in_order, rows_of
 
@@ -48,6 +48,14 @@ def test_dense_ranks_share_ties_and_put_null_last(spark, within):
     assert rows_of(ranked) == [(row, group, value, rank(group, value)) for row, group, value in rows]
 
 
+def test_close_amounts_spread_over_many_blocks_and_the_widest_stay_within_bounds(spark):
+    close = spark.range(10_000_000, 10_020_000).groupBy(descending_block(F.col("id"))).count()
+    assert close.agg(F.max("count")).first()[0] < 20_000 / 30
+    widest = frame(spark, "amount decimal(38,0)", [(Decimal(sign * (10**38 - 1)),) for sign in (1, -1)])
+    (first,), (last,) = rows_of(widest.select(descending_block(F.col("amount"))))
+    assert last - first < 2**22
+
+
 def test_as_of_lookup_finds_the_latest_entry_however_old(spark):
     rng = random.Random(3)
     days = [date(1999, 1, 1), *(date(2024, 1, 1) + timedelta(step) for step in range(12))]

@@ -122,10 +122,20 @@ def jaccard_join(docs: DataFrame, settings: JaccardSettings = JaccardSettings())
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
-    """The document with the lowest id of each class, with its columns unchanged. A repeated row stays once."""
-    copies = jaccard_join(docs, settings).filter(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    kept = docs.alias("doc").join(materialize(copies).alias("copy"), F.expr("doc.doc_id = copy.doc_id"), "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    """The document with the lowest id of each class, with its columns unchanged. A repeated row stays once.
+
+    Only rows that share an id, null included, can be repeats, so only their texts are grouped to find out.
+    """
+    rows_per_id = jaccard_join(docs, settings).groupBy("doc_id", "class_id").count()
+    is_first = F.col("doc_id").eqNullSafe(F.col("class_id"))
+    surplus = materialize(rows_per_id.filter(~is_first | (F.col("count") > 1)))
+
+    def joined_to(ids: DataFrame, how: str) -> DataFrame:
+        listed = broadcast_if_few(ids.select("doc_id")).alias("listed")
+        return docs.alias("doc").join(listed, F.expr("doc.doc_id <=> listed.doc_id"), how)
+
+    repeated = joined_to(surplus.filter(is_first), "left_semi")
+    return joined_to(surplus, "left_anti").union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _sketches(texts: DataFrame, settings: JaccardSettings) -> DataFrame:

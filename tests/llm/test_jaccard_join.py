@@ -103,6 +103,13 @@ def test_odd_rows_have_their_stated_classes_and_one_of_each_stays(spark):
     assert rows_of(kept.select("doc_id", "class_id")) == [(key, 7) for key in (None, 1, 2, 3, 4, 5, 7, 8, 10)]
 
 
+def test_rows_that_share_an_id_stay_once_per_text_unless_they_copy_another_document(spark, monkeypatch):
+    distinct = [(None, "no id"), (None, "none either"), (0, "first text"), (1, None), (3, "one"), (3, "other")]
+    monkeypatch.setattr("brokerlake.llm.frames._BROADCAST_ROWS", 0)
+    kept = drop_near_duplicates(frame(spark, DOCS, [*distinct * 2, *[(2, "First text")] * 2, (4, "alone")]))
+    assert rows_of(kept) == [*distinct, (4, "alone")]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, " ")]])
 def test_a_table_without_words_has_no_links(spark, rows):
     assert rows_of(jaccard_join(frame(spark, DOCS, rows))) == [(key, 0, key) for key, _ in rows]

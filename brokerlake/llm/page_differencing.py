@@ -4,13 +4,13 @@ Pages that lie close together on a host come from one template. Their text lines
 subsequence, and the lines that they share are deleted. Adverts, teasers and reader comments change from page to page,
 so no differencing can find them; they are told by their markup, where it declares them.
 
-Only hashes of lines are sorted and compared. A host of any size is cut into blocks that overlap by a few pages, so
-the result does not depend on partitioning. Pages are read a second time rather than stored in between.
+Only hashes of lines are sorted and compared. A host of any size is cut into blocks that overlap by a few pages, and
+a page among near copies seeks its partners beyond them, so the result does not depend on partitioning. Pages are read
+a second time rather than stored in between.
 """
 
 from collections.abc import Iterator, Sequence
-from os.path import commonprefix
-from typing import NamedTuple
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,30 +22,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from brokerlake.llm.batches import as_batches, as_rows, in_slices
 from brokerlake.llm.frames import with_positions
 from brokerlake.llm.html_lines import UNDECLARED, Line, text_lines
+from brokerlake.llm.page_partners import LINE, Outline, find_partners, outlines_of
 from brokerlake.llm.url_filter import url_host, url_path
 from brokerlake.llm.workers import ship_package
 from brokerlake.operators.joins import lookup
 from brokerlake.sources.scratch import materialize
 
-# What is kept of each line that may be main text.
-_LINE = np.dtype([("hash", "<u8"), ("style", "<u4"), ("chars", "<u4")])
 _OUTLINES = pa.schema(
     {"page": pa.string(), "host": pa.string(), "path": pa.string(), "is_declared": pa.bool_(), "lines": pa.binary()}
 )
 _DELETIONS = pa.schema({"content": pa.string(), "shared": pa.list_(pa.int32())})
-# A neighbour that shares more of a page's characters than this probably shows the same article.
-_NEAR_COPY_SHARE = 0.8
-
-
-class _Outline(NamedTuple):
-    """The `content` that one or more pages of a host have, at its `position` in URL order."""
-
-    position: int
-    content: str
-    host: str
-    path: str
-    is_declared: bool
-    lines: np.ndarray
+_NEARBY_DELETIONS = _DELETIONS.append(pa.field("is_settled", pa.bool_()))
 
 
 def extract_main_text(
@@ -53,11 +40,11 @@ def extract_main_text(
 ) -> DataFrame:
     """Add to each row the main `text` of its `html`, replacing any column of that name. Lines are joined by line feeds.
 
-    Among the `reach` pages of its host on either side in path order, a page is paired with the `partners` whose `url`
-    paths share the longest start with its own. A line goes if every partner shares it. A near copy of the page is a
-    partner only as a last resort, and never for a declared article. Within such an article, a line that is laid out
-    like the page's own lines stays, since two articles may quote the same passage. Without `use_markup`, differencing
-    alone decides.
+    A page is paired with the `partners` of its whole host whose `url` paths share the longest start with its own,
+    passing over any number of near copies. The `reach` pages on either side in path order are tried first. Only if the
+    host has nothing but near copies of a page are those within `reach` its partners, and never for a declared article.
+    A line goes if every partner shares it. Within a declared article, a line that is laid out like the page's own
+    lines stays, since two articles may quote the same passage. Without `use_markup`, differencing alone decides.
 
     A page with no partner, as is one whose URL is null or has no host, loses only what its markup declares. Null or
     empty html gives empty text. A host's pages with the same lines, repeated rows included, count as one page at the
@@ -71,17 +58,14 @@ def extract_main_text(
         return as_batches(((*place, *_outline_of(html, use_markup)) for *place, html in rows), _OUTLINES)
 
     def difference(block: pa.Table) -> pa.Table:
-        outlines = [
-            _Outline(*head, np.frombuffer(lines, _LINE))
-            for *head, lines in as_rows(block.select(_Outline._fields).sort_by("position").to_batches())
-        ]
-        number, deletions = block["block"][0].as_py(), []
+        outlines, number, deletions = outlines_of(block), block["block"][0].as_py(), []
         for place, page in enumerate(outlines):
             if page.position // block_pages == number:
-                nearby = outlines[max(place - reach, 0) : place] + outlines[place + 1 : place + reach + 1]
-                if shared := _template_lines(page, nearby, partners):
-                    deletions.append({"content": page.content, "shared": shared})
-        return pa.Table.from_pylist(deletions, _DELETIONS)
+                nearby = outlines[max(place - reach, 0) : place + reach + 1]
+                alignments, is_settled = _nearby_alignments(page, nearby, partners, reach)
+                if (shared := _template_lines(page.lines, page.is_declared, alignments)) or not is_settled:
+                    deletions.append({"content": page.content, "shared": shared, "is_settled": is_settled})
+        return pa.Table.from_pylist(deletions, _NEARBY_DELETIONS)
 
     @F.arrow_udf("string")
     def remaining_text(htmls: pa.Array, deletions: pa.Array) -> pa.Array:
@@ -96,7 +80,8 @@ def extract_main_text(
     ordered = with_positions(distinct, "position", ["host", "path", "content"])
     first, last = (F.floor((F.col("position") + step) / block_pages) for step in (-reach, reach))
     blocks = ordered.withColumn("block", F.explode(F.sequence(first, last))).groupBy("block")
-    by_content = blocks.applyInArrow(difference, from_arrow_schema(_DELETIONS))
+    nearby_deletions = materialize(blocks.applyInArrow(difference, from_arrow_schema(_NEARBY_DELETIONS)))
+    by_content = _settled(nearby_deletions, ordered, partners, block_pages)
     deletions = materialize(outlines.select("page", "content").distinct().join(by_content, "content").drop("content"))
 
     marked = lookup(pages.select(F.struct("*").alias("row"), identity.alias("page")), deletions, "page")
@@ -150,29 +135,55 @@ def _candidate_lines(html: str | None, use_markup: bool) -> list[Line]:
 def _outline_of(html: str | None, use_markup: bool) -> tuple[bool, bytes]:
     lines = _candidate_lines(html, use_markup)
     records = [(xxhash.xxh3_64_intdigest(line.text.encode()), line.style, len(line.text)) for line in lines]
-    return any(line.region != UNDECLARED for line in lines), np.array(records, _LINE).tobytes()
+    return any(line.region != UNDECLARED for line in lines), np.array(records, LINE).tobytes()
+
+
+def _nearby_alignments(
+    page: Outline, nearby: Sequence[Outline], partners: int, reach: int
+) -> tuple[list[np.ndarray], bool]:
+    """The page's alignments with its partners within `reach`, and whether no page further off can take their place."""
+
+    def aligned(other: Outline) -> np.ndarray:
+        return common_subsequence(page.lines["hash"], other.lines["hash"])
+
+    others = sorted((other for other in nearby if other.host == page.host), key=page.distance)
+    chosen = list(islice((other for other in others if not page.is_repeated_by(other)), partners))
+    edges = (other for other in others if abs(other.position - page.position) == reach)
+    is_settled = all(sum(page.distance(other) <= page.distance(edge) for other in chosen) == partners for edge in edges)
+    if chosen or page.is_declared:
+        return [aligned(other) for other in chosen], is_settled
+    with_near_copies = (aligned(other) for other in others if other is not page)
+    return list(islice((shared for shared in with_near_copies if not shared.all()), partners)), is_settled
+
+
+def _settled(deletions: DataFrame, ordered: DataFrame, partners: int, block_pages: int) -> DataFrame:
+    """The `shared` lines of each `content`, with the unsettled ones found anew from partners anywhere on the host."""
+
+    def deletion(content: str, is_declared: bool, packed: bytes, others: list[bytes]) -> tuple[str, list[int]]:
+        lines = np.frombuffer(packed, LINE)
+        alignments = [common_subsequence(lines["hash"], np.frombuffer(other, LINE["hash"])) for other in others]
+        return content, _template_lines(lines, is_declared, alignments)
 
+    def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return as_batches((deletion(*row) for row in as_rows(in_slices(batches, "lines"))), _DELETIONS)
 
-def _template_lines(page: _Outline, nearby: Sequence[_Outline], partners: int) -> list[int]:
-    """The numbers of the lines that the page loses to its nearest partners."""
+    unsettled = deletions.filter(~F.col("is_settled"))
+    deletions = deletions.drop("is_settled")
+    if unsettled.isEmpty():
+        return deletions
+    seekers = materialize(ordered.join(unsettled, "content", "semi"))
+    paired = seekers.join(find_partners(seekers, ordered, partners, block_pages), "content")
+    paired = paired.select("content", "is_declared", "lines", "partners")
+    found = materialize(paired.mapInArrow(difference, from_arrow_schema(_DELETIONS)))
+    return deletions.join(found, "content", "anti").union(found).filter(F.size("shared") > 0)
 
-    def distance(other: _Outline) -> tuple[int, int]:
-        return -len(commonprefix([page.path, other.path])), abs(page.position - other.position)
 
-    alignments, with_near_copies, chars, styles = [], [], page.lines["chars"], page.lines["style"]
-    for other in sorted((other for other in nearby if other.host == page.host), key=distance):
-        shared = common_subsequence(page.lines["hash"], other.lines["hash"])
-        if chars[shared].sum() <= _NEAR_COPY_SHARE * chars.sum():
-            alignments.append(shared)
-        elif not (page.is_declared or shared.all()):
-            with_near_copies.append(shared)
-        if len(alignments) == partners:
-            break
-    alignments = alignments or with_near_copies[:partners]
+def _template_lines(lines: np.ndarray, is_declared: bool, alignments: Sequence[np.ndarray]) -> list[int]:
+    """The numbers of the lines that a page loses to the partners that it is aligned with."""
     if not alignments or not (shared := np.logical_and.reduce(alignments)).any():
         return []
-    if page.is_declared:
-        shared &= ~np.isin(styles, styles[~shared])
+    if is_declared:
+        shared &= ~np.isin(lines["style"], lines["style"][~shared])
     return np.flatnonzero(shared).tolist()
 
 

@@ -1,6 +1,7 @@
 """Main-text extraction. The pages and their comments are made up for the tests."""
 
 import html
+import random
 import re
 from functools import cache
 
@@ -106,6 +107,32 @@ def test_runs_of_copies_and_near_copies_keep_their_article_and_lose_their_templa
     assert texts(spark, [case[:2] for case in cases]) == [text for *_, text in cases]
 
 
+@pytest.mark.parametrize(("copies", "options"), [(600, {}), (40, {"block_pages": 4})])
+def test_a_run_of_near_copies_longer_than_a_block_keeps_its_article(spark, copies, options):
+    story = "a story that is told again and again on many pages of this host"
+    cases = []
+    for host, paths in {"before": "a", "after": "z", "around": "abyz"}.items():
+        cases += [(f"http://{host}.example/{path}", unmarked("menu", path, "foot"), path) for path in paths]
+        for day in map(str, range(copies)):
+            cases.append((f"http://{host}.example/m/{day}", unmarked("menu", story, day, "foot"), f"{story}\n{day}"))
+    found = texts(spark, [case[:2] for case in cases], **options)
+    assert sum(text != case[2] for text, case in zip(found, cases, strict=True)) == 0
+
+
+def test_partners_are_those_that_comparing_all_pages_of_the_host_gives(spark):
+    draw, pages = random.Random(1), []
+    for run in range(36):
+        template = [f"m{number}" for number in range(8) if draw.random() < 0.7]
+        story = [f"paragraph {number} of story {run % 5} " * draw.randint(2, 3) for number in range(14)]
+        for copy in range(draw.choice([1, 2, 5, 9, 40])):
+            edited = list(story)
+            edited[draw.randrange(len(story))] = f"revision {copy} of a paragraph in run {run}"
+            story = edited if run % 4 == 0 else story
+            lines = unmarked(*(line for line in template if draw.random() < 0.9), *edited, "m0")
+            pages.append((f"http://h{run % 3}.example/{run:06b}/{copy:02}", lines))
+    assert texts(spark, pages, block_pages=4) == texts(spark, pages, reach=len(pages), block_pages=len(pages))
+
+
 def test_other_columns_pass_through_and_no_rows_give_no_rows(spark):
     pages = frame(spark, f"{PAGES}, text int, page int, shared int, row int, host int", [("a://b", "x", 1, 2, 3, 4, 5)])
     assert rows_of(extract_main_text(pages)) == [("a://b", "x", 2, 3, 4, 5, "x")]

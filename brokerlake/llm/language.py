@@ -4,7 +4,8 @@ Each language is represented by its commonest words, used as a raw-content Zstan
 with every dictionary, and the language whose dictionary gives the fewest bytes wins. If the runner-up is almost as
 good, the text is too short, mixed or foreign to call, and is rejected.
 
-A text is encoded in lower case and with each word once, since a repeat is cheap under any dictionary.
+Every occurrence of a word counts, in lower case. Beside its first occurrence a repeat would be cheap under any
+dictionary, so the words are dealt into layers that are encoded apart: the n-th holds the n-th occurrence of each word.
 """
 
 from collections import Counter
@@ -136,8 +137,7 @@ class _Classifier:
     def verdict(self, text: str | None) -> tuple[str, float, bool]:
         if not (self._languages and text and _LETTER.search(text)):
             return UNDETERMINED, 0.0, True
-        content = " ".join(["", *dict.fromkeys(text.lower().split()), ""]).encode()
-        frames = [content[at : at + _FRAME_BYTES] + _FRAME_FILLER for at in range(0, len(content), _FRAME_BYTES)]
+        frames = list(_frames(text))
         sizes = [_encoded_size(encoder, frames) for encoder in self._encoders]
         smallest, *others = sorted(sizes)
         runner_up = others[0] if others else _encoded_size(self._plain, frames)
@@ -145,6 +145,17 @@ class _Classifier:
         return self._languages[sizes.index(smallest)], margin, margin < self._min_margin
 
 
+def _frames(text: str) -> Iterator[tuple[bytes, int]]:
+    """The frames of the text's layers, each with the number of equal layers that it stands for."""
+    counts = Counter(text.lower().split())
+    words, dealt = list(counts), 0
+    for depth in sorted(set(counts.values())):
+        content = " ".join(["", *words, ""]).encode()
+        for at in range(0, len(content), _FRAME_BYTES):
+            yield content[at : at + _FRAME_BYTES] + _FRAME_FILLER, depth - dealt
+        words, dealt = [word for word in words if counts[word] > depth], depth
+
+
 def _encoder(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
@@ -152,5 +163,5 @@ def _encoder(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _encoded_size(encoder: zstandard.ZstdCompressor, frames: Sequence[bytes]) -> int:
-    return sum(len(encoder.compress(frame)) for frame in frames)
+def _encoded_size(encoder: zstandard.ZstdCompressor, frames: Sequence[tuple[bytes, int]]) -> int:
+    return sum(layers * len(encoder.compress(frame)) for frame, layers in frames)

@@ -54,8 +54,15 @@ def test_a_single_word_is_enough_and_a_tie_goes_to_the_commoner_language(spark):
 
 
 def test_the_end_of_a_very_long_text_counts(spark, model):
-    ((language, _, rejected),) = verdicts(spark, model, "people " * 500_000 + GERMAN)
-    assert (language, rejected) == ("de", False)
+    start = "people " * 500_000
+    alone, short_end, long_end = verdicts(spark, model, start, start + GERMAN, start + f"{GERMAN} " * 150_000)
+    assert short_end[1] < alone[1]
+    assert [(lang, rejected) for lang, _, rejected in (alone, long_end)] == [("en", False), ("de", False)]
+
+
+def test_repeated_words_outweigh_a_short_foreign_passage(spark, model):
+    found = verdicts(spark, model, "people " * 500_000 + GERMAN, GERMAN + f" {ENGLISH}" * 200)
+    assert [(lang, rejected) for lang, _, rejected in found] == [("en", False)] * 2
 
 
 def test_the_sample_is_bounded_and_ignores_order_and_repeats(spark, sample_documents):

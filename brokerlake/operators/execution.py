@@ -1,5 +1,7 @@
 """Helpers that change how a plan runs, never what it returns."""
 
+import math
+import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,6 +14,26 @@ Result = TypeVar("Result")
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
+# What a row takes in a sort or a hash table, generously, and the fewest rows that are worth a task of their own.
+_ROW_BYTES = 256
+_FEWEST_ROWS = 10_000
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task should hold in memory: as many as fill `spark.sql.files.maxPartitionBytes` there."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").lower()
+    amount, unit = re.search("([0-9]+)([kmgtp]?)", setting).groups()
+    return math.ceil(int(amount) * 1024 ** "bkmgtp".index(unit or "b") / _ROW_BYTES)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share the sorting or grouping of so many rows.
+
+    Spark would go by their compressed bytes, which for narrow rows are a tenth or less of what they take in memory.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS)
+    return max(math.ceil(rows / rows_per_task(spark)), busy_cores, 1)
+
 
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """Share out a scan whose few splits would leave most cores idle. A large input is left as it is."""

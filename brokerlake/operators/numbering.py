@@ -2,8 +2,8 @@
 
 The sort order is cut into nested blocks, much as a number is cut into digits. Rows are numbered within their
 finest block, and each block learns how many rows precede it from running totals over block sizes. Blocks
-depend on the values alone. So nothing is sampled, cached or collected, the result stays lazy, and a task that
-is run again after a lost executor gives the same numbers.
+depend on the values alone. So nothing is sampled, cached or collected, and a task that is run again after a lost
+executor gives the same numbers. Only `number_and_look_up` runs anything before its result is used.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brokerlake.operators.execution import shared
-from brokerlake.operators.joins import lookup
+from brokerlake.operators.execution import shared, tasks_for
+from brokerlake.operators.joins import lookup, union_all
+from brokerlake.sources.scratch import materialize
+
+# A table with at most one row per key, and the columns of that key.
+Lookup = tuple[DataFrame, Sequence[str]]
 
 # A block of ranked values spans 1/16384 of a natural-log step, or 0.006% of the value.
 _BLOCKS_PER_LOG_STEP = 1 << 14
@@ -57,7 +61,7 @@ def number_rows(
     position = F.row_number().over(Window.partitionBy(*within, *keys).orderBy(*order))
     return (
         rows.withColumn(name, position)
-        .join(_rows_before(sizes, within, keys), [*within, *keys], "left")
+        .join(_rows_before(sizes, within, keys).hint("merge"), [*within, *keys], "left")
         .withColumn(name, F.col("_before") + F.col(name) + (first - 1))
         .drop("_before", *keys)
     )
@@ -68,6 +72,32 @@ def number_by_key(rows: DataFrame, name: str, key: str, first: Column | int = 1)
     return number_rows(rows, name, [key], id_blocks(key), first)
 
 
+def number_and_look_up(
+    rows: DataFrame, name: str, order: Sequence[str], lookups: Sequence[Lookup], first: int, source: DataFrame
+) -> DataFrame:
+    """Number rows like `number_by_key` and add the columns of `lookups`, all in one shuffle of the rows.
+
+    `order` is the bigint key and whatever breaks its ties. `source` has the same keys, and is cheaper to read.
+    Each task gets a stretch of consecutive rows. Only a stretch's distinct keys travel to a lookup table, and what they
+    find is sent on to the stretch. So a large table costs no further shuffle of the rows, and a hot key crowds no task.
+    """
+    blocks = dict(zip(("_coarse", "_block"), id_blocks(order[0])))
+    sizes = source.withColumns(blocks).groupBy(*blocks).agg(F.count("*").alias("_size"))
+    offsets = materialize(_rows_before(sizes, (), list(blocks)).select("_block", "_before"))
+    total = source.count()
+    tasks = tasks_for(rows.sparkSession, total)
+    placed = lookup(rows.withColumn("_block", blocks["_block"]), offsets, "_block")
+    placed = placed.withColumn("_stretch", (F.col("_before") * tasks / max(total, 1)).cast("int"))
+    found = [lookup(placed.select("_stretch", *on).distinct(), table, on, "inner") for table, on in lookups]
+    both = union_all([placed, *found]).repartitionById(tasks, "_stretch")
+    for table, on in lookups:
+        same_key = Window.partitionBy(*on, "_stretch")
+        both = both.withColumns({added: F.first(added, True).over(same_key) for added in table.drop(*on).columns})
+    position = F.row_number().over(Window.partitionBy("_before", "_stretch").orderBy(*order))
+    numbered = both.filter(F.isnotnull("_before")).withColumn(name, F.col("_before") + position + (first - 1))
+    return numbered.drop("_block", "_before", "_stretch")
+
+
 def next_id(rows: DataFrame, name: str, first: int) -> Column:
     """A scalar subquery for the id that continues column `name`, or `first` if there are no rows."""
     return rows.agg(F.coalesce(F.max(name) + 1, F.lit(first))).scalar()
@@ -98,6 +128,6 @@ def _rows_before(sizes: DataFrame, within: Sequence[str], keys: Sequence[str]) -
     offsets = sizes.select(*parent, own, (F.sum("_size").over(so_far) - F.col("_size")).alias("_before"))
     if outer:
         parent_sizes = sizes.groupBy(*parent).agg(F.sum("_size").alias("_size"))
-        parents = _rows_before(parent_sizes, within, outer).withColumnRenamed("_before", "_inherited")
+        parents = _rows_before(parent_sizes, within, outer).withColumnRenamed("_before", "_inherited").hint("merge")
         offsets = offsets.join(parents, parent, "left").withColumn("_before", F.col("_inherited") + F.col("_before"))
-    return offsets.drop("_inherited").hint("merge")
+    return offsets.drop("_inherited")

@@ -1,11 +1,18 @@
 """The rules that a call must keep to enter a guarded warehouse: known ids and a readable amount."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brokerlake.functions.text import as_integer
+from brokerlake.functions.trades import is_malformed
+from brokerlake.operators.constraints import references, unmatched
 from brokerlake.operators.joins import lookup
+from brokerlake.operators.numbering import id_blocks, number_rows
 from brokerlake.plans.warehouse import tables
 from brokerlake.plans.warehouse.model import Warehouse
+from brokerlake.rules import FIRST_CALL_ID
 from brokerlake.sources.scratch import materialize
 
 # A call's keys in the order in which they are checked, each with its dimension and the fault of missing from it.
@@ -16,15 +23,34 @@ CALL_KEYS = (
 )
 
 
-def sort_out_calls(warehouse: Warehouse, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sound ones among resolved calls, and the others with the first `reason` to keep them out.
+def sort_out_calls(
+    warehouse: Warehouse, raw_calls: DataFrame, first: int = FIRST_CALL_ID, periods: Collection[int] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The ledger of the sound ones among raw calls, and the others as logged, with the first `reason` to keep them out.
+
+    Both kinds share one sequence of ids from `first`. To number the others, a sound call sends only its `seq_no`.
+    """
+    judged, order = _with_reasons(warehouse, raw_calls), ["seq_no", "reason"]
+    sound = warehouse.ledger_of(judged, first, periods, order=order).filter(F.isnull("reason"))
+    logged = F.when(F.isnotnull("reason"), F.struct(*raw_calls.drop("seq_no").columns))
+    numbered = number_rows(judged.select(*order, logged.alias("logged")), "call_id", order, id_blocks("seq_no"), first)
+    return sound, numbered.filter(F.isnotnull("reason")).select("call_id", *order, "logged.*")
+
+
+def _with_reasons(warehouse: Warehouse, raw_calls: DataFrame) -> DataFrame:
+    """Add `reason`, which is null for a sound call. A null key breaks no foreign key.
 
-    A null key breaks no foreign key.
+    A name stands for a known id or for none, so only numbers are checked. Calls are matched against the unknown ones,
+    which are usually few enough to broadcast however large the dimensions are.
     """
-    checked, faults = calls, []
-    for key, dimension, fault in CALL_KEYS:
-        checked = lookup(checked, warehouse[dimension].select(key, F.lit(True).alias(f"known_{key}")), key)
-        faults.append(F.when(F.isnotnull(key) & F.isnull(f"known_{key}"), fault))
-    unreadable = F.when(F.isnotnull("value") & F.isnull("amount"), "bad_value")
-    judged = materialize(checked.select(*calls.columns, F.coalesce(*faults, unreadable).alias("reason")))
-    return judged.filter(F.isnull("reason")), judged.filter(F.isnotnull("reason"))
+    ids = {"inv_id": F.col("iid"), "broker_id": as_integer("broker"), "stock_id": F.nullifzero(as_integer("stock"))}
+    checked, faults = raw_calls.withColumns(ids), []
+    parents = {key: warehouse[dimension] for key, dimension, _ in CALL_KEYS}
+    unknown = materialize(unmatched(references(checked, list(parents)), parents).drop("n"))
+    for key, _, fault in CALL_KEYS:
+        # Seeing that they are distinct lets Spark drop the lookup wherever the reason is not asked for.
+        strangers = unknown.filter(F.col("column_name") == key).select(F.col("key_value").alias(key)).distinct()
+        checked = lookup(checked, strangers.withColumn(fault, F.lit(fault)), key)
+        faults.append(fault)
+    unreadable = F.when(is_malformed("value"), "bad_value")
+    return checked.select(*raw_calls.columns, F.coalesce(*faults, unreadable).alias("reason"))

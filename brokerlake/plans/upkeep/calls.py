@@ -9,7 +9,6 @@ from brokerlake.operators.joins import lookup, not_yet_stored, union_all
 from brokerlake.plans.quality.call_rules import sort_out_calls
 from brokerlake.plans.quality.integrity import reports_with_calls
 from brokerlake.plans.warehouse import tables
-from brokerlake.plans.warehouse.calls import with_call_ids
 from brokerlake.plans.warehouse.load import write_calls
 from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.rules import FIRST_CALL_ID
@@ -43,7 +42,7 @@ def append_call_files(store: Store, lines: DataFrame) -> None:
     """
     offered = parse_call_lines(lines).withColumn("line_hash", F.xxhash64(line_content()))
     loaded = lookup(store.read(LOADED_LINES), lines.select("file_name").distinct(), "file_name", "left_semi")
-    unseen = materialize(offered.join(loaded, list(LOADED_LINES.types), "left_anti"))
+    unseen = materialize(offered.join(loaded, list(LOADED_LINES.types), "left_anti"), compact=True)
     if not unseen.isEmpty():
         records = store.write_all({QUARANTINED_LINES: unseen.filter(F.isnotnull("error")), LOADED_LINES: unseen})
         _append(store, unseen.filter(F.isnull("error")).withColumnRenamed("line_id", "seq_no"), records)
@@ -52,7 +51,7 @@ def append_call_files(store: Store, lines: DataFrame) -> None:
 def append_logged_calls(store: Store, raw_calls: DataFrame) -> None:
     """Append those rows of the main call log whose `seq_no` is not stored yet, under the next free ids."""
     from_log = _numbered_calls(store).filter(F.isnull("file_name"))
-    unseen = materialize(not_yet_stored(raw_calls, from_log, "seq_no"))
+    unseen = materialize(not_yet_stored(raw_calls, from_log, "seq_no"), compact=True)
     if not unseen.isEmpty():
         _append(store, unseen.withColumn("file_name", F.lit(None).cast("string")))
 
@@ -60,10 +59,12 @@ def append_logged_calls(store: Store, raw_calls: DataFrame) -> None:
 def _append(store: Store, calls: DataFrame, records: Sequence[Written] = ()) -> None:
     """Commit new calls in `seq_no` order, along with `records` and the breach reports. A guarded store stays so."""
     warehouse, first_id, written = Warehouse.over_store(store), _next_call_id(store), list(records)
-    ledger = warehouse.resolve(with_call_ids(calls, first_id), tables.CALL_LEDGER.periods_in(calls))
+    periods = tables.CALL_LEDGER.periods_in(calls)
     if tables.QUARANTINED_CALLS in store:
-        ledger, quarantined = sort_out_calls(warehouse, ledger)
+        ledger, quarantined = sort_out_calls(warehouse, calls, first_id, periods)
         written.append(store.write(tables.QUARANTINED_CALLS, quarantined))
+    else:
+        ledger = warehouse.ledger_of(calls, first_id, periods)
     call_tables = write_calls(store, ledger, tables.DIM_CALL, tables.FACT_CALL)
     reports = reports_with_calls(store, calls, store.read_back(call_tables[0]))
     store.commit(append=written + call_tables, replace=reports, notes={_NEXT_ID_NOTE: first_id + calls.count()})

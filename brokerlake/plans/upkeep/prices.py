@@ -3,17 +3,20 @@
 Both steps rewrite only the months that a changed price falls into.
 """
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerlake.functions.trades import trade_cost
+from brokerlake.functions.calendar import BY_MONTH
 from brokerlake.operators.joins import lookup, lookup_in_history, union_all
 from brokerlake.operators.numbering import next_id
+from brokerlake.plans.warehouse.calls import with_costs_at_price
 from brokerlake.plans.warehouse.load import write_calls
 from brokerlake.plans.warehouse.master_data import with_stock_spot_ids
 from brokerlake.plans.warehouse.tables import CALL_LEDGER, DIM_CALL, STOCK_SPOTS
 from brokerlake.rules import FIRST_STOCK_SPOT_ID
-from brokerlake.sources.store import Store, Table
+from brokerlake.sources.store import Store, Table, Written
 
 PRICE_KEY = ["stock_id", "date"]
 
@@ -30,6 +33,10 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 _REPRICED_NOTE = "repriced_through_version"
 
+_NEW_PRICES = Table("new_prices", "stock_id bigint, date date, new_price decimal(12,4), is_changed boolean", BY_MONTH)
+# Each month may have a broadcast of its own, so this bounds how many are needed at a time.
+_MONTHS_PER_WRITE = 4
+
 
 def merge_corrections(store: Store, corrections: DataFrame) -> DataFrame:
     """Upsert corrections into `stock_spots`, and return the table with the `action` taken on each row.
@@ -46,7 +53,7 @@ def merge_corrections(store: Store, corrections: DataFrame) -> DataFrame:
     logged = store.write(PRICE_CHANGES, lookup_in_history(winners, stored, PRICE_KEY).withColumn("action", action))
 
     changes = store.read_back(logged).filter(F.col("action") != UNCHANGED)
-    store.commit(append=[logged], replace_periods=[store.write(STOCK_SPOTS, _changed_months(store, changes))])
+    store.commit(append=[logged], replace_periods=[_write_changed_months(store, changes)])
     actions = lookup(store.read(STOCK_SPOTS), changes.select(*PRICE_KEY, "action"), PRICE_KEY)
     return actions.select(*STOCK_SPOTS.types, F.coalesce("action", F.lit(UNCHANGED)).alias("action"))
 
@@ -55,16 +62,14 @@ def reprice(store: Store) -> DataFrame:
     """Revalue the stored calls at the prices merged since the last run, and return the changes of cost."""
     pending = store.written_since(PRICE_CHANGES, store.notes.get(_REPRICED_NOTE, 0))
     changes = store.read_back(pending).filter(F.col("action") != UNCHANGED)
-    new_prices = _latest(changes).select(*PRICE_KEY, "value", "correction_id")
-    calls = (
-        lookup(store.read(CALL_LEDGER, CALL_LEDGER.periods_in(changes)), new_prices, PRICE_KEY)
-        .withColumnRenamed("cost", "old_cost")
-        .withColumn("price", F.when(F.isnull("correction_id"), F.col("price")).otherwise(F.col("value")))
-        .withColumn("cost", trade_cost(F.col("unit"), F.col("amount"), F.col("price")))
-    )
-    restated = calls.filter(F.isnotnull("correction_id") & ~F.col("cost").eqNullSafe(F.col("old_cost")))
-    logged = store.write(COST_CHANGES, restated.withColumnRenamed("cost", "new_cost"))
-    rewritten = write_calls(store, calls, DIM_CALL)
+    written = []
+    for months in _with_new_prices(store, CALL_LEDGER, "price", _latest(changes)):
+        calls = with_costs_at_price(months.withColumnRenamed("cost", "old_cost"))
+        restated = calls.filter(F.col("is_changed") & ~F.col("cost").eqNullSafe(F.col("old_cost")))
+        written.append(store.write(COST_CHANGES, restated.withColumnRenamed("cost", "new_cost")))
+        written += write_calls(store, calls, DIM_CALL)
+    logged = _gathered(COST_CHANGES, written)
+    rewritten = [_gathered(table, written) for table in (CALL_LEDGER, DIM_CALL) if table in store]
     store.commit(append=[logged], replace_periods=rewritten, notes={_REPRICED_NOTE: store.version})
     return store.read_back(logged)
 
@@ -75,11 +80,30 @@ def _latest(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy(PRICE_KEY).agg(last).select(*PRICE_KEY, "last.*")
 
 
-def _changed_months(store: Store, changes: DataFrame) -> DataFrame:
-    """The new content of the months of `stock_spots` that `changes` touch."""
-    updates = changes.filter(F.col("action") == UPDATED).select(*PRICE_KEY, "action", F.col("value").alias("new_value"))
-    kept = lookup(store.read(STOCK_SPOTS, STOCK_SPOTS.periods_in(changes)), updates, PRICE_KEY).withColumn(
-        "value", F.when(F.isnull("action"), F.col("value")).otherwise(F.col("new_value"))
-    )
+def _write_changed_months(store: Store, changes: DataFrame) -> Written:
+    """Write the new content of the months of `stock_spots` that `changes` touch."""
+    kept = _with_new_prices(store, STOCK_SPOTS, "value", changes)
+    written = [store.write(STOCK_SPOTS, months, clustered=True) for months in kept]
     first_id = next_id(store.read(STOCK_SPOTS), "stockspot_id", FIRST_STOCK_SPOT_ID)
-    return union_all([kept, with_stock_spot_ids(changes.filter(F.col("action") == INSERTED), first_id)])
+    inserted = with_stock_spot_ids(changes.filter(F.col("action") == INSERTED), first_id)
+    return _gathered(STOCK_SPOTS, [*written, store.write(STOCK_SPOTS, inserted)])
+
+
+def _with_new_prices(store: Store, table: Table, column: str, changes: DataFrame) -> Iterator[DataFrame]:
+    """The table's months that `changes` touch, a few at a time, with the new price in `column` where it `is_changed`.
+
+    Each month is joined to its own changes. Spark can broadcast those long after all of them together have become too
+    many, and then the stored rows go from file to file without a shuffle.
+    """
+    staged = Store(store.spark)
+    staged.save(_NEW_PRICES, changes.withColumns({"new_price": F.col("value"), "is_changed": F.lit(True)}))
+    periods = sorted(staged.current(_NEW_PRICES).periods & store.current(table).periods)
+    months = [lookup(store.read(table, [period]), staged.read(_NEW_PRICES, [period]), PRICE_KEY) for period in periods]
+    price = F.when(F.col("is_changed"), F.col("new_price")).otherwise(F.col(column))
+    for start in range(0, len(months), _MONTHS_PER_WRITE):
+        yield union_all(months[start : start + _MONTHS_PER_WRITE]).withColumn(column, price)
+
+
+def _gathered(table: Table, writes: Sequence[Written]) -> Written:
+    """Those of the `writes` that went to the table, as one."""
+    return Written(table, [folder for written in writes if written.table == table for folder in written.folders])

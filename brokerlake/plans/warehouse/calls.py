@@ -54,7 +54,11 @@ def with_amounts(calls: DataFrame) -> DataFrame:
 
 def with_costs(calls: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the stock's `price` on the very day of the call, and the call's `cost` in dollars."""
-    priced = lookup(calls, prices, ["stock_id", "date"])
+    return with_costs_at_price(lookup(calls, prices, ["stock_id", "date"]))
+
+
+def with_costs_at_price(priced: DataFrame) -> DataFrame:
+    """Add the `cost` in dollars to calls that have their `price`."""
     return priced.withColumn("cost", trade_cost(F.col("unit"), F.col("amount"), F.col("price")))
 
 
@@ -64,6 +68,17 @@ def resolve_calls(calls: DataFrame, dim_broker: DataFrame, dim_stock: DataFrame,
     return with_costs(with_stock_ids(with_broker_ids(calls, dim_broker), dim_stock), prices)
 
 
+def identify_calls(calls: DataFrame, dim_broker: DataFrame, dim_stock: DataFrame) -> DataFrame:
+    """Apply every step but the numbering and the pricing to raw calls.
+
+    An entry that is a number is looked up among no names, so it is not shuffled when those are too many to broadcast.
+    """
+    for entry, with_ids, named in (("broker", with_broker_ids, dim_broker), ("stock", with_stock_ids, dim_stock)):
+        is_number = as_integer(entry).isNotNull()
+        calls = with_ids(calls.filter(is_number), named.limit(0)).unionByName(with_ids(calls.filter(~is_number), named))
+    return with_amounts(with_call_status(calls.withColumn("inv_id", F.col("iid"))))
+
+
 def cost_calls(calls: DataFrame, dim_broker: DataFrame, stocks: DataFrame, prices: DataFrame) -> DataFrame:
     """Resolve raw calls as far as pay and fees need: ids, status, `cost` and the columns of `stocks`, but no price.
 

@@ -5,13 +5,11 @@ from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brokerlake.operators.execution import concurrently
 from brokerlake.plans.quality.call_rules import sort_out_calls
 from brokerlake.plans.quality.integrity import breach_reports
 from brokerlake.plans.warehouse import tables
-from brokerlake.plans.warehouse.calls import with_call_ids
 from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.sources.store import Store, Table, Written
 
@@ -77,9 +75,9 @@ class Load:
         """
         self.build([*STAGES[0], tables.DIM_INVESTOR])
         warehouse = self.warehouse()
-        log = with_call_ids(self.feeds["raw_calls"]).withColumn("file_name", F.lit(None).cast("string"))
-        sound, quarantined = sort_out_calls(warehouse, warehouse.resolve(log))
-        self._record(*self.store.write_all({tables.CALL_LEDGER: sound, tables.QUARANTINED_CALLS: quarantined}))
+        sound, quarantined = sort_out_calls(warehouse, warehouse.main_log)
+        contents = {tables.CALL_LEDGER: sound, tables.QUARANTINED_CALLS: quarantined}
+        self._record(*self.store.write_all(contents, clustered=True))
 
     def complete(self) -> list[Table]:
         """Build what is missing, then replace the store's content with the tables and their breach reports."""
@@ -150,12 +148,15 @@ def store_missing(feeds: Mapping[str, DataFrame], store: Store, *wanted: Table)
 
 
 def write_calls(store: Store, ledger: DataFrame, *cut: Table) -> list[Written]:
-    """Write rows of the call ledger, and from that copy the same calls for each stored one of the `cut` tables."""
-    written = store.write(tables.CALL_LEDGER, ledger)
+    """Write ledger rows that lie together by month, and from that copy each stored one of the `cut` tables."""
+    written = store.write(tables.CALL_LEDGER, ledger, clustered=True)
     calls = store.read_back(written)
     return [written, *store.write_all({table: calls for table in cut if table in store}, clustered=True)]
 
 
 def _write(store: Store, warehouse: Warehouse, table: Table) -> Written:
+    if table == tables.CALL_LEDGER:
+        return store.write(table, warehouse.ledger_of(warehouse.main_log), clustered=True)
     cut_from_ledger = table == tables.DIM_CALL and warehouse.is_stored(tables.CALL_LEDGER)
-    return store.write(table, warehouse[table], clustered=cut_from_ledger)
+    # Prices are numbered day by day, which has brought each day's together.
+    return store.write(table, warehouse[table], clustered=cut_from_ledger or table == tables.STOCK_SPOTS)

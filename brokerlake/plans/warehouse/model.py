@@ -1,6 +1,6 @@
 """The star schema as lazy DataFrames: what every mart, check and report is written against."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from copy import copy
 from functools import cached_property, partial
 
@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from brokerlake.functions.calendar import in_periods
 from brokerlake.functions.nulls import present
 from brokerlake.functions.text import fold, is_named
-from brokerlake.operators.execution import spread
+from brokerlake.operators.execution import spread, tasks_for
 from brokerlake.operators.joins import lookup
+from brokerlake.operators.numbering import Lookup, number_and_look_up
 from brokerlake.plans.warehouse import investors, master_data, tables
-from brokerlake.plans.warehouse.calls import cost_calls, resolve_calls, with_call_ids
-from brokerlake.rules import BLUE_CHIP, STANDARD_TARIFF, Tariff
+from brokerlake.plans.warehouse.calls import (
+    cost_calls,
+    identify_calls,
+    resolve_calls,
+    with_call_ids,
+    with_costs_at_price,
+)
+from brokerlake.rules import BLUE_CHIP, FIRST_CALL_ID, STANDARD_TARIFF, Tariff
 from brokerlake.sources.feeds import Feeds, parquet_feeds
 from brokerlake.sources.scratch import materialize
 from brokerlake.sources.store import Store, Table
@@ -86,6 +93,11 @@ class Warehouse:
         rates = self[tables.EXCHANGE_RATES] if stored else self.feeds["raw_exchange_rates"]
         return F.broadcast(rates.drop("exrate_id"))
 
+    @property
+    def main_log(self) -> DataFrame:
+        """The raw call log, with the null `file_name` that tells its calls from delivered ones."""
+        return self.feeds["raw_calls"].withColumn("file_name", F.lit(None).cast("string"))
+
     @cached_property
     def resolved_log(self) -> DataFrame:
         """The raw call log with the resolved columns beside its own."""
@@ -102,14 +114,19 @@ class Warehouse:
         """The calls with the columns of `with_stocks`, for work that needs their cost but not the price behind it."""
         if self.is_stored(tables.CALL_LEDGER):
             return self.with_stocks(self.calls)
-        log = spread(self.feeds["raw_calls"], "seq_no")
-        return cost_calls(log, self[tables.DIM_BROKER], self._typed_stocks, self.prices)
+        return self.cost(spread(self.feeds["raw_calls"], "seq_no"))
 
     @cached_property
     def _typed_stocks(self) -> DataFrame:
         marks = {"blue_chip": is_named("stock_type", BLUE_CHIP), "listed": F.lit(True)}
         return self[tables.DIM_STOCK].withColumns(marks)
 
+    @cached_property
+    def call_tasks(self) -> int:
+        """How many tasks should share work that holds every call in memory."""
+        calls = self[tables.CALL_LEDGER] if self.is_stored(tables.CALL_LEDGER) else self.feeds["raw_calls"]
+        return tasks_for(calls.sparkSession, calls.count())
+
     @cached_property
     def located_investors(self) -> DataFrame:
         """The investors with the columns of their country and, unless they are stored, those of their feed."""
@@ -131,6 +148,10 @@ class Warehouse:
             fold("cur").alias("currency"),
         )
 
+    def cost(self, raw_calls: DataFrame, periods: Collection[int] | None = None) -> DataFrame:
+        """`resolve` raw calls only as far as `costed_calls` are, which shuffles fewer of them."""
+        return cost_calls(raw_calls, self[tables.DIM_BROKER], self._typed_stocks, self._prices_in(periods))
+
     def with_calls_materialized(self) -> "Warehouse":
         """This warehouse with `calls` resolved once and written out, for a job that reads them many times."""
         if self.is_stored(tables.CALL_LEDGER):
@@ -145,8 +166,25 @@ class Warehouse:
 
         For a delivery, give the `periods` that its calls fall into, so that other months' prices are left out.
         """
-        prices = self.prices if periods is None else self.prices.filter(in_periods(periods))
-        return resolve_calls(raw_calls, self[tables.DIM_BROKER], self[tables.DIM_STOCK], prices)
+        return resolve_calls(raw_calls, self[tables.DIM_BROKER], self[tables.DIM_STOCK], self._prices_in(periods))
+
+    def ledger_of(
+        self,
+        raw_calls: DataFrame,
+        first: int = FIRST_CALL_ID,
+        periods: Collection[int] | None = None,
+        *,
+        order: Sequence[str] = ("seq_no",),
+        lookups: Sequence[Lookup] = (),
+    ) -> DataFrame:
+        """`resolve` raw calls, number them from `first` and add any further `lookups`, in one shuffle of the calls.
+
+        They come out in order of arrival, and so mostly month by month. This is for work that needs the whole ledger:
+        it counts the calls at once, and Spark cannot prune its lookups.
+        """
+        calls = identify_calls(raw_calls, self[tables.DIM_BROKER], self[tables.DIM_STOCK])
+        lookups = [(self._prices_in(periods), ["stock_id", "date"]), *lookups]
+        return with_costs_at_price(number_and_look_up(calls, "call_id", order, lookups, first, raw_calls))
 
     def with_teams(self, rows: DataFrame) -> DataFrame:
         """Add the `team_id` of each row's broker."""
@@ -163,6 +201,9 @@ class Warehouse:
         """Add the columns of `investor_profiles`."""
         return lookup(rows, self.investor_profiles, "inv_id")
 
+    def _prices_in(self, periods: Collection[int] | None) -> DataFrame:
+        return self.prices if periods is None else self.prices.filter(in_periods(periods))
+
 
 def _no_feed(name: str) -> DataFrame:
     raise LookupError(f"This needs the feed {name}, but the warehouse was opened with its stored tables alone.")

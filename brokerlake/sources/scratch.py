@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brokerlake.sources.folders import Folder
 
+# Ids and amounts take less room under this codec than under Spark's default.
+COMPACT_CODEC = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -29,12 +32,13 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return chosen or temporary_folder(spark, label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, compact: bool = False) -> DataFrame:
     """Write `rows` to the shared folder and read them back, which cuts their lineage.
 
     Unlike a checkpoint, the Parquet copy can be read column by column and tells the optimizer its true size.
+    A `compact` copy takes less disk and a little more time.
     """
     spark = rows.sparkSession
     path = temporary_folder(spark, "scratch")
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path, compression=COMPACT_CODEC if compact else None)
     return spark.read.schema(rows.schema).parquet(path)

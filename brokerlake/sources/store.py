@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.operators.execution import concurrently
 from brokerlake.sources.folders import Folder
-from brokerlake.sources.scratch import output_folder
+from brokerlake.sources.scratch import COMPACT_CODEC, output_folder
 
 
 @dataclass(frozen=True)
@@ -114,19 +114,20 @@ class Store:
         """Write rows under the table's declared schema. Readers see them only after `commit`.
 
         Rows are rebalanced by period, which spreads a heavy month over many tasks and gives each light month
-        one file. Pass `clustered` to skip that shuffle for rows that were read period by period.
+        one file. Pass `clustered` to skip that shuffle for rows that lie together by period or by day already.
         """
         folder = f"{table.name}/{uuid.uuid4().hex}"
         target = self.root.child(folder)
         rows = table.conform(rows)
         if table.period is None:
-            (rows.sortWithinPartitions(table.order) if table.order else rows).write.parquet(target.path)
+            rows = rows.sortWithinPartitions(table.order) if table.order else rows
+            rows.write.parquet(target.path, compression=COMPACT_CODEC)
             folders = [folder]
         else:
             rows = rows.selectExpr("*", f"{table.period} AS period")
             rows = rows if clustered else rows.hint("rebalance", "period")
             rows = rows.sortWithinPartitions("period", table.order) if table.order else rows
-            rows.write.partitionBy("period").parquet(target.path)
+            rows.write.partitionBy("period").parquet(target.path, compression=COMPACT_CODEC)
             folders = [f"{folder}/{name}" for name in target.names()]
         self._own_folders.update(folders)
         return Written(table, folders)

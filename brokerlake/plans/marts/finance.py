@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import month_keys
-from brokerlake.functions.money import total
+from brokerlake.functions.money import money, total
+from brokerlake.functions.nulls import present
 from brokerlake.functions.trades import PURCHASED
 from brokerlake.plans.marts.payroll import group_for_pay
 from brokerlake.plans.warehouse.model import Warehouse
-from brokerlake.rules import Tariff
+from brokerlake.plans.warehouse.tables import CALL_LEDGER
 
 
 def with_fees(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
@@ -18,24 +19,19 @@ def with_fees(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
 
     The fee is null, not zero, for a call without a cost or without an exchange rate that it needs.
     """
-    tariff = warehouse.tariff
-    blue_chip = F.col("blue_chip")
-    rate = F.when(blue_chip, tariff.blue_chip_fee_rate).when(~blue_chip, tariff.other_fee_rate).otherwise(Decimal(0))
-    return (
-        _with_currency_fee(warehouse.with_investors(warehouse.with_stocks(calls)), warehouse.rates, tariff)
-        .withColumn("commission", F.col("cost") * rate)
-        .withColumn("fee", F.col("commission") + F.col("currency_fee"))
-    )
+    charged = _with_charges(warehouse, warehouse.with_investors(warehouse.with_stocks(calls)))
+    fees = {"currency_fee": _currency_fee(), "fee": F.col("commission") + _currency_fee()}
+    return charged.withColumns(fees).drop("_shekel_fee", "_euro_fee")
 
 
 def daily_fee_income(warehouse: Warehouse) -> DataFrame:
     """Fee income, as `revenues`, per day with calls."""
-    return with_fees(warehouse, warehouse.costed_calls).groupBy("date").agg(total("fee").alias("revenues"))
+    return _fee_parts(warehouse).groupBy("date").agg(total("fee").alias("revenues"))
 
 
 def monthly_fee_income(warehouse: Warehouse, *, by_year: bool = False) -> DataFrame:
     """Fee income, as `revenue`, per month with calls."""
-    return with_fees(warehouse, warehouse.costed_calls).groupBy(*month_keys(by_year)).agg(total("fee").alias("revenue"))
+    return _fee_parts(warehouse).groupBy(*month_keys(by_year)).agg(total("fee").alias("revenue"))
 
 
 def fees_and_pay(warehouse: Warehouse, calls: DataFrame, *keys: Column | str) -> DataFrame:
@@ -68,16 +64,40 @@ def total_profit(warehouse: Warehouse) -> DataFrame:
     return monthly_profits(warehouse).agg(total("profit").alias("total_profit"))
 
 
-def _with_currency_fee(calls: DataFrame, rates: DataFrame, tariff: Tariff) -> DataFrame:
-    """Add a flat fee in whole dollars, rounded up for a purchase and down otherwise.
+def _fee_parts(warehouse: Warehouse) -> DataFrame:
+    """Rows of `date` and `fee` that add up to the calls' fees, day by day.
+
+    Stored calls are cheap to read twice. On a day with both rates the commission is earned whoever the investor is, so
+    only a currency fee that may be due has to be taken to the investors.
+    """
+    if not warehouse.is_stored(CALL_LEDGER):
+        return with_fees(warehouse, warehouse.costed_calls)
+    calls, has_rates = _with_charges(warehouse, warehouse.costed_calls), present("_shekel_fee", "_euro_fee")
+    certain = calls.select("date", money(F.when(has_rates, F.col("commission"))).alias("fee"))
+    is_free = has_rates & (F.col("_shekel_fee") == 0) & (F.col("_euro_fee") == 0)
+    undecided = calls.filter(F.isnotnull("commission") & ~is_free)
+    undecided = undecided.withColumn("commission", F.when(~has_rates, F.col("commission")))
+    rest = money(F.zeroifnull("commission") + _currency_fee())
+    return certain.union(warehouse.with_investors(undecided).select("date", rest))
+
+
+def _with_charges(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
+    """Add `commission`, and each foreign currency's fee in whole dollars, rounded up for a purchase and down otherwise.
 
-    It depends on the day's exchange rate and not on the size of the trade, so it is worked out once per day.
+    That fee depends on the day's exchange rate and not on the size of the trade, so it is worked out once per day.
     """
+    tariff, blue_chip = warehouse.tariff, F.col("blue_chip")
+    rate = F.when(blue_chip, tariff.blue_chip_fee_rate).when(~blue_chip, tariff.other_fee_rate).otherwise(Decimal(0))
     charges = {"shekel": F.col("s_to_d") * tariff.shekel_fee_rate, "euro": F.col("e_to_d") * tariff.euro_fee_rate}
-    daily_fees, fee = {}, F.lit(0)
+    daily_fees, added = {}, {"commission": F.col("cost") * rate}
     for currency, charge in charges.items():
         up, down = f"_{currency}_up", f"_{currency}_down"
         daily_fees |= {up: F.ceil(charge).cast("bigint"), down: F.floor(charge).cast("bigint")}
-        by_side = F.when(F.col("call_status") == PURCHASED, F.col(up)).otherwise(F.col(down))
-        fee = F.when(F.col("currency") == currency, by_side).otherwise(fee)
-    return calls.join(rates.withColumns(daily_fees), "date", "left").withColumn("currency_fee", fee).drop(*daily_fees)
+        added[f"_{currency}_fee"] = F.when(F.col("call_status") == PURCHASED, F.col(up)).otherwise(F.col(down))
+    return calls.join(warehouse.rates.withColumns(daily_fees), "date", "left").withColumns(added).drop(*daily_fees)
+
+
+def _currency_fee() -> Column:
+    """The fee of `_with_charges` for the investor's `currency`."""
+    currency = F.col("currency")
+    return F.when(currency == "shekel", F.col("_shekel_fee")).when(currency == "euro", F.col("_euro_fee")).otherwise(0)

@@ -8,11 +8,17 @@ from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.sources.scratch import materialize
 from brokerlake.sources.store import Store
 
+# A join would push its test for null months down into both marts. Without one, a query that also reads the marts
+# themselves finds the same plans in both places and works them out once.
 GROSS_PROFITS_VIEW = f"""
-SELECT month, CAST(CAST(income.revenue AS {MONEY}) - CAST(expense.salaries AS {MONEY}) AS DOUBLE) AS profit
-FROM mart_monthly_revenues AS income
-JOIN (SELECT month, sum(CAST(salary AS {MONEY})) AS salaries FROM mart_broker_salaries GROUP BY month) AS expense
-USING (month)
+SELECT month, CAST(max(revenue) - max(salaries) AS DOUBLE) AS profit
+FROM (
+    SELECT month, CAST(revenue AS {MONEY}) AS revenue, NULL AS salaries FROM mart_monthly_revenues
+    UNION ALL
+    SELECT month, NULL, CAST(sum(CAST(salary AS {MONEY})) AS {MONEY}) FROM mart_broker_salaries GROUP BY month
+)
+GROUP BY month
+HAVING count(month) = 2
 """
 
 HIGHEST_PAID_FUNCTION = """
@@ -31,7 +37,7 @@ def register_tables(store: Store) -> None:
 
 
 def register_marts(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Define the nine marts as temporary views and return them by name. Nothing runs until one is queried."""
+    """Define the nine marts as temporary views and return them by name. None is worked out until it is queried."""
     marts = {
         "mart_new_investors": sales.new_investors(warehouse),
         "mart_broker_sales_per_month": sales.broker_sales_per_month(warehouse),

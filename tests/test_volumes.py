@@ -3,9 +3,13 @@
 from brokerlake import Store, Warehouse
 from brokerlake.catalog import JOBS
 from brokerlake.operators.numbering import number_and_look_up
+from brokerlake.plans.marts.finance import daily_fee_income
+from brokerlake.plans.warehouse.load import store_missing
+from brokerlake.plans.warehouse.tables import CALL_LEDGER
 from brokerlake.sources.feeds import LOAD_FEEDS, parquet_feeds
 from tests import shuffling
 from tests.building import frame, settings
+from tests.comparing import rows_of
 from tests.shuffling import (
     CALLS,
     FEW_BROADCASTS,
@@ -39,3 +43,16 @@ def test_rows_are_numbered_and_looked_up_across_many_stretches(spark):
         assert numbered.rdd.getNumPartitions() == 4
     expected = [(place, key, kind, {1: "one"}.get(kind)) for place, (key, kind) in enumerate(given, 7)]
     assert sorted(numbered.select("id", "key", "kind", "label").collect()) == expected
+
+
+def test_the_marts_group_the_calls_for_pay_once_and_take_no_costs_to_the_investors(spark, tmp_path):
+    marts = JOBS["guarded_warehouse_marts"](spark, busy_feeds(tmp_path))
+    with settings(spark, FEW_BROADCASTS):
+        moved = shuffles(marts)
+    assert sum(rows for rows, columns, _ in moved if {"call_status", "cost"} <= columns) == CALLS
+
+
+def test_fee_income_from_stored_calls_is_that_of_their_feeds(spark, odd_dir):
+    feeds, store = parquet_feeds(spark, odd_dir), Store(spark)
+    store_missing(feeds, store, CALL_LEDGER)
+    assert rows_of(daily_fee_income(Warehouse.over_store(store, feeds))) == rows_of(daily_fee_income(Warehouse(feeds)))

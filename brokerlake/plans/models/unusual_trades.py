@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerlake.functions.nulls import present
-from brokerlake.operators.execution import shared
-from brokerlake.operators.joins import lookup, union_all
+from brokerlake.operators.crowding import lookup_with_counts
+from brokerlake.operators.joins import lookup
 from brokerlake.plans.marts.payroll import call_commission
 from brokerlake.plans.quality.audits import SAME_TRADE
 from brokerlake.plans.warehouse.model import Warehouse
@@ -41,28 +41,32 @@ def score_trades(warehouse: Warehouse, threshold: float = 2.7) -> DataFrame:
 
     `score` is the greatest surprise of any signal, so each can raise the flag alone, by default for about one
     ordinary trade in 500. A flagged trade names that signal as `reason`, such as `investor_size`.
-    The trades are joined three times: to each party's habits, and to the few that are strays or repeats.
+    The trades are shuffled once per party, which brings them to its habits and to its trades of that day and stock.
     """
-    trades = materialize(
-        warehouse.with_stocks(warehouse[CALL_LEDGER])
-        .filter(F.isnotnull("call_status") & (F.col("cost") > 0))
-        .select("call_id", *SAME_TRADE, call_commission(warehouse.tariff).cast("double").alias("commission"))
-    )
-    sized = trades.withColumns({"size": F.log("cost"), "trade": F.xxhash64(*SAME_TRADE)})
+    ledger = warehouse[CALL_LEDGER] if warehouse.is_stored(CALL_LEDGER) else warehouse.ledger_of(warehouse.main_log)
+    trades = ledger.filter(F.isnotnull("call_status") & (F.col("cost") > 0)).select("call_id", *SAME_TRADE)
+    scored = trades = materialize(trades, compact=True)
     incomes = {"investor": warehouse.investor_profiles.select("inv_id", F.log("annual_salary").alias("income"))}
-    singled_out = union_all([_repeats(sized), *(_strays(sized, key, f"{party}_mix") for party, key in PARTIES.items())])
-    found = (F.max(name).alias(name) for name in singled_out.drop("trade").columns)
-    scored = lookup(sized, singled_out.groupBy("trade").agg(*found), "trade")
     for party, key in PARTIES.items():
-        scores = {f"{party}_size": _size_surprise(), f"{party}_pace": F.col("busy_days")[F.col("date")]}
-        habits = _habits(sized, key, incomes.get(party))
-        scored = lookup(scored, habits, key).withColumns(scores).drop(*habits.drop(key).columns)
+        groups = {"in_stock": ["stock_id"], "on_day": ["date"]}
+        if "logged" not in scored.columns:
+            groups = {"logged": ["stock_id", *(name for name in SAME_TRADE if name not in (key, "stock_id"))], **groups}
+        strays, kept = _strays(trades, key), dict.fromkeys([*scored.columns, "logged"])
+        counted = lookup_with_counts(scored, _habits(trades, strays, key, incomes.get(party)), key, groups, trades)
+        scored = lookup(counted.join(_day_shares(trades, key), "date", "left"), _rarities(strays), "stock_id").select(
+            *kept,
+            _size_surprise().alias(f"{party}_size"),
+            _pace_surprise().alias(f"{party}_pace"),
+            _mix_surprise().alias(f"{party}_mix"),
+        )
+    scored = warehouse.with_stocks(scored).withColumn("repeated", _repeat_surprise(trades))
 
     signals = {name: F.greatest(*map(F.zeroifnull, reasons)) for name, reasons in REASONS.items()}
     named = (F.struct(F.zeroifnull(name), F.lit(name).alias("name")) for names in REASONS.values() for name in names)
     score = F.greatest(*signals.values())
     return scored.select(
         *trades.columns,
+        call_commission(warehouse.tariff).cast("double").alias("commission"),
         *(signal.alias(f"{name}_score") for name, signal in signals.items()),
         score.alias("score"),
         (score >= threshold).alias("flagged"),
@@ -70,30 +74,42 @@ def score_trades(warehouse: Warehouse, threshold: float = 2.7) -> DataFrame:
     )
 
 
-def _habits(sized: DataFrame, key: str, incomes: DataFrame | None) -> DataFrame:
-    """One row per party: sums over their sizes, the size and variance expected of such a party, and their busy days.
+def _habits(trades: DataFrame, strays: DataFrame, key: str, incomes: DataFrame | None) -> DataFrame:
+    """One row per party: sums over their sizes, the size and variance expected of such a party, and their stray rate.
 
     Where `incomes` are known, the expected size follows them as it does across the firm.
     """
-    sums = [F.count("*").alias("n"), F.sum("size").alias("sum"), F.sum(F.col("size") ** 2).alias("squares")]
-    days = materialize(sized.filter(F.isnotnull(key)).groupBy(key, "date").agg(*sums))
-    parties = days.groupBy(key).agg(*(F.sum(name).alias(name) for name in ("n", "sum", "squares")))
+    parties = trades.filter(F.isnotnull(key)).groupBy(key).agg(
+        F.count("*").alias("n"),
+        F.sum(F.log("cost")).alias("sum"),
+        F.sum(F.log("cost") ** 2).alias("squares"),
+        F.count_if(F.isnull("date")).alias("undated"),
+        F.count_if(F.isnull("stock_id")).alias("without_stock"),
+    )
+    parties = lookup(parties, strays.groupBy(key).agg(F.count("*").alias("strays")), key)
     parties = parties.withColumn("income", F.lit(0.0)) if incomes is None else lookup(parties, incomes, key)
+    parties, with_stock = materialize(parties), F.col("n") - F.col("without_stock")
     mean = F.col("sum") / F.col("n")
     firm = parties.agg(
         F.avg(mean),
         F.avg("income"),
         F.regr_slope(mean, "income"),
         F.try_divide(F.sum(F.col("squares") - mean * F.col("sum")), F.sum(F.col("n") - 1)),
+        F.try_divide(F.sum("strays"), F.sum(with_stock)),
+    )
+    size, income, slope, variance, stray_rate = (figure or 0.0 for figure in firm.first())
+    return parties.withColumns(
+        {
+            "prior_size": size + slope * F.zeroifnull(F.col("income") - income),
+            "prior_variance": F.lit(variance),
+            "stray_rate": (F.zeroifnull("strays") + PRIOR_TRADES * stray_rate) / (with_stock + PRIOR_TRADES),
+        }
     )
-    size, income, slope, variance = (figure or 0.0 for figure in firm.first())
-    expected = {"prior_size": size + slope * F.zeroifnull(F.col("income") - income), "prior_variance": F.lit(variance)}
-    return lookup(parties.withColumns(expected), _busy_days(days.filter(F.isnotnull("date")), key), key)
 
 
 def _size_surprise() -> Column:
     """Compare a trade with its party's other ones, so that an outlier cannot hide behind its own weight."""
-    size = F.col("size")
+    size = F.log("cost")
     others, total, squares = F.col("n") - 1, F.col("sum") - size, F.col("squares") - size**2
     usual = (total + PRIOR_TRADES * F.col("prior_size")) / (others + PRIOR_TRADES)
     scatter = squares - F.zeroifnull(F.try_divide(total**2, others))
@@ -103,52 +119,47 @@ def _size_surprise() -> Column:
     return _normal_surprise(F.abs(size - usual) / spread)
 
 
-def _busy_days(days: DataFrame, key: str) -> DataFrame:
-    """Per party, a map of the days on which they traded more than their share of the firm's trades would suggest.
+def _day_shares(trades: DataFrame, key: str) -> DataFrame:
+    """Each day's `share` of the dated trades that have the party. One row per calendar day is always broadcast."""
+    days = trades.filter(present(key, "date")).groupBy("date").count()
+    return F.broadcast(days.select("date", (F.col("count") / F.sum("count").over(Window.partitionBy())).alias("share")))
 
-    It has at most one entry per calendar day.
-    """
-    by_day = days.groupBy("date").agg(F.sum("n").alias("day_trades"))
-    day_shares = by_day.select("date", (F.col("day_trades") / days.agg(F.sum("n")).scalar()).alias("share"))
+
+def _pace_surprise() -> Column:
+    """Compare the party's trades that day with their share of the firm's; null unless they are more."""
     # The trade being scored is a given, so only the party's other trades are counted.
-    others, expected = F.col("n") - 1, (F.col("party_trades") - 1) * F.col("share")
+    others, expected = F.col("on_day") - 1, (F.col("n") - F.col("undated") - 1) * F.col("share")
     # The root of the Poisson deviance is close to normal even for small counts.
-    deviations = F.sqrt(F.abs(2 * (others * F.log(others / expected) - (others - expected))))
-    busy = (
-        lookup(days, day_shares, "date")
-        .withColumn("party_trades", F.sum("n").over(Window.partitionBy(key)))
-        .filter((others > expected) & (others > 1))
-    )
-    entries = F.collect_list(F.struct("date", _normal_surprise(deviations)))
-    return busy.groupBy(key).agg(F.map_from_entries(entries).alias("busy_days"))
+    deviations = F.sqrt(F.abs(2 * (others * F.log(F.try_divide(others, expected)) - (others - expected))))
+    return F.when((others > expected) & (others > 1), _normal_surprise(deviations))
 
 
-def _repeats(sized: DataFrame) -> DataFrame:
-    """The trades logged more than once. Each further copy is as unlikely as repeats are across the firm."""
-    counts = shared(sized.filter(present(*SAME_TRADE)).groupBy("trade").count())
-    copies = F.col("count") - 1
-    repeat_rate = counts.agg(F.sum(copies) / F.sum("count")).scalar()
-    return counts.filter(copies > 0).select("trade", (-copies * F.log10(repeat_rate)).alias("repeated"))
+def _repeat_surprise(trades: DataFrame) -> Column:
+    """Null for a trade that was logged once. Each further copy is as unlikely as repeats are across the firm."""
+    hashes = trades.filter(present(*SAME_TRADE)).select(F.xxhash64(*SAME_TRADE).alias("trade"))
+    rate = hashes.agg(F.try_divide(F.count("*") - F.count_distinct("trade"), F.count("*"))).first()[0] or 0.0
+    copies = F.col("logged") - 1
+    return F.when(copies > 0, -copies * F.log10(F.lit(rate)))
 
 
-def _strays(sized: DataFrame, key: str, name: str) -> DataFrame:
-    """The trades that are their party's only one in a stock.
+def _strays(trades: DataFrame, key: str) -> DataFrame:
+    """Each party and stock that have just one trade."""
+    holdings = trades.filter(present(key, "stock_id")).groupBy(key, "stock_id").count()
+    return materialize(holdings.filter(F.col("count") == 1).drop("count"), compact=True)
 
-    The chance of one is the party's rate of such trades, times the share of all of them that go to as rare a stock.
-    """
-    holdings = sized.filter(present(key, "stock_id")).groupBy(key, "stock_id")
-    holdings = materialize(holdings.agg(F.count("*").alias("n"), F.min("trade").alias("trade")))
-    once = F.col("n") == 1
-    firm_rate = holdings.agg(F.count_if(once) / F.sum("n")).first()[0] or 0.0
-    rate = (F.count_if(once) + PRIOR_TRADES * firm_rate) / (F.sum("n") + PRIOR_TRADES)
-    stocks = holdings.filter(once).groupBy("stock_id").agg(F.count("*").alias("tries"))
+
+def _rarities(strays: DataFrame) -> DataFrame:
+    """Each stock's `rarity`: the share of all strays that go to as rare a stock."""
+    stocks = strays.groupBy("stock_id").agg(F.count("*").alias("tries"))
     # The window has a row per distinct number of tries, of which n trades can give no more than the root of 2 n.
     levels = stocks.groupBy("tries").agg(F.sum("tries").alias("all_tries"))
     rarity = F.sum("all_tries").over(Window.orderBy("tries")) / F.sum("all_tries").over(Window.partitionBy())
-    rarities = lookup(stocks, levels.select("tries", rarity.alias("rarity")), "tries")
-    rates = holdings.groupBy(key).agg(rate.alias("rate"))
-    strays = lookup(lookup(holdings.filter(once), rates, key), rarities, "stock_id")
-    return strays.select("trade", F.abs(F.log10(F.col("rate") * F.col("rarity"))).alias(name))
+    return materialize(lookup(stocks, levels.select("tries", rarity.alias("rarity")), "tries").drop("tries"))
+
+
+def _mix_surprise() -> Column:
+    """Null unless the trade is a stray. The chance of one is the party's rate of them, times the stock's rarity."""
+    return F.when(F.col("in_stock") == 1, F.abs(F.log10(F.col("stray_rate") * F.col("rarity"))))
 
 
 def _normal_surprise(deviations: Column) -> Column:

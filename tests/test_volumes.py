@@ -1,7 +1,10 @@
 """How often the jobs move the calls, and how many rows they leave to one task."""
 
+from collections import Counter
+
 from brokerlake import Store, Warehouse
 from brokerlake.catalog import JOBS
+from brokerlake.operators.crowding import lookup_with_counts
 from brokerlake.operators.numbering import number_and_look_up
 from brokerlake.plans.marts.finance import daily_fee_income
 from brokerlake.plans.warehouse.load import store_missing
@@ -56,3 +59,18 @@ def test_fee_income_from_stored_calls_is_that_of_their_feeds(spark, odd_dir):
     feeds, store = parquet_feeds(spark, odd_dir), Store(spark)
     store_missing(feeds, store, CALL_LEDGER)
     assert rows_of(daily_fee_income(Warehouse.over_store(store, feeds))) == rows_of(daily_fee_income(Warehouse(feeds)))
+
+
+def test_scoring_shuffles_a_trade_once_per_party_unless_the_party_is_crowded(spark, tmp_path):
+    with settings(spark, FEW_BROADCASTS | SMALL_TASKS):
+        assert whole_calls_shuffled([JOBS["flag_unusual_trades"](spark, busy_feeds(tmp_path))]) == CALLS + CALLS // 2
+
+
+def test_counts_and_lookups_are_the_same_for_crowded_and_other_keys(spark):
+    given = [(1 if n % 2 else n % 31 or None, n % 7 or None) for n in range(400)] + [(1, 99), (2, 99)]
+    rows, counts = frame(spark, "key int, kind int", given), Counter(given)
+    table = frame(spark, "key int, label string", [(1, "one"), (2, "two"), (None, "none")])
+    with settings(spark, SMALL_TASKS):
+        found = lookup_with_counts(rows, table, "key", {"alike": ["kind"]}, rows)
+    expected = [(*row, {1: "one", 2: "two"}.get(row[0]), None if None in row else counts[row]) for row in given]
+    assert Counter(map(tuple, found.select("key", "kind", "label", "alike").collect())) == Counter(expected)

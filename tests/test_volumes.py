@@ -74,3 +74,7 @@ def test_counts_and_lookups_are_the_same_for_crowded_and_other_keys(spark):
         found = lookup_with_counts(rows, table, "key", {"alike": ["kind"]}, rows)
     expected = [(*row, {1: "one", 2: "two"}.get(row[0]), None if None in row else counts[row]) for row in given]
     assert Counter(map(tuple, found.select("key", "kind", "label", "alike").collect())) == Counter(expected)
+
+
+def test_guarding_a_load_adds_no_shuffle_of_the_calls(spark, tmp_path):
+    assert calls_shuffled_for_the_ledger(spark, JOBS["guarded_call_load"], busy_feeds(tmp_path)) == LOG_ONCE

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerlake.operators.execution import unclustered
+from brokerlake.sources.scratch import materialize
 
 
 def lookup(
@@ -42,10 +43,19 @@ def not_yet_stored(news: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """One row of `news` for each `key` that `history` lacks.
 
     Keys rise over time, so limiting the search to the range of the new ones lets Parquet skip most stored files.
+    The keys alone are compared first, so only rows whose key is repeated have to be brought together.
     """
     lowest, highest = news.agg(F.min(key), F.max(key)).first()
     in_range = history.filter(F.col(key).between(lowest, highest)).select(key)
-    return lookup_in_history(news.dropDuplicates([key]), in_range, [key], "left_anti")
+    stored = lookup(in_range, news.select(key), key, "left_semi").withColumn("_stored", F.lit(True))
+    counts = union_all([news.select(key), stored]).groupBy(key).agg(F.count("*"), F.count("_stored"))
+    clashes = counts.toDF(key, "_all", "_stored").filter(F.col("_all") > 1)
+    if clashes.isEmpty():
+        return news
+    clashes = materialize(clashes)
+    single = lookup(news, clashes, key, "left_anti", nulls_match=True)
+    repeated = lookup(news, clashes.filter(F.col("_stored") == 0), key, "left_semi", nulls_match=True)
+    return single.unionByName(repeated.dropDuplicates([key]))
 
 
 def lookup_as_of(rows: DataFrame, series: DataFrame, key: str, date: str, found_date: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 from brokerlake import Store, Warehouse
 from brokerlake.catalog import JOBS
 from brokerlake.operators.crowding import lookup_with_counts
+from brokerlake.operators.joins import not_yet_stored
 from brokerlake.operators.numbering import number_and_look_up
 from brokerlake.plans.marts.finance import daily_fee_income
 from brokerlake.plans.warehouse.load import store_missing
@@ -78,3 +79,10 @@ def test_counts_and_lookups_are_the_same_for_crowded_and_other_keys(spark):
 
 def test_guarding_a_load_adds_no_shuffle_of_the_calls(spark, tmp_path):
     assert calls_shuffled_for_the_ledger(spark, JOBS["guarded_call_load"], busy_feeds(tmp_path)) == LOG_ONCE
+
+
+def test_of_new_rows_only_those_with_a_repeated_key_are_shuffled(spark):
+    news = frame(spark, "key bigint, text string", [(key, f"row {key}") for key in [*range(500), 3, 7, None, None]])
+    fresh = not_yet_stored(news, frame(spark, "key bigint", [(3,), (4,), (4,), (None,)]), "key")
+    assert sum(rows for rows, columns, _ in shuffles(fresh) if columns & {"text", "first"}) <= 4
+    assert Counter(row.key for row in fresh.collect()) == Counter({*range(500), None} - {3, 4})

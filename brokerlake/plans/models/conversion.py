@@ -3,6 +3,7 @@
 import uuid
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -11,6 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brokerlake.operators.crowding import lookup_evenly
+from brokerlake.operators.execution import tasks_for
 from brokerlake.operators.joins import lookup, union_all
 from brokerlake.plans.warehouse.investors import NEW
 from brokerlake.plans.warehouse.model import Warehouse
@@ -46,7 +49,7 @@ def predict_conversion(warehouse: Warehouse, store: Store, score_from: date) ->
 
 def call_inputs(warehouse: Warehouse) -> DataFrame:
     """The dated calls with what the model may see of them, and `deal`, which it is to predict."""
-    calls = warehouse.with_investors(warehouse.calls.filter(F.isnotnull("date")))
+    calls = lookup_evenly(warehouse.calls.filter(F.isnotnull("date")), warehouse.investor_profiles, "inv_id")
     deal = F.isnotnull("call_status").alias("deal")
     return calls.select("seq_no", "date", *TRACK_RECORDS, "annual_salary", "curr_status", deal)
 
@@ -61,12 +64,17 @@ def fit(calls: DataFrame, store: Store) -> None:
     deal_rate = calls.agg((F.count_if("deal") + 1) / (F.count("*") + 2)).first()[0]
     written = store.write_all({table: _track_record(calls, key, deal_rate) for key, table in TRACK_RECORDS.items()})
     described, features = _described(calls, dict(zip(TRACK_RECORDS, map(store.read_back, written))))
+    # Every step of the fit reads all partitions again and waits for the largest.
+    described = described.repartition(tasks_for(store.spark, calls.count()), "seq_no")
     # One neutral call of each outcome keeps the fit defined when the history has no deal, or nothing else.
     neutral = store.spark.range(2, numPartitions=1).select("id", *(F.lit(0.0) for _ in features))
     training = union_all([described.select("label", *features), neutral.toDF("label", *features)])
     stages = [VectorAssembler(inputCols=features, outputCol="features"), LogisticRegression(regParam=1e-4, tol=1e-5)]
     folder = f"models/{uuid.uuid4().hex}"
-    Pipeline(stages=stages).fit(training).save(f"{store.root.path}/{folder}")
+    try:
+        Pipeline(stages=stages).fit(training.persist(StorageLevel.DISK_ONLY)).save(f"{store.root.path}/{folder}")
+    finally:
+        training.unpersist()
     store.commit(replace=written, notes={_MODEL_NOTE: folder})
 
 
@@ -98,9 +106,9 @@ def _described(calls: DataFrame, records: dict[str, DataFrame]) -> tuple[DataFra
         "is_new": F.col("curr_status") == NEW,
         **{f"weekday_{day}": F.weekday("date") == day for day in range(1, 7)},
     }
-    for key, record in records.items():
-        calls = lookup(calls, record, key).withColumn(f"{key}_lift", F.get("lift", "fold")).drop("lift")
-        features[f"{key}_lift"] = F.col(f"{key}_lift")
+    for key, look_up in (("inv_id", lookup_evenly), ("broker_id", lookup), ("country", lookup)):
+        calls = look_up(calls, records[key], key).withColumn(f"{key}_lift", F.get("lift", "fold")).drop("lift")
+    features |= {f"{key}_lift": F.col(f"{key}_lift") for key in records}
     numbers = {name: F.zeroifnull(feature.cast("double")) for name, feature in features.items()}
     return calls.withColumns({**numbers, "label": F.col("deal").cast("double")}), list(features)
 

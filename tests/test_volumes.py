@@ -8,6 +8,7 @@ from brokerlake.operators.crowding import lookup_with_counts
 from brokerlake.operators.joins import not_yet_stored
 from brokerlake.operators.numbering import number_and_look_up
 from brokerlake.plans.marts.finance import daily_fee_income
+from brokerlake.plans.models.conversion import call_inputs
 from brokerlake.plans.warehouse.load import store_missing
 from brokerlake.plans.warehouse.tables import CALL_LEDGER
 from brokerlake.sources.feeds import LOAD_FEEDS, parquet_feeds
@@ -86,3 +87,12 @@ def test_of_new_rows_only_those_with_a_repeated_key_are_shuffled(spark):
     fresh = not_yet_stored(news, frame(spark, "key bigint", [(3,), (4,), (4,), (None,)]), "key")
     assert sum(rows for rows, columns, _ in shuffles(fresh) if columns & {"text", "first"}) <= 4
     assert Counter(row.key for row in fresh.collect()) == Counter({*range(500), None} - {3, 4})
+
+
+def test_the_calls_of_a_crowded_investor_are_described_without_a_shuffle(spark, tmp_path):
+    feeds, store = parquet_feeds(spark, busy_feeds(tmp_path)), Store(spark)
+    store_missing(feeds, store, CALL_LEDGER)
+    with settings(spark, FEW_BROADCASTS | SMALL_TASKS):
+        inputs = call_inputs(Warehouse.over_store(store, feeds))
+        assert whole_calls_shuffled([inputs]) == CALLS // 2
+    assert sum(row.annual_salary == 1000 * row.inv_id for row in inputs.collect()) == CALLS

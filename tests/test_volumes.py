@@ -9,8 +9,10 @@ from brokerlake.operators.joins import not_yet_stored
 from brokerlake.operators.numbering import number_and_look_up
 from brokerlake.plans.marts.finance import daily_fee_income
 from brokerlake.plans.models.conversion import call_inputs
+from brokerlake.plans.warehouse.jobs import publish_from_csv
 from brokerlake.plans.warehouse.load import store_missing
 from brokerlake.plans.warehouse.tables import CALL_LEDGER
+from brokerlake.sources.extracts import write_extract
 from brokerlake.sources.feeds import LOAD_FEEDS, parquet_feeds
 from tests import shuffling
 from tests.building import frame, settings
@@ -96,3 +98,10 @@ def test_the_calls_of_a_crowded_investor_are_described_without_a_shuffle(spark,
         inputs = call_inputs(Warehouse.over_store(store, feeds))
         assert whole_calls_shuffled([inputs]) == CALLS // 2
     assert sum(row.annual_salary == 1000 * row.inv_id for row in inputs.collect()) == CALLS
+
+
+def test_a_load_from_extracts_shuffles_each_call_once(spark, tmp_path):
+    feeds = parquet_feeds(spark, busy_feeds(tmp_path))
+    for name in LOAD_FEEDS:
+        write_extract(feeds[name], f"{tmp_path}/{name}.csv")
+    assert calls_shuffled_for_the_ledger(spark, publish_from_csv, str(tmp_path)) == LOG_ONCE

@@ -21,15 +21,20 @@ def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column: the rows, the nulls, the distinct values and, for text, the total length in code points."""
-    figures = [
-        F.struct(
+    """Per column: the rows, the nulls, the distinct values and, for text, the total length in code points.
+
+    Each column is counted on its own, so a task holds the values of one column and a single count for each.
+    """
+
+    def profile(name: str, kind: str) -> DataFrame:
+        values = rows.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+        length = F.zeroifnull(F.sum(F.length("value") * F.col("n"))) if kind == "string" else F.lit(None)
+        return values.agg(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-            (F.zeroifnull(F.sum(F.length(name))) if kind == "string" else F.lit(None)).alias("total_length"),
+            F.zeroifnull(F.sum("n")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("n")))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            length.cast("bigint").alias("total_length"),
         )
-        for name, kind in rows.dtypes
-    ]
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+    return union_all([profile(name, kind) for name, kind in rows.dtypes])

@@ -7,6 +7,7 @@ from brokerlake.catalog import JOBS
 from brokerlake.operators.crowding import lookup_with_counts
 from brokerlake.operators.joins import not_yet_stored
 from brokerlake.operators.numbering import number_and_look_up
+from brokerlake.operators.profiling import column_profile
 from brokerlake.plans.marts.finance import daily_fee_income
 from brokerlake.plans.models.conversion import call_inputs
 from brokerlake.plans.warehouse.jobs import publish_from_csv
@@ -105,3 +106,9 @@ def test_a_load_from_extracts_shuffles_each_call_once(spark, tmp_path):
     for name in LOAD_FEEDS:
         write_extract(feeds[name], f"{tmp_path}/{name}.csv")
     assert calls_shuffled_for_the_ledger(spark, publish_from_csv, str(tmp_path)) == LOG_ONCE
+
+
+def test_a_profile_holds_one_value_and_one_count_per_distinct_value(spark):
+    profile = column_profile(frame(spark, "n int, text string", [(1, "äb"), (1, "äb"), (2, None), (None, "Äb ")]))
+    assert max(len(columns) for _, columns, tasks in shuffles(profile) if tasks > 1) == 2
+    assert rows_of(profile) == [("n", 4, 1, 2, None), ("text", 4, 1, 2, 7)]

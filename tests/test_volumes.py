@@ -112,3 +112,8 @@ def test_a_profile_holds_one_value_and_one_count_per_distinct_value(spark):
     profile = column_profile(frame(spark, "n int, text string", [(1, "äb"), (1, "äb"), (2, None), (None, "Äb ")]))
     assert max(len(columns) for _, columns, tasks in shuffles(profile) if tasks > 1) == 2
     assert rows_of(profile) == [("n", 4, 1, 2, None), ("text", 4, 1, 2, 7)]
+
+
+def test_an_exported_warehouse_has_shuffled_each_call_once(spark, tmp_path):
+    shuffled = calls_shuffled_for_the_ledger(spark, JOBS["warehouse_export"], busy_feeds(tmp_path))
+    assert shuffled == LOG_ONCE + shuffling.DELIVERY_ONCE

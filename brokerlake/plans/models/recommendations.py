@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerlake.functions.nulls import present
-from brokerlake.operators.execution import across_all_cores
+from brokerlake.operators.execution import across_all_cores, tasks_for
 from brokerlake.operators.joins import lookup, union_all
 from brokerlake.operators.numbering import descending_block, number_rows
 from brokerlake.plans.warehouse.model import Warehouse
@@ -96,15 +96,19 @@ def _best_untraded(readers: DataFrame, rankings: DataFrame, holdings: DataFrame,
 
     Someone who holds m stocks finds them within the first m + `places` positions of a ranking, so reading that
     far is exact and costs no more than their holdings. Positions are dealt out in chunks, so that a very large
-    portfolio does not fall to one task.
+    portfolio does not fall to one task. The rankings are hashed, so that the many readers of their first positions
+    need no sort.
     """
     depth, chunk = F.col("held") + places, F.lit(_POSITIONS_PER_CHUNK)
     chunks = readers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, chunk)))
     positions = F.sequence("start", F.least(F.col("start") + chunk - 1, depth))
     wanted = across_all_cores(chunks, "inv_id", "start").withColumn("position", F.explode(positions))
+    read = lookup(wanted, rankings.hint("shuffle_hash"), ["group", "position"]).select(*HOLDING, "score")
+    tasks = tasks_for(holdings.sparkSession, holdings.count() + (readers.agg(F.sum(depth)).first()[0] or 0))
     place = F.row_number().over(Window.partitionBy("inv_id").orderBy(F.desc("score"), "stock_id"))
     return (
-        union_all([lookup(wanted, rankings, ["group", "position"]).select(*HOLDING, "score"), holdings])
+        union_all([read, holdings])
+        .repartition(tasks, *HOLDING)
         .groupBy(HOLDING)
         .agg(F.max("score").alias("score"), F.max("trades").alias("trades"))
         .filter(F.isnotnull("score") & F.isnull("trades"))

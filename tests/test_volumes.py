@@ -117,3 +117,10 @@ def test_a_profile_holds_one_value_and_one_count_per_distinct_value(spark):
 def test_an_exported_warehouse_has_shuffled_each_call_once(spark, tmp_path):
     shuffled = calls_shuffled_for_the_ledger(spark, JOBS["warehouse_export"], busy_feeds(tmp_path))
     assert shuffled == LOG_ONCE + shuffling.DELIVERY_ONCE
+
+
+def test_candidate_stocks_are_grouped_in_as_many_tasks_as_their_number_needs(spark, tmp_path):
+    with settings(spark, SMALL_TASKS), writes_with("place") as offers:
+        JOBS["recommend_stocks"](spark, busy_feeds(tmp_path))
+        (grouped,) = (moved for moved in shuffles(*offers) if {"inv_id", "score", "trades"} <= moved.columns)
+    assert grouped.rows / grouped.tasks <= shuffling.ROWS_PER_TASK

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlake.operators.joins import lookup, union_all
+from brokerlake.operators.joins import union_all
 from brokerlake.operators.profiling import column_profile, labelled, row_counts
 from brokerlake.plans.warehouse import load, tables
 from brokerlake.plans.warehouse.model import Warehouse
@@ -124,8 +124,9 @@ def enrich_calls(spark: SparkSession, feed_dir: str) -> DataFrame:
     brokers = warehouse.with_teams(warehouse[tables.DIM_BROKER]).withColumnsRenamed(
         {"first_name": "broker_first_name", "last_name": "broker_last_name"}
     )
-    calls = lookup(warehouse[tables.CALL_LEDGER], brokers, "broker_id")
-    return warehouse.with_stocks(warehouse.with_investors(calls)).join(warehouse.rates, "date", "left").select(
+    people = [(brokers, ["broker_id"]), (warehouse.investor_profiles, ["inv_id"])]
+    calls = warehouse.ledger_of(warehouse.main_log, lookups=people)
+    return warehouse.with_stocks(calls).join(warehouse.rates, "date", "left").select(
         *("call_id", "date", "call_status", "cost", "inv_id", "broker_id", "stock_id"),
         *("broker_first_name", "broker_last_name", "team_id", "stock_name", "stock_type", "price"),
         *("s_to_d", "e_to_d", "curr_status", "annual_salary", "state_name", "cur"),

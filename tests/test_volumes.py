@@ -124,3 +124,9 @@ def test_candidate_stocks_are_grouped_in_as_many_tasks_as_their_number_needs(spa
         JOBS["recommend_stocks"](spark, busy_feeds(tmp_path))
         (grouped,) = (moved for moved in shuffles(*offers) if {"inv_id", "score", "trades"} <= moved.columns)
     assert grouped.rows / grouped.tasks <= shuffling.ROWS_PER_TASK
+
+
+def test_enriching_shuffles_each_call_once(spark, tmp_path):
+    with settings(spark, FEW_BROADCASTS):
+        shuffled = whole_calls_shuffled([JOBS["enrich_calls"](spark, busy_feeds(tmp_path))])
+    assert shuffled == LOG_ONCE + shuffling.KEYS + shuffling.INVESTORS

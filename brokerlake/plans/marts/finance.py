@@ -41,7 +41,7 @@ def fees_and_pay(warehouse: Warehouse, calls: DataFrame, *keys: Column | str) ->
     """
     carried = [total("cost").alias("traded_value"), total("fee").alias("fees")]
     return (
-        group_for_pay(with_fees(warehouse, calls), warehouse.tariff, *carried)
+        group_for_pay(with_fees(warehouse, calls), warehouse.tariff, warehouse.call_tasks, *carried)
         .groupBy(*keys)
         .agg(
             F.sum("calls").alias("calls"),

@@ -10,26 +10,29 @@ from pyspark.sql import functions as F
 from brokerlake.functions.calendar import month_keys
 from brokerlake.functions.money import money, total
 from brokerlake.functions.nulls import present
-from brokerlake.operators.execution import unclustered
 from brokerlake.plans.warehouse.model import Warehouse
 from brokerlake.rules import Tariff
 
 PAY_GROUP = ("broker_id", "stock_id", "date", "call_status", "cost")
 
 
-def group_for_pay(calls: DataFrame, tariff: Tariff, *carried: Column) -> DataFrame:
+def group_for_pay(calls: DataFrame, tariff: Tariff, tasks: int, *carried: Column) -> DataFrame:
     """Turn calls that have `blue_chip` into pay groups with `calls`, `commission` and `salary`.
 
     `carried` are further aggregates, which lets a job get pay and fees from one pass over the calls.
+    There are nearly as many groups as calls, so the calls are first dealt to `tasks`, each of which holds its share.
+    A broker's week stays together, so that sums per broker shrink before they are shuffled again.
     """
-    groups = unclustered(calls).groupBy(*PAY_GROUP, "blue_chip").agg(F.count("*").alias("calls"), *carried)
+    dealt = calls.withColumn("_week", F.trunc("date", "week")).repartition(tasks, "broker_id", "_week")
+    groups = dealt.groupBy(*PAY_GROUP, "blue_chip", "_week").agg(F.count("*").alias("calls"), *carried).drop("_week")
     commission = money(F.col("calls").cast("decimal(12,0)") * call_commission(tariff))
     return groups.withColumn("commission", commission).withColumn("salary", F.col("commission") + tariff.base_pay)
 
 
-def pay_groups(warehouse: Warehouse, calls: DataFrame | None = None) -> DataFrame:
-    """The pay groups of all calls, or of the given resolved ones."""
-    return group_for_pay(warehouse.costed_calls if calls is None else warehouse.with_stocks(calls), warehouse.tariff)
+def pay_groups(warehouse: Warehouse, calls: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
+    """The pay groups of all calls, or of the given resolved ones. Give `tasks` for calls that the warehouse lacks."""
+    calls = warehouse.costed_calls if calls is None else warehouse.with_stocks(calls)
+    return group_for_pay(calls, warehouse.tariff, tasks or warehouse.call_tasks)
 
 
 def daily_salaries(warehouse: Warehouse) -> DataFrame:

@@ -130,3 +130,13 @@ def test_enriching_shuffles_each_call_once(spark, tmp_path):
     with settings(spark, FEW_BROADCASTS):
         shuffled = whole_calls_shuffled([JOBS["enrich_calls"](spark, busy_feeds(tmp_path))])
     assert shuffled == LOG_ONCE + shuffling.KEYS + shuffling.INVESTORS
+
+
+def calls_per_task_in_pay_groups(spark, name: str, folder: str) -> float:
+    with settings(spark, SMALL_TASKS):
+        moved = shuffles(JOBS[name](spark, folder))
+    return next(rows / tasks for rows, columns, tasks in moved if {"broker_id", "call_status", "cost"} <= columns)
+
+
+def test_the_profit_statement_groups_no_more_calls_in_a_task_than_fit(spark, tmp_path):
+    assert calls_per_task_in_pay_groups(spark, "profit_statement", busy_feeds(tmp_path)) <= shuffling.ROWS_PER_TASK

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brokerlake.functions.calendar import BY_MONTH, month_keys
 from brokerlake.functions.money import MONEY, as_doubles
-from brokerlake.operators.execution import shared
+from brokerlake.operators.execution import shared, tasks_for
 from brokerlake.operators.joins import lookup_in_history, not_yet_stored
 from brokerlake.plans.marts.payroll import PAY_GROUP, pay_groups
 from brokerlake.plans.marts.sales import exact_sales, presented_sales
@@ -72,7 +72,7 @@ def start_payroll(calls: DataFrame, warehouse: Warehouse, store: Store, every: s
 
     def accrue(delivery: DataFrame) -> Change:
         fresh, periods = not_yet_stored(delivery, store.read(counted), "seq_no"), PAY_ENTRIES.periods_in(delivery)
-        groups = pay_groups(warehouse, warehouse.resolve(fresh, periods))
+        groups = pay_groups(warehouse, warehouse.cost(fresh, periods), tasks_for(store.spark, delivery.count()))
         opened = on_days_of(store.read(PAY_ENTRIES, periods), delivery).filter("opens_group")
         is_new = F.isnull("opens_group")
         entries = lookup_in_history(shared(groups), opened.drop("pay"), PAY_GROUP, nulls_match=True).withColumns(

@@ -15,6 +15,8 @@ from brokerlake.plans.warehouse.load import store_missing
 from brokerlake.plans.warehouse.tables import CALL_LEDGER
 from brokerlake.sources.extracts import write_extract
 from brokerlake.sources.feeds import LOAD_FEEDS, parquet_feeds
+from brokerlake.streaming.calls import start_payroll
+from brokerlake.streaming.deliveries import read_arrivals
 from tests import shuffling
 from tests.building import frame, settings
 from tests.comparing import rows_of
@@ -140,3 +142,13 @@ def calls_per_task_in_pay_groups(spark, name: str, folder: str) -> float:
 
 def test_the_profit_statement_groups_no_more_calls_in_a_task_than_fit(spark, tmp_path):
     assert calls_per_task_in_pay_groups(spark, "profit_statement", busy_feeds(tmp_path)) <= shuffling.ROWS_PER_TASK
+
+
+def test_streamed_payroll_takes_no_dollar_trade_to_the_prices(spark, tmp_path):
+    warehouse = Warehouse.over_feeds(spark, busy_feeds(tmp_path))
+    warehouse.feeds["raw_calls"].write.parquet(f"{tmp_path}/inbox")
+    arrivals = read_arrivals(spark, f"{tmp_path}/inbox", "raw_calls")
+    with settings(spark, FEW_BROADCASTS), writes_with("opens_group") as entries:
+        start_payroll(arrivals, warehouse, Store(spark)).awaitTermination()
+        moved = shuffles(*entries)
+    assert moved and sum(rows for rows, columns, _ in moved if "amount" in columns) == 0

@@ -152,3 +152,7 @@ def test_streamed_payroll_takes_no_dollar_trade_to_the_prices(spark, tmp_path):
         start_payroll(arrivals, warehouse, Store(spark)).awaitTermination()
         moved = shuffles(*entries)
     assert moved and sum(rows for rows, columns, _ in moved if "amount" in columns) == 0
+
+
+def test_repricing_shuffles_no_stored_call(spark, tmp_path):
+    assert calls_shuffled_for_the_ledger(spark, JOBS["reprice_calls"], busy_feeds(tmp_path)) == LOG_ONCE

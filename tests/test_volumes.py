@@ -156,3 +156,8 @@ def test_streamed_payroll_takes_no_dollar_trade_to_the_prices(spark, tmp_path):
 
 def test_repricing_shuffles_no_stored_call(spark, tmp_path):
     assert calls_shuffled_for_the_ledger(spark, JOBS["reprice_calls"], busy_feeds(tmp_path)) == LOG_ONCE
+
+
+def test_a_payroll_refresh_shuffles_each_call_once_to_store_it(spark, tmp_path):
+    shuffled = calls_shuffled_for_the_ledger(spark, JOBS["refresh_broker_salaries"], busy_feeds(tmp_path))
+    assert shuffled == LOG_ONCE + shuffling.DELIVERY_ONCE

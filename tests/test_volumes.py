@@ -161,3 +161,8 @@ def test_repricing_shuffles_no_stored_call(spark, tmp_path):
 def test_a_payroll_refresh_shuffles_each_call_once_to_store_it(spark, tmp_path):
     shuffled = calls_shuffled_for_the_ledger(spark, JOBS["refresh_broker_salaries"], busy_feeds(tmp_path))
     assert shuffled == LOG_ONCE + shuffling.DELIVERY_ONCE
+
+
+def test_monthly_profits_group_no_more_calls_in_a_task_than_fit(spark, tmp_path):
+    per_task = calls_per_task_in_pay_groups(spark, "mart_monthly_gross_profits", busy_feeds(tmp_path))
+    assert per_task <= shuffling.ROWS_PER_TASK

@@ -166,3 +166,7 @@ def test_a_payroll_refresh_shuffles_each_call_once_to_store_it(spark, tmp_path):
 def test_monthly_profits_group_no_more_calls_in_a_task_than_fit(spark, tmp_path):
     per_task = calls_per_task_in_pay_groups(spark, "mart_monthly_gross_profits", busy_feeds(tmp_path))
     assert per_task <= shuffling.ROWS_PER_TASK
+
+
+def test_the_total_profit_groups_no_more_calls_in_a_task_than_fit(spark, tmp_path):
+    assert calls_per_task_in_pay_groups(spark, "total_gross_profit", busy_feeds(tmp_path)) <= shuffling.ROWS_PER_TASK

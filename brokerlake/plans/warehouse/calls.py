@@ -7,12 +7,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.functions.text import as_integer, fold, full_name
-from brokerlake.functions.trades import is_no_deal, trade_amount, trade_cost, trade_side, trade_unit
+from brokerlake.functions.trades import (
+    DOLLARS,
+    PURCHASED,
+    SHARES,
+    SOLD,
+    is_no_deal,
+    trade_amount,
+    trade_cost,
+    trade_side,
+    trade_unit,
+)
 from brokerlake.operators.execution import branches
 from brokerlake.operators.joins import lookup
 from brokerlake.operators.numbering import number_by_key
 from brokerlake.rules import FIRST_CALL_ID
 
+_TWO_WORDS = {"call_status": (PURCHASED, SOLD), "unit": (DOLLARS, SHARES)}
+_VARYING = ("seq_no", "inv_id", "broker_id", "stock_id", "amount", *_TWO_WORDS)
+
 
 def with_call_ids(calls: DataFrame, first: Column | int = FIRST_CALL_ID) -> DataFrame:
     """Add `call_id`, counting from `first` in order of arrival."""
@@ -79,6 +92,21 @@ def identify_calls(calls: DataFrame, dim_broker: DataFrame, dim_stock: DataFrame
     return with_amounts(with_call_status(calls.withColumn("inv_id", F.col("iid"))))
 
 
+def narrowed(calls: DataFrame) -> DataFrame:
+    """Identified calls in a shape that takes less room in a shuffle, until they are `spelt_out` again.
+
+    Status and unit become flags, and the columns that neighbouring calls share lie together, to compress as one run.
+    """
+    flagged = calls.withColumns({name: F.col(name) == yes for name, (yes, _) in _TWO_WORDS.items()})
+    return flagged.select(*_VARYING, *flagged.drop(*_VARYING).columns)
+
+
+def spelt_out(calls: DataFrame) -> DataFrame:
+    """`narrowed` calls with their status and unit in words."""
+    words = {name: F.when(F.col(name), yes).when(~F.col(name), no) for name, (yes, no) in _TWO_WORDS.items()}
+    return calls.withColumns(words)
+
+
 def cost_calls(calls: DataFrame, dim_broker: DataFrame, stocks: DataFrame, prices: DataFrame) -> DataFrame:
     """Resolve raw calls as far as pay and fees need: ids, status, `cost` and the columns of `stocks`, but no price.
 

@@ -3,15 +3,16 @@
 Brokers and stocks keep the ids of their feeds, because calls, teams and prices already refer to those.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import BY_MONTH
 from brokerlake.functions.text import name_parts
-from brokerlake.operators.execution import shared
 from brokerlake.operators.numbering import day_block, id_blocks, number_rows
 from brokerlake.rules import FIRST_EXCHANGE_RATE_ID, FIRST_STOCK_SPOT_ID
 
+_QUOTE_BLOCKS = ("_day", "_coarse", "_fine")
+
 
 def brokers(raw_brokers: DataFrame) -> DataFrame:
     """The staff list with names split into first and last."""
@@ -42,14 +43,27 @@ def daily_quotes(raw_stock_spots: DataFrame) -> DataFrame:
 
 def with_stock_spot_ids(quotes: DataFrame, first: Column | int = FIRST_STOCK_SPOT_ID) -> DataFrame:
     """Add `stockspot_id`, counting from `first` by date and then by stock."""
-    return number_rows(quotes, "stockspot_id", ["date", "stock_id"], [day_block("date"), *id_blocks("stock_id")], first)
+    return _numbered(_with_blocks(quotes), first)
 
 
 def stock_spots(raw_stock_spots: DataFrame) -> DataFrame:
-    """The daily quotes, numbered."""
-    return with_stock_spot_ids(shared(daily_quotes(raw_stock_spots)))
+    """The daily quotes, numbered. Repeats fall into the same block, so one shuffle serves to drop and to number."""
+    quotes = raw_stock_spots.select(F.col("num").alias("stock_id"), F.col("time").alias("date"), "value")
+    dealt = _with_blocks(quotes).repartition(*_QUOTE_BLOCKS)
+    highest_first = Window.partitionBy(*_QUOTE_BLOCKS, "date", "stock_id").orderBy(F.desc("value"))
+    daily = dealt.withColumn("_copy", F.row_number().over(highest_first)).filter(F.col("_copy") == 1)
+    return _numbered(daily.drop("_copy"), FIRST_STOCK_SPOT_ID)
 
 
 def exchange_rates(raw_exchange_rates: DataFrame) -> DataFrame:
     """The daily rates, numbered by date."""
     return number_rows(raw_exchange_rates, "exrate_id", ["date"], [F.expr(BY_MONTH)], FIRST_EXCHANGE_RATE_ID)
+
+
+def _with_blocks(quotes: DataFrame) -> DataFrame:
+    return quotes.withColumns(dict(zip(_QUOTE_BLOCKS, [day_block("date"), *id_blocks("stock_id")])))
+
+
+def _numbered(quotes: DataFrame, first: Column | int) -> DataFrame:
+    blocks = [F.col(block) for block in _QUOTE_BLOCKS]
+    return number_rows(quotes, "stockspot_id", ["date", "stock_id"], blocks, first).drop(*_QUOTE_BLOCKS)

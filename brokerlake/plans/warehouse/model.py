@@ -17,7 +17,9 @@ from brokerlake.plans.warehouse import investors, master_data, tables
 from brokerlake.plans.warehouse.calls import (
     cost_calls,
     identify_calls,
+    narrowed,
     resolve_calls,
+    spelt_out,
     with_call_ids,
     with_costs_at_price,
 )
@@ -182,9 +184,9 @@ class Warehouse:
         They come out in order of arrival, and so mostly month by month. This is for work that needs the whole ledger:
         it counts the calls at once, and Spark cannot prune its lookups.
         """
-        calls = identify_calls(raw_calls, self[tables.DIM_BROKER], self[tables.DIM_STOCK])
+        calls = narrowed(identify_calls(raw_calls, self[tables.DIM_BROKER], self[tables.DIM_STOCK]))
         lookups = [(self._prices_in(periods), ["stock_id", "date"]), *lookups]
-        return with_costs_at_price(number_and_look_up(calls, "call_id", order, lookups, first, raw_calls))
+        return with_costs_at_price(spelt_out(number_and_look_up(calls, "call_id", order, lookups, first, raw_calls)))
 
     def with_teams(self, rows: DataFrame) -> DataFrame:
         """Add the `team_id` of each row's broker."""

@@ -1,6 +1,7 @@
 """How often the jobs move the calls, and how many rows they leave to one task."""
 
 from collections import Counter
+from unittest.mock import patch
 
 from brokerlake import Store, Warehouse
 from brokerlake.catalog import JOBS
@@ -12,7 +13,7 @@ from brokerlake.plans.marts.finance import daily_fee_income
 from brokerlake.plans.models.conversion import call_inputs
 from brokerlake.plans.warehouse.jobs import publish_from_csv
 from brokerlake.plans.warehouse.load import store_missing
-from brokerlake.plans.warehouse.tables import CALL_LEDGER
+from brokerlake.plans.warehouse.tables import CALL_LEDGER, STOCK_SPOTS
 from brokerlake.sources.extracts import write_extract
 from brokerlake.sources.feeds import LOAD_FEEDS, parquet_feeds
 from brokerlake.streaming.calls import start_payroll
@@ -170,3 +171,16 @@ def test_monthly_profits_group_no_more_calls_in_a_task_than_fit(spark, tmp_path)
 
 def test_the_total_profit_groups_no_more_calls_in_a_task_than_fit(spark, tmp_path):
     assert calls_per_task_in_pay_groups(spark, "total_gross_profit", busy_feeds(tmp_path)) <= shuffling.ROWS_PER_TASK
+
+
+def test_prices_are_freed_of_repeats_and_numbered_in_one_shuffle(spark, tmp_path):
+    moved = shuffles(Warehouse.over_feeds(spark, busy_feeds(tmp_path))[STOCK_SPOTS])
+    assert sum(rows for rows, columns, _ in moved if columns & {"num", "stock_id"}) == shuffling.PRICES
+
+
+def test_status_and_unit_cross_the_shuffle_of_the_ledger_as_flags(spark, odd_dir):
+    warehouse = Warehouse.over_feeds(spark, odd_dir)
+    with patch("brokerlake.plans.warehouse.model.number_and_look_up", wraps=number_and_look_up) as shuffle:
+        ledger = warehouse.ledger_of(warehouse.main_log)
+    assert {("call_status", "boolean"), ("unit", "boolean")} <= set(shuffle.call_args.args[0].dtypes)
+    assert rows_of(CALL_LEDGER.conform(ledger)) == rows_of(warehouse[CALL_LEDGER])

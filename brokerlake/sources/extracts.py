@@ -22,6 +22,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A gzip file is read by a single task, so a long extract goes on in further files.
+_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 500_000}
+
 # Headers that differ from the column's name by more than case.
 _HEADERS = {"s_to_d": "s to d", "e_to_d": "e to d"}
 
@@ -49,9 +52,13 @@ def read_extract(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return table.conform(renamed.withColumns(empty_as_null))
 
 
-def write_extract(rows: DataFrame, path: str, *, line_end: str = "\n") -> None:
-    """Write a feed, a table or a mart as a new folder of CSV files in the dialect of the extracts."""
-    rows.withColumnsRenamed(_HEADERS).write.options(**_DIALECT, lineSep=line_end, emptyValue="").csv(path)
+def write_extract(rows: DataFrame, path: str, *, line_end: str = "\n", compressed: bool = False) -> None:
+    """Write a feed, a table or a mart as a new folder of CSV files in the dialect of the extracts.
+
+    `compressed` files hold the same text under gzip, and `read_extract` reads them like any others.
+    """
+    options = _DIALECT | (_COMPRESSED if compressed else {})
+    rows.withColumnsRenamed(_HEADERS).write.options(**options, lineSep=line_end, emptyValue="").csv(path)
 
 
 def ingest_extracts(csv_dir: str, store: Store, file_names: Mapping[str, str] | None = None) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from brokerlake.plans.models.conversion import call_inputs
 from brokerlake.plans.warehouse.jobs import publish_from_csv
 from brokerlake.plans.warehouse.load import store_missing
 from brokerlake.plans.warehouse.tables import CALL_LEDGER, STOCK_SPOTS
-from brokerlake.sources.extracts import write_extract
+from brokerlake.sources.extracts import read_extract, write_extract
 from brokerlake.sources.feeds import LOAD_FEEDS, parquet_feeds
 from brokerlake.streaming.calls import start_payroll
 from brokerlake.streaming.deliveries import read_arrivals
@@ -184,3 +184,13 @@ def test_status_and_unit_cross_the_shuffle_of_the_ledger_as_flags(spark, odd_dir
         ledger = warehouse.ledger_of(warehouse.main_log)
     assert {("call_status", "boolean"), ("unit", "boolean")} <= set(shuffle.call_args.args[0].dtypes)
     assert rows_of(CALL_LEDGER.conform(ledger)) == rows_of(warehouse[CALL_LEDGER])
+
+
+def test_a_compressed_extract_takes_under_half_the_room_and_gives_the_same_rows(spark, tmp_path):
+    given = [(n, f' "stöck", {n} ' if n else "two\nlines", "Growth Stock" if n % 3 else None) for n in range(2000)]
+    stocks = frame(spark, LOAD_FEEDS["raw_stocks"], given).repartition(2)
+    write_extract(stocks, f"{tmp_path}/plain", line_end="\r\n")
+    write_extract(stocks, f"{tmp_path}/small", line_end="\r\n", compressed=True)
+    plain, small = (sum(file.stat().st_size for file in tmp_path.glob(f"{name}/part-*")) for name in ("plain", "small"))
+    assert small < plain / 2
+    assert sorted(read_extract(spark, f"{tmp_path}/small", "raw_stocks").collect()) == given

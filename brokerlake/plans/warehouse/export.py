@@ -12,6 +12,7 @@ from brokerlake.operators.profiling import labelled
 from brokerlake.plans.warehouse import tables
 from brokerlake.plans.warehouse.load import is_loaded
 from brokerlake.sources.folders import Folder
+from brokerlake.sources.scratch import COMPACT_CODEC
 from brokerlake.sources.store import Store, Table
 
 # The tables that are split by month, each with the stored table that has both its rows and their dates.
@@ -54,8 +55,9 @@ def export_totals(spark: SparkSession, export: str) -> DataFrame:
 def _copy(store: Store, table: Table, export: str) -> None:
     source, path = _DATED_SOURCES.get(table), f"{export}/{table.name}"
     if source is None:
-        store.read(table).write.parquet(path)
+        store.read(table).write.parquet(path, compression=COMPACT_CODEC)
         return
     # The source is stored by month, so nothing is shuffled. Split up, an empty table would lose its schema.
     split = ["year", "month"] if store.current(source).folders else None
-    store.read(source).select(*table.types, *month_keys()).write.parquet(path, partitionBy=split)
+    rows = store.read(source).select(*table.types, *month_keys())
+    rows.write.parquet(path, partitionBy=split, compression=COMPACT_CODEC)

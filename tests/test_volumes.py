@@ -3,6 +3,8 @@
 from collections import Counter
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
+
 from brokerlake import Store, Warehouse
 from brokerlake.catalog import JOBS
 from brokerlake.operators.crowding import lookup_with_counts
@@ -11,6 +13,7 @@ from brokerlake.operators.numbering import number_and_look_up
 from brokerlake.operators.profiling import column_profile
 from brokerlake.plans.marts.finance import daily_fee_income
 from brokerlake.plans.models.conversion import call_inputs
+from brokerlake.plans.warehouse.export import export_warehouse
 from brokerlake.plans.warehouse.jobs import publish_from_csv
 from brokerlake.plans.warehouse.load import store_missing
 from brokerlake.plans.warehouse.tables import CALL_LEDGER, STOCK_SPOTS
@@ -194,3 +197,9 @@ def test_a_compressed_extract_takes_under_half_the_room_and_gives_the_same_rows(
     plain, small = (sum(file.stat().st_size for file in tmp_path.glob(f"{name}/part-*")) for name in ("plain", "small"))
     assert small < plain / 2
     assert sorted(read_extract(spark, f"{tmp_path}/small", "raw_stocks").collect()) == given
+
+
+def test_an_export_is_compressed_like_the_stored_tables(loaded, tmp_path):
+    export_warehouse(loaded, f"{tmp_path}/exports")
+    files = [pq.read_metadata(file) for file in tmp_path.glob("exports/**/*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}

@@ -3,7 +3,7 @@
 Both steps rewrite only the months that a changed price falls into.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 _REPRICED_NOTE = "repriced_through_version"
 
+_WINNERS = Table("winning_corrections", PRICE_CHANGES.columns.removesuffix(", action string"), BY_MONTH)
 _NEW_PRICES = Table("new_prices", "stock_id bigint, date date, new_price decimal(12,4), is_changed boolean", BY_MONTH)
 # Each month may have a broadcast of its own, so this bounds how many are needed at a time.
 _MONTHS_PER_WRITE = 4
@@ -47,10 +48,7 @@ def merge_corrections(store: Store, corrections: DataFrame) -> DataFrame:
     merged_before = store.read(PRICE_CHANGES).drop("action")
     merged_before = lookup(merged_before, offered.select(PRICE_KEY).distinct(), PRICE_KEY, "left_semi")
     winners = _latest(offered.unionByName(merged_before)).join(merged_before, "correction_id", "left_anti")
-    stored = store.read(STOCK_SPOTS, STOCK_SPOTS.periods_in(offered)).withColumnRenamed("value", "stored_value")
-    same_value = F.col("value").eqNullSafe(F.col("stored_value"))
-    action = F.when(F.isnull("stockspot_id"), INSERTED).when(same_value, UNCHANGED).otherwise(UPDATED)
-    logged = store.write(PRICE_CHANGES, lookup_in_history(winners, stored, PRICE_KEY).withColumn("action", action))
+    logged = _write_price_changes(store, winners)
 
     changes = store.read_back(logged).filter(F.col("action") != UNCHANGED)
     store.commit(append=[logged], replace_periods=[_write_changed_months(store, changes)])
@@ -80,6 +78,28 @@ def _latest(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy(PRICE_KEY).agg(last).select(*PRICE_KEY, "last.*")
 
 
+def _write_price_changes(store: Store, winners: DataFrame) -> Written:
+    """Log each winning correction with its `action`.
+
+    Each month's stored prices are searched for that month's keys alone, so they stay in place while those can be
+    broadcast. Months without any stored price are taken together.
+    """
+    staged = Store(store.spark)
+    staged.save(_WINNERS, winners)
+    corrected, priced = staged.current(_WINNERS).periods, store.current(STOCK_SPOTS).periods
+    same_value = F.col("value").eqNullSafe(F.col("stored_value"))
+    action = F.when(F.isnull("stockspot_id"), INSERTED).when(same_value, UNCHANGED).otherwise(UPDATED)
+
+    def judged(periods: Collection[int]) -> DataFrame:
+        stored = store.read(STOCK_SPOTS, periods).withColumnRenamed("value", "stored_value")
+        return lookup_in_history(staged.read(_WINNERS, periods), stored, PRICE_KEY).withColumn("action", action)
+
+    months = [judged([period]) for period in sorted(corrected & priced)]
+    if unpriced := corrected - priced:
+        months.append(judged(unpriced))
+    return _gathered(PRICE_CHANGES, [store.write(PRICE_CHANGES, rows) for rows in _few_at_a_time(months)])
+
+
 def _write_changed_months(store: Store, changes: DataFrame) -> Written:
     """Write the new content of the months of `stock_spots` that `changes` touch."""
     kept = _with_new_prices(store, STOCK_SPOTS, "value", changes)
@@ -100,8 +120,12 @@ def _with_new_prices(store: Store, table: Table, column: str, changes: DataFrame
     periods = sorted(staged.current(_NEW_PRICES).periods & store.current(table).periods)
     months = [lookup(store.read(table, [period]), staged.read(_NEW_PRICES, [period]), PRICE_KEY) for period in periods]
     price = F.when(F.col("is_changed"), F.col("new_price")).otherwise(F.col(column))
+    return (rows.withColumn(column, price) for rows in _few_at_a_time(months))
+
+
+def _few_at_a_time(months: Sequence[DataFrame]) -> Iterator[DataFrame]:
     for start in range(0, len(months), _MONTHS_PER_WRITE):
-        yield union_all(months[start : start + _MONTHS_PER_WRITE]).withColumn(column, price)
+        yield union_all(months[start : start + _MONTHS_PER_WRITE])
 
 
 def _gathered(table: Table, writes: Sequence[Written]) -> Written:

@@ -22,7 +22,7 @@ from brokerlake.sources.feeds import LOAD_FEEDS, parquet_feeds
 from brokerlake.streaming.calls import start_payroll
 from brokerlake.streaming.deliveries import read_arrivals
 from tests import shuffling
-from tests.building import frame, settings
+from tests.building import frame, settings, write_feeds
 from tests.comparing import rows_of
 from tests.shuffling import (
     CALLS,
@@ -203,3 +203,19 @@ def test_an_export_is_compressed_like_the_stored_tables(loaded, tmp_path):
     export_warehouse(loaded, f"{tmp_path}/exports")
     files = [pq.read_metadata(file) for file in tmp_path.glob("exports/**/*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_merging_more_corrections_than_one_broadcast_holds_shuffles_no_other_price(spark, tmp_path):
+    days, stocks = [f"2024-{month:02}-01" for month in range(1, 7)], range(3000)
+    corrected = [(stock, day) for day in [*days, "2025-01-01"] for stock in stocks[::3]]
+    feeds = write_feeds(
+        tmp_path,
+        raw_stock_spots=[(stock, day, "1") for day in days for stock in stocks],
+        price_corrections=[(n, "2025-02-01 00:00:00", *key, str(n % 2 + 1)) for n, key in enumerate(corrected)],
+    )
+    one_month = FEW_BROADCASTS | {"spark.sql.autoBroadcastJoinThreshold": "12k"}
+    with settings(spark, one_month), writes_with("action") as logs:
+        merged = JOBS["merge_price_corrections"](spark, feeds)
+        moved = shuffles(*logs)
+    assert logs and sum(rows for rows, columns, _ in moved if "stockspot_id" in columns) <= 6000
+    assert Counter(row.action for row in merged.collect()) == {"inserted": 1000, "updated": 3000, "unchanged": 15000}

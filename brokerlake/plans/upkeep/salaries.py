@@ -33,12 +33,13 @@ def _changed_months(store: Store, warehouse: Warehouse, changed: Written) -> Dat
     """The new content of the mart's months that the `changed` calls touch. No other month's calls are read.
 
     A touched broker-month is worked out again from all its calls, so a late call that joins an existing pay
-    group earns no second base.
+    group earns no second base. The touched ones are picked from the sums: Spark moves that down to the calls while it
+    can broadcast them, and otherwise spares the calls a second shuffle.
     """
     months = set(map(month_number, changed.periods))
     periods = {period for period in store.current(CALL_LEDGER).periods if month_number(period) in months}
     touched = store.read_back(changed).select("broker_id", F.month("date").alias("month")).distinct()
-    calls = store.read(CALL_LEDGER, periods).withColumn("month", F.month("date"))
-    renewed = monthly_salaries(warehouse, lookup(calls, touched, BROKER_MONTH, "left_semi", nulls_match=True))
+    salaries = monthly_salaries(warehouse, store.read(CALL_LEDGER, periods))
+    renewed = lookup(salaries, touched, BROKER_MONTH, "left_semi", nulls_match=True)
     untouched = lookup(store.read(BROKER_SALARIES, months), touched, BROKER_MONTH, "left_anti", nulls_match=True)
     return untouched.unionByName(renewed)

@@ -219,3 +219,18 @@ def test_merging_more_corrections_than_one_broadcast_holds_shuffles_no_other_pri
         moved = shuffles(*logs)
     assert logs and sum(rows for rows, columns, _ in moved if "stockspot_id" in columns) <= 6000
     assert Counter(row.action for row in merged.collect()) == {"inserted": 1000, "updated": 3000, "unchanged": 15000}
+
+
+def test_a_payroll_refresh_shuffles_the_calls_of_a_touched_month_once(spark, tmp_path):
+    january, delivered = 500, range(shuffling.DELIVERED_CALLS)
+    folder = write_feeds(
+        tmp_path,
+        raw_calls=[(n, "1", "2025-01-02", "1", f"{n + 1}$", 1, 1) for n in range(january)],
+        raw_stocks=[(1, "stock 1", "Growth Stock")],
+        call_file_lines=[(n, "late.csv", n + 2, f"1,02/01/2025,1,{n + 1}$,1,1") for n in delivered],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), writes_with("salary") as marts:
+        JOBS["refresh_broker_salaries"](spark, folder)
+        moved = shuffles(marts[-1])
+    # Without any broadcast, the calls also travel to their stocks.
+    assert [rows for rows, columns, _ in moved if "cost" in columns] == [january + shuffling.DELIVERED_CALLS] * 2

@@ -1,5 +1,6 @@
-"""Keeping the few keys that hold very many rows out of a shuffle, where each of them would fall to one task."""
+"""Keeping each of the few keys that hold very many rows from falling to one task in a shuffle."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,30 @@ from brokerlake.sources.scratch import materialize
 # A key is crowded if its rows alone would fill this much of a task. So there are at most four such keys per task.
 _CROWDED_SHARE = 0.25
 
+# Each crowded value of a key, with the number of parts that its rows should be cut into.
+Crowds = Mapping[int | str | None, int]
+
+
+def crowds_of(rows: DataFrame, key: Column | str) -> Crowds:
+    """The crowded values of `key`, of which null may be one."""
+    most = _CROWDED_SHARE * rows_per_task(rows.sparkSession)
+    crowded = rows.groupBy(key).count().filter(F.col("count") > most)
+    return {value: math.ceil(count / most) for value, count in crowded.collect()}
+
+
+def lookup_in_parts(rows: DataFrame, table: DataFrame, key: str, crowds: Crowds, by: Sequence[str]) -> DataFrame:
+    """Like `lookup`, but crowded keys are cut into parts `by` other columns, each with a copy of the key's entry.
+
+    Spark splits a key only once its compressed rows pass the skew threshold, and until then one task sorts them all.
+    Unlike `lookup_evenly`, this reads `rows` once.
+    """
+    if not crowds:
+        return lookup(rows, table, key)
+    parts = F.when(_is_among(key, crowds), max(crowds.values())).otherwise(1)
+    copies = table.filter(F.isnotnull(key)).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = rows.withColumn("_part", F.pmod(F.hash(*by), parts))
+    return lookup(dealt, copies, [key, "_part"]).drop("_part")
+
 
 def lookup_evenly(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Like `lookup`, but the rows of crowded keys stay where they are, and their few entries are broadcast."""
@@ -42,9 +67,11 @@ def lookup_with_counts(
 
 def _is_crowded(rows: DataFrame, key: str) -> Column:
     """Whether the key is crowded, or null and so in need of no shuffle. Never null."""
-    counts = rows.filter(F.isnotnull(key)).groupBy(key).count()
-    crowded = counts.filter(F.col("count") > _CROWDED_SHARE * rows_per_task(rows.sparkSession))
-    return F.isnull(key) | F.col(key).isin([row[key] for row in crowded.collect()])
+    return _is_among(key, crowds_of(rows, key))
+
+
+def _is_among(key: str, crowds: Crowds) -> Column:
+    return F.isnull(key) | F.col(key).isin([value for value in crowds if value is not None])
 
 
 def _lookup_in_place(rows: DataFrame, table: DataFrame, key: str, crowded: Column) -> DataFrame:

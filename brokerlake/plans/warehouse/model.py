@@ -4,13 +4,14 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from copy import copy
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import in_periods
 from brokerlake.functions.nulls import present
 from brokerlake.functions.text import fold, is_named
-from brokerlake.operators.execution import spread, tasks_for
+from brokerlake.operators.crowding import Crowds, crowds_of, lookup_in_parts
+from brokerlake.operators.execution import rows_per_task, spread, tasks_for
 from brokerlake.operators.joins import lookup
 from brokerlake.operators.numbering import Lookup, number_and_look_up
 from brokerlake.plans.warehouse import investors, master_data, tables
@@ -126,8 +127,22 @@ class Warehouse:
     @cached_property
     def call_tasks(self) -> int:
         """How many tasks should share work that holds every call in memory."""
-        calls = self[tables.CALL_LEDGER] if self.is_stored(tables.CALL_LEDGER) else self.feeds["raw_calls"]
-        return tasks_for(calls.sparkSession, calls.count())
+        return tasks_for(self._log.sparkSession, self._call_count)
+
+    @property
+    def _log(self) -> DataFrame:
+        """Every call with its `inv_id`, from where no lookup is needed to read it."""
+        if self.is_stored(tables.CALL_LEDGER):
+            return self[tables.CALL_LEDGER]
+        return self.feeds["raw_calls"].withColumnRenamed("iid", "inv_id")
+
+    @cached_property
+    def _call_count(self) -> int:
+        return self._log.count()
+
+    @cached_property
+    def _crowded_investors(self) -> Crowds:
+        return self._crowds("inv_id")
 
     @cached_property
     def located_investors(self) -> DataFrame:
@@ -200,8 +215,12 @@ class Warehouse:
         return rows if "listed" in rows.columns else lookup(rows, self._typed_stocks, "stock_id")
 
     def with_investors(self, rows: DataFrame) -> DataFrame:
-        """Add the columns of `investor_profiles`."""
-        return lookup(rows, self.investor_profiles, "inv_id")
+        """Add the columns of `investor_profiles` to calls. Those of a very busy investor are shared among tasks."""
+        return lookup_in_parts(rows, self.investor_profiles, "inv_id", self._crowded_investors, ["date", "cost"])
+
+    def _crowds(self, key: Column | str) -> Crowds:
+        """The crowded values of a key of the calls. A log that fits into one task is not searched for any."""
+        return crowds_of(self._log, key) if self._call_count > rows_per_task(self._log.sparkSession) else {}
 
     def _prices_in(self, periods: Collection[int] | None) -> DataFrame:
         return self.prices if periods is None else self.prices.filter(in_periods(periods))

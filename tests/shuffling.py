@@ -19,6 +19,10 @@ LOG_ONCE, DELIVERY_ONCE = CALLS + PRICES, DELIVERED_CALLS + 1
 FEW_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "4k", "spark.sql.sources.fileCompressionFactor": "1"}
 ROWS_PER_TASK = 256
 SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "64k"}
+UNMERGED_SHUFFLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 class Shuffle(NamedTuple):

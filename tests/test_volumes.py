@@ -4,14 +4,15 @@ from collections import Counter
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from brokerlake import Store, Warehouse
 from brokerlake.catalog import JOBS
-from brokerlake.operators.crowding import lookup_with_counts
+from brokerlake.operators.crowding import crowds_of, lookup_in_parts, lookup_with_counts
 from brokerlake.operators.joins import not_yet_stored
 from brokerlake.operators.numbering import number_and_look_up
 from brokerlake.operators.profiling import column_profile
-from brokerlake.plans.marts.finance import daily_fee_income
+from brokerlake.plans.marts.finance import daily_fee_income, with_fees
 from brokerlake.plans.models.conversion import call_inputs
 from brokerlake.plans.warehouse.export import export_warehouse
 from brokerlake.plans.warehouse.jobs import publish_from_csv
@@ -29,6 +30,7 @@ from tests.shuffling import (
     FEW_BROADCASTS,
     LOG_ONCE,
     SMALL_TASKS,
+    UNMERGED_SHUFFLES,
     busy_feeds,
     shuffles,
     whole_calls_shuffled,
@@ -234,3 +236,27 @@ def test_a_payroll_refresh_shuffles_the_calls_of_a_touched_month_once(spark, tmp
         moved = shuffles(marts[-1])
     # Without any broadcast, the calls also travel to their stocks.
     assert [rows for rows, columns, _ in moved if "cost" in columns] == [january + shuffling.DELIVERED_CALLS] * 2
+
+
+def most_rows_in_a_task(rows) -> int:
+    return max(Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
+def test_a_lookup_in_parts_finds_the_same_for_crowded_null_and_unknown_keys(spark):
+    given = [((1, None, 99, n % 5)[n % 4], n // 8) for n in range(800)]
+    rows = frame(spark, "key bigint, kind int", given)
+    table = frame(spark, "key bigint, label string", [(1, "one"), (2, "two"), (None, "none")])
+    with settings(spark, SMALL_TASKS):
+        crowds = crowds_of(rows, "key")
+    assert crowds == {1: 4, None: 4, 99: 4}
+    found = lookup_in_parts(rows, table, "key", crowds, ["kind"])
+    assert Counter(map(tuple, found.collect())) == Counter((*row, {1: "one", 2: "two"}.get(row[0])) for row in given)
+
+
+def test_the_fees_of_a_crowded_investor_are_shared_among_tasks(spark, tmp_path):
+    folder = busy_feeds(tmp_path)
+    profits = rows_of(JOBS["mart_monthly_gross_profits"](spark, folder))
+    with settings(spark, UNMERGED_SHUFFLES | SMALL_TASKS):
+        warehouse = Warehouse.over_feeds(spark, folder)
+        assert most_rows_in_a_task(with_fees(warehouse, warehouse.costed_calls)) < CALLS / 3
+        assert rows_of(JOBS["mart_monthly_gross_profits"](spark, folder)) == profits

@@ -18,6 +18,7 @@ from brokerlake.functions.trades import (
     trade_side,
     trade_unit,
 )
+from brokerlake.operators.crowding import Crowds, lookup_in_parts
 from brokerlake.operators.execution import branches
 from brokerlake.operators.joins import lookup
 from brokerlake.operators.numbering import number_by_key
@@ -107,18 +108,25 @@ def spelt_out(calls: DataFrame) -> DataFrame:
     return calls.withColumns(words)
 
 
-def cost_calls(calls: DataFrame, dim_broker: DataFrame, stocks: DataFrame, prices: DataFrame) -> DataFrame:
+def stock_entry() -> Column:
+    """A raw call's `stock` as one key, whether it is written as an id or as a name."""
+    return F.coalesce(F.concat(F.lit("#"), as_integer("stock")), F.concat(F.lit("="), fold("stock")))
+
+
+def cost_calls(
+    calls: DataFrame, dim_broker: DataFrame, stocks: DataFrame, prices: DataFrame, crowds: Crowds | None = None
+) -> DataFrame:
     """Resolve raw calls as far as pay and fees need: ids, status, `cost` and the columns of `stocks`, but no price.
 
     That takes fewer shuffles than `resolve_calls`. One lookup finds a stock by id or by name, and a call that gives its
-    broker's id and is not written in shares skips the other two.
+    broker's id and is not written in shares skips the other two. `crowds` are those of `stock_entry`.
     """
     by_name = stocks.groupBy(fold("stock_name").alias("name")).agg(F.min(F.struct(*stocks.columns)).alias("lowest"))
     by_id = stocks.filter(F.col("stock_id") != 0).select(F.concat(F.lit("#"), "stock_id").alias("_entry"), "*")
     directory = by_id.union(by_name.select(F.concat(F.lit("="), "name"), "lowest.*"))
     number = as_integer("stock")
-    entry = F.coalesce(F.concat(F.lit("#"), number), F.concat(F.lit("="), fold("stock")))
-    found = lookup(calls.withColumn("_entry", entry), directory, "_entry")
+    entered = calls.withColumn("_entry", stock_entry())
+    found = lookup_in_parts(entered, directory, "_entry", crowds or {}, ["broker", "date", "value"])
     may_be_shares = F.isnotnull("value") & ~F.contains("value", F.lit("$"))
     plain, others = (
         with_amounts(with_call_status(rows)).withColumn("stock_id", F.coalesce("stock_id", F.nullifzero(number)))

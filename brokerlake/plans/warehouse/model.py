@@ -21,6 +21,7 @@ from brokerlake.plans.warehouse.calls import (
     narrowed,
     resolve_calls,
     spelt_out,
+    stock_entry,
     with_call_ids,
     with_costs_at_price,
 )
@@ -117,7 +118,7 @@ class Warehouse:
         """The calls with the columns of `with_stocks`, for work that needs their cost but not the price behind it."""
         if self.is_stored(tables.CALL_LEDGER):
             return self.with_stocks(self.calls)
-        return self.cost(spread(self.feeds["raw_calls"], "seq_no"))
+        return self.cost(spread(self.feeds["raw_calls"], "seq_no"), crowds=self._crowds(stock_entry()))
 
     @cached_property
     def _typed_stocks(self) -> DataFrame:
@@ -165,9 +166,11 @@ class Warehouse:
             fold("cur").alias("currency"),
         )
 
-    def cost(self, raw_calls: DataFrame, periods: Collection[int] | None = None) -> DataFrame:
+    def cost(
+        self, raw_calls: DataFrame, periods: Collection[int] | None = None, *, crowds: Crowds | None = None
+    ) -> DataFrame:
         """`resolve` raw calls only as far as `costed_calls` are, which shuffles fewer of them."""
-        return cost_calls(raw_calls, self[tables.DIM_BROKER], self._typed_stocks, self._prices_in(periods))
+        return cost_calls(raw_calls, self[tables.DIM_BROKER], self._typed_stocks, self._prices_in(periods), crowds)
 
     def with_calls_materialized(self) -> "Warehouse":
         """This warehouse with `calls` resolved once and written out, for a job that reads them many times."""

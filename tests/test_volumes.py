@@ -260,3 +260,18 @@ def test_the_fees_of_a_crowded_investor_are_shared_among_tasks(spark, tmp_path):
         warehouse = Warehouse.over_feeds(spark, folder)
         assert most_rows_in_a_task(with_fees(warehouse, warehouse.costed_calls)) < CALLS / 3
         assert rows_of(JOBS["mart_monthly_gross_profits"](spark, folder)) == profits
+
+
+def test_the_calls_of_a_crowded_stock_are_costed_in_many_tasks(spark, tmp_path):
+    folder = write_feeds(
+        tmp_path,
+        raw_calls=[(n, "1", "2024-01-02", "7", f"{n + 1}$", n, 1) for n in range(CALLS)],
+        raw_stocks=[(7, "stock 7", "Blue Chip Stock")],
+    )
+    profit = rows_of(JOBS["total_gross_profit"](spark, folder))
+    with settings(spark, UNMERGED_SHUFFLES | SMALL_TASKS):
+        calls = Warehouse.over_feeds(spark, folder).costed_calls
+        assert most_rows_in_a_task(calls) < CALLS / 3
+        total = JOBS["total_gross_profit"](spark, folder)
+        assert sum(rows for rows, columns, _ in shuffles(total) if {"_entry", "date"} <= columns) == CALLS
+        assert rows_of(total) == profit
